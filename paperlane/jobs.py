@@ -442,3 +442,63 @@ def screen_statements(spark, root):
 
 def conversation_context(spark, root):
     return cleaning.conversation_context(_t(spark, root, "conversations"))
+
+
+# ---------------------------------------------------------------- whole jobs
+
+
+def process_inbox(spark, root, run_id: int = 1, now: str | None = None):
+    """Run the whole document job into a fresh folder; one row per written table."""
+    from paperlane.plans import pipeline
+
+    out = work_dir(spark, "process_inbox")
+    paths = pipeline.process_inbox(
+        spark,
+        _t(spark, root, "inbox_files"),
+        _t(spark, root, "routings"),
+        _t(spark, root, "claim_extracts"),
+        _t(spark, root, "invoice_extracts"),
+        out,
+        run_id,
+        now,
+    )
+    return pipeline.stage_summary(spark, paths)
+
+
+def erasable_tables(spark, root):
+    """The derived tables an erasure must cover, by name."""
+    c = claims_table(spark, root)
+    return {
+        "ingest_inbox": ingest_inbox(spark, root),
+        "label_documents": label_documents(spark, root),
+        "extract_claims": c,
+        "extract_invoices": invoices_table(spark, root),
+        "audit_claims": claims.audit_claims(c),
+        "stage_events": _t(spark, root, "stage_events"),
+    }
+
+
+def erase_documents(spark, root, erase_ids: DataFrame):
+    """Erase the given doc_ids from every derived table; the erasure report."""
+    from paperlane.plans import pipeline
+
+    out = work_dir(spark, "erase_documents")
+    _, report = pipeline.erase_documents(spark, erasable_tables(spark, root), erase_ids, out)
+    return spark.read.parquet(report)
+
+
+def retention_expiry(spark, root, as_of: str = "2026-07-01"):
+    """Documents whose retention period ended by ``as_of``."""
+    from paperlane.plans import pipeline
+
+    return pipeline.retention_expiry(labeled(spark, root), ingest_inbox(spark, root), as_of)
+
+
+def late_delivery_penalty(spark, root, as_of: str = "2026-07-01"):
+    """Late-delivery penalties of purchase orders under their supplier's contract terms."""
+    from paperlane.plans import pipeline
+
+    lab, par = labeled(spark, root), parsed(spark, root)
+    contracts = documents.documents_of_type(lab, par, ["supplier_contract"])
+    orders = documents.documents_of_type(lab, par, ["purchase_order"])
+    return pipeline.late_delivery_penalty(contracts, orders, None, as_of)

@@ -267,3 +267,53 @@ def advise_cases(cases: DataFrame, parsed: DataFrame, excerpt_chars: int = 2200)
         )
     )
     return j.select(*cases.columns, advice.alias("advice"), F.lit("rules").alias("advice_model"))
+
+
+# ---------------------------------------------------------------- SQL statements
+# DuckDB statements of what the case jobs return, from an empty store.
+
+def _cases_sql() -> str:
+    from paperlane.operators.claims import AUDIT_CLAIMS_SQL, TYPED_CLAIMS_SQL
+
+    return r"""
+WITH claims AS (""" + TYPED_CLAIMS_SQL + r"""),
+findings AS (""" + AUDIT_CLAIMS_SQL + r""")
+SELECT substr(trim(regexp_replace(lower(f.doc_id || '-' || f.finding), '[^a-z0-9]+', '-', 'g'), '-'), 1, 80) AS case_id,
+       f.doc_id, f.finding AS kind, f.finding || ' · ' || f.doc_id AS title, f.severity,
+       CAST(coalesce(c.claim_amount, 0) AS DECIMAL(18,2)) AS amount_usd, f.detail, 'open' AS status
+FROM findings f LEFT JOIN claims c USING (doc_id)
+"""
+
+
+SEED_CASES_SQL = _cases_sql()
+
+WORK_CASES_SQL = r"""
+WITH cases AS (""" + SEED_CASES_SQL + r"""),
+valid AS (SELECT * FROM case_actions WHERE action IN ('approve', 'escalate', 'dismiss', 'reopen')),
+d AS (
+  SELECT case_id, arg_max(action, (taken_at, action_id)) AS last_action, max(taken_at) AS last_action_at,
+         CAST(count(*) AS INTEGER) AS n_actions, list(action ORDER BY taken_at, action_id) AS trail
+  FROM valid GROUP BY case_id
+),
+w AS (
+  SELECT c.case_id, c.severity, c.amount_usd,
+         CASE d.last_action WHEN 'approve' THEN 'recovery approved' WHEN 'escalate' THEN 'escalated'
+              WHEN 'dismiss' THEN 'dismissed' WHEN 'reopen' THEN 'open' ELSE c.status END AS status,
+         d.last_action_at, coalesce(d.n_actions, 0) AS n_actions, coalesce(d.trail, []) AS trail
+  FROM cases c LEFT JOIN d USING (case_id)
+)
+SELECT *, CAST(row_number() OVER (ORDER BY CASE WHEN severity = 'HIGH' THEN 0 ELSE 1 END, amount_usd DESC, case_id)
+       AS INTEGER) AS queue_pos
+FROM w
+"""
+
+CASE_TRAILS_SQL = r"""
+WITH cases AS (""" + SEED_CASES_SQL + r"""),
+t AS (
+  SELECT case_id, list(action || '|' || coalesce(actor, '') || '|' || strftime(taken_at, '%Y-%m-%d %H:%M:%S')
+                       ORDER BY taken_at, action_id) AS trail
+  FROM case_actions GROUP BY case_id
+)
+SELECT c.case_id, coalesce(t.trail, []) AS trail, CAST(len(coalesce(t.trail, [])) AS INTEGER) AS n_trail
+FROM cases c LEFT JOIN t USING (case_id)
+"""

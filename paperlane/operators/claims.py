@@ -371,3 +371,94 @@ def extraction_accuracy(printed: DataFrame, extracted: DataFrame) -> DataFrame:
         "matched",
         F.when(F.col("compared") > 0, F.col("matched") / F.col("compared")).alias("accuracy"),
     )
+
+
+# ---------------------------------------------------------------- SQL statements
+# DuckDB statements of what the claim jobs return, over tables registered
+# as views under their own names.  They state the rules independently of the
+# Spark expressions above and are used to test them.
+
+LATEST_CLAIM_FIELDS_SQL = r"""
+SELECT * FROM claim_extracts
+QUALIFY row_number() OVER (PARTITION BY doc_id ORDER BY extracted_at DESC, run_id DESC) = 1
+"""
+
+TYPED_CLAIMS_SQL = r"""
+WITH latest AS (""" + LATEST_CLAIM_FIELDS_SQL + r"""),
+trimmed AS (
+  SELECT doc_id, unit_serial, production_line,
+         regexp_replace(purchase_date, '^\s+|\s+$', '', 'g') AS p,
+         regexp_replace(failure_date, '^\s+|\s+$', '', 'g') AS f,
+         regexp_extract(warranty_term_months, '(\d+)', 1) AS t,
+         regexp_replace(claim_amount, '[^0-9.]', '', 'g') AS a
+  FROM latest
+),
+typed AS (
+  SELECT doc_id, unit_serial, production_line,
+    CASE WHEN regexp_matches(p, '(?s)^\d{4}-\d{1,2}-\d{1,2}([ T].*)?$') THEN try_cast(
+      regexp_extract(p, '^(\d{4})', 1) || '-' || lpad(regexp_extract(p, '^\d{4}-(\d{1,2})', 1), 2, '0')
+      || '-' || lpad(regexp_extract(p, '^\d{4}-\d{1,2}-(\d{1,2})', 1), 2, '0') AS DATE) END AS purchase_date,
+    CASE WHEN regexp_matches(f, '(?s)^\d{4}-\d{1,2}-\d{1,2}([ T].*)?$') THEN try_cast(
+      regexp_extract(f, '^(\d{4})', 1) || '-' || lpad(regexp_extract(f, '^\d{4}-(\d{1,2})', 1), 2, '0')
+      || '-' || lpad(regexp_extract(f, '^\d{4}-\d{1,2}-(\d{1,2})', 1), 2, '0') AS DATE) END AS failure_date,
+    CASE WHEN t <> '' AND length(ltrim(t, '0')) <= 9 AND try_cast(t AS BIGINT) <= 1200
+         THEN try_cast(t AS INTEGER) END AS warranty_term_months,
+    CASE WHEN regexp_matches(a, '^[0-9]*\.?[0-9]*$') AND regexp_matches(a, '[0-9]')
+         THEN try_cast(round(try_cast(CASE WHEN a LIKE '.%' THEN '0' || a ELSE a END AS DECIMAL(38,6)), 2)
+                       AS DECIMAL(18,2)) END AS claim_amount
+  FROM trimmed
+)
+SELECT doc_id, unit_serial, purchase_date, failure_date, warranty_term_months, claim_amount, production_line,
+  CASE WHEN purchase_date IS NULL OR failure_date IS NULL OR warranty_term_months IS NULL OR claim_amount IS NULL
+         THEN 'needs review'
+       WHEN CAST(purchase_date + to_months(warranty_term_months) AS DATE) >= failure_date THEN 'within warranty'
+       ELSE 'outside window' END AS claim_status
+FROM typed
+"""
+
+EXTRACT_CLAIMS_SQL = TYPED_CLAIMS_SQL
+
+STATUS_DIGEST_SQL = r"""
+WITH claims AS (""" + TYPED_CLAIMS_SQL + r""")
+SELECT claim_status, count(*) AS claims, CAST(coalesce(sum(claim_amount), 0) AS DECIMAL(18,2)) AS amount
+FROM claims GROUP BY claim_status
+"""
+
+AUDIT_CLAIMS_SQL = r"""
+WITH claims AS (""" + TYPED_CLAIMS_SQL + r"""),
+ends AS (SELECT *, CAST(purchase_date + to_months(warranty_term_months) AS DATE) AS e FROM claims)
+SELECT doc_id, 'Warranty window exceeded' AS finding, 'HIGH' AS severity,
+       'coverage ended ' || strftime(e, '%Y-%m-%d') || ', failure reported ' || strftime(failure_date, '%Y-%m-%d')
+       || ', ' || CAST(date_diff('day', e, failure_date) AS VARCHAR) || ' days past term' AS detail,
+       'deterministic window math, no model involved' AS judge
+FROM ends WHERE claim_status = 'outside window'
+UNION ALL
+SELECT doc_id, 'Incomplete extraction', 'MEDIUM',
+       'one or more fields could not be read cleanly, routed for human review', 'deterministic null check'
+FROM claims WHERE claim_status = 'needs review'
+"""
+
+OVERDUE_CLAIMS_SQL = r"""
+WITH claims AS (""" + TYPED_CLAIMS_SQL + r"""),
+o AS (SELECT doc_id, claim_amount, CAST(purchase_date + to_months(warranty_term_months) AS DATE) AS coverage_ended,
+             failure_date FROM claims WHERE claim_status = 'outside window')
+SELECT doc_id, claim_amount, coverage_ended, failure_date,
+       CAST(date_diff('day', coverage_ended, failure_date) AS INTEGER) AS days_past_term,
+       CAST(row_number() OVER (ORDER BY claim_amount DESC, doc_id) AS INTEGER) AS rank
+FROM o
+"""
+
+EXPOSURE_BY_LINE_QUARTER_SQL = r"""
+WITH claims AS (""" + TYPED_CLAIMS_SQL + r""")
+SELECT production_line,
+       CASE WHEN purchase_date IS NOT NULL THEN CAST(year(purchase_date) AS VARCHAR) || '-Q'
+            || CAST(quarter(purchase_date) AS VARCHAR) END AS quarter,
+       claim_status, count(*) AS claims, CAST(coalesce(sum(claim_amount), 0) AS DECIMAL(18,2)) AS amount
+FROM claims GROUP BY ALL
+"""
+
+FINDING_METRICS_SQL = r"""
+WITH findings AS (""" + AUDIT_CLAIMS_SQL + r""")
+SELECT count(*) AS total, count(*) FILTER (WHERE severity = 'HIGH') AS high,
+       count(*) FILTER (WHERE severity = 'MEDIUM') AS medium FROM findings
+"""

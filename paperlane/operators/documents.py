@@ -119,3 +119,30 @@ def documents_of_type(labeled: DataFrame, parsed: DataFrame, types: Sequence[str
     """
     wanted = labeled.filter(in_list(F.col("doc_type"), types)).select("doc_id", "doc_type")
     return wanted.join(parsed.select("doc_id", "text", "n_pages"), "doc_id", "inner")
+
+
+# ---------------------------------------------------------------- SQL statements
+# DuckDB statements of what the ingestion jobs return.
+
+INGEST_INBOX_SQL = r"""
+WITH f AS (
+  SELECT DISTINCT path, modification_time, length,
+         regexp_extract(path, '([^/]*)$', 1) AS filename
+  FROM inbox_files WHERE regexp_matches(path, '(?i)\.pdf$')
+),
+k AS (SELECT *, regexp_replace(filename, '(?i)\.pdf$', '') AS doc_id FROM f)
+SELECT doc_id, arg_max(filename, (modification_time, path)) AS filename,
+       arg_max(path, (modification_time, path)) AS path, max(modification_time) AS modification_time,
+       arg_max(length, (modification_time, path)) AS length, CAST(count(DISTINCT path) AS INTEGER) AS n_sources
+FROM k GROUP BY doc_id
+"""
+
+DOCUMENT_EXCERPT_SQL = r"""
+WITH f AS (
+  SELECT *, regexp_replace(regexp_extract(path, '([^/]*)$', 1), '(?i)\.pdf$', '') AS doc_id
+  FROM inbox_files WHERE regexp_matches(path, '(?i)\.pdf$')
+),
+w AS (SELECT doc_id, arg_max(content, (modification_time, path)) AS content FROM f GROUP BY doc_id)
+SELECT doc_id, substr(t, 1, 3000) AS excerpt, CAST(length(substr(t, 1, 3000)) AS INTEGER) AS chars
+FROM (SELECT doc_id, CASE WHEN octet_length(content) > 0 THEN try(decode(content)) END AS t FROM w)
+"""

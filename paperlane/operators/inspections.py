@@ -104,3 +104,45 @@ def manifest_rollup(manifests: DataFrame) -> DataFrame:
             "weight_lb"
         ),
     )
+
+
+# ---------------------------------------------------------------- SQL statements
+# DuckDB statements of what the inspection and manifest jobs return.
+
+INSPECTION_ROLLUP_SQL = r"""
+WITH u AS (SELECT DISTINCT ON (report_id, production_line) * FROM inspection_lines)
+SELECT report_id, production_line, CAST(sum(units_inspected) AS BIGINT) AS units,
+       CAST(sum(defects) AS BIGINT) AS defects,
+       CASE WHEN sum(units_inspected) <> 0 THEN 100.0 * sum(defects) / sum(units_inspected) END AS rate_pct
+FROM u GROUP BY GROUPING SETS ((report_id, production_line), (report_id))
+"""
+
+MANIFEST_ROLLUP_SQL = r"""
+SELECT manifest_id, CAST(len(coalesce(packages, [])) AS INTEGER) AS packages,
+       CAST(coalesce(list_sum(list_transform(packages, lambda p: coalesce(p.cartons, 0))), 0) AS BIGINT) AS cartons,
+       CAST(coalesce(list_sum(list_transform(packages, lambda p: coalesce(p.weight_lb, 0))), 0) AS BIGINT) AS weight_lb
+FROM shipment_manifests
+"""
+
+DEFECT_DRIFT_SQL = r"""
+WITH u AS (SELECT DISTINCT ON (report_id, production_line) * FROM inspection_lines),
+d AS (
+  SELECT site, production_line, inspection_date, 100.0 * sum(defects) / sum(units_inspected) AS rate
+  FROM u WHERE units_inspected IS NOT NULL AND units_inspected <> 0 AND defects IS NOT NULL
+  GROUP BY ALL
+),
+r AS (SELECT *, row_number() OVER (PARTITION BY site, production_line ORDER BY inspection_date DESC) AS back FROM d),
+s AS (
+  SELECT site, production_line, count(*) AS points, arg_max(rate, inspection_date) AS latest_rate,
+         max(rate) AS hi, min(rate) AS lo,
+         max(rate) FILTER (WHERE back = 1) AS r1, max(rate) FILTER (WHERE back = 2) AS r2,
+         max(rate) FILTER (WHERE back = 3) AS r3
+  FROM r GROUP BY ALL
+)
+SELECT site, production_line, points, latest_rate,
+  CASE WHEN latest_rate > 4.0 THEN 'breach'
+       WHEN r3 IS NOT NULL AND r3 < r2 AND r2 < r1 THEN 'rising'
+       WHEN hi - lo <= 0.35 AND hi < 1.5 THEN 'stable'
+       ELSE 'variable' END AS verdict
+FROM s
+"""

@@ -293,3 +293,76 @@ def hold_invoices(claims: DataFrame, cases: DataFrame, latest_invoices: DataFram
         F.count_distinct("claim_doc_id").alias("claims"),
         F.sum("amount_usd").cast("decimal(18,2)").alias("amount"),
     )
+
+
+# ---------------------------------------------------------------- SQL statements
+# DuckDB statements of what the invoice jobs return (tables as views).
+
+LATEST_INVOICE_FIELDS_SQL = r"""
+SELECT * FROM invoice_extracts
+QUALIFY row_number() OVER (PARTITION BY doc_id ORDER BY extracted_at DESC, run_id DESC) = 1
+"""
+
+INVOICE_SERIALS_SQL = r"""
+WITH latest AS (""" + LATEST_INVOICE_FIELDS_SQL + r"""),
+found AS (
+  SELECT doc_id, unnest(regexp_extract_all(it.description, '\bSN-\d+\b')) AS s
+  FROM latest, unnest(line_items) AS u(it)
+)
+SELECT l.doc_id, coalesce(list_sort(list_distinct(list(f.s) FILTER (WHERE f.s IS NOT NULL))), []) AS serials,
+       CAST(len(coalesce(list_distinct(list(f.s) FILTER (WHERE f.s IS NOT NULL)), [])) AS INTEGER) AS n_serials
+FROM latest l LEFT JOIN found f USING (doc_id) GROUP BY l.doc_id
+"""
+
+PRICE_LINE_ITEMS_SQL = r"""
+WITH latest AS (""" + LATEST_INVOICE_FIELDS_SQL + r"""),
+items AS (
+  SELECT doc_id, invoice_date,
+         CASE WHEN len(line_items) > 0
+               AND len(list_filter(line_items, lambda x: x.qty IS NULL OR x.unit_price IS NULL)) = 0
+              THEN list_sum(list_transform(line_items, lambda x: CAST(x.qty AS HUGEINT) * CAST(x.unit_price * 100 AS HUGEINT)))
+         END AS sub_cents
+  FROM latest
+),
+d AS (
+  SELECT *, regexp_replace(invoice_date, '^\s+|\s+$', '', 'g') AS p FROM items
+)
+SELECT doc_id,
+       CAST(sub_cents / 100 AS DECIMAL(18,2)) AS subtotal,
+       CAST(((sub_cents * 825 + 5000) // 10000) / 100 AS DECIMAL(18,2)) AS tax,
+       CAST((sub_cents + (sub_cents * 825 + 5000) // 10000) / 100 AS DECIMAL(18,2)) AS total,
+       CAST(CASE WHEN regexp_matches(p, '(?s)^\d{4}-\d{1,2}-\d{1,2}([ T].*)?$') THEN try_cast(
+         regexp_extract(p, '^(\d{4})', 1) || '-' || lpad(regexp_extract(p, '^\d{4}-(\d{1,2})', 1), 2, '0')
+         || '-' || lpad(regexp_extract(p, '^\d{4}-\d{1,2}-(\d{1,2})', 1), 2, '0') AS DATE) END + 30 AS DATE) AS due_date
+FROM d
+"""
+
+DUPLICATE_INVOICES_SQL = r"""
+WITH latest AS (""" + LATEST_INVOICE_FIELDS_SQL + r"""),
+k AS (
+  SELECT upper(regexp_replace(invoice_no, '^\s+|\s+$', '', 'g')) AS invoice_no,
+         lower(regexp_replace(vendor, '^\s+|\s+$', '', 'g')) AS vendor, doc_id
+  FROM latest WHERE vendor IS NOT NULL
+)
+SELECT invoice_no, vendor, list_sort(list_distinct(list(doc_id))) AS doc_ids,
+       CAST(count(DISTINCT doc_id) AS BIGINT) AS copies
+FROM k GROUP BY invoice_no, vendor HAVING count(DISTINCT doc_id) >= 2
+"""
+
+TOP_VENDORS_SQL = r"""
+WITH latest AS (""" + LATEST_INVOICE_FIELDS_SQL + r"""),
+t AS (
+  SELECT vendor, regexp_replace(total, '[^0-9.]', '', 'g') AS a FROM latest WHERE vendor IS NOT NULL
+),
+v AS (
+  SELECT vendor,
+         CAST(coalesce(sum(CASE WHEN regexp_matches(a, '^[0-9]*\.?[0-9]*$') AND regexp_matches(a, '[0-9]')
+             THEN round(try_cast(CASE WHEN a LIKE '.%' THEN '0' || a ELSE a END AS DECIMAL(38,6)), 2) END), 0)
+             AS DECIMAL(18,2)) AS billed,
+         count(*) AS invoices
+  FROM t GROUP BY vendor
+)
+SELECT vendor, billed, invoices, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT *, row_number() OVER (ORDER BY billed DESC, vendor) AS rank FROM v
+) WHERE rank <= 10
+"""

@@ -161,3 +161,54 @@ def index_progress(events: DataFrame) -> DataFrame:
         F.count_if(F.col("outcome") == "failed").alias("failed"),
         F.count_if(F.col("outcome") == "skipped").alias("skipped"),
     ).withColumn("stuck", (F.col("failed") > 0) & (F.col("indexed") == 0))
+
+
+# ---------------------------------------------------------------- SQL statements
+# DuckDB statements of what the run-log jobs return.
+
+RECENT_EVENTS_SQL = r"""
+WITH u AS (SELECT DISTINCT * FROM stage_events),
+r AS (SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY event_id DESC) AS pos FROM u)
+SELECT run_id, CAST(pos AS INTEGER) AS pos, event_id, doc_id, stage, substr(detail, 1, 250) AS detail, ts
+FROM r WHERE pos <= 80
+"""
+
+RUN_COST_SQL = r"""
+SELECT run_id, count(DISTINCT doc_id) AS documents,
+       CAST(round(count(DISTINCT doc_id) * 0.0009 + count(DISTINCT doc_id) * 3 * 0.0002, 4) AS DECIMAL(12,4)) AS cost_usd
+FROM stage_events GROUP BY run_id
+"""
+
+STAGE_TIMINGS_SQL = r"""
+WITH u AS (SELECT DISTINCT * FROM stage_events)
+SELECT run_id, stage,
+       round((epoch_us(max(ts)) - epoch_us(min(ts))) / 1000000.0, 1) AS seconds, count(*) AS events
+FROM u GROUP BY GROUPING SETS ((run_id, stage), (run_id))
+"""
+
+COLLAPSE_STEPS_SQL = r"""
+WITH o AS (
+  SELECT *, coalesce(sum(CASE WHEN status <> 'run' THEN 1 ELSE 0 END) OVER (
+           PARTITION BY run_id, step ORDER BY ts, seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) + 1 AS segment
+  FROM step_log
+)
+SELECT run_id, step, CAST(segment AS INTEGER) AS segment,
+       arg_min(ts, (ts, seq)) AS started_at, arg_max(ts, (ts, seq)) AS ended_at,
+       arg_max(status, (ts, seq)) AS status, arg_max(message, (ts, seq)) AS message, count(*) AS entries
+FROM o GROUP BY run_id, step, segment
+"""
+
+DOCUMENT_STATE_SQL = r"""
+WITH files AS (
+  SELECT regexp_replace(regexp_extract(path, '([^/]*)$', 1), '(?i)\.pdf$', '') AS doc_id
+  FROM inbox_files WHERE regexp_matches(path, '(?i)\.pdf$')
+),
+docs AS (SELECT DISTINCT doc_id FROM files),
+latest AS (
+  SELECT doc_id, arg_max(stage, (ts, event_id)) AS stage, arg_max(detail, (ts, event_id)) AS detail,
+         max(ts) AS last_ts, arg_max(run_id, (ts, event_id)) AS run_id
+  FROM stage_events GROUP BY doc_id
+)
+SELECT d.doc_id, coalesce(l.stage, 'inbox') AS stage, l.detail, l.last_ts, l.run_id
+FROM docs d LEFT JOIN latest l USING (doc_id)
+"""
