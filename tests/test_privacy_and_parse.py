@@ -6,7 +6,7 @@ from paperlane.operators import documents, privacy
 # Personal details below are made up for the test.
 HR = ("HR DOCUMENT\nDocument ID: HR-1\nEmployee: Marlor Kaela\nSSN: 901-67-3790\n"
       "Contact: marlor.kaela@people.example, +1 (659) 555-0176\n\nNotes\nMarlor Kaela moved to Line 2. "
-      "Call +1 (212) 555-0199 or mail x@y.com.\nInspector: Wen Lor\nWen Lor signed.")
+      "Call +1 (212) 555-3824 or mail x@y.com.\nInspector: Wen Lor\nWen Lor signed.")
 
 
 def test_masking_laws(spark):
@@ -25,7 +25,7 @@ def test_masking_laws(spark):
 def test_guardrails(spark):
     df = spark.createDataFrame([("HR-1", HR)], "doc_id string, text string")
     got = sorted((r.kind, r.value, r.occurrences) for r in privacy.scan_guardrails(df).collect())
-    assert got == [("email", "x@y.com", 1), ("phone", "+1 (212) 555-0199", 1)]
+    assert got == [("email", "x@y.com", 1), ("phone", "+1 (212) 555-3824", 1)]
 
 
 def test_parse_keeps_bad_files(spark):

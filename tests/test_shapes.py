@@ -15,4 +15,4 @@ def test_latest_per_key_with_a_hot_key(spark):
     rows = [("hot", i, i % 3) for i in range(3000)] + [("cold", 1, 1), ("cold", 1, 1)]
     df = spark.createDataFrame(rows, "key string, t int, x int").repartition(8)
     got = {r.key: (r.t, r.x) for r in latest_per_key(df, ["key"], ["t", "x"]).collect()}
-    assert got == {"hot": (2999, 0), "cold": (1, 1)}
+    assert got == {"hot": (2999, 2), "cold": (1, 1)}
