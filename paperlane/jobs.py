@@ -32,13 +32,24 @@ from paperlane.operators import (
 from paperlane.sources import inbox as inbox_src
 from paperlane.sources import sinks
 from paperlane.sources.tables import read_table
-from paperlane.session import work_dir
+from paperlane.session import checkpoint_root, work_dir
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 
 
+def _reused(df: DataFrame) -> DataFrame:
+    """Materialise a table a job reads more than once.
+
+    The checkpoint goes to the shared checkpoint folder and cuts the
+    lineage, so the branches read it instead of recomputing it, and a lost
+    executor does not send them back to the raw tables.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 # ---------------------------------------------------------------- shared inputs
 
 
@@ -74,8 +85,8 @@ def findings_table(spark, root):
     return claims.audit_claims(claims_table(spark, root))
 
 
-def cases_table(spark, root):
-    c = claims_table(spark, root)
+def cases_table(spark, root, claims_df=None):
+    c = claims_df if claims_df is not None else _reused(claims_table(spark, root))
     return cases.seed_cases(claims.audit_claims(c), c)
 
 
@@ -208,7 +219,7 @@ def finding_metrics(spark, root):
 
 
 def table_counts(spark, root):
-    c = claims_table(spark, root)
+    c = _reused(claims_table(spark, root))
     return claims.table_counts(c, invoices_table(spark, root), claims.audit_claims(c))
 
 
@@ -272,8 +283,9 @@ def exposure_by_supplier(spark, root):
 
 
 def hold_invoices_for_open_claims(spark, root):
-    worked = cases.apply_actions(cases_table(spark, root), _t(spark, root, "case_actions"))
-    return invoices.hold_invoices(claims_table(spark, root), worked, latest_invoices(spark, root))
+    c = _reused(claims_table(spark, root))
+    worked = cases.apply_actions(cases_table(spark, root, c), _t(spark, root, "case_actions"))
+    return invoices.hold_invoices(c, worked, latest_invoices(spark, root))
 
 
 # ---------------------------------------------------------------- inspections
@@ -328,7 +340,7 @@ def train_type_classifier(spark, root):
     Documents whose id's number is divisible by 5 are held out.
     """
     lab = labeled(spark, root).filter(F.col("doc_type") != "unknown").select("doc_id", "doc_type")
-    ex = parsed(spark, root).filter(F.col("text").isNotNull()).join(lab, "doc_id")
+    ex = _reused(parsed(spark, root).filter(F.col("text").isNotNull()).join(lab, "doc_id"))
     num = F.regexp_extract("doc_id", r"(\d+)", 1)
     held = (num != "") & (F.pmod(num.cast("decimal(38,0)"), F.lit(5)) == 0)
     pred = inference.train_type_classifier(ex.filter(~held), ex.filter(held))
@@ -377,7 +389,7 @@ def index_domains(spark, root):
 
 
 def answer_questions(spark, root):
-    index = retrieval.index_domains(routed(spark, root), parsed(spark, root))
+    index = _reused(retrieval.index_domains(routed(spark, root), parsed(spark, root)))
     return retrieval.answer_questions(_t(spark, root, "questions"), index)
 
 
@@ -498,7 +510,9 @@ def late_delivery_penalty(spark, root, as_of: str = "2026-07-01"):
     """Late-delivery penalties of purchase orders under their supplier's contract terms."""
     from paperlane.plans import pipeline
 
-    lab, par = labeled(spark, root), parsed(spark, root)
-    contracts = documents.documents_of_type(lab, par, ["supplier_contract"])
-    orders = documents.documents_of_type(lab, par, ["purchase_order"])
+    docs = _reused(
+        documents.documents_of_type(labeled(spark, root), parsed(spark, root), ["supplier_contract", "purchase_order"])
+    )
+    contracts = docs.filter(F.col("doc_type") == "supplier_contract")
+    orders = docs.filter(F.col("doc_type") == "purchase_order")
     return pipeline.late_delivery_penalty(contracts, orders, None, as_of)

@@ -26,24 +26,23 @@ def file_name(path_col):
     return F.regexp_extract(path_col, r"([^/]*)$", 1)
 
 
-def accepted_files(inbox: DataFrame) -> DataFrame:
+def accepted_files(inbox: DataFrame, with_content: bool = True) -> DataFrame:
     """One row per document id with the winning file's content.
 
     A file is accepted when its path ends in .pdf (any case).  Exact repeated
     listings count once.  When one id comes from several paths, the latest
     modification time wins, then the greatest path.  ``max_by`` inside the
     aggregation is combined map-side, so a document listed many times costs
-    one partial row per partition.
+    one partial row per partition.  Without ``with_content`` only file
+    metadata is read from the scan.
     """
+    fields = ["filename", "path", "modification_time", "length"] + (["content"] if with_content else [])
     files = (
         inbox.filter(F.col("path").rlike(PDF_NAME))
         .withColumn("filename", file_name(F.col("path")))
         .withColumn("doc_id", F.regexp_replace(F.col("filename"), PDF_NAME, ""))
     )
-    winner = F.max_by(
-        F.struct("filename", "path", "modification_time", "length", "content"),
-        F.struct("modification_time", "path"),
-    )
+    winner = F.max_by(F.struct(*fields), F.struct("modification_time", "path"))
     return files.groupBy("doc_id").agg(
         winner.alias("w"), F.count_distinct("path").cast("int").alias("n_sources")
     ).select(
@@ -53,13 +52,13 @@ def accepted_files(inbox: DataFrame) -> DataFrame:
         "w.modification_time",
         "w.length",
         "n_sources",
-        "w.content",
+        *(["w.content"] if with_content else []),
     )
 
 
 def ingest_inbox(inbox: DataFrame) -> DataFrame:
     """The run's document snapshot: one row per accepted document id, no content."""
-    return accepted_files(inbox).drop("content")
+    return accepted_files(inbox, with_content=False)
 
 
 def skipped_files(inbox: DataFrame) -> DataFrame:
@@ -96,11 +95,14 @@ def parse_documents(files: DataFrame) -> DataFrame:
     )
 
 
-def document_pages(parsed: DataFrame) -> DataFrame:
-    """One row per (doc_id, page) with the page's text; pages are 1-based."""
+def document_pages(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per (doc_id, page) with the page's text; pages are 1-based.
+
+    Columns named in ``keep`` are carried along.
+    """
     return parsed.filter(F.col("text").isNotNull()).select(
-        "doc_id", F.posexplode(F.split("text", PAGE_BREAK, -1)).alias("pos", "page_text")
-    ).select("doc_id", (F.col("pos") + 1).cast("int").alias("page"), "page_text")
+        "doc_id", *keep, F.posexplode(F.split("text", PAGE_BREAK, -1)).alias("pos", "page_text")
+    ).select("doc_id", *keep, (F.col("pos") + 1).cast("int").alias("page"), "page_text")
 
 
 def document_excerpt(parsed: DataFrame, n: int = 3000) -> DataFrame:

@@ -43,22 +43,26 @@ def extract_invoices(invoice_extracts: DataFrame) -> DataFrame:
     return type_invoices(latest_extraction(invoice_extracts))
 
 
-def invoice_serials(latest: DataFrame) -> DataFrame:
-    """Sorted distinct SN-<digits> serials in each invoice's line descriptions.
-
-    Built with array functions on each row; no explode or shuffle.
-    """
+def serials_of(items_col):
+    """Sorted distinct SN-<digits> serials in an item array's descriptions."""
     found = F.flatten(
         F.transform(
-            F.coalesce(F.col("line_items"), F.array()),
+            F.coalesce(items_col, F.array()),
             lambda item: F.coalesce(
                 F.regexp_extract_all(item["description"], F.lit(SERIAL_PATTERN), 0),
                 F.array().cast("array<string>"),
             ),
         )
     )
-    serials = F.array_sort(F.array_distinct(found))
-    return latest.select("doc_id", serials.alias("serials")).withColumn(
+    return F.array_sort(F.array_distinct(found))
+
+
+def invoice_serials(latest: DataFrame) -> DataFrame:
+    """Sorted distinct SN-<digits> serials in each invoice's line descriptions.
+
+    Built with array functions on each row; no explode or shuffle.
+    """
+    return latest.select("doc_id", serials_of(F.col("line_items")).alias("serials")).withColumn(
         "n_serials", F.size("serials").cast("int")
     )
 
@@ -211,14 +215,10 @@ def normalized_serial(c):
 
 def invoice_serial_rows(latest_invoices: DataFrame) -> DataFrame:
     """(invoice doc_id, serial, invoice_date, vendor) rows, one per distinct serial."""
-    serials = invoice_serials(latest_invoices).select("doc_id", "serials")
-    header = latest_invoices.select(
-        "doc_id", read_iso_date(F.col("invoice_date")).alias("invoice_date"), "vendor"
-    )
-    return serials.join(header, "doc_id").select(
+    return latest_invoices.select(
         F.col("doc_id").alias("invoice_doc_id"),
-        F.explode("serials").alias("serial"),
-        "invoice_date",
+        F.explode(serials_of(F.col("line_items"))).alias("serial"),
+        read_iso_date(F.col("invoice_date")).alias("invoice_date"),
         "vendor",
     )
 
@@ -256,14 +256,15 @@ def exposure_by_supplier(claims: DataFrame, latest_invoices: DataFrame) -> DataF
     none belongs to vendor NULL.
     """
     links = claim_invoice_links(claims, latest_invoices).withColumn("vendor", strip_ws("vendor"))
-    per_claim_vendor = links.select(
-        "doc_id", "vendor", "claim_status", "claim_amount"
-    ).dropDuplicates(["doc_id", "vendor"])
-    with_any = per_claim_vendor.groupBy("doc_id").agg(
-        F.count("vendor").alias("_nv")
+    # Per claim, the distinct vendors of its invoices (bounded by the
+    # invoices carrying one serial); none gives one NULL vendor.
+    per_claim = links.groupBy("doc_id").agg(
+        F.first("claim_status").alias("claim_status"),
+        F.first("claim_amount").alias("claim_amount"),
+        F.collect_set("vendor").alias("vendors"),
     )
-    rows = per_claim_vendor.join(with_any, "doc_id").filter(
-        F.col("vendor").isNotNull() | (F.col("_nv") == 0)
+    rows = per_claim.select(
+        "doc_id", "claim_status", "claim_amount", F.explode_outer("vendors").alias("vendor")
     )
     outside = F.col("claim_status") == policy.OUTSIDE
     return rows.groupBy("vendor").agg(

@@ -67,8 +67,7 @@ def page_terms(pages: DataFrame) -> DataFrame:
 def index_domains(routed: DataFrame, parsed: DataFrame) -> DataFrame:
     """The term index of every domain page."""
     docs = domain_documents(routed)
-    pages = document_pages(parsed.join(docs, "doc_id", "left_semi")).join(docs, "doc_id")
-    return page_terms(pages)
+    return page_terms(document_pages(parsed.join(docs, "doc_id"), ["domain"]))
 
 
 def route_questions(questions: DataFrame) -> DataFrame:
@@ -103,10 +102,11 @@ def score_pages(routed_questions: DataFrame, index: DataFrame) -> DataFrame:
         .groupBy("question_id", "domain", "term")
         .agg(F.count(F.lit(1)).alias("qtf"))
     )
-    pages = index.select("domain", "doc_id", "page", "page_terms").dropDuplicates(["domain", "doc_id", "page"])
-    domain_stats = pages.groupBy("domain").agg(
-        F.count(F.lit(1)).alias("n_pages"), F.avg("page_terms").alias("avgdl")
-    )
+    # Every page's postings sum to its page_terms, so the mean page length is
+    # the domain's total tf over its page count: one pass, combined map-side.
+    domain_stats = index.groupBy("domain").agg(
+        F.count_distinct("doc_id", "page").alias("n_pages"), F.sum("tf").alias("_terms")
+    ).select("domain", "n_pages", (F.col("_terms") / F.col("n_pages")).alias("avgdl"))
     wanted = q_terms.select("domain", "term").distinct()
     postings = index.join(wanted, ["domain", "term"], "left_semi")
     df = postings.groupBy("domain", "term").agg(F.count(F.lit(1)).alias("df"))
@@ -173,9 +173,7 @@ def sync_index(old_index: DataFrame, old_prints: DataFrame, routed: DataFrame, p
     same = prints.join(old_prints, ["doc_id", "domain", "fingerprint"], "left_semi")
     kept = old_index.join(same.select("doc_id", "domain"), ["doc_id", "domain"], "left_semi")
     todo = prints.join(same, "doc_id", "left_anti").select("doc_id", "domain")
-    fresh = page_terms(
-        document_pages(parsed.join(todo, "doc_id", "left_semi")).join(todo, "doc_id")
-    )
+    fresh = page_terms(document_pages(parsed.join(todo, "doc_id"), ["domain"]))
     cols = ["domain", "term", "doc_id", "page", "tf", "page_terms"]
     return kept.select(*cols).unionByName(fresh.select(*cols)), prints
 

@@ -47,7 +47,7 @@ def process_inbox(spark: SparkSession, inbox: DataFrame, routings: DataFrame, cl
     events = os.path.join(out, "events")
 
     files = documents.accepted_files(inbox)
-    sinks.write_snapshot(files.drop("content"), paths["documents"])
+    sinks.write_snapshot(documents.ingest_inbox(inbox), paths["documents"])
     sinks.write_snapshot(documents.skipped_files(inbox), os.path.join(out, "skipped_files"))
     sinks.append_events(spark, sinks.stage_events(spark.read.parquet(paths["documents"]), run_id, "ingest", ts=now), events)
 
