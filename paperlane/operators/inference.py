@@ -217,7 +217,14 @@ ADVICE_KEYS = ["diagnosis", "next_step", "escalate_to", "urgency", "draft_note"]
 URGENCY = ["now", "this week", "routine"]
 
 
-def train_type_classifier(examples: DataFrame, holdout: DataFrame, num_features: int = 1 << 18):
+# Characters of each document the type classifier reads: titles, issuer
+# lines and captions sit at the top of a form; body prose is shared by all
+# types and only adds noise.
+CLASSIFIER_HEAD_CHARS = 300
+
+
+def train_type_classifier(examples: DataFrame, holdout: DataFrame, num_features: int = 1 << 18,
+                          head_chars: int = CLASSIFIER_HEAD_CHARS):
     """Train a multinomial naive Bayes type classifier on document text.
 
     ``examples`` and ``holdout`` have doc_id, text and doc_type (one of the
@@ -236,7 +243,7 @@ def train_type_classifier(examples: DataFrame, holdout: DataFrame, num_features:
     def prep(df):
         return df.select(
             "doc_id",
-            F.lower(F.substring(F.coalesce("text", F.lit("")), 1, EXCERPT_CHARS)).alias("body"),
+            F.lower(F.substring(F.coalesce("text", F.lit("")), 1, head_chars)).alias("body"),
             lookup(index, F.col("doc_type")).cast("double").alias("label"),
             "doc_type",
         )
