@@ -223,47 +223,61 @@ def invoice_serial_rows(latest_invoices: DataFrame) -> DataFrame:
     )
 
 
-def claim_invoice_links(claims: DataFrame, latest_invoices: DataFrame) -> DataFrame:
-    """Each claim (serial normalised) left-joined to invoices carrying its serial."""
-    c = claims.withColumn("serial", normalized_serial("unit_serial"))
-    inv = invoice_serial_rows(latest_invoices)
-    keyed = c.withColumn("_key", F.when(F.col("serial") != "", F.col("serial")))
-    return keyed.join(inv, keyed["_key"] == inv["serial"], "left").drop(inv["serial"]).drop("_key")
+def per_serial_invoices(latest_invoices: DataFrame) -> DataFrame:
+    """One row per serial: invoices carrying it, their dates and vendors.
+
+    Aggregating the invoice side per serial first means a claim later joins
+    one row per serial, so a serial shared by many claims and many invoices
+    never produces every (claim, invoice) pair.
+    """
+    rows = invoice_serial_rows(latest_invoices)
+    return rows.groupBy("serial").agg(
+        F.count_distinct("invoice_doc_id").alias("invoices"),
+        F.collect_set(strip_ws("vendor")).alias("vendors"),
+    )
+
+
+def _claim_keys(claims: DataFrame) -> DataFrame:
+    serial = normalized_serial("unit_serial")
+    return claims.withColumn("serial", serial).withColumn("_key", F.when(serial != "", serial))
 
 
 def crosscheck_claims(claims: DataFrame, latest_invoices: DataFrame) -> DataFrame:
-    """Per claim: number of invoices carrying its serial and a date verdict."""
-    links = claim_invoice_links(claims, latest_invoices)
-    agg = links.groupBy("doc_id", "serial").agg(
-        F.count_distinct("invoice_doc_id").alias("invoices"),
-        F.max(
-            F.coalesce(F.col("invoice_date") == F.col("purchase_date"), F.lit(False))
-        ).alias("agree"),
+    """Per claim: number of invoices carrying its serial and a date verdict.
+
+    The date check is an equi-join on (serial, date) against the distinct
+    invoice dates of each serial, so each claim matches at most one row.
+    """
+    c = _claim_keys(claims)
+    per_serial = per_serial_invoices(latest_invoices).select(F.col("serial").alias("_s"), "invoices")
+    dated = (
+        invoice_serial_rows(latest_invoices)
+        .select(F.col("serial").alias("_ds"), F.col("invoice_date").alias("_dd"))
+        .filter(F.col("_dd").isNotNull())
+        .distinct()
+    )
+    j = c.join(per_serial, c["_key"] == per_serial["_s"], "left").join(
+        dated, (F.col("_key") == dated["_ds"]) & (F.col("purchase_date") == dated["_dd"]), "left"
     )
+    invoices = F.coalesce(F.col("invoices"), F.lit(0))
     verdict = (
         F.when(F.col("serial").isNull() | (F.col("serial") == ""), "no serial")
-        .when(F.col("invoices") == 0, "no invoice")
-        .when(F.col("agree"), "dates agree")
+        .when(invoices == 0, "no invoice")
+        .when(F.col("_ds").isNotNull(), "dates agree")
         .otherwise("dates differ")
     )
-    return agg.select("doc_id", "serial", "invoices", verdict.alias("verdict"))
+    return j.select("doc_id", "serial", invoices.alias("invoices"), verdict.alias("verdict"))
 
 
 def exposure_by_supplier(claims: DataFrame, latest_invoices: DataFrame) -> DataFrame:
     """Claims, outside-window claims and amounts per supplier, via invoice serials.
 
-    A claim linked to several vendors counts once for each; a claim with
-    none belongs to vendor NULL.
+    A claim counts once for each distinct vendor of the invoices carrying
+    its serial; a claim with none belongs to vendor NULL.
     """
-    links = claim_invoice_links(claims, latest_invoices).withColumn("vendor", strip_ws("vendor"))
-    # Per claim, the distinct vendors of its invoices (bounded by the
-    # invoices carrying one serial); none gives one NULL vendor.
-    per_claim = links.groupBy("doc_id").agg(
-        F.first("claim_status").alias("claim_status"),
-        F.first("claim_amount").alias("claim_amount"),
-        F.collect_set("vendor").alias("vendors"),
-    )
-    rows = per_claim.select(
+    c = _claim_keys(claims)
+    per_serial = per_serial_invoices(latest_invoices).select(F.col("serial").alias("_s"), "vendors")
+    rows = c.join(per_serial, c["_key"] == per_serial["_s"], "left").select(
         "doc_id", "claim_status", "claim_amount", F.explode_outer("vendors").alias("vendor")
     )
     outside = F.col("claim_status") == policy.OUTSIDE
@@ -278,21 +292,24 @@ def exposure_by_supplier(claims: DataFrame, latest_invoices: DataFrame) -> DataF
 
 
 def hold_invoices(claims: DataFrame, cases: DataFrame, latest_invoices: DataFrame) -> DataFrame:
-    """Invoices carrying a serial of a claim whose case is open or escalated."""
-    unresolved = cases.filter(F.col("status").isin("open", "escalated")).select(
-        F.col("doc_id").alias("claim_doc_id"), "amount_usd", "case_id"
+    """Invoices carrying a serial of a claim whose case is open or escalated.
+
+    Claims are summed per serial first (a claim has one serial, so it is
+    counted under exactly one serial of an invoice), then joined to the
+    invoices' distinct serials: no (claim, invoice) pairs are formed.
+    """
+    unresolved = cases.filter(F.col("status").isin("open", "escalated")).groupBy("doc_id").agg(
+        F.sum("amount_usd").alias("amount_usd")
     )
-    c = claims.select(
-        F.col("doc_id").alias("claim_doc_id"), normalized_serial("unit_serial").alias("serial")
-    ).filter(F.col("serial") != "")
-    inv = invoice_serial_rows(latest_invoices).select("invoice_doc_id", "serial")
-    linked = unresolved.join(c, "claim_doc_id").join(inv, "serial")
-    per_claim = linked.select("invoice_doc_id", "claim_doc_id", "case_id", "amount_usd").dropDuplicates(
-        ["invoice_doc_id", "case_id"]
+    c = _claim_keys(claims).filter(F.col("_key").isNotNull()).select("doc_id", F.col("_key").alias("serial"))
+    per_serial = unresolved.join(c, "doc_id").groupBy("serial").agg(
+        F.count_distinct("doc_id").alias("claims"), F.sum("amount_usd").alias("amount")
     )
-    return per_claim.groupBy(F.col("invoice_doc_id").alias("doc_id")).agg(
-        F.count_distinct("claim_doc_id").alias("claims"),
-        F.sum("amount_usd").cast("decimal(18,2)").alias("amount"),
+    inv = invoice_serial_rows(latest_invoices).select("invoice_doc_id", "serial")
+    return (
+        inv.join(per_serial, "serial")
+        .groupBy(F.col("invoice_doc_id").alias("doc_id"))
+        .agg(F.sum("claims").alias("claims"), F.sum("amount").cast("decimal(18,2)").alias("amount"))
     )
 
 

@@ -84,16 +84,10 @@ def route_questions(questions: DataFrame) -> DataFrame:
     return questions.select("question_id", "text", route.alias("route"), domain.alias("domain"))
 
 
-def score_pages(routed_questions: DataFrame, index: DataFrame) -> DataFrame:
-    """BM25 score of every (question, page) sharing a term.
-
-    Question terms are aggregated first (repeats count through qtf); the
-    postings of just those terms are joined on (domain, term).  Document
-    frequency, page count and mean page length come from the index with
-    grouped aggregates, combined map-side.
-    """
+def question_terms(routed_questions: DataFrame) -> DataFrame:
+    """(question_id, domain, term, qtf) for document questions; repeats count via qtf."""
     q = routed_questions.filter(F.col("route") == "documents")
-    q_terms = (
+    return (
         q.select(
             "question_id",
             "domain",
@@ -102,47 +96,112 @@ def score_pages(routed_questions: DataFrame, index: DataFrame) -> DataFrame:
         .groupBy("question_id", "domain", "term")
         .agg(F.count(F.lit(1)).alias("qtf"))
     )
-    # Every page's postings sum to its page_terms, so the mean page length is
-    # the domain's total tf over its page count: one pass, combined map-side.
+
+
+def term_weights(index: DataFrame, terms: DataFrame) -> DataFrame:
+    """BM25 weight w(term, page) of every posting of the asked terms.
+
+    Document frequency comes from a grouped count over those postings; page
+    count and mean page length per domain from one pass over the index
+    (every page's postings sum to its page_terms).
+    """
     domain_stats = index.groupBy("domain").agg(
         F.count_distinct("doc_id", "page").alias("n_pages"), F.sum("tf").alias("_terms")
     ).select("domain", "n_pages", (F.col("_terms") / F.col("n_pages")).alias("avgdl"))
-    wanted = q_terms.select("domain", "term").distinct()
+    wanted = terms.select("domain", "term").distinct()
     postings = index.join(wanted, ["domain", "term"], "left_semi")
     df = postings.groupBy("domain", "term").agg(F.count(F.lit(1)).alias("df"))
     idf = df.join(domain_stats, "domain").select(
         "domain",
         "term",
+        "df",
         "avgdl",
         F.log(1 + (F.col("n_pages") - F.col("df") + 0.5) / (F.col("df") + 0.5)).alias("idf"),
     )
-    weighted = postings.join(idf, ["domain", "term"])
     tf = F.col("tf")
     norm = tf + BM25_K1 * (1 - BM25_B + BM25_B * F.col("page_terms") / F.col("avgdl"))
-    contrib = F.col("idf") * tf * (BM25_K1 + 1) / norm
-    scored = weighted.select("domain", "term", "doc_id", "page", contrib.alias("w")).join(
-        q_terms, ["domain", "term"]
-    )
-    return scored.groupBy("question_id", "domain", "doc_id", "page").agg(
-        F.sum(F.col("w") * F.col("qtf")).alias("score")
-    )
+    w = F.col("idf") * tf * (BM25_K1 + 1) / norm
+    return postings.join(idf, ["domain", "term"]).select("domain", "term", "doc_id", "page", "df", w.alias("w"))
+
+
+# Postings per term taken as candidates in the first round, and the growth
+# factor when a question's top pages are not yet proven.
+FIRST_DEPTH = 64
+DEPTH_GROWTH = 8
+# Margin that keeps float noise from deciding a proof.
+PROOF_MARGIN = 1e-9
+
+
+def top_pages(q_terms: DataFrame, weights: DataFrame, k: int = 3, depth: int = FIRST_DEPTH) -> DataFrame:
+    """Exact top-k pages per question without pairing every question with
+    every page of a common term.
+
+    Each round takes the ``depth`` best postings of every asked term as
+    candidates (a group-limited window, so at most ``depth`` rows per term
+    move), scores the candidates exactly, and bounds any other page by the
+    sum over the question's terms of qtf times the term's depth-th weight (0
+    when the term's list is complete).  A question whose k-th score beats
+    that bound, or whose lists are all complete, is final; the others go to
+    the next round with a deeper cut.  Scores are rounded to 9 places before
+    ranking, ties break by doc_id and page.
+    """
+    pending = q_terms
+    done = None
+    while True:
+        w = Window.partitionBy("domain", "term").orderBy(F.col("w").desc(), "doc_id", "page")
+        head = weights.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= depth)
+        bound_per_term = head.groupBy("domain", "term").agg(
+            F.min("w").alias("_wk"), F.first("df").alias("df")
+        ).select("domain", "term", F.when(F.col("df") > depth, F.col("_wk")).otherwise(F.lit(0.0)).alias("bound"))
+        cands = (
+            pending.join(head.select("domain", "term", "doc_id", "page"), ["domain", "term"])
+            .select("question_id", "domain", "doc_id", "page")
+            .distinct()
+        )
+        scored = (
+            cands.join(pending, ["question_id", "domain"])
+            .join(weights.select("domain", "term", "doc_id", "page", "w"), ["domain", "term", "doc_id", "page"])
+            .groupBy("question_id", "domain", "doc_id", "page")
+            .agg(F.round(F.sum(F.col("w") * F.col("qtf")), 9).alias("score"))
+            .filter(F.col("score") > 0)
+        )
+        rank_w = Window.partitionBy("question_id").orderBy(F.col("score").desc(), "doc_id", "page")
+        best = scored.withColumn("rank", F.row_number().over(rank_w)).filter(F.col("rank") <= k)
+        bound = pending.join(bound_per_term, ["domain", "term"]).groupBy("question_id").agg(
+            F.sum(F.col("qtf") * F.col("bound")).alias("bound")
+        )
+        kth = best.groupBy("question_id").agg(F.count(F.lit(1)).alias("_n"), F.min("score").alias("_kth"))
+        verdict = bound.join(kth, "question_id", "left").select(
+            "question_id",
+            ((F.col("bound") == 0) | ((F.col("_n") == k) & (F.col("_kth") > F.col("bound") + PROOF_MARGIN))).alias(
+                "final"
+            ),
+        )
+        verdict = verdict.checkpoint(eager=True)
+        final = verdict.filter("final").select("question_id")
+        found = best.join(final, "question_id", "left_semi")
+        found = found.checkpoint(eager=True)
+        done = found if done is None else done.unionByName(found)
+        open_q = verdict.filter(~F.col("final")).select("question_id")
+        if open_q.isEmpty():
+            return done
+        pending = pending.join(open_q, "question_id", "left_semi").checkpoint(eager=True)
+        depth *= DEPTH_GROWTH
 
 
 def answer_questions(questions: DataFrame, index: DataFrame, k: int = 3) -> DataFrame:
     """Route each question and cite its best ``k`` pages.
 
-    Scores are rounded to 9 places before ranking so float summation order
-    cannot flip ties, which then break by doc_id and page.  The per-question
-    top-k filter lets Spark keep only k rows per question on the map side.
     A table question, or one with no scoring page, gives one row of rank 0.
     """
+    from paperlane.session import checkpoint_root
+
     routed = route_questions(questions)
-    scores = score_pages(routed, index).withColumn("score", F.round("score", 9)).filter(F.col("score") > 0)
-    w = Window.partitionBy("question_id").orderBy(F.col("score").desc(), "doc_id", "page")
-    top = scores.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-    hits = routed.select("question_id", "route", "domain").join(
-        top.drop("domain"), "question_id", "left"
-    )
+    checkpoint_root(questions.sparkSession)
+    q_terms = question_terms(routed).checkpoint(eager=True)
+    weights = term_weights(index, q_terms).checkpoint(eager=True)
+    top = top_pages(q_terms, weights, k)
+    hits = routed.select("question_id", "route", "domain").join(top.drop("domain"), "question_id", "left")
     return hits.select(
         "question_id",
         "route",
