@@ -126,7 +126,7 @@ def term_weights(index: DataFrame, terms: DataFrame) -> DataFrame:
 
 # Postings per term taken as candidates in the first round, and the growth
 # factor when a question's top pages are not yet proven.
-FIRST_DEPTH = 256
+FIRST_DEPTH = 512
 DEPTH_GROWTH = 8
 # Margin that keeps float noise from deciding a proof.
 PROOF_MARGIN = 1e-9
