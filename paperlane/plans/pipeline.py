@@ -49,17 +49,17 @@ def process_inbox(spark: SparkSession, inbox: DataFrame, routings: DataFrame, cl
     files = documents.accepted_files(inbox)
     sinks.write_snapshot(documents.ingest_inbox(inbox), paths["documents"])
     sinks.write_snapshot(documents.skipped_files(inbox), os.path.join(out, "skipped_files"))
-    sinks.append_events(spark, sinks.stage_events(spark.read.parquet(paths["documents"]), run_id, "ingest", ts=now), events)
+    sinks.append_events(spark, sinks.stage_events(spark.read.parquet(paths["documents"]), run_id, "ingest", ts=now), events, [run_id])
 
     sinks.write_snapshot(documents.parse_documents(files), paths["parsed"])
     parsed = spark.read.parquet(paths["parsed"])
     detail = F.coalesce(F.col("parse_error"), F.format_string("%d pages", F.col("n_pages")))
-    sinks.append_events(spark, sinks.stage_events(parsed, run_id, "parsed", detail, now), events)
+    sinks.append_events(spark, sinks.stage_events(parsed, run_id, "parsed", detail, now), events, [run_id])
 
     labeled = labeling.label_documents(routings).join(parsed.select("doc_id"), "doc_id", "left_semi")
     sinks.write_snapshot(labeled, paths["labeled"])
     labeled = spark.read.parquet(paths["labeled"])
-    sinks.append_events(spark, sinks.stage_events(labeled, run_id, "labeled", F.col("doc_type"), now), events)
+    sinks.append_events(spark, sinks.stage_events(labeled, run_id, "labeled", F.col("doc_type"), now), events, [run_id])
 
     routed = labeling.route_documents(labeled)
     sinks.write_snapshot(routed, paths["routed"])
@@ -73,17 +73,17 @@ def process_inbox(spark: SparkSession, inbox: DataFrame, routings: DataFrame, cl
     claims_df = claims.extract_claims(claim_extracts.join(claim_docs, "doc_id", "left_semi"))
     sinks.write_snapshot(claims_df, paths["claims"])
     claims_df = spark.read.parquet(paths["claims"])
-    sinks.append_events(spark, sinks.stage_events(claims_df, run_id, "extracted", F.col("claim_status"), now), events)
+    sinks.append_events(spark, sinks.stage_events(claims_df, run_id, "extracted", F.col("claim_status"), now), events, [run_id])
     invoices_df = invoices.extract_invoices(invoice_extracts.join(invoice_docs, "doc_id", "left_semi"))
     sinks.write_snapshot(invoices_df, paths["invoices"])
     invoices_df = spark.read.parquet(paths["invoices"])
-    sinks.append_events(spark, sinks.stage_events(invoices_df, run_id, "extracted", F.lit("invoice"), now), events)
+    sinks.append_events(spark, sinks.stage_events(invoices_df, run_id, "extracted", F.lit("invoice"), now), events, [run_id])
 
     findings = claims.audit_claims(claims_df)
     sinks.write_snapshot(findings, paths["findings"])
     findings = spark.read.parquet(paths["findings"])
     sinks.write_snapshot(claims.caught_amount(claims_df), paths["caught"])
-    sinks.append_events(spark, sinks.stage_events(findings, run_id, "audit", F.col("finding"), now), events)
+    sinks.append_events(spark, sinks.stage_events(findings, run_id, "audit", F.col("finding"), now), events, [run_id])
 
     secure_docs = documents.documents_of_type(labeled, parsed, policy.SECURE_TYPES)
     masked = privacy.secure_documents(secure_docs)
@@ -95,7 +95,7 @@ def process_inbox(spark: SparkSession, inbox: DataFrame, routings: DataFrame, cl
     index = retrieval.index_domains(routed, parsed)
     paths["domains"] = sinks.write_domains(index, out)
     indexed = spark.read.parquet(paths["domains"]).select("doc_id").distinct()
-    sinks.append_events(spark, sinks.stage_events(indexed, run_id, "indexed", None, now), events)
+    sinks.append_events(spark, sinks.stage_events(indexed, run_id, "indexed", None, now), events, [run_id])
     sinks.write_snapshot(
         sinks.domain_counts(retrieval.domain_documents(routed)), os.path.join(out, "domain_counts")
     )

@@ -39,14 +39,20 @@ def stage_events(df: DataFrame, run_id: int, stage: str, detail=None, ts: str |
     )
 
 
-def append_events(spark: SparkSession, events: DataFrame, path: str) -> None:
+def append_events(spark: SparkSession, events: DataFrame, path: str, run_ids: list[int] | None = None) -> None:
     """Append events to the log at ``path``, skipping keys already logged.
 
-    The anti-join on (run_id, event_key) reads only those two columns of the
-    log, so rerunning a stage does not duplicate its events.
+    The log is first narrowed to the runs being appended: ``run_ids``, when
+    the caller knows them, becomes a partition filter so only those folders
+    are read; otherwise a semi-join on run_id narrows it.  Then the anti-join on (run_id, event_key) drops events already
+    logged, so rerunning a stage does not duplicate its events.
     """
     if _exists(spark, path):
         logged = spark.read.schema(EVENT_SCHEMA).parquet(path).select("run_id", "event_key")
+        if run_ids is not None:
+            logged = logged.filter(F.col("run_id").isin(list(run_ids)))
+        else:
+            logged = logged.join(events.select("run_id").distinct(), "run_id", "left_semi")
         events = events.join(logged, ["run_id", "event_key"], "left_anti")
     events.write.mode("append").partitionBy("run_id").parquet(path)
 
