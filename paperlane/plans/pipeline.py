@@ -68,13 +68,13 @@ def process_inbox(spark: SparkSession, inbox: DataFrame, routings: DataFrame, cl
         spark, sinks.stage_events(routed, run_id, "routed", F.concat(F.lit("lane: "), F.col("lane")), now), events
     )
 
-    claim_docs = routed.filter(F.col("doc_type") == "warranty_claim").select("doc_id")
-    invoice_docs = routed.filter(F.col("doc_type") == "supplier_invoice").select("doc_id")
-    claims_df = claims.extract_claims(claim_extracts.join(claim_docs, "doc_id", "left_semi"))
+    # The claims and invoices tables are the typed extraction output, the
+    # same tables the claim and invoice jobs produce.
+    claims_df = claims.extract_claims(claim_extracts)
     sinks.write_snapshot(claims_df, paths["claims"])
     claims_df = spark.read.parquet(paths["claims"])
     sinks.append_events(spark, sinks.stage_events(claims_df, run_id, "extracted", F.col("claim_status"), now), events, [run_id])
-    invoices_df = invoices.extract_invoices(invoice_extracts.join(invoice_docs, "doc_id", "left_semi"))
+    invoices_df = invoices.extract_invoices(invoice_extracts)
     sinks.write_snapshot(invoices_df, paths["invoices"])
     invoices_df = spark.read.parquet(paths["invoices"])
     sinks.append_events(spark, sinks.stage_events(invoices_df, run_id, "extracted", F.lit("invoice"), now), events, [run_id])
