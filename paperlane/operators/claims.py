@@ -462,3 +462,29 @@ WITH findings AS (""" + AUDIT_CLAIMS_SQL + r""")
 SELECT count(*) AS total, count(*) FILTER (WHERE severity = 'HIGH') AS high,
        count(*) FILTER (WHERE severity = 'MEDIUM') AS medium FROM findings
 """
+
+TABLE_COUNTS_SQL = r"""
+WITH claims AS (""" + TYPED_CLAIMS_SQL + r"""),
+findings AS (""" + AUDIT_CLAIMS_SQL + r"""),
+invoices AS (SELECT DISTINCT doc_id FROM invoice_extracts)
+SELECT 'claims' AS table_name, (SELECT count(*) FROM claims) AS rows
+UNION ALL SELECT 'invoices', (SELECT count(*) FROM invoices)
+UNION ALL SELECT 'findings', (SELECT count(*) FROM findings)
+"""
+
+EXTRACTION_METRICS_SQL = r"""
+WITH claims AS (""" + TYPED_CLAIMS_SQL + r""")
+SELECT count(*) AS claims,
+       count(*) FILTER (WHERE claim_status = 'outside window') AS outside,
+       count(*) FILTER (WHERE claim_status = 'needs review') AS review,
+       CAST(coalesce(sum(claim_amount) FILTER (WHERE claim_status = 'outside window'), 0) AS DECIMAL(18,2)) AS caught,
+       '$' || format('{:,.2f}', CAST(coalesce(sum(claim_amount) FILTER (WHERE claim_status = 'outside window'), 0)
+                                     AS DOUBLE)) AS caught_text,
+       (SELECT count(DISTINCT doc_id) FROM invoice_extracts) AS invoices
+FROM claims
+"""
+
+PREVIEW_TABLE_SQL = r"""
+WITH claims AS (""" + TYPED_CLAIMS_SQL + r""")
+SELECT * FROM claims ORDER BY doc_id LIMIT 100
+"""

@@ -384,3 +384,52 @@ SELECT vendor, billed, invoices, CAST(rank AS INTEGER) AS rank FROM (
   SELECT *, row_number() OVER (ORDER BY billed DESC, vendor) AS rank FROM v
 ) WHERE rank <= 10
 """
+
+_ISO_DATE_SQL = r"""CASE WHEN regexp_matches(regexp_replace({c}, '^\s+|\s+$', '', 'g'), '(?s)^\d{{4}}-\d{{1,2}}-\d{{1,2}}([ T].*)?$')
+  THEN try_cast(regexp_extract(regexp_replace({c}, '^\s+|\s+$', '', 'g'), '^(\d{{4}})', 1) || '-'
+    || lpad(regexp_extract(regexp_replace({c}, '^\s+|\s+$', '', 'g'), '^\d{{4}}-(\d{{1,2}})', 1), 2, '0') || '-'
+    || lpad(regexp_extract(regexp_replace({c}, '^\s+|\s+$', '', 'g'), '^\d{{4}}-\d{{1,2}}-(\d{{1,2}})', 1), 2, '0') AS DATE) END"""
+
+_MONEY_SQL = r"""CASE WHEN regexp_matches(regexp_replace({c}, '[^0-9.]', '', 'g'), '^[0-9]*\.?[0-9]*$')
+   AND regexp_matches(regexp_replace({c}, '[^0-9.]', '', 'g'), '[0-9]')
+  THEN CAST(round(try_cast('0' || regexp_replace({c}, '[^0-9.]', '', 'g') AS DECIMAL(38,6)), 2) AS DECIMAL(18,2)) END"""
+
+EXTRACT_INVOICES_SQL = r"""
+WITH latest AS (""" + LATEST_INVOICE_FIELDS_SQL + r""")
+SELECT doc_id, vendor, invoice_no, unit_serials, """ + _ISO_DATE_SQL.format(c="invoice_date") + r""" AS invoice_date,
+       """ + _MONEY_SQL.format(c="total") + r""" AS total
+FROM latest
+"""
+
+INVOICES_DUE_SOON_SQL = r"""
+WITH latest AS (""" + LATEST_INVOICE_FIELDS_SQL + r"""),
+d AS (SELECT doc_id, vendor, """ + _ISO_DATE_SQL.format(c="due_date") + r""" AS due_date,
+             """ + _MONEY_SQL.format(c="total") + r""" AS total FROM latest)
+SELECT doc_id, vendor, due_date, total, CAST(date_diff('day', DATE '2026-06-01', due_date) AS INTEGER) AS days_left
+FROM d WHERE due_date BETWEEN DATE '2026-06-01' AND DATE '2026-06-08'
+"""
+
+
+def _crosscheck_sql() -> str:
+    from paperlane.operators.claims import TYPED_CLAIMS_SQL
+
+    return r"""
+WITH claims AS (""" + TYPED_CLAIMS_SQL + r"""),
+latest AS (""" + LATEST_INVOICE_FIELDS_SQL + r"""),
+found AS (
+  SELECT DISTINCT doc_id, unnest(regexp_extract_all(it.description, '\bSN-\d+\b')) AS serial,
+         """ + _ISO_DATE_SQL.format(c="invoice_date") + r""" AS invoice_date
+  FROM latest, unnest(line_items) AS u(it)
+),
+c AS (SELECT doc_id, upper(regexp_replace(unit_serial, '^\s+|\s+$', '', 'g')) AS serial, purchase_date FROM claims)
+SELECT c.doc_id, c.serial, count(DISTINCT f.doc_id) AS invoices,
+  CASE WHEN c.serial IS NULL OR c.serial = '' THEN 'no serial'
+       WHEN count(DISTINCT f.doc_id) = 0 THEN 'no invoice'
+       WHEN bool_or(f.invoice_date = c.purchase_date) THEN 'dates agree'
+       ELSE 'dates differ' END AS verdict
+FROM c LEFT JOIN found f ON c.serial <> '' AND f.serial = c.serial
+GROUP BY c.doc_id, c.serial, c.purchase_date
+"""
+
+
+CROSSCHECK_CLAIMS_SQL = _crosscheck_sql()

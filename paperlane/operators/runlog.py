@@ -212,3 +212,13 @@ latest AS (
 SELECT d.doc_id, coalesce(l.stage, 'inbox') AS stage, l.detail, l.last_ts, l.run_id
 FROM docs d LEFT JOIN latest l USING (doc_id)
 """
+
+STALLED_STEPS_SQL = r"""
+WITH seg AS (""" + COLLAPSE_STEPS_SQL + r"""),
+now AS (SELECT run_id, max(ts) AS now FROM step_log GROUP BY run_id)
+SELECT s.run_id, s.step,
+       CAST(floor((epoch_us(n.now) - epoch_us(max(s.ended_at))) / 1000000) AS BIGINT) AS silent_s
+FROM seg s JOIN now n USING (run_id)
+WHERE s.status = 'run' AND epoch_us(n.now) - epoch_us(s.ended_at) > 100000000 AND NOT starts_with(s.step, 'Assistant')
+GROUP BY s.run_id, s.step, n.now
+"""

@@ -9,7 +9,7 @@ import duckdb
 import pytest
 
 from paperlane import jobs
-from paperlane.operators import cases, claims, documents, inspections, invoices, runlog
+from paperlane.operators import cases, claims, cleaning, documents, inspections, invoices, runlog
 from paperlane.sources import inbox_sql
 
 STATEMENTS = {
@@ -37,6 +37,15 @@ STATEMENTS = {
     "seed_cases": cases.SEED_CASES_SQL,
     "work_cases": cases.WORK_CASES_SQL,
     "case_trails": cases.CASE_TRAILS_SQL,
+    "extract_invoices": invoices.EXTRACT_INVOICES_SQL,
+    "invoices_due_soon": invoices.INVOICES_DUE_SOON_SQL,
+    "crosscheck_claims": invoices.CROSSCHECK_CLAIMS_SQL,
+    "extraction_metrics": claims.EXTRACTION_METRICS_SQL,
+    "table_counts": claims.TABLE_COUNTS_SQL,
+    "preview_table": claims.PREVIEW_TABLE_SQL,
+    "stalled_steps": runlog.STALLED_STEPS_SQL,
+    "scrub_messages": cleaning.SCRUB_MESSAGES_SQL,
+    "conversation_context": cleaning.CONVERSATION_CONTEXT_SQL,
 }
 
 
