@@ -62,19 +62,43 @@ def recent_events(events: DataFrame, k: int = RECENT_EVENTS) -> DataFrame:
     )
 
 
-def step_segments(step_log: DataFrame) -> DataFrame:
+# Width of the time buckets that split a step's log for its running count.
+SEGMENT_BUCKET_SECONDS = 3600
+
+
+def step_segments(step_log: DataFrame, bucket_seconds: int = SEGMENT_BUCKET_SECONDS) -> DataFrame:
     """Step entries folded into segments: start and heartbeats up to the first
-    closing entry (status other than run); a later entry starts a new one."""
-    w = Window.partitionBy("run_id", "step").orderBy("ts", "seq")
-    closes_before = F.coalesce(
-        F.sum(F.when(F.col("status") != "run", 1).otherwise(0)).over(
-            w.rowsBetween(Window.unboundedPreceding, -1)
-        ),
-        F.lit(0),
+    closing entry (status other than run); a later entry starts a new one.
+
+    A segment number is 1 + the closing entries before the entry (by ts,
+    then seq).  That running count is split so no step's whole log lands in
+    one task: closes are counted per time bucket, a prefix sum runs over the
+    small per-bucket table, and only the entries of one bucket are ordered
+    together.
+    """
+    keys = ["run_id", "step"]
+    closes = F.when(F.col("status") != "run", 1).otherwise(0)
+    tagged = step_log.withColumn("_b", F.floor(F.unix_micros("ts") / (bucket_seconds * 1_000_000))).withColumn(
+        "_c", closes
+    )
+    per_bucket = tagged.groupBy(*keys, "_b").agg(F.sum("_c").alias("_bc"))
+    before_bucket = per_bucket.select(
+        *keys,
+        "_b",
+        F.coalesce(
+            F.sum("_bc").over(
+                Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+            ),
+            F.lit(0),
+        ).alias("_before_bucket"),
+    )
+    w = Window.partitionBy(*keys, "_b").orderBy("ts", "seq").rowsBetween(Window.unboundedPreceding, -1)
+    local = tagged.withColumn("_before_local", F.coalesce(F.sum("_c").over(w), F.lit(0)))
+    numbered = local.join(before_bucket, [*keys, "_b"]).withColumn(
+        "segment", (F.col("_before_bucket") + F.col("_before_local") + 1).cast("int")
     )
-    tagged = step_log.withColumn("segment", (closes_before + 1).cast("int"))
     order = F.struct("ts", "seq")
-    return tagged.groupBy("run_id", "step", "segment").agg(
+    return numbered.groupBy(*keys, "segment").agg(
         F.min_by("ts", order).alias("started_at"),
         F.max_by("ts", order).alias("ended_at"),
         F.max_by("status", order).alias("status"),
