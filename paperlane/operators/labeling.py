@@ -158,12 +158,18 @@ def confidence_profile(labeled: DataFrame) -> DataFrame:
     middle = positioned.join(
         stats.select(((F.floor(F.col("n") / 2)) + 1).cast("int").alias("pos")), "pos"
     ).select(F.round("confidence", 2).alias("median"))
-    return stats.join(middle, how="left").select(
-        F.col("high").cast("bigint"),
-        F.col("mid").cast("bigint"),
-        F.col("low").cast("bigint"),
-        F.col("minimum").cast("double"),
-        F.col("median").cast("double"),
+    # The statistics row and the (zero or one) median row are combined by a
+    # union and one aggregate rather than a join without keys.
+    cols = ["high", "mid", "low", "minimum"]
+    parts = stats.select(*cols, F.lit(None).cast("double").alias("median")).unionByName(
+        middle.select(*[F.lit(None).cast("bigint" if c != "minimum" else "double").alias(c) for c in cols], "median")
+    )
+    return parts.agg(
+        F.max("high").cast("bigint").alias("high"),
+        F.max("mid").cast("bigint").alias("mid"),
+        F.max("low").cast("bigint").alias("low"),
+        F.max("minimum").cast("double").alias("minimum"),
+        F.max("median").cast("double").alias("median"),
     )
 
 
