@@ -70,14 +70,19 @@ def skipped_files(inbox: DataFrame) -> DataFrame:
     )
 
 
-def parse_documents(files: DataFrame) -> DataFrame:
+def parse_documents(files: DataFrame, decoder=None) -> DataFrame:
     """Bytes to text and pages; unreadable files become error rows.
 
     Content is decoded as UTF-8.  Empty or invalid content gives NULL text
     and pages and a ``parse_error``; otherwise ``n_pages`` counts the
     form-feed separated pages and ``page_lengths`` their lengths in
-    characters.  No Python runs: validation and decoding are JVM expressions.
+    characters.  By default no Python runs: validation and decoding are JVM
+    expressions.  ``decoder`` (bytes -> text or None) plugs in a codec for
+    other formats; it runs once per Arrow batch of files, and a file it
+    cannot read, or that raises, becomes an error row.
     """
+    if decoder is not None:
+        files = decode_with(files, decoder)
     raw = F.col("content").cast("string")
     ok = (F.length("content") > 0) & F.is_valid_utf8(raw)
     error = (
@@ -95,6 +100,28 @@ def parse_documents(files: DataFrame) -> DataFrame:
     )
 
 
+def decode_with(files: DataFrame, decoder) -> DataFrame:
+    """Replace each file's content by the UTF-8 text ``decoder`` returns
+    (empty content when it returns None or raises)."""
+    import pandas as pd
+
+    cols = files.columns
+
+    def run(batches):
+        for pdf in batches:
+            out = []
+            for b in pdf["content"]:
+                try:
+                    text = decoder(bytes(b)) if b is not None else None
+                except Exception:
+                    text = None
+                out.append(text.encode("utf-8") if text is not None else b"")
+            yield pdf.assign(content=pd.Series(out, index=pdf.index, dtype=object))
+
+    schema = files.schema
+    return files.mapInPandas(run, schema).select(*cols)
+
+
 def document_pages(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per (doc_id, page) with the page's text; pages are 1-based.
 

@@ -19,15 +19,6 @@ from paperlane.functions.values import in_list, lookup, strip_ws
 from paperlane.plans.shapes import global_positions, latest_per_key, stack_counts
 
 
-def _label_to_type() -> dict[str, str]:
-    m = {}
-    for t in policy.DOC_TYPES:
-        m.setdefault(t.lower(), t)
-    for t in policy.DOC_TYPES:
-        m.setdefault(policy.DISPLAY_LABELS[t].lower(), t)
-    return m
-
-
 def decode_routing(df: DataFrame, col: str = "routing") -> DataFrame:
     """Decode the seven-key routing record.
 
@@ -68,16 +59,48 @@ def decode_routing(df: DataFrame, col: str = "routing") -> DataFrame:
     )
 
 
-def resolve_type(label_col, record_type_col):
+# Longest display label kept.
+LABEL_LIMIT = 48
+
+
+def display_label_map(display: dict[str, str] | None = None) -> dict[str, str]:
+    """Lowercased label -> type key, from the keys and the display labels.
+
+    Display labels are trimmed and cut to 48 characters; a blank label
+    defaults to the key; when two types share a label the first type (in
+    declaration order) wins.
+    """
+    labels = dict(policy.DISPLAY_LABELS)
+    labels.update(display or {})
+    m = {}
+    for t in policy.DOC_TYPES:
+        m.setdefault(t.lower(), t)
+    for t in policy.DOC_TYPES:
+        label = (labels.get(t) or "").strip()[:LABEL_LIMIT] or t
+        m.setdefault(label.lower(), t)
+    return m
+
+
+def normalize_labels(docs: DataFrame, display: dict[str, str] | None = None, col: str = "doc_label") -> DataFrame:
+    """Map a classifier's label back to its structural type, else ``unknown``."""
+    return docs.withColumn(
+        "doc_type", F.coalesce(lookup(display_label_map(display), F.lower(strip_ws(F.col(col)))), F.lit("unknown"))
+    )
+
+
+def resolve_type(label_col, record_type_col, display: dict[str, str] | None = None):
     """Classifier label (key or display label, case and padding ignored),
     else the record's type if it is a known key, else ``unknown``."""
-    from_label = lookup(_label_to_type(), F.lower(strip_ws(label_col)))
+    from_label = lookup(display_label_map(display), F.lower(strip_ws(label_col)))
     from_record = F.when(in_list(record_type_col, policy.DOC_TYPES), record_type_col)
     return F.coalesce(from_label, from_record, F.lit("unknown"))
 
 
-def label_documents(routings: DataFrame) -> DataFrame:
-    """Latest routing record per document, decoded, with one resolved type."""
+def label_documents(routings: DataFrame, display: dict[str, str] | None = None) -> DataFrame:
+    """Latest routing record per document, decoded, with one resolved type.
+
+    ``display`` optionally overrides display labels per type.
+    """
     latest = latest_per_key(
         routings.select("doc_id", "run_id", "doc_label", "routing", "labeled_at"),
         ["doc_id"],
@@ -87,7 +110,7 @@ def label_documents(routings: DataFrame) -> DataFrame:
     return decoded.select(
         "doc_id",
         "doc_label",
-        resolve_type(F.col("doc_label"), F.col("record_type")).alias("doc_type"),
+        resolve_type(F.col("doc_label"), F.col("record_type"), display).alias("doc_type"),
         "confidence",
         "sensitivity",
         "needs_extraction",
