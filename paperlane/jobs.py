@@ -150,27 +150,27 @@ def scan_guardrails(spark, root):
     return privacy.scan_guardrails(parsed(spark, root))
 
 
-# Notices every page of a generated document must carry.
+# Notice every page of a scanned or generated document carries ('Page n of m').
 PAGE_MARKS = ["Page "]
 
 
-def check_page_marks(spark, root, marks=None, min_pages: int = 1, max_pages: int = 200):
+def check_page_marks(spark, root, marks=None, min_pages: int = 1, max_pages: int = 200,
+                     only_marked: bool = True):
     """Documents with fewer page notices than pages, or a page count out of range.
 
-    By default the notice is the 'Page n of m' line loose scans carry; the
-    check applies to documents that carry it at least once.
+    Each notice in ``marks`` must appear at least once per page.  With
+    ``only_marked`` the notice check applies to documents that carry a
+    notice at all (forms without notices are not scans).
     """
-    p = parsed(spark, root).filter(F.col("text").isNotNull())
     marks = marks or PAGE_MARKS
+    p = parsed(spark, root).filter(F.col("text").isNotNull())
     counts = [F.regexp_count("text", F.lit(re.escape(m))).alias(f"m{i}") for i, m in enumerate(marks)]
     withc = p.select("doc_id", "n_pages", *counts)
     fewest = F.least(*[F.col(f"m{i}") for i in range(len(marks))]) if len(marks) > 1 else F.col("m0")
-    marked = withc.filter(fewest > 0) if marks is PAGE_MARKS else withc
-    problem = (
-        F.when((F.col("n_pages") < min_pages) | (F.col("n_pages") > max_pages), "page count out of range")
-        .when(fewest < F.col("n_pages"), "missing page notice")
-    )
-    return marked.select("doc_id", "n_pages", fewest.alias("marks"), problem.alias("problem")).filter(
+    out_of_range = (F.col("n_pages") < min_pages) | (F.col("n_pages") > max_pages)
+    short = (fewest < F.col("n_pages")) & ((fewest > 0) if only_marked else F.lit(True))
+    problem = F.when(out_of_range, "page count out of range").when(short, "missing page notice")
+    return withc.select("doc_id", "n_pages", fewest.alias("marks"), problem.alias("problem")).filter(
         F.col("problem").isNotNull()
     )
 

@@ -9,6 +9,8 @@ aggregates over the typed table.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -318,17 +320,11 @@ CLAIM_CAPTIONS = {
 
 def caption_value(text, captions: list[str]):
     """Trimmed text after the first line starting with one of ``captions``; NULL if none."""
-    alt = "|".join(_re_escape(c) for c in captions)
+    alt = "|".join(re.escape(c) for c in captions)
     found = F.regexp_substr(text, F.lit(rf"(?m)(?<=^(?:{alt})).*$"))
     return F.trim(found)
 
 
-def _re_escape(s: str) -> str:
-    import re
-
-    return re.escape(s)
-
-
 def extract_fields(docs: DataFrame, captions: dict[str, list[str]] | None = None) -> DataFrame:
     """Read captioned fields from document text; values stay text.
 
