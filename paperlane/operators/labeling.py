@@ -279,3 +279,125 @@ def approx_confidence_quantiles(labeled: DataFrame, qs=(0.1, 0.5, 0.9), accuracy
         "values",
         "n",
     ).select("doc_type", "q", F.col("values")[F.col("i")].alias("value"), "n")
+
+
+# ---------------------------------------------------------------- SQL statements
+# DuckDB statements of what the labelling jobs return (tables as views).
+
+
+def _sql_list(values) -> str:
+    return ", ".join("'" + v.replace("'", "''") + "'" for v in values)
+
+
+def _label_case_sql() -> str:
+    whens = " ".join(
+        f"WHEN '{k.replace(chr(39), chr(39) * 2)}' THEN '{t}'" for k, t in display_label_map().items()
+    )
+    return f"CASE lower(regexp_replace(doc_label, '^\\s+|\\s+$', '', 'g')) {whens} END"
+
+
+def _unwrap_sql(prev: str) -> str:
+    return (
+        f"CASE WHEN length({prev}) >= 2 AND {prev} LIKE '\"%\"' AND json_valid({prev}) "
+        f"THEN regexp_replace(json_extract_string({prev}, '$'), '^\\s+|\\s+$', '', 'g') ELSE {prev} END"
+    )
+
+
+def _labeled_sql() -> str:
+    return r"""
+WITH latest AS (
+  SELECT * FROM routings
+  QUALIFY row_number() OVER (PARTITION BY doc_id ORDER BY labeled_at DESC, run_id DESC) = 1
+),
+f AS (
+  SELECT *, regexp_replace(CASE WHEN regexp_matches(routing, '(?s)^\s*```(json)?\s*(.*?)\s*```\s*$')
+                                THEN regexp_extract(routing, '(?s)^\s*```(?:json)?\s*(.*?)\s*```\s*$', 1)
+                                ELSE routing END, '^\s+|\s+$', '', 'g') AS t0
+  FROM latest
+),
+u1 AS (SELECT *, """ + _unwrap_sql("t0") + r""" AS t1 FROM f),
+u2 AS (SELECT *, """ + _unwrap_sql("t1") + r""" AS t2 FROM u1),
+u3 AS (SELECT *, """ + _unwrap_sql("t2") + r""" AS t3 FROM u2),
+u4 AS (SELECT *, """ + _unwrap_sql("t3") + r""" AS t FROM u3),
+v AS (SELECT *, CASE WHEN t LIKE '{%' AND json_valid(t) THEN t END AS j FROM u4),
+o AS (SELECT * EXCLUDE (t), coalesce(json_type(j) = 'OBJECT', false) AS ok, j AS t FROM v)
+SELECT doc_id, doc_label,
+  coalesce(""" + _label_case_sql() + r""",
+           CASE WHEN ok AND json_extract_string(t, '$.doc_type') IN (""" + _sql_list(policy.DOC_TYPES) + r""")
+                THEN json_extract_string(t, '$.doc_type') END, 'unknown') AS doc_type,
+  CASE WHEN NOT ok THEN 0.0
+       WHEN json_type(t, '$.confidence') IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT', 'INTEGER')
+       THEN CAST(json_extract(t, '$.confidence') AS DOUBLE) END AS confidence,
+  CASE WHEN NOT ok THEN 'internal'
+       ELSE lower(regexp_replace(json_extract_string(t, '$.sensitivity'), '^\s+|\s+$', '', 'g')) END AS sensitivity,
+  coalesce(ok AND json_type(t, '$.needs_extraction') = 'BOOLEAN' AND CAST(json_extract(t, '$.needs_extraction') AS BOOLEAN), false) AS needs_extraction,
+  coalesce(ok AND json_type(t, '$.needs_qa') = 'BOOLEAN' AND CAST(json_extract(t, '$.needs_qa') AS BOOLEAN), false) AS needs_qa,
+  CASE WHEN NOT ok THEN 'unclassified' ELSE json_extract_string(t, '$.retention_class') END AS retention_class,
+  ok AS record_ok
+FROM o
+"""
+
+
+LABEL_DOCUMENTS_SQL = _labeled_sql()
+
+
+def _routed_sql() -> str:
+    lanes = " ".join(f"WHEN '{t}' THEN '{lane}'" for t, lane in policy.POLICY_LANES.items())
+    return r"""
+WITH labeled AS (""" + LABEL_DOCUMENTS_SQL + r"""),
+r AS (
+  SELECT *, CASE WHEN needs_extraction AND needs_qa THEN 'ie_ka' WHEN needs_extraction THEN 'ie'
+                 WHEN needs_qa THEN 'ka' WHEN lower(sensitivity) IN ('confidential', 'restricted') THEN 'secure'
+                 ELSE 'archive' END AS recommended_lane
+  FROM labeled
+)
+SELECT doc_id, doc_type, coalesce(CASE doc_type """ + lanes + r""" END, recommended_lane) AS lane, recommended_lane,
+       coalesce(CASE doc_type """ + lanes + r""" END, recommended_lane) <> recommended_lane AS disagrees,
+       doc_type IN (""" + _sql_list(policy.EXTRACT_TYPES) + r""") AS extract,
+       doc_type IN (""" + _sql_list(policy.AUDIT_TYPES) + r""") AS audit,
+       doc_type IN (""" + _sql_list(policy.SECURE_TYPES) + r""") AS secure
+FROM r
+"""
+
+
+ROUTE_DOCUMENTS_SQL = _routed_sql()
+
+LANE_COUNTS_SQL = r"""
+WITH routed AS (""" + ROUTE_DOCUMENTS_SQL + r"""),
+lanes AS (SELECT * FROM (VALUES ('ie'), ('ie_ka'), ('ka'), ('secure'), ('archive')) v(lane))
+SELECT l.lane, count(r.doc_id) AS documents FROM lanes l LEFT JOIN routed r USING (lane) GROUP BY l.lane
+"""
+
+CONFIDENCE_PROFILE_SQL = r"""
+WITH labeled AS (""" + LABEL_DOCUMENTS_SQL + r"""),
+c AS (SELECT confidence FROM labeled WHERE confidence IS NOT NULL AND NOT isnan(confidence))
+SELECT count(*) FILTER (WHERE confidence >= 0.9) AS high,
+       count(*) FILTER (WHERE confidence >= 0.8 AND confidence < 0.9) AS mid,
+       count(*) FILTER (WHERE confidence < 0.8) AS low,
+       round(min(confidence), 2) AS minimum,
+       round(list_sort(list(confidence))[CAST(floor(count(*) / 2) AS BIGINT) + 1], 2) AS median
+FROM c
+"""
+
+SENSITIVITY_COUNTS_SQL = r"""
+WITH labeled AS (""" + LABEL_DOCUMENTS_SQL + r""")
+SELECT sensitivity, count(*) AS documents FROM labeled
+WHERE sensitivity IS NOT NULL AND sensitivity <> '' GROUP BY sensitivity
+"""
+
+LOW_CONFIDENCE_REVIEW_SQL = r"""
+WITH labeled AS (""" + LABEL_DOCUMENTS_SQL + r""")
+SELECT doc_id, doc_type, confidence,
+       CASE WHEN NOT record_ok THEN 'bad record' WHEN confidence IS NULL THEN 'no confidence'
+            ELSE 'low confidence' END AS reason
+FROM labeled WHERE NOT record_ok OR confidence IS NULL OR confidence < 0.8
+"""
+
+LANE_COVERAGE_SQL = r"""
+WITH labeled AS (""" + LABEL_DOCUMENTS_SQL + r"""),
+p AS (SELECT CASE doc_type """ + " ".join(f"WHEN '{t}' THEN '{lane}'" for t, lane in policy.POLICY_LANES.items()) + r""" END AS lane FROM labeled),
+lanes AS (SELECT * FROM (VALUES ('ie'), ('ie_ka'), ('ka'), ('secure'), ('archive')) v(lane))
+SELECT l.lane, count(p.lane) AS planned, count(p.lane) = 0 AND l.lane <> 'archive' AS empty
+FROM lanes l LEFT JOIN p USING (lane) GROUP BY l.lane
+UNION ALL SELECT 'total', (SELECT count(*) FROM labeled), false
+"""

@@ -9,7 +9,7 @@ import duckdb
 import pytest
 
 from paperlane import jobs
-from paperlane.operators import cases, claims, cleaning, documents, inspections, invoices, runlog
+from paperlane.operators import cases, claims, cleaning, documents, inspections, invoices, labeling, runlog
 from paperlane.sources import inbox_sql
 
 STATEMENTS = {
@@ -46,6 +46,13 @@ STATEMENTS = {
     "stalled_steps": runlog.STALLED_STEPS_SQL,
     "scrub_messages": cleaning.SCRUB_MESSAGES_SQL,
     "conversation_context": cleaning.CONVERSATION_CONTEXT_SQL,
+    "label_documents": labeling.LABEL_DOCUMENTS_SQL,
+    "route_documents": labeling.ROUTE_DOCUMENTS_SQL,
+    "lane_counts": labeling.LANE_COUNTS_SQL,
+    "confidence_profile": labeling.CONFIDENCE_PROFILE_SQL,
+    "sensitivity_counts": labeling.SENSITIVITY_COUNTS_SQL,
+    "low_confidence_review": labeling.LOW_CONFIDENCE_REVIEW_SQL,
+    "lane_coverage": labeling.LANE_COVERAGE_SQL,
 }
 
 
