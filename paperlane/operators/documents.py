@@ -175,3 +175,22 @@ w AS (SELECT doc_id, arg_max(content, (modification_time, path)) AS content FROM
 SELECT doc_id, substr(t, 1, 3000) AS excerpt, CAST(length(substr(t, 1, 3000)) AS INTEGER) AS chars
 FROM (SELECT doc_id, CASE WHEN octet_length(content) > 0 THEN try(decode(content)) END AS t FROM w)
 """
+
+ACCEPTED_FILES_SQL = r"""
+SELECT doc_id, arg_max(content, (modification_time, path)) AS content FROM (
+  SELECT *, regexp_replace(regexp_extract(path, '([^/]*)$', 1), '(?i)\.pdf$', '') AS doc_id
+  FROM inbox_files WHERE regexp_matches(path, '(?i)\.pdf$')
+) GROUP BY doc_id
+"""
+
+PARSE_DOCUMENTS_SQL = r"""
+WITH w AS (""" + ACCEPTED_FILES_SQL + r"""),
+t AS (SELECT doc_id, content, CASE WHEN octet_length(content) > 0 THEN try(decode(content)) END AS text FROM w)
+SELECT doc_id, text,
+       CAST(CASE WHEN text IS NOT NULL THEN len(string_split(text, chr(12))) END AS INTEGER) AS n_pages,
+       CASE WHEN text IS NOT NULL THEN list_transform(string_split(text, chr(12)), lambda p: CAST(length(p) AS INTEGER)) END
+         AS page_lengths,
+       CASE WHEN content IS NULL OR octet_length(content) = 0 THEN 'empty file'
+            WHEN text IS NULL THEN 'content is not valid UTF-8' END AS parse_error
+FROM t
+"""

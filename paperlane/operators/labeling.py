@@ -401,3 +401,22 @@ SELECT l.lane, count(p.lane) AS planned, count(p.lane) = 0 AND l.lane <> 'archiv
 FROM lanes l LEFT JOIN p USING (lane) GROUP BY l.lane
 UNION ALL SELECT 'total', (SELECT count(*) FROM labeled), false
 """
+
+
+def _type_counts_sql() -> str:
+    from paperlane.operators.documents import INGEST_INBOX_SQL
+
+    prefixes = " ".join(f"WHEN '{p}' THEN '{t}'" for p, t in policy.PREFIXES.items())
+    return r"""
+WITH labeled AS (""" + LABEL_DOCUMENTS_SQL + r"""),
+ingested AS (""" + INGEST_INBOX_SQL + r"""),
+a AS (SELECT doc_type, count(*) AS actual FROM labeled GROUP BY doc_type),
+e AS (SELECT coalesce(CASE regexp_extract(doc_id, '^([A-Z]+)-', 1) """ + prefixes + r""" END, 'unknown') AS doc_type,
+             count(*) AS expected FROM ingested GROUP BY 1)
+SELECT coalesce(a.doc_type, e.doc_type) AS doc_type, coalesce(actual, 0) AS actual, coalesce(expected, 0) AS expected,
+       coalesce(actual, 0) - coalesce(expected, 0) AS diff
+FROM a FULL OUTER JOIN e ON a.doc_type = e.doc_type
+"""
+
+
+TYPE_COUNTS_SQL = _type_counts_sql()

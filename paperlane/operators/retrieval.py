@@ -254,3 +254,60 @@ def missing_clause_contracts(contracts: DataFrame) -> DataFrame:
     return contracts.filter(F.col("text").isNotNull()).select(
         "doc_id", F.explode(F.array_compact(missing)).alias("clause")
     )
+
+
+# ---------------------------------------------------------------- SQL statements
+# DuckDB statements of what the index and clause jobs return.
+
+
+def _documents_of_type_sql(types) -> str:
+    from paperlane.operators.documents import PARSE_DOCUMENTS_SQL
+    from paperlane.operators.labeling import LABEL_DOCUMENTS_SQL
+
+    listed = ", ".join(f"'{t}'" for t in types)
+    return r"""
+WITH parsed AS (""" + PARSE_DOCUMENTS_SQL + r"""),
+labeled AS (""" + LABEL_DOCUMENTS_SQL + r""")
+SELECT p.doc_id, l.doc_type, p.text, p.n_pages
+FROM parsed p JOIN labeled l USING (doc_id) WHERE l.doc_type IN (""" + listed + r""")
+"""
+
+
+DOCUMENTS_OF_TYPE_SQL = _documents_of_type_sql(["warranty_claim", "supplier_invoice"])
+
+MISSING_CLAUSE_CONTRACTS_SQL = r"""
+WITH c AS (""" + _documents_of_type_sql(["supplier_contract"]) + r""")
+SELECT doc_id, clause FROM c, (VALUES ('late delivery penalty', 'penalty'), ('component warranty', 'warranty of'),
+                                      ('filing deadline', 'filed within')) v(clause, phrase)
+WHERE text IS NOT NULL AND NOT contains(lower(text), phrase)
+"""
+
+
+def _index_domains_sql() -> str:
+    from paperlane.operators.documents import PARSE_DOCUMENTS_SQL
+    from paperlane.operators.labeling import ROUTE_DOCUMENTS_SQL
+
+    return r"""
+WITH parsed AS (""" + PARSE_DOCUMENTS_SQL + r"""),
+routed AS (""" + ROUTE_DOCUMENTS_SQL + r"""),
+d AS (
+  SELECT r.doc_id, CASE WHEN r.doc_type = 'supplier_contract' THEN 'contracts' ELSE 'claims' END AS domain, p.text
+  FROM routed r JOIN parsed p USING (doc_id)
+  WHERE r.lane IN ('ka', 'ie_ka') AND NOT r.secure AND r.doc_type NOT IN ('safety_incident', 'hr_document')
+    AND p.text IS NOT NULL
+),
+pages AS (
+  SELECT doc_id, domain, CAST(generate_subscripts(string_split(text, chr(12)), 1) AS INTEGER) AS page,
+         unnest(string_split(text, chr(12))) AS page_text
+  FROM d
+),
+terms AS (
+  SELECT domain, doc_id, page, regexp_extract_all(lower(page_text), '[\p{L}\p{Nd}]+') AS ts FROM pages
+),
+flat AS (SELECT domain, doc_id, page, CAST(len(ts) AS INTEGER) AS page_terms, unnest(ts) AS term FROM terms)
+SELECT domain, term, doc_id, page, CAST(count(*) AS INTEGER) AS tf, page_terms
+FROM flat GROUP BY domain, term, doc_id, page, page_terms
+"""
+
+
+INDEX_DOMAINS_SQL = _index_domains_sql()

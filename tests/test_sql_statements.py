@@ -9,7 +9,7 @@ import duckdb
 import pytest
 
 from paperlane import jobs
-from paperlane.operators import cases, claims, cleaning, documents, inspections, invoices, labeling, runlog
+from paperlane.operators import cases, claims, cleaning, documents, inspections, invoices, labeling, retrieval, runlog
 from paperlane.sources import inbox_sql
 
 STATEMENTS = {
@@ -53,6 +53,11 @@ STATEMENTS = {
     "sensitivity_counts": labeling.SENSITIVITY_COUNTS_SQL,
     "low_confidence_review": labeling.LOW_CONFIDENCE_REVIEW_SQL,
     "lane_coverage": labeling.LANE_COVERAGE_SQL,
+    "parse_documents": documents.PARSE_DOCUMENTS_SQL,
+    "type_counts": labeling.TYPE_COUNTS_SQL,
+    "documents_of_type": retrieval.DOCUMENTS_OF_TYPE_SQL,
+    "missing_clause_contracts": retrieval.MISSING_CLAUSE_CONTRACTS_SQL,
+    "index_domains": retrieval.INDEX_DOMAINS_SQL,
 }
 
 
