@@ -8,8 +8,6 @@ These replace patterns that do not scale when written naively:
   window partition.
 * ``global_positions`` numbers rows 1..n in a total order without funnelling
   them through a single task (which a window with no PARTITION BY does).
-* ``join_small`` broadcasts a side only after measuring it, and falls back to
-  a shuffle join above the limit.
 """
 
 from __future__ import annotations
@@ -21,10 +19,6 @@ from pyspark.sql import functions as F
 
 from paperlane.session import checkpoint_root
 
-# Rows a side may have to be broadcast by ``join_small``.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """One row per key: the row with the greatest ``order`` tuple.
 
@@ -72,15 +66,6 @@ def global_positions(df: DataFrame, order: Sequence[Column], name: str = "pos")
     )
 
 
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
-               limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join, broadcasting ``small`` only when a count proves it is small."""
-    n = small.count()
-    if n <= limit:
-        return big.join(F.broadcast(small), on, how)
-    return big.join(small, on, how)
-
-
 def stack_counts(agg_row: DataFrame, label: str, value: str, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """Unpivot a one-row aggregate into (label, value) rows in the given order."""
     parts = ", ".join(f"'{lab}', `{col}`" for lab, col in pairs)

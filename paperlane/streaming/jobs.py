@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from paperlane.functions import policy
 from paperlane.operators import claims, documents, labeling
 from paperlane.plans.shapes import latest_per_key
-from paperlane.sources.tables import SCHEMAS
+from paperlane.sources.tables import SCHEMAS, stream_table
 
 
 def _epoch_writer(path: str):
@@ -56,11 +56,7 @@ def process_inbox_stream(spark: SparkSession, source_dir: str, out: str, checkpo
     ``out/arrivals``.  Late files with old modification times are simply
     new rows; the winner per document is decided when the status is read.
     """
-    listings = (
-        spark.readStream.schema(SCHEMAS["inbox_files"])
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(source_dir)
-    )
+    listings = stream_table(spark, source_dir, "inbox_files", max_files_per_trigger)
     accepted = listings.filter(F.col("path").rlike(documents.PDF_NAME))
     q = accepted.writeStream.foreachBatch(_epoch_writer(os.path.join(out, "arrivals")))
     return _run(q, checkpoint, available_now)
@@ -101,11 +97,7 @@ def stream_document_state(spark: SparkSession, events_dir: str, out: str, checkp
     state and repeats change nothing.  State is kept for every document
     ever seen, because a document can receive events at any time.
     """
-    events = (
-        spark.readStream.schema(SCHEMAS["stage_events"])
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(events_dir)
-    )
+    events = stream_table(spark, events_dir, "stage_events", max_files_per_trigger)
     latest = events.groupBy("doc_id").agg(
         F.max_by(F.struct("stage", "detail", "ts", "run_id"), F.struct("ts", "event_id")).alias("s")
     ).select("doc_id", "s.stage", "s.detail", F.col("s.ts").alias("last_ts"), "s.run_id")
@@ -136,11 +128,7 @@ def stream_case_status(spark: SparkSession, actions_dir: str, out: str, checkpoi
     Only the four valid actions count.  The status comes from the latest
     valid action by taken_at, ties by the higher action_id.
     """
-    actions = (
-        spark.readStream.schema(SCHEMAS["case_actions"])
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(actions_dir)
-    )
+    actions = stream_table(spark, actions_dir, "case_actions", max_files_per_trigger)
     valid = actions.filter(F.col("action").isin(list(policy.ACTION_STATUS)))
     agg = valid.groupBy("case_id").agg(
         F.max_by("action", F.struct("taken_at", "action_id")).alias("last_action"),
