@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from paperlane.session import checkpoint_root
 
+
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """One row per key: the row with the greatest ``order`` tuple.
 
