@@ -227,16 +227,28 @@ def decode_advice(advice):
     return F.when(advice.isNull() | (F.trim(advice) == ""), F.lit(None)).when(parsed_ok, obj).otherwise(fallback)
 
 
-def advise_cases(cases: DataFrame, parsed: DataFrame, excerpt_chars: int = 2200) -> DataFrame:
+# Template of the advice prompt: finding, severity, amount and the excerpt.
+ADVICE_PROMPT = (
+    "Case %s: %s (severity %s, amount %s USD). Detail: %s. Document excerpt: %s. "
+    "Reply with JSON holding diagnosis, next_step, escalate_to, urgency (now, this week, routine) and draft_note."
+)
+DIAGNOSIS_FALLBACK_CHARS = 300
+
+
+def advise_cases(cases: DataFrame, parsed: DataFrame, excerpt_chars: int = 2200, model=None,
+                 model_name: str = "caller model") -> DataFrame:
     """Five-key advice per case from its finding, amount and document excerpt.
 
     The default adviser is a rule table on kind, severity and amount; it
-    reads the excerpt for the claim's serial and production line so the
-    note cites the document.  A model can replace it through
-    ``paperlane.operators.inference.batch_prompt``.
+    reads the excerpt for the claim's serial so the note cites the document.
+    With ``model`` (a function from prompts to replies) the prompt is sent
+    once per Arrow batch; a reply that is not a JSON object becomes the
+    diagnosis (first 300 characters) with urgency routine.
     """
     excerpt = parsed.select("doc_id", F.substring("text", 1, excerpt_chars).alias("excerpt"))
     j = cases.join(excerpt, "doc_id", "left")
+    if model is not None:
+        return _model_advice(j, cases.columns, model, model_name)
     serial = F.regexp_extract("excerpt", r"(?m)^(?:Serial number|Unit serial|S/N):\s*(.*)$", 1)
     expired = F.col("kind") == "Warranty window exceeded"
     big = F.col("amount_usd") >= 5000
@@ -269,6 +281,37 @@ def advise_cases(cases: DataFrame, parsed: DataFrame, excerpt_chars: int = 2200)
     return j.select(*cases.columns, advice.alias("advice"), F.lit("rules").alias("advice_model"))
 
 
+def _model_advice(joined: DataFrame, case_columns, model, model_name: str) -> DataFrame:
+    from paperlane.operators.inference import ADVICE_KEYS, batch_prompt
+
+    prompted = joined.withColumn("_amount", F.col("amount_usd").cast("string")).withColumn(
+        "_excerpt", F.coalesce(F.col("excerpt"), F.lit(""))
+    )
+    replies = batch_prompt(
+        prompted,
+        ADVICE_PROMPT,
+        ["case_id", "kind", "severity", "_amount", "detail", "_excerpt"],
+        model,
+        ADVICE_KEYS,
+        key="case_id",
+    )
+    v = F.try_parse_json(F.trim(F.col("reply")))
+    is_obj = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    fallback = F.to_json(
+        F.struct(
+            F.substring(F.coalesce(F.col("reply"), F.lit("")), 1, DIAGNOSIS_FALLBACK_CHARS).alias("diagnosis"),
+            F.lit(None).cast("string").alias("next_step"),
+            F.lit(None).cast("string").alias("escalate_to"),
+            F.lit("routine").alias("urgency"),
+            F.lit(None).cast("string").alias("draft_note"),
+        )
+    )
+    advice = F.when(is_obj, F.trim(F.col("reply"))).otherwise(fallback)
+    return joined.join(replies.select("case_id", advice.alias("advice")), "case_id", "left").select(
+        *case_columns, "advice", F.lit(model_name).alias("advice_model")
+    )
+
+
 # ---------------------------------------------------------------- SQL statements
 # DuckDB statements of what the case jobs return, from an empty store.
 

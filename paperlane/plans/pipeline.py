@@ -36,12 +36,15 @@ STAGE_TABLES = [
 
 
 def process_inbox(spark: SparkSession, inbox: DataFrame, routings: DataFrame, claim_extracts: DataFrame,
-                  invoice_extracts: DataFrame, out: str, run_id: int, now: str | None = None) -> dict[str, str]:
+                  invoice_extracts: DataFrame, out: str, run_id: int, now: str | None = None,
+                  previous_cases: str | None = None) -> dict[str, str]:
     """Run every stage over ``inbox`` and write the stage tables under ``out``.
 
     Returns the path of each written table.  An empty inbox writes empty
     tables.  Secure documents are masked and filed under a restricted
-    folder and never reach the index.
+    folder and never reach the index.  ``previous_cases`` names the case
+    snapshot to merge into (its statuses are kept); the merged store is
+    written as a new snapshot, never over the one being read.
     """
     paths = {name: os.path.join(out, name) for name in STAGE_TABLES}
     events = os.path.join(out, "events")
@@ -100,10 +103,13 @@ def process_inbox(spark: SparkSession, inbox: DataFrame, routings: DataFrame, cl
         sinks.domain_counts(retrieval.domain_documents(routed)), os.path.join(out, "domain_counts")
     )
 
-    previous = os.path.join(out, "cases")
-    existing = spark.read.parquet(previous) if sinks._exists(spark, previous) else None
+    existing = None
+    if previous_cases and sinks._exists(spark, previous_cases):
+        existing = spark.read.schema(cases.CASE_STORE_SCHEMA).parquet(previous_cases)
     seeded = cases.seed_cases(findings, claims_df, existing, now)
     new_cases = os.path.join(out, f"cases_run_{run_id}")
+    if previous_cases and os.path.normpath(previous_cases) == os.path.normpath(new_cases):
+        raise ValueError("the merged case store must not overwrite the store being read")
     sinks.write_snapshot(seeded, new_cases)
     paths["cases"] = new_cases
     paths["events"] = events
