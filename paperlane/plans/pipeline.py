@@ -2,7 +2,8 @@
 
 ``process_inbox`` runs ingest, parse, label, route, extract, audit, secure,
 index and case seeding over the inbox and writes every stage's table plus
-the event log under one output folder.  Parsed text is written once and read
+the event log under one output folder; the run's events are flushed to the
+log in one append.  Parsed text is written once and read
 back, so the later branches (extraction, masking, indexing) do not re-decode
 files.  Every write replaces its own table; events are appended with
 idempotent keys, so a rerun of the same run id adds nothing.
@@ -48,57 +49,54 @@ def process_inbox(spark: SparkSession, inbox: DataFrame, routings: DataFrame, cl
     """
     paths = {name: os.path.join(out, name) for name in STAGE_TABLES}
     events = os.path.join(out, "events")
+    staged = []  # each stage's events, flushed to the log once at the end
 
     files = documents.accepted_files(inbox)
     sinks.write_snapshot(documents.ingest_inbox(inbox), paths["documents"])
     sinks.write_snapshot(documents.skipped_files(inbox), os.path.join(out, "skipped_files"))
-    sinks.append_events(spark, sinks.stage_events(spark.read.parquet(paths["documents"]), run_id, "ingest", ts=now), events, [run_id])
+    staged.append(sinks.stage_events(spark.read.parquet(paths["documents"]), run_id, "ingest", ts=now))
 
     sinks.write_snapshot(documents.parse_documents(files), paths["parsed"])
     parsed = spark.read.parquet(paths["parsed"])
     detail = F.coalesce(F.col("parse_error"), F.format_string("%d pages", F.col("n_pages")))
-    sinks.append_events(spark, sinks.stage_events(parsed, run_id, "parsed", detail, now), events, [run_id])
+    staged.append(sinks.stage_events(parsed, run_id, "parsed", detail, now))
 
     labeled = labeling.label_documents(routings).join(parsed.select("doc_id"), "doc_id", "left_semi")
     sinks.write_snapshot(labeled, paths["labeled"])
     labeled = spark.read.parquet(paths["labeled"])
-    sinks.append_events(spark, sinks.stage_events(labeled, run_id, "labeled", F.col("doc_type"), now), events, [run_id])
+    staged.append(sinks.stage_events(labeled, run_id, "labeled", F.col("doc_type"), now))
 
     routed = labeling.route_documents(labeled)
     sinks.write_snapshot(routed, paths["routed"])
     routed = spark.read.parquet(paths["routed"])
-    sinks.append_events(
-        spark, sinks.stage_events(routed, run_id, "routed", F.concat(F.lit("lane: "), F.col("lane")), now), events
-    )
+    staged.append(sinks.stage_events(routed, run_id, "routed", F.concat(F.lit("lane: "), F.col("lane")), now))
 
     # The claims and invoices tables are the typed extraction output, the
     # same tables the claim and invoice jobs produce.
     claims_df = claims.extract_claims(claim_extracts)
     sinks.write_snapshot(claims_df, paths["claims"])
     claims_df = spark.read.parquet(paths["claims"])
-    sinks.append_events(spark, sinks.stage_events(claims_df, run_id, "extracted", F.col("claim_status"), now), events, [run_id])
+    staged.append(sinks.stage_events(claims_df, run_id, "extracted", F.col("claim_status"), now))
     invoices_df = invoices.extract_invoices(invoice_extracts)
     sinks.write_snapshot(invoices_df, paths["invoices"])
     invoices_df = spark.read.parquet(paths["invoices"])
-    sinks.append_events(spark, sinks.stage_events(invoices_df, run_id, "extracted", F.lit("invoice"), now), events, [run_id])
+    staged.append(sinks.stage_events(invoices_df, run_id, "extracted", F.lit("invoice"), now))
 
     findings = claims.audit_claims(claims_df)
     sinks.write_snapshot(findings, paths["findings"])
     findings = spark.read.parquet(paths["findings"])
     sinks.write_snapshot(claims.caught_amount(claims_df), paths["caught"])
-    sinks.append_events(spark, sinks.stage_events(findings, run_id, "audit", F.col("finding"), now), events, [run_id])
+    staged.append(sinks.stage_events(findings, run_id, "audit", F.col("finding"), now))
 
     secure_docs = documents.documents_of_type(labeled, parsed, policy.SECURE_TYPES)
     masked = privacy.secure_documents(secure_docs)
     paths["masked"] = sinks.write_secure(masked, out)
-    sinks.append_events(
-        spark, sinks.stage_events(spark.read.parquet(paths["masked"]), run_id, "secured", None, now), events
-    )
+    staged.append(sinks.stage_events(spark.read.parquet(paths["masked"]), run_id, "secured", None, now))
 
     index = retrieval.index_domains(routed, parsed)
     paths["domains"] = sinks.write_domains(index, out)
     indexed = spark.read.parquet(paths["domains"]).select("doc_id").distinct()
-    sinks.append_events(spark, sinks.stage_events(indexed, run_id, "indexed", None, now), events, [run_id])
+    staged.append(sinks.stage_events(indexed, run_id, "indexed", None, now))
     sinks.write_snapshot(
         sinks.domain_counts(retrieval.domain_documents(routed)), os.path.join(out, "domain_counts")
     )
@@ -112,6 +110,10 @@ def process_inbox(spark: SparkSession, inbox: DataFrame, routings: DataFrame, cl
         raise ValueError("the merged case store must not overwrite the store being read")
     sinks.write_snapshot(seeded, new_cases)
     paths["cases"] = new_cases
+    flushed = staged[0]
+    for more in staged[1:]:
+        flushed = flushed.unionByName(more)
+    sinks.append_events(spark, flushed, events, [run_id])
     paths["events"] = events
     return paths
 
