@@ -516,3 +516,13 @@ def late_delivery_penalty(spark, root, as_of: str = "2026-07-01"):
     contracts = docs.filter(F.col("doc_type") == "supplier_contract")
     orders = docs.filter(F.col("doc_type") == "purchase_order")
     return pipeline.late_delivery_penalty(contracts, orders, None, as_of)
+
+
+def late_filed_claims(spark, root):
+    """Claims filed after their supplier contract's claim filing window."""
+    from paperlane.plans import pipeline
+
+    contracts = documents.documents_of_type(labeled(spark, root), parsed(spark, root), ["supplier_contract"])
+    return pipeline.late_filed_claims(
+        claims_table(spark, root), latest_invoices(spark, root), contracts, ingest_inbox(spark, root)
+    )

@@ -216,6 +216,54 @@ def order_terms(orders: DataFrame) -> DataFrame:
     )
 
 
+FILING_DAYS = r"(?i)filed within\s+(\d+)\s+days"
+
+
+def contract_filing_windows(contracts: DataFrame) -> DataFrame:
+    """(supplier, filing_days) per supplier: the shortest stated claim filing window."""
+    supplier = F.trim(F.regexp_extract("text", r"^[^\n]*\n([^\n]*)", 1))
+    days = F.regexp_extract("text", FILING_DAYS, 1)
+    return (
+        contracts.select(supplier.alias("supplier"), F.when(days != "", days.cast("int")).alias("filing_days"))
+        .filter(F.col("filing_days").isNotNull())
+        .groupBy("supplier")
+        .agg(F.min("filing_days").alias("filing_days"))
+    )
+
+
+def late_filed_claims(claims_df: DataFrame, latest_invoices: DataFrame, contracts: DataFrame,
+                      ingested: DataFrame) -> DataFrame:
+    """Claims filed after their supplier's claim filing window.
+
+    A claim reaches its suppliers through the invoices carrying its serial
+    (aggregated per serial first); each supplier's contract states how many
+    days after a failure a claim may be filed; the claim's filing date is
+    its file's arrival (modification) date.  One row per (claim, supplier)
+    whose window had closed when the claim arrived.
+    """
+    from paperlane.operators.invoices import _claim_keys, per_serial_invoices
+
+    c = _claim_keys(claims_df).filter(F.col("_key").isNotNull() & F.col("failure_date").isNotNull())
+    vendors = per_serial_invoices(latest_invoices).select(F.col("serial").alias("_s"), "vendors")
+    linked = c.join(vendors, c["_key"] == vendors["_s"]).select(
+        "doc_id", "failure_date", "claim_amount", F.explode("vendors").alias("supplier")
+    )
+    filed = ingested.select("doc_id", F.to_date("modification_time").alias("filed_on"))
+    windows = contract_filing_windows(contracts)
+    j = linked.join(windows, "supplier").join(filed, "doc_id")
+    deadline = F.date_add("failure_date", F.col("filing_days"))
+    return j.filter(F.col("filed_on") > deadline).select(
+        "doc_id",
+        "supplier",
+        "failure_date",
+        "filing_days",
+        deadline.alias("deadline"),
+        "filed_on",
+        F.datediff("filed_on", deadline).alias("days_late"),
+        "claim_amount",
+    )
+
+
 def late_delivery_penalty(contracts: DataFrame, orders: DataFrame, delivered: DataFrame | None = None,
                           as_of: str = "2026-07-01") -> DataFrame:
     """Penalty per purchase order delivered (or still open at ``as_of``) after its need-by date.

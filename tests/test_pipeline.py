@@ -46,3 +46,32 @@ def test_model_advice_with_bad_reply(spark):
     got = spark.range(1).select(advice.alias("a")).first().a
     assert got.urgency == "routine" and got.diagnosis.startswith("Sorry") and len(got.diagnosis) == 300
     assert row.advice_model == "stub"
+
+
+def test_late_filed_claims(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    claims_df = spark.createDataFrame(
+        [("WC-1", " sn-7 ", dt.date(2026, 1, 1), Decimal("10.00")), ("WC-2", "SN-8", dt.date(2026, 1, 1), None),
+         ("WC-3", None, dt.date(2026, 1, 1), None)],
+        "doc_id string, unit_serial string, failure_date date, claim_amount decimal(18,2)",
+    )
+    item = "array<struct<description:string,qty:int,unit_price:decimal(18,2),amount:decimal(18,2)>>"
+    invoices_df = spark.createDataFrame(
+        [("INV-1", "Acme Ltd", "2025-12-01", [("valve SN-7", 1, Decimal("1"), Decimal("1"))]),
+         ("INV-2", "Acme Ltd", "2025-12-01", [("pump SN-8", 1, Decimal("1"), Decimal("1"))])],
+        f"doc_id string, vendor string, invoice_date string, line_items {item}",
+    )
+    # Contract text made up for the test.
+    contracts = spark.createDataFrame(
+        [("CT-1", "SUPPLIER AGREEMENT\nAcme Ltd\n3. Claims\nWarranty claims must be filed within 30 days of the failure.")],
+        "doc_id string, text string",
+    )
+    ingested = spark.createDataFrame(
+        [("WC-1", dt.datetime(2026, 2, 15)), ("WC-2", dt.datetime(2026, 1, 20)), ("WC-3", dt.datetime(2026, 5, 1))],
+        "doc_id string, modification_time timestamp",
+    )
+    rows = pipeline.late_filed_claims(claims_df, invoices_df, contracts, ingested).collect()
+    assert [(r.doc_id, r.supplier, r.deadline, r.days_late) for r in rows] == [
+        ("WC-1", "Acme Ltd", dt.date(2026, 1, 31), 15)]
