@@ -54,38 +54,47 @@ def _reused(df: DataFrame) -> DataFrame:
 
 
 def accepted(spark, root):
+    """Accepted PDF files, one per document id, with content."""
     return documents.accepted_files(_t(spark, root, "inbox_files"))
 
 
 def parsed(spark, root):
+    """Parsed text and pages of the accepted files."""
     return documents.parse_documents(accepted(spark, root))
 
 
 def labeled(spark, root):
+    """Latest decoded routing record and resolved type per document."""
     return labeling.label_documents(_t(spark, root, "routings"))
 
 
 def routed(spark, root):
+    """Policy lane, recommended lane and treatment flags per document."""
     return labeling.route_documents(labeled(spark, root))
 
 
 def claims_table(spark, root):
+    """The typed claims table from the latest extraction per document."""
     return claims.extract_claims(_t(spark, root, "claim_extracts"))
 
 
 def invoices_table(spark, root):
+    """The typed invoices table from the latest extraction per document."""
     return invoices.extract_invoices(_t(spark, root, "invoice_extracts"))
 
 
 def latest_invoices(spark, root):
+    """The latest raw invoice extraction per document (line items kept)."""
     return claims.latest_extraction(_t(spark, root, "invoice_extracts"))
 
 
 def findings_table(spark, root):
+    """Audit findings of the claims table."""
     return claims.audit_claims(claims_table(spark, root))
 
 
 def cases_table(spark, root, claims_df=None):
+    """Cases opened from the findings on an empty store."""
     c = claims_df if claims_df is not None else _reused(claims_table(spark, root))
     return cases.seed_cases(claims.audit_claims(c), c)
 
@@ -199,41 +208,50 @@ def audit_claims(spark, root):
 
 
 def status_digest(spark, root):
+    """Claims and total amount per coverage status: how much exposure sits outside warranty."""
     return claims.status_digest(claims_table(spark, root))
 
 
 def overdue_claims(spark, root):
+    """Outside-window claims with coverage end and days past term, largest amount first."""
     return claims.overdue_claims(claims_table(spark, root))
 
 
 def exposure_by_line_quarter(spark, root):
+    """Claims and amounts per production line, purchase quarter and status."""
     return claims.exposure_by_line_quarter(claims_table(spark, root))
 
 
 def extraction_metrics(spark, root):
+    """One-row extraction summary: claims, outside and review counts, caught amount, invoices."""
     return claims.extraction_metrics(claims_table(spark, root), invoices_table(spark, root))
 
 
 def finding_metrics(spark, root):
+    """Audit findings in total and by severity (zeros when none)."""
     return claims.finding_metrics(findings_table(spark, root))
 
 
 def table_counts(spark, root):
+    """Row counts of the claims, invoices and findings tables."""
     c = _reused(claims_table(spark, root))
     return claims.table_counts(c, invoices_table(spark, root), claims.audit_claims(c))
 
 
 def preview_table(spark, root, name: str = "claims"):
+    """Up to 100 rows of the claims, invoices or findings table; other names are refused."""
     c = claims_table(spark, root)
     tables = {"claims": c, "invoices": invoices_table(spark, root), "findings": claims.audit_claims(c)}
     return claims.preview_table(tables, name).rows
 
 
 def repair_claims(spark, root):
+    """Raw claim fields repaired to usable values with positional defaults."""
     return claims.repair_claims(_t(spark, root, "claim_extracts"))
 
 
 def approx_distinct_serials(spark, root):
+    """Estimated distinct unit serials and exact claim rows per production line."""
     return claims.approx_distinct_serials(claims_table(spark, root))
 
 
@@ -251,38 +269,47 @@ def manifest_io(spark, root):
 
 
 def invoice_serials(spark, root):
+    """Sorted distinct unit serials printed in each invoice's line descriptions."""
     return invoices.invoice_serials(latest_invoices(spark, root))
 
 
 def price_line_items(spark, root):
+    """Subtotal, 8.25% tax, total and due date recomputed from each invoice's items."""
     return invoices.price_line_items(latest_invoices(spark, root))
 
 
 def reconcile_totals(spark, root):
+    """Every broken sum on invoices and shipping manifests, one row per failed check."""
     return invoices.reconcile_totals(latest_invoices(spark, root), _t(spark, root, "shipment_manifests"))
 
 
 def duplicate_invoices(spark, root):
+    """Invoice numbers billed on several documents by the same vendor."""
     return invoices.duplicate_invoices(latest_invoices(spark, root))
 
 
 def invoices_due_soon(spark, root, as_of: str = "2026-06-01", days: int = 7):
+    """Invoices falling due within ``days`` days of ``as_of``."""
     return invoices.invoices_due_soon(latest_invoices(spark, root), as_of, days)
 
 
 def top_vendors(spark, root, k: int = 10):
+    """The ``k`` vendors billing the most on supplier invoices."""
     return invoices.top_vendors(invoices_table(spark, root), k)
 
 
 def crosscheck_claims(spark, root):
+    """Each claim linked to the invoices carrying its serial, with a purchase-date verdict."""
     return invoices.crosscheck_claims(claims_table(spark, root), latest_invoices(spark, root))
 
 
 def exposure_by_supplier(spark, root):
+    """Claims, outside-window claims and amounts per supplier via invoice serials."""
     return invoices.exposure_by_supplier(claims_table(spark, root), latest_invoices(spark, root))
 
 
 def hold_invoices_for_open_claims(spark, root):
+    """Invoices to hold because they carry a serial of a claim whose case is still open."""
     c = _reused(claims_table(spark, root))
     worked = cases.apply_actions(cases_table(spark, root, c), _t(spark, root, "case_actions"))
     return invoices.hold_invoices(c, worked, latest_invoices(spark, root))
@@ -292,14 +319,17 @@ def hold_invoices_for_open_claims(spark, root):
 
 
 def inspection_rollup(spark, root):
+    """Units, defects and defect rate per report and line, plus an all-lines row per report."""
     return inspections.inspection_rollup(_t(spark, root, "inspection_lines"))
 
 
 def defect_drift(spark, root):
+    """Drift verdict per site and production line: breach, rising, stable or variable."""
     return inspections.defect_drift(_t(spark, root, "inspection_lines"))
 
 
 def manifest_rollup(spark, root):
+    """Package count, cartons and weight per shipment from its packages."""
     return inspections.manifest_rollup(_t(spark, root, "shipment_manifests"))
 
 
@@ -307,30 +337,37 @@ def manifest_rollup(spark, root):
 
 
 def lane_counts(spark, root):
+    """Documents per lane, all five lanes listed."""
     return labeling.lane_counts(routed(spark, root))
 
 
 def confidence_profile(spark, root):
+    """Routing-confidence bands, minimum and upper median."""
     return labeling.confidence_profile(labeled(spark, root))
 
 
 def sensitivity_counts(spark, root):
+    """Documents per sensitivity, case-insensitively."""
     return labeling.sensitivity_counts(labeled(spark, root))
 
 
 def lane_coverage(spark, root):
+    """Planned documents per policy lane from the resolved type mix, with empty-lane flags."""
     return labeling.lane_coverage(labeled(spark, root))
 
 
 def type_counts(spark, root):
+    """Documents per resolved type against the count expected from file-name prefixes."""
     return labeling.type_counts(labeled(spark, root), ingest_inbox(spark, root))
 
 
 def low_confidence_review(spark, root, threshold: float = 0.8):
+    """Documents to send to human review for a bad record or low or missing confidence."""
     return labeling.low_confidence_review(labeled(spark, root), threshold)
 
 
 def approx_confidence_quantiles(spark, root):
+    """Approximate confidence quantiles (0.1, 0.5, 0.9) per resolved type."""
     return labeling.approx_confidence_quantiles(labeled(spark, root))
 
 
@@ -353,18 +390,22 @@ def train_type_classifier(spark, root):
 
 
 def seed_cases(spark, root):
+    """One case per audit finding, opened on an empty store."""
     return cases_table(spark, root).drop("opened_at")
 
 
 def work_cases(spark, root):
+    """The case desk: status from the decision log, trail and queue position per case."""
     return cases.work_cases(cases_table(spark, root), _t(spark, root, "case_actions"))
 
 
 def case_trails(spark, root):
+    """Each case with every logged decision on it, oldest first."""
     return cases.case_trails(cases_table(spark, root), _t(spark, root, "case_actions"))
 
 
 def advise_cases(spark, root):
+    """Five-key advice per case from its finding and document excerpt."""
     return cases.advise_cases(cases_table(spark, root), parsed(spark, root))
 
 
@@ -385,15 +426,18 @@ def batch_prompt(spark, root):
 
 
 def index_domains(spark, root):
+    """Term index of every page of the claims and contracts question domains."""
     return retrieval.index_domains(routed(spark, root), parsed(spark, root))
 
 
 def answer_questions(spark, root):
+    """Routed questions with the best three cited pages of their domain."""
     index = _reused(retrieval.index_domains(routed(spark, root), parsed(spark, root)))
     return retrieval.answer_questions(_t(spark, root, "questions"), index)
 
 
 def missing_clause_contracts(spark, root):
+    """Supplier contracts lacking a required clause."""
     docs = documents.documents_of_type(labeled(spark, root), parsed(spark, root), ["supplier_contract"])
     return retrieval.missing_clause_contracts(docs)
 
@@ -402,30 +446,37 @@ def missing_clause_contracts(spark, root):
 
 
 def document_state(spark, root):
+    """Latest stage and detail of every ingested document, or inbox."""
     return runlog.document_state(ingest_inbox(spark, root), _t(spark, root, "stage_events"))
 
 
 def recent_events(spark, root):
+    """The last 80 events of each run, newest first."""
     return runlog.recent_events(_t(spark, root, "stage_events"))
 
 
 def collapse_steps(spark, root):
+    """Step-log entries folded into one line per step segment."""
     return runlog.collapse_steps(_t(spark, root, "step_log"))
 
 
 def stalled_steps(spark, root):
+    """Open steps silent for more than 100 seconds when their run's log ends."""
     return runlog.stalled_steps(_t(spark, root, "step_log"))
 
 
 def stage_timings(spark, root):
+    """Seconds and events per stage and per run."""
     return runlog.stage_timings(_t(spark, root, "stage_events"))
 
 
 def run_cost(spark, root):
+    """Estimated cost of each run from its distinct documents."""
     return runlog.run_cost(_t(spark, root, "stage_events"))
 
 
 def index_progress(spark, root):
+    """Indexed, failed and skipped documents per question domain, with a stuck flag."""
     return runlog.index_progress(_t(spark, root, "stage_events"))
 
 
@@ -433,26 +484,32 @@ def index_progress(spark, root):
 
 
 def scrub_messages(spark, root):
+    """Step-log messages cleaned for display."""
     return cleaning.scrub_messages(_t(spark, root, "step_log"))
 
 
 def unwrap_json(spark, root):
+    """Layers of JSON string encoding undone per profile, and the final value's kind."""
     return cleaning.unwrap_json(_t(spark, root, "profiles"))
 
 
 def coerce_profiles(spark, root):
+    """Company profiles coerced to a fixed shape with defaults and caps."""
     return cleaning.coerce_profiles(_t(spark, root, "profiles"))
 
 
 def sanitize_html(spark, root):
+    """Web pages with active content stripped and unusable pages flagged."""
     return cleaning.sanitize_html(_t(spark, root, "pages"))
 
 
 def screen_statements(spark, root):
+    """Each drafted SQL statement labelled with the first rule it fails, or accepted."""
     return cleaning.screen_statements(_t(spark, root, "questions"))
 
 
 def conversation_context(spark, root):
+    """Prompt context of each conversation from its last six turns."""
     return cleaning.conversation_context(_t(spark, root, "conversations"))
 
 
