@@ -84,6 +84,44 @@ def route_questions(questions: DataFrame) -> DataFrame:
     return questions.select("question_id", "text", route.alias("route"), domain.alias("domain"))
 
 
+def pick_domains(routed_questions: DataFrame, domains: DataFrame) -> DataFrame:
+    """Fall back when the preferred domain cannot answer.
+
+    ``domains`` lists (domain, ready, indexed).  A document question keeps
+    its preferred domain when that domain is ready and indexed; otherwise it
+    takes the first ready and indexed domain, then the first ready one (in
+    the order contracts, claims after the preferred one); with none it is
+    answered from the tables.  ``domains`` holds one row per domain, so it
+    is small by construction.
+    """
+    order = F.array(F.col("domain"), *[F.lit(d) for d in reversed(policy.DOMAINS)])
+    status = domains.select(
+        F.col("domain").alias("_d"),
+        F.coalesce("ready", F.lit(False)).alias("_ready"),
+        F.coalesce("indexed", F.lit(False)).alias("_indexed"),
+    )
+    options = routed_questions.filter(F.col("route") == "documents").select(
+        "question_id", F.posexplode(order).alias("_pref", "_d")
+    ).join(F.broadcast(status), "_d")
+    best = options.groupBy("question_id").agg(
+        F.min_by("_d", F.struct(~(F.col("_ready") & F.col("_indexed")), ~F.col("_ready"), "_pref")).alias("_pick"),
+        F.max(F.col("_ready")).alias("_any_ready"),
+    )
+    picked = routed_questions.join(best, "question_id", "left")
+    to_tables = (F.col("route") == "documents") & ~F.coalesce(F.col("_any_ready"), F.lit(False))
+    return picked.select(
+        "question_id",
+        "text",
+        F.when(to_tables, F.lit("tables")).otherwise(F.col("route")).alias("route"),
+        F.when(to_tables, F.lit(None)).otherwise(F.coalesce(F.col("_pick"), F.col("domain"))).alias("domain"),
+    )
+
+
+def domain_status(index: DataFrame) -> DataFrame:
+    """(domain, ready, indexed) from an index: a domain with postings is both."""
+    return index.groupBy("domain").agg(F.lit(True).alias("ready"), (F.count(F.lit(1)) > 0).alias("indexed"))
+
+
 def question_terms(routed_questions: DataFrame) -> DataFrame:
     """(question_id, domain, term, qtf) for document questions; repeats count via qtf."""
     q = routed_questions.filter(F.col("route") == "documents")
@@ -196,7 +234,7 @@ def answer_questions(questions: DataFrame, index: DataFrame, k: int = 3) -> Data
     """
     from paperlane.session import checkpoint_root
 
-    routed = route_questions(questions)
+    routed = pick_domains(route_questions(questions), domain_status(index))
     checkpoint_root(questions.sparkSession)
     q_terms = question_terms(routed).checkpoint(eager=True)
     weights = term_weights(index, q_terms).checkpoint(eager=True)

@@ -92,3 +92,17 @@ def test_sync_equals_rebuild(spark):
     synced, _ = retrieval.sync_index(old_idx, old_prints, new_routed, parsed)
     rebuilt = retrieval.index_domains(new_routed, parsed)
     assert synced.exceptAll(rebuilt).count() == 0 and rebuilt.exceptAll(synced).count() == 0
+
+
+def test_pick_domains_falls_back(spark):
+    qs = spark.createDataFrame([(1, "what does the contract say"), (2, "what does the manual say"), (3, "totals")],
+                               "question_id bigint, text string")
+    routed = retrieval.route_questions(qs)
+    both = spark.createDataFrame([("contracts", True, True), ("claims", True, True)], "domain string, ready boolean, indexed boolean")
+    only_claims = spark.createDataFrame([("contracts", True, False), ("claims", True, True)], "domain string, ready boolean, indexed boolean")
+    none_ready = spark.createDataFrame([("contracts", False, False)], "domain string, ready boolean, indexed boolean")
+    def picks(d):
+        return {r.question_id: (r.route, r.domain) for r in retrieval.pick_domains(routed, d).collect()}
+    assert picks(both) == {1: ("documents", "contracts"), 2: ("documents", "claims"), 3: ("tables", None)}
+    assert picks(only_claims)[1] == ("documents", "claims")
+    assert picks(none_ready) == {1: ("tables", None), 2: ("tables", None), 3: ("tables", None)}
