@@ -1,10 +1,11 @@
 """Structured Streaming jobs.
 
 * ``process_inbox_stream`` reads newly arrived inbox listings, processes each
-  micro-batch once and appends its accepted files to an arrivals table,
+  micro-batch once and writes its accepted listings and their parsed text,
   one folder per epoch, overwritten on replay, so a restarted query never
-  duplicates or loses a file.  The document status is the batch job over
-  the accumulated arrivals, so it equals a batch run on the same files.
+  duplicates or loses a file and each file is parsed once.  The document
+  tables apply the batch rules to the accumulated output, so they equal a
+  batch run on the same files.
 * ``stream_document_state`` and ``stream_case_status`` keep a latest-value
   aggregate in Spark's state store (checkpointed) and write each epoch's
   changed keys to an upsert log; the state table is the newest row per key.
@@ -47,42 +48,78 @@ def _run(query_builder, checkpoint: str, available_now: bool = True) -> Streamin
 # ---------------------------------------------------------------- inbox
 
 
+def _inbox_batch_writer(out: str):
+    """foreachBatch sink of the inbox job: each epoch writes the listings it
+    accepted and the parsed text of those files, in folders of its own that
+    a replay overwrites, so every file is parsed once and never twice."""
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        tag = F.lit(epoch_id).cast("bigint")
+        files = documents.accepted_files(batch)
+        listed = batch.select("path", "modification_time", "length").withColumn("epoch", tag)
+        listed.write.mode("overwrite").parquet(os.path.join(out, "arrivals", f"epoch={epoch_id}"))
+        parsed = documents.parse_documents(files).join(
+            files.select("doc_id", "path", "modification_time"), "doc_id"
+        )
+        parsed.withColumn("epoch", tag).write.mode("overwrite").parquet(
+            os.path.join(out, "parsed", f"epoch={epoch_id}")
+        )
+
+    return write
+
+
 def process_inbox_stream(spark: SparkSession, source_dir: str, out: str, checkpoint: str,
                          max_files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
     """Start the incremental inbox job over Parquet listings arriving in ``source_dir``.
 
-    Each micro-batch keeps the accepted PDF listings (no content is needed
-    past parsing, which the batch tables carry) and writes them under
-    ``out/arrivals``.  Late files with old modification times are simply
-    new rows; the winner per document is decided when the status is read.
+    Each micro-batch keeps the accepted PDF listings, parses just those
+    files and writes both under ``out`` in its own epoch folder.  Late files
+    with old modification times are simply new rows; the winner per
+    document is decided when the tables are read.
     """
     listings = stream_table(spark, source_dir, "inbox_files", max_files_per_trigger)
     accepted = listings.filter(F.col("path").rlike(documents.PDF_NAME))
-    q = accepted.writeStream.foreachBatch(_epoch_writer(os.path.join(out, "arrivals")))
+    q = accepted.writeStream.foreachBatch(_inbox_batch_writer(out))
     return _run(q, checkpoint, available_now)
 
 
+ARRIVALS_SCHEMA = "path STRING, modification_time TIMESTAMP, length BIGINT, epoch BIGINT"
+PARSED_SCHEMA = (
+    "doc_id STRING, text STRING, n_pages INT, page_lengths ARRAY<INT>, parse_error STRING, "
+    "path STRING, modification_time TIMESTAMP, epoch BIGINT"
+)
+
+
 def inbox_arrivals(spark: SparkSession, out: str) -> DataFrame:
     """All accepted listings the incremental job has seen so far."""
-    return spark.read.schema(SCHEMAS["inbox_files"] + ", epoch BIGINT").parquet(os.path.join(out, "arrivals"))
+    return spark.read.schema(ARRIVALS_SCHEMA).parquet(os.path.join(out, "arrivals"))
+
+
+def inbox_documents(spark: SparkSession, out: str) -> DataFrame:
+    """The document snapshot over every arrival (the batch ingest rules)."""
+    return documents.ingest_inbox(inbox_arrivals(spark, out).drop("epoch"))
+
+
+def inbox_parsed(spark: SparkSession, out: str) -> DataFrame:
+    """Parsed documents: per doc_id the parse of the winning file
+    (latest modification time, then greatest path) across all epochs."""
+    log = spark.read.schema(PARSED_SCHEMA).parquet(os.path.join(out, "parsed"))
+    return latest_per_key(log.drop("epoch"), ["doc_id"], ["modification_time", "path"]).drop(
+        "path", "modification_time"
+    )
 
 
 def inbox_status(spark: SparkSession, out: str, routings: DataFrame, claim_extracts: DataFrame) -> DataFrame:
     """Final per-document status over the accumulated arrivals.
 
-    One row per accepted doc_id: resolved type, policy lane and, for
-    warranty claims, the claim status.  Exact repeated listings count once.
+    One row per accepted doc_id: resolved type, policy lane and the claim
+    status of its extraction (NULL for documents that are not claims).
     """
-    docs = documents.ingest_inbox(inbox_arrivals(spark, out).drop("epoch")).select("doc_id")
+    docs = inbox_documents(spark, out).select("doc_id")
     routed = labeling.route_documents(labeling.label_documents(routings)).select("doc_id", "doc_type", "lane")
     status = claims.extract_claims(claim_extracts).select("doc_id", "claim_status")
     joined = docs.join(routed, "doc_id", "left").join(status, "doc_id", "left")
-    return joined.select(
-        "doc_id",
-        "doc_type",
-        "lane",
-        "claim_status",
-    )
+    return joined.select("doc_id", "doc_type", "lane", "claim_status")
 
 
 # ---------------------------------------------------------------- document state
