@@ -237,7 +237,8 @@ def per_serial_invoices(latest_invoices: DataFrame) -> DataFrame:
     )
 
 
-def _claim_keys(claims: DataFrame) -> DataFrame:
+def claim_serial_keys(claims: DataFrame) -> DataFrame:
+    """Claims with the serial trimmed and upper-cased, and a join key that is NULL when it is blank."""
     serial = normalized_serial("unit_serial")
     return claims.withColumn("serial", serial).withColumn("_key", F.when(serial != "", serial))
 
@@ -248,7 +249,7 @@ def crosscheck_claims(claims: DataFrame, latest_invoices: DataFrame) -> DataFram
     The date check is an equi-join on (serial, date) against the distinct
     invoice dates of each serial, so each claim matches at most one row.
     """
-    c = _claim_keys(claims)
+    c = claim_serial_keys(claims)
     per_serial = per_serial_invoices(latest_invoices).select(F.col("serial").alias("_s"), "invoices")
     dated = (
         invoice_serial_rows(latest_invoices)
@@ -275,7 +276,7 @@ def exposure_by_supplier(claims: DataFrame, latest_invoices: DataFrame) -> DataF
     A claim counts once for each distinct vendor of the invoices carrying
     its serial; a claim with none belongs to vendor NULL.
     """
-    c = _claim_keys(claims)
+    c = claim_serial_keys(claims)
     per_serial = per_serial_invoices(latest_invoices).select(F.col("serial").alias("_s"), "vendors")
     rows = c.join(per_serial, c["_key"] == per_serial["_s"], "left").select(
         "doc_id", "claim_status", "claim_amount", F.explode_outer("vendors").alias("vendor")
@@ -301,7 +302,7 @@ def hold_invoices(claims: DataFrame, cases: DataFrame, latest_invoices: DataFram
     unresolved = cases.filter(F.col("status").isin("open", "escalated")).groupBy("doc_id").agg(
         F.sum("amount_usd").alias("amount_usd")
     )
-    c = _claim_keys(claims).filter(F.col("_key").isNotNull()).select("doc_id", F.col("_key").alias("serial"))
+    c = claim_serial_keys(claims).filter(F.col("_key").isNotNull()).select("doc_id", F.col("_key").alias("serial"))
     per_serial = unresolved.join(c, "doc_id").groupBy("serial").agg(
         F.count_distinct("doc_id").alias("claims"), F.sum("amount_usd").alias("amount")
     )

@@ -241,9 +241,9 @@ def late_filed_claims(claims_df: DataFrame, latest_invoices: DataFrame, contract
     its file's arrival (modification) date.  One row per (claim, supplier)
     whose window had closed when the claim arrived.
     """
-    from paperlane.operators.invoices import _claim_keys, per_serial_invoices
+    from paperlane.operators.invoices import claim_serial_keys, per_serial_invoices
 
-    c = _claim_keys(claims_df).filter(F.col("_key").isNotNull() & F.col("failure_date").isNotNull())
+    c = claim_serial_keys(claims_df).filter(F.col("_key").isNotNull() & F.col("failure_date").isNotNull())
     vendors = per_serial_invoices(latest_invoices).select(F.col("serial").alias("_s"), "vendors")
     linked = c.join(vendors, c["_key"] == vendors["_s"]).select(
         "doc_id", "failure_date", "claim_amount", F.explode("vendors").alias("supplier")
