@@ -187,7 +187,7 @@ def top_pages(q_terms: DataFrame, weights: DataFrame, k: int = 3, depth: int = F
     done = None
     while True:
         w = Window.partitionBy("domain", "term").orderBy(F.col("w").desc(), "doc_id", "page")
-        head = weights.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= depth)
+        head = weights.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= depth).checkpoint(eager=True)
         bound_per_term = head.groupBy("domain", "term").agg(
             F.min("w").alias("_wk"), F.first("df").alias("df")
         ).select("domain", "term", F.when(F.col("df") > depth, F.col("_wk")).otherwise(F.lit(0.0)).alias("bound"))
@@ -204,7 +204,7 @@ def top_pages(q_terms: DataFrame, weights: DataFrame, k: int = 3, depth: int = F
             .filter(F.col("score") > 0)
         )
         rank_w = Window.partitionBy("question_id").orderBy(F.col("score").desc(), "doc_id", "page")
-        best = scored.withColumn("rank", F.row_number().over(rank_w)).filter(F.col("rank") <= k)
+        best = scored.withColumn("rank", F.row_number().over(rank_w)).filter(F.col("rank") <= k).checkpoint(eager=True)
         bound = pending.join(bound_per_term, ["domain", "term"]).groupBy("question_id").agg(
             F.sum(F.col("qtf") * F.col("bound")).alias("bound")
         )
@@ -215,10 +215,9 @@ def top_pages(q_terms: DataFrame, weights: DataFrame, k: int = 3, depth: int = F
                 "final"
             ),
         )
-        verdict = verdict.checkpoint(eager=True)
-        final = verdict.filter("final").select("question_id")
-        found = best.join(final, "question_id", "left_semi")
-        found = found.checkpoint(eager=True)
+        # The term heads and best pages are materialised; the verdict is a
+        # small aggregate over them.
+        found = best.join(verdict.filter("final"), "question_id", "left_semi")
         done = found if done is None else done.unionByName(found)
         open_q = verdict.filter(~F.col("final")).select("question_id")
         if open_q.isEmpty():
