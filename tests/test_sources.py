@@ -1,5 +1,3 @@
-import os
-
 from paperlane.operators import documents, labeling
 from paperlane.sources import inbox
 
@@ -39,4 +37,3 @@ def test_display_labels(spark):
     docs = spark.createDataFrame([("a", "CLAIM"), ("b", "Memo")], "doc_id string, doc_label string")
     got = {r.doc_id: r.doc_type for r in labeling.normalize_labels(docs, {"warranty_claim": "Claim"}).collect()}
     assert got == {"a": "warranty_claim", "b": "unknown"}
-    assert os.path.sep

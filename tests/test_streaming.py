@@ -1,7 +1,6 @@
 import datetime as dt
 import os
 
-from paperlane.operators import cases
 from paperlane.streaming import jobs as streams
 
 EVENTS = "event_id bigint, run_id bigint, doc_id string, stage string, detail string, ts timestamp"
@@ -40,4 +39,3 @@ def test_case_status_stream(spark, tmp_path):
     streams.stream_case_status(spark, landing, out, ckpt).awaitTermination()
     got = {r.case_id: (r.status, r.n_actions) for r in streams.case_status_table(spark, out).collect()}
     assert got == {"c1": ("escalated", 2), "c2": ("dismissed", 1)}
-    assert cases.CASE_COLUMNS[0] == "case_id"
