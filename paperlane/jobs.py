@@ -583,3 +583,9 @@ def late_filed_claims(spark, root):
     return pipeline.late_filed_claims(
         claims_table(spark, root), latest_invoices(spark, root), contracts, ingest_inbox(spark, root)
     )
+
+
+def price_variance(spark, root, tolerance_pct: float = 5):
+    """Invoice lines priced above what was ordered from that vendor for that item."""
+    orders = documents.documents_of_type(labeled(spark, root), parsed(spark, root), ["purchase_order"])
+    return invoices.price_variance(latest_invoices(spark, root), orders, tolerance_pct)

@@ -314,6 +314,70 @@ def hold_invoices(claims: DataFrame, cases: DataFrame, latest_invoices: DataFram
     )
 
 
+def item_key(description):
+    """Item name shared by orders and invoices: lower-cased, without the
+    word 'replacement', serial numbers and extra spaces."""
+    d = F.regexp_replace(description, r"(?i)\breplacement\b", "")
+    d = F.regexp_replace(d, SERIAL_PATTERN, "")
+    return F.lower(F.trim(F.regexp_replace(d, r"\s+", " ")))
+
+
+def vendor_key(vendor):
+    return F.lower(strip_ws(vendor))
+
+
+def order_lines(orders: DataFrame) -> DataFrame:
+    """(po doc_id, vendor, item, qty, unit_price) from the item table printed
+    on purchase orders ('item | qty | $unit | $amount' rows)."""
+    vendor = F.trim(F.regexp_extract("text", r"(?m)^Vendor:[ \t]*(.*)$", 1))
+    rows = orders.filter(F.col("text").isNotNull()).select(
+        F.col("doc_id").alias("po_doc_id"), vendor.alias("vendor"), F.explode(F.split("text", "\n")).alias("line")
+    ).filter(F.col("line").rlike(r"^[^|]+\|\s*\d+\s*\|\s*\$"))
+    parts = F.split("line", r"\|")
+    return rows.select(
+        "po_doc_id",
+        "vendor",
+        item_key(parts[0]).alias("item"),
+        F.trim(parts[1]).try_cast("int").alias("qty"),
+        clean_money(parts[2]).alias("unit_price"),
+    )
+
+
+# Tolerance above the highest ordered price before an invoice line is flagged.
+PRICE_TOLERANCE_PCT = 5
+
+
+def price_variance(latest_invoices: DataFrame, orders: DataFrame, tolerance_pct: float = PRICE_TOLERANCE_PCT) -> DataFrame:
+    """Invoice lines priced above the highest price ordered from that vendor
+    for that item, by more than ``tolerance_pct`` percent.
+
+    The order side is aggregated per (vendor, item) first, so each invoice
+    line joins one reference row.
+    """
+    reference = (
+        order_lines(orders)
+        .filter(F.col("unit_price").isNotNull())
+        .groupBy(vendor_key(F.col("vendor")).alias("_v"), "item")
+        .agg(F.max("unit_price").alias("ordered_max"), F.count(F.lit(1)).alias("order_lines"))
+    )
+    lines = latest_invoices.select(
+        "doc_id", "vendor", F.explode(F.coalesce("line_items", F.array())).alias("it")
+    ).select(
+        "doc_id",
+        "vendor",
+        vendor_key(F.col("vendor")).alias("_v"),
+        item_key(F.col("it.description")).alias("item"),
+        F.col("it.unit_price").alias("unit_price"),
+    ).filter(F.col("unit_price").isNotNull() & F.col("_v").isNotNull())
+    variance = (F.col("unit_price") - F.col("ordered_max")) * 100 / F.col("ordered_max")
+    return (
+        lines.join(reference, ["_v", "item"])
+        .withColumn("variance_pct", F.round(variance, 2).cast("double"))
+        .filter((F.col("ordered_max") > 0) & (F.col("variance_pct") > tolerance_pct))
+        .select("doc_id", "vendor", "item", "unit_price", "ordered_max", "order_lines", "variance_pct")
+    )
+
+
 # ---------------------------------------------------------------- SQL statements
 # DuckDB statements of what the invoice jobs return (tables as views).
 

@@ -75,3 +75,24 @@ def test_late_filed_claims(spark):
     rows = pipeline.late_filed_claims(claims_df, invoices_df, contracts, ingested).collect()
     assert [(r.doc_id, r.supplier, r.deadline, r.days_late) for r in rows] == [
         ("WC-1", "Acme Ltd", dt.date(2026, 1, 31), 15)]
+
+
+def test_price_variance(spark):
+    from decimal import Decimal
+
+    from paperlane.operators import invoices
+
+    # Purchase-order text made up for the test.
+    po = ("PURCHASE ORDER\nBuyer operations\nPO number: PO-1\nVendor: Acme Ltd\n\n"
+          "Item | Qty | Unit price | Amount\nseal kit | 2 | $100.00 | $200.00\nseal kit | 1 | $110.00 | $110.00\n"
+          "drive motor | 1 | $50.00 | $50.00")
+    orders = spark.createDataFrame([("PO-1", po)], "doc_id string, text string")
+    item = "array<struct<description:string,qty:int,unit_price:decimal(18,2),amount:decimal(18,2)>>"
+    inv = spark.createDataFrame(
+        [("INV-1", " ACME LTD ", [("Replacement seal kit SN-12", 1, Decimal("120.00"), Decimal("120.00")),
+                                  ("drive motor", 1, Decimal("52.00"), Decimal("52.00"))]),
+         ("INV-2", "Other Co", [("seal kit", 1, Decimal("999.00"), Decimal("999.00"))])],
+        f"doc_id string, vendor string, line_items {item}",
+    )
+    got = [(r.doc_id, r.item, r.ordered_max, r.variance_pct) for r in invoices.price_variance(inv, orders).collect()]
+    assert got == [("INV-1", "seal kit", Decimal("110.00"), 9.09)]
