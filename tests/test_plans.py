@@ -14,6 +14,7 @@ JOBS = [
     "answer_questions", "document_state", "recent_events", "collapse_steps", "stalled_steps",
     "confidence_profile", "lane_counts", "lane_coverage", "type_counts", "defect_drift",
     "inspection_rollup", "reconcile_totals", "top_vendors", "secure_documents", "late_filed_claims",
+    "price_variance",
 ]
 CROSS = ["CartesianProduct", "BroadcastNestedLoopJoin"]
 PYTHON = ["BatchEvalPython", "ArrowEvalPython", "MapInPandas", "MapInArrow", "FlatMapGroupsInPandas"]
