@@ -128,3 +128,18 @@ def lookup(mapping: Mapping[str, str], key: Column) -> Column:
 def in_list(c: Column, values) -> Column:
     """NULL-safe membership: false (not NULL) for a NULL value."""
     return F.coalesce(c.isin(list(values)), F.lit(False))
+
+
+def utc_wall_clock(ts: Column | str) -> Column:
+    """A timestamp shifted so the session renders its UTC wall-clock time."""
+    return F.to_utc_timestamp(col_of(ts), F.current_timezone())
+
+
+def utc_text(ts: Column | str, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
+    """A timestamp as UTC text, whatever the session time zone."""
+    return F.date_format(utc_wall_clock(ts), fmt)
+
+
+def utc_date(ts: Column | str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.to_date(utc_wall_clock(ts))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paperlane.functions import policy
-from paperlane.functions.values import lookup, slug
+from paperlane.functions.values import lookup, slug, utc_text
 from paperlane.plans.shapes import global_positions
 
 CASE_COLUMNS = [
@@ -191,7 +191,7 @@ def case_trails(cases: DataFrame, actions: DataFrame, with_advice: bool = False)
         "|",
         F.col("action"),
         F.coalesce(F.col("actor"), F.lit("")),
-        F.date_format("taken_at", "yyyy-MM-dd HH:mm:ss"),
+        utc_text("taken_at"),
     )
     per_case = actions.groupBy("case_id").agg(
         F.transform(

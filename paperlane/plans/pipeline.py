@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paperlane.functions import policy
-from paperlane.functions.values import lookup, read_iso_date
+from paperlane.functions.values import lookup, read_iso_date, utc_date
 from paperlane.operators import cases, claims, documents, invoices, labeling, privacy, retrieval
 from paperlane.sources import sinks
 
@@ -178,7 +178,7 @@ def retention_expiry(labeled: DataFrame, ingested: DataFrame, as_of: str = "2026
     months = months or RETENTION_MONTHS
     period = lookup({k: str(v) for k, v in months.items()}, F.col("retention_class")).cast("int")
     j = labeled.select("doc_id", "retention_class").join(
-        ingested.select("doc_id", F.to_date("modification_time").alias("kept_since")), "doc_id"
+        ingested.select("doc_id", utc_date("modification_time").alias("kept_since")), "doc_id"
     )
     return (
         j.withColumn("expires_on", F.add_months("kept_since", period))
@@ -248,7 +248,7 @@ def late_filed_claims(claims_df: DataFrame, latest_invoices: DataFrame, contract
     linked = c.join(vendors, c["_key"] == vendors["_s"]).select(
         "doc_id", "failure_date", "claim_amount", F.explode("vendors").alias("supplier")
     )
-    filed = ingested.select("doc_id", F.to_date("modification_time").alias("filed_on"))
+    filed = ingested.select("doc_id", utc_date("modification_time").alias("filed_on"))
     windows = contract_filing_windows(contracts)
     j = linked.join(windows, "supplier").join(filed, "doc_id")
     deadline = F.date_add("failure_date", F.col("filing_days"))
