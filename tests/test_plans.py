@@ -45,3 +45,16 @@ def test_partition_count_changes_nothing(spark, root, name):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
+
+
+@pytest.mark.parametrize("name", ["case_trails", "retention_expiry", "late_filed_claims", "document_state"])
+def test_session_time_zone_changes_nothing(spark, root, name):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    results = []
+    try:
+        for tz in ("UTC", "America/Los_Angeles"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            results.append(sorted(repr(tuple(r)) for r in getattr(jobs, name)(spark, root).collect()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert results[0] == results[1]
