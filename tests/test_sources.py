@@ -37,3 +37,11 @@ def test_display_labels(spark):
     docs = spark.createDataFrame([("a", "CLAIM"), ("b", "Memo")], "doc_id string, doc_label string")
     got = {r.doc_id: r.doc_type for r in labeling.normalize_labels(docs, {"warranty_claim": "Claim"}).collect()}
     assert got == {"a": "warranty_claim", "b": "unknown"}
+
+
+def test_command_line_lists_jobs():
+    from paperlane.__main__ import job_names
+
+    names = job_names()
+    assert "status_digest" in names and "answer_questions" in names
+    assert "parsed" not in names and "erase_documents" not in names
