@@ -71,3 +71,39 @@ def test_repair_claims_defaults(spark):
     assert (a.unit_serial, a.purchase_date, a.term_months) == ("SN-44781", dt.date(2024, 6, 1), 24)
     assert (a.failure_date, a.amount_cents, a.production_line) == (dt.date(2026, 8, 1), 120000, "Line 1")
     assert (b.term_months, b.failure_date, b.amount_cents) == (60, dt.date(2029, 5, 31), 1234)
+
+
+EXPECTED_FROM_ORDERS = {
+    "sf0.001": {"needs review": (66, Decimal("15648486.80")), "outside window": (596, Decimal("152941119.28")),
+                "within warranty": (838, Decimal("205857185.53"))},
+    "sf0.01": {"needs review": (653, Decimal("159370917.87")), "outside window": (5951, Decimal("1485400389.81")),
+               "within warranty": (8396, Decimal("2113668312.38"))},
+}
+
+
+def test_status_digest_on_claims_built_from_orders(spark, data_dir):
+    """Claim fields built from order keys by a fixed rule: term 12 + 6 * (k % 5)
+    months, failure 30 + (k * 37) % 1200 days after the order date (unreadable
+    when k % 23 = 0), amount the order total."""
+    import os
+
+    from pyspark.sql import functions as F
+
+    for sf, expected in EXPECTED_FROM_ORDERS.items():
+        orders = spark.read.parquet(os.path.join(data_dir, sf, "orders.parquet"))
+        k = F.col("o_orderkey")
+        purchase = F.to_date("o_orderdate")
+        failure = F.date_add(purchase, (F.lit(30) + (k * 37) % 1200).cast("int"))
+        raw = orders.select(
+            F.concat(F.lit("WC-"), k.cast("string")).alias("doc_id"),
+            F.lit(1).cast("bigint").alias("run_id"),
+            F.concat(F.lit("SN-"), k.cast("string")).alias("unit_serial"),
+            F.date_format(purchase, "yyyy-MM-dd").alias("purchase_date"),
+            F.when(k % 23 == 0, F.lit("unreadable")).otherwise(F.date_format(failure, "yyyy-MM-dd")).alias("failure_date"),
+            F.format_string("%d months", F.lit(12) + (k % 5) * 6).alias("warranty_term_months"),
+            F.format_string("%.2f", F.col("o_totalprice")).alias("claim_amount"),
+            F.concat(F.lit("Line "), (k % 4 + 1).cast("string")).alias("production_line"),
+            F.lit(None).cast("timestamp").alias("extracted_at"),
+        )
+        got = {r.claim_status: (r.claims, r.amount) for r in claims.status_digest(claims.extract_claims(raw)).collect()}
+        assert got == expected, sf
