@@ -107,3 +107,29 @@ def test_status_digest_on_claims_built_from_orders(spark, data_dir):
         )
         got = {r.claim_status: (r.claims, r.amount) for r in claims.status_digest(claims.extract_claims(raw)).collect()}
         assert got == expected, sf
+
+
+def test_empty_inputs_give_zeros(spark):
+    empty = claims.extract_claims(spark.createDataFrame([], RAW))
+    assert claims.caught_amount(empty).first().caught == Decimal("0.00")
+    assert claims.caught_amount(empty).first().caught_text == "$0.00"
+    f = claims.finding_metrics(claims.audit_claims(empty)).first()
+    assert (f.total, f.high, f.medium) == (0, 0, 0)
+    m = claims.extraction_metrics(empty, empty).first()
+    assert (m.claims, m.outside, m.review, m.caught, m.invoices) == (0, 0, 0, Decimal("0.00"), 0)
+
+
+def test_odd_company_name_is_kept(spark):
+    from paperlane.operators import invoices
+
+    # A made-up vendor name with an accent, an ampersand, a script tag and both quotes.
+    odd = 'Briwen Été & O\'Brann "Precision" <script>alert(1)</script> Ltd'
+    item = "array<struct<description:string,qty:int,unit_price:decimal(18,2),amount:decimal(18,2)>>"
+    raw = spark.createDataFrame(
+        [("INV-1", 1, odd, "INV-9", "2026-01-01", "2026-01-31", "1", "0.08", "$1.08", None, [], T0)],
+        "doc_id string, run_id bigint, vendor string, invoice_no string, invoice_date string, due_date string, "
+        f"subtotal string, tax string, total string, unit_serials string, line_items {item}, extracted_at timestamp",
+    )
+    typed = invoices.extract_invoices(raw)
+    assert typed.first().vendor == odd
+    assert invoices.top_vendors(typed).first().vendor == odd
