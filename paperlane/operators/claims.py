@@ -484,3 +484,21 @@ PREVIEW_TABLE_SQL = r"""
 WITH claims AS (""" + TYPED_CLAIMS_SQL + r""")
 SELECT * FROM claims ORDER BY doc_id LIMIT 100
 """
+
+
+def _caption_sql(field_captions) -> str:
+    alt = "|".join(re.escape(c) for c in field_captions)
+    return (
+        f"CASE WHEN regexp_matches(text, '(?m)^(?:{alt})') "
+        f"THEN regexp_replace(regexp_extract(text, '(?m)^(?:{alt})(.*)$', 1), '^\\s+|\\s+$', '', 'g') END"
+    )
+
+
+def _extract_fields_sql() -> str:
+    from paperlane.operators.retrieval import _documents_of_type_sql
+
+    cols = ",\n       ".join(f"{_caption_sql(caps)} AS {field}" for field, caps in CLAIM_CAPTIONS.items())
+    return "WITH docs AS (" + _documents_of_type_sql(["warranty_claim"]) + ")\nSELECT doc_id,\n       " + cols + "\nFROM docs"
+
+
+EXTRACT_FIELDS_SQL = _extract_fields_sql()

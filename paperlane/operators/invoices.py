@@ -498,3 +498,69 @@ GROUP BY c.doc_id, c.serial, c.purchase_date
 
 
 CROSSCHECK_CLAIMS_SQL = _crosscheck_sql()
+
+
+def _exposure_by_supplier_sql() -> str:
+    from paperlane.operators.claims import TYPED_CLAIMS_SQL
+
+    return r"""
+WITH claims AS (""" + TYPED_CLAIMS_SQL + r"""),
+latest AS (""" + LATEST_INVOICE_FIELDS_SQL + r"""),
+found AS (
+  SELECT DISTINCT doc_id, unnest(regexp_extract_all(it.description, '\bSN-\d+\b')) AS serial,
+         regexp_replace(vendor, '^\s+|\s+$', '', 'g') AS vendor
+  FROM latest, unnest(line_items) AS u(it)
+),
+c AS (SELECT doc_id, upper(regexp_replace(unit_serial, '^\s+|\s+$', '', 'g')) AS serial, claim_status, claim_amount FROM claims),
+cv AS (
+  SELECT DISTINCT c.doc_id, f.vendor, c.claim_status, c.claim_amount
+  FROM c JOIN found f ON c.serial <> '' AND f.serial = c.serial WHERE f.vendor IS NOT NULL
+),
+rows AS (
+  SELECT doc_id, vendor, claim_status, claim_amount FROM cv
+  UNION ALL
+  SELECT doc_id, NULL, claim_status, claim_amount FROM c WHERE doc_id NOT IN (SELECT doc_id FROM cv)
+)
+SELECT vendor, count(*) AS claims, count(*) FILTER (WHERE claim_status = 'outside window') AS outside,
+       CAST(coalesce(sum(claim_amount), 0) AS DECIMAL(18,2)) AS amount,
+       CAST(coalesce(sum(claim_amount) FILTER (WHERE claim_status = 'outside window'), 0) AS DECIMAL(18,2)) AS outside_amount
+FROM rows GROUP BY vendor
+"""
+
+
+EXPOSURE_BY_SUPPLIER_SQL = _exposure_by_supplier_sql()
+
+RECONCILE_TOTALS_SQL = r"""
+WITH latest AS (""" + LATEST_INVOICE_FIELDS_SQL + r"""),
+m AS (
+  SELECT doc_id, line_items,
+         """ + _MONEY_SQL.format(c="subtotal") + r""" AS sub, """ + _MONEY_SQL.format(c="tax") + r""" AS tax,
+         """ + _MONEY_SQL.format(c="total") + r""" AS tot,
+         """ + _ISO_DATE_SQL.format(c="invoice_date") + r""" AS inv, """ + _ISO_DATE_SQL.format(c="due_date") + r""" AS due
+  FROM latest
+),
+checks AS (
+  SELECT 'invoice' AS source, doc_id AS id, 'line_amount' AS "check" FROM m
+  WHERE len(list_filter(line_items, lambda x: x.qty * x.unit_price <> x.amount)) > 0
+  UNION ALL
+  SELECT 'invoice', doc_id, 'subtotal' FROM m
+  WHERE len(list_filter(line_items, lambda x: x.amount IS NULL)) = 0
+    AND coalesce(list_sum(list_transform(line_items, lambda x: x.amount)), 0) <> sub
+  UNION ALL
+  SELECT 'invoice', doc_id, 'tax' FROM m
+  WHERE CAST(((CAST(sub * 100 AS HUGEINT) * 825 + 5000) // 10000) / 100 AS DECIMAL(18,2)) <> tax
+  UNION ALL
+  SELECT 'invoice', doc_id, 'total' FROM m WHERE sub + tax <> tot
+  UNION ALL
+  SELECT 'invoice', doc_id, 'due_date' FROM m WHERE due <> CAST(inv + 30 AS DATE)
+  UNION ALL
+  SELECT 'manifest', manifest_id, 'package_count' FROM shipment_manifests WHERE package_count <> len(coalesce(packages, []))
+  UNION ALL
+  SELECT 'manifest', manifest_id, 'cartons' FROM shipment_manifests
+  WHERE total_cartons <> coalesce(list_sum(list_transform(packages, lambda p: p.cartons)), 0)
+  UNION ALL
+  SELECT 'manifest', manifest_id, 'weight' FROM shipment_manifests
+  WHERE total_weight_lb <> coalesce(list_sum(list_transform(packages, lambda p: coalesce(p.weight_lb, 0))), 0)
+)
+SELECT source, id, "check" FROM checks
+"""

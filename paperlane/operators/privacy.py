@@ -90,3 +90,30 @@ def scan_guardrails(parsed: DataFrame) -> DataFrame:
         .groupBy("doc_id", "kind", "value")
         .agg(F.count(F.lit(1)).alias("occurrences"))
     )
+
+
+# ---------------------------------------------------------------- SQL statements
+# DuckDB statement of what the guardrail scan returns.
+
+
+def _guardrails_sql() -> str:
+    from paperlane.operators.documents import PARSE_DOCUMENTS_SQL
+
+    return r"""
+WITH parsed AS (""" + PARSE_DOCUMENTS_SQL + r"""),
+found AS (
+  SELECT doc_id, 'email' AS kind, unnest(regexp_extract_all(text, '""" + EMAIL + r"""')) AS value FROM parsed WHERE text IS NOT NULL
+  UNION ALL
+  SELECT doc_id, 'phone', unnest(regexp_extract_all(text, '""" + PHONE.replace("\\+", "\\+") + r"""')) FROM parsed WHERE text IS NOT NULL
+  UNION ALL
+  SELECT doc_id, 'ssn', unnest(regexp_extract_all(text, '""" + SSN + r"""')) FROM parsed WHERE text IS NOT NULL
+)
+SELECT doc_id, kind, value, count(*) AS occurrences FROM found
+WHERE NOT ((kind = 'email' AND regexp_matches(value, '(?i)\.example$'))
+        OR (kind = 'phone' AND regexp_matches(value, '555-01\d\d$'))
+        OR (kind = 'ssn' AND regexp_matches(value, '^9\d\d-')))
+GROUP BY doc_id, kind, value
+"""
+
+
+SCAN_GUARDRAILS_SQL = _guardrails_sql()

@@ -9,7 +9,7 @@ import duckdb
 import pytest
 
 from paperlane import jobs
-from paperlane.operators import cases, claims, cleaning, documents, inspections, invoices, labeling, retrieval, runlog
+from paperlane.operators import cases, claims, cleaning, documents, inspections, invoices, labeling, privacy, retrieval, runlog
 from paperlane.sources import inbox_sql
 
 STATEMENTS = {
@@ -58,6 +58,10 @@ STATEMENTS = {
     "documents_of_type": retrieval.DOCUMENTS_OF_TYPE_SQL,
     "missing_clause_contracts": retrieval.MISSING_CLAUSE_CONTRACTS_SQL,
     "index_domains": retrieval.INDEX_DOMAINS_SQL,
+    "extract_fields": claims.EXTRACT_FIELDS_SQL,
+    "scan_guardrails": privacy.SCAN_GUARDRAILS_SQL,
+    "exposure_by_supplier": invoices.EXPOSURE_BY_SUPPLIER_SQL,
+    "reconcile_totals": invoices.RECONCILE_TOTALS_SQL,
 }
 
 
