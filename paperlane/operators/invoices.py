@@ -564,3 +564,67 @@ checks AS (
 )
 SELECT source, id, "check" FROM checks
 """
+
+
+def _hold_invoices_sql() -> str:
+    from paperlane.operators.cases import SEED_CASES_SQL, WORK_CASES_SQL
+    from paperlane.operators.claims import TYPED_CLAIMS_SQL
+
+    return r"""
+WITH claims AS (""" + TYPED_CLAIMS_SQL + r"""),
+seeded AS (""" + SEED_CASES_SQL + r"""),
+worked AS (""" + WORK_CASES_SQL + r"""),
+latest AS (""" + LATEST_INVOICE_FIELDS_SQL + r"""),
+found AS (
+  SELECT DISTINCT doc_id, unnest(regexp_extract_all(it.description, '\bSN-\d+\b')) AS serial
+  FROM latest, unnest(line_items) AS u(it)
+),
+open_claims AS (
+  SELECT s.doc_id, sum(w.amount_usd) AS amount
+  FROM worked w JOIN seeded s USING (case_id) WHERE w.status IN ('open', 'escalated') GROUP BY s.doc_id
+),
+c AS (
+  SELECT o.doc_id, o.amount, upper(regexp_replace(cl.unit_serial, '^\s+|\s+$', '', 'g')) AS serial
+  FROM open_claims o JOIN claims cl USING (doc_id)
+)
+SELECT f.doc_id, count(DISTINCT c.doc_id) AS claims, CAST(sum(c.amount) AS DECIMAL(18,2)) AS amount
+FROM found f JOIN c ON c.serial <> '' AND c.serial = f.serial
+GROUP BY f.doc_id
+"""
+
+
+HOLD_INVOICES_FOR_OPEN_CLAIMS_SQL = _hold_invoices_sql()
+
+
+def _price_variance_sql() -> str:
+    from paperlane.operators.retrieval import _documents_of_type_sql
+
+    item = (r"lower(trim(regexp_replace(regexp_replace(regexp_replace({c}, '(?i)\breplacement\b', '', 'g'), "
+            r"'\bSN-\d+\b', '', 'g'), '\s+', ' ', 'g')))")
+    return r"""
+WITH orders AS (""" + _documents_of_type_sql(["purchase_order"]) + r"""),
+lines AS (
+  SELECT trim(regexp_extract(text, '(?m)^Vendor:[ \t]*(.*)$', 1)) AS vendor, unnest(string_split(text, chr(10))) AS line
+  FROM orders WHERE text IS NOT NULL
+),
+po AS (
+  SELECT lower(regexp_replace(vendor, '^\s+|\s+$', '', 'g')) AS v, """ + item.format(c="string_split(line, '|')[1]") + r""" AS item,
+         """ + _MONEY_SQL.format(c="string_split(line, '|')[3]") + r""" AS price
+  FROM lines WHERE regexp_matches(line, '^[^|]+\|\s*\d+\s*\|\s*\$')
+),
+ref AS (SELECT v, item, max(price) AS ordered_max, count(*) AS order_lines FROM po WHERE price IS NOT NULL GROUP BY v, item),
+latest AS (""" + LATEST_INVOICE_FIELDS_SQL + r"""),
+il AS (
+  SELECT doc_id, vendor, lower(regexp_replace(vendor, '^\s+|\s+$', '', 'g')) AS v,
+         """ + item.format(c="it.description") + r""" AS item, it.unit_price AS unit_price
+  FROM latest, unnest(line_items) AS u(it)
+  WHERE it.unit_price IS NOT NULL AND vendor IS NOT NULL
+)
+SELECT il.doc_id, il.vendor, il.item, il.unit_price, ref.ordered_max, ref.order_lines,
+       round(CAST((il.unit_price - ref.ordered_max) * 100 / ref.ordered_max AS DOUBLE), 2) AS variance_pct
+FROM il JOIN ref USING (v, item)
+WHERE ref.ordered_max > 0 AND round(CAST((il.unit_price - ref.ordered_max) * 100 / ref.ordered_max AS DOUBLE), 2) > 5
+"""
+
+
+PRICE_VARIANCE_SQL = _price_variance_sql()

@@ -62,6 +62,8 @@ STATEMENTS = {
     "scan_guardrails": privacy.SCAN_GUARDRAILS_SQL,
     "exposure_by_supplier": invoices.EXPOSURE_BY_SUPPLIER_SQL,
     "reconcile_totals": invoices.RECONCILE_TOTALS_SQL,
+    "hold_invoices_for_open_claims": invoices.HOLD_INVOICES_FOR_OPEN_CLAIMS_SQL,
+    "price_variance": invoices.PRICE_VARIANCE_SQL,
 }
 
 
