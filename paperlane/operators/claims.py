@@ -379,8 +379,10 @@ SELECT * FROM claim_extracts
 QUALIFY row_number() OVER (PARTITION BY doc_id ORDER BY extracted_at DESC, run_id DESC) = 1
 """
 
-TYPED_CLAIMS_SQL = r"""
-WITH latest AS (""" + LATEST_CLAIM_FIELDS_SQL + r"""),
+def typed_claims_sql(source: str) -> str:
+    """Claim typing and status over a SQL source of raw claim fields."""
+    return r"""
+WITH latest AS (""" + source + r"""),
 trimmed AS (
   SELECT doc_id, unit_serial, production_line,
          regexp_replace(purchase_date, '^\s+|\s+$', '', 'g') AS p,
@@ -412,6 +414,9 @@ SELECT doc_id, unit_serial, purchase_date, failure_date, warranty_term_months, c
 FROM typed
 """
 
+
+TYPED_CLAIMS_SQL = typed_claims_sql(LATEST_CLAIM_FIELDS_SQL)
+
 EXTRACT_CLAIMS_SQL = TYPED_CLAIMS_SQL
 
 STATUS_DIGEST_SQL = r"""
@@ -502,3 +507,20 @@ def _extract_fields_sql() -> str:
 
 
 EXTRACT_FIELDS_SQL = _extract_fields_sql()
+
+
+def _extraction_accuracy_sql() -> str:
+    truth = typed_claims_sql(EXTRACT_FIELDS_SQL)
+    parts = []
+    for f in ACCURACY_FIELDS:
+        parts.append(
+            f"SELECT '{f}' AS field, count(*) AS compared, "
+            f"count(*) FILTER (WHERE t.{f} IS NOT DISTINCT FROM e.{f}) AS matched FROM truth t JOIN ext e USING (doc_id)"
+        )
+    return (
+        "WITH truth AS (" + truth + "), ext AS (" + TYPED_CLAIMS_SQL + "),\nq AS (" + "\nUNION ALL\n".join(parts) + ")\n"
+        "SELECT field, compared, matched, CASE WHEN compared > 0 THEN matched / compared END AS accuracy FROM q"
+    )
+
+
+EXTRACTION_ACCURACY_SQL = _extraction_accuracy_sql()

@@ -293,3 +293,50 @@ def late_delivery_penalty(contracts: DataFrame, orders: DataFrame, delivered: Da
         rate.cast("decimal(9,2)").alias("applied_pct"),
         (F.col("order_total") * rate / 100).cast("decimal(18,2)").alias("penalty"),
     )
+
+
+# ---------------------------------------------------------------- SQL statements
+# DuckDB statement of what the late-filing job returns.
+
+
+def _late_filed_claims_sql() -> str:
+    from paperlane.operators.claims import TYPED_CLAIMS_SQL
+    from paperlane.operators.documents import INGEST_INBOX_SQL
+    from paperlane.operators.invoices import LATEST_INVOICE_FIELDS_SQL
+    from paperlane.operators.retrieval import _documents_of_type_sql
+
+    return r"""
+WITH claims AS (""" + TYPED_CLAIMS_SQL + r"""),
+latest AS (""" + LATEST_INVOICE_FIELDS_SQL + r"""),
+found AS (
+  SELECT DISTINCT unnest(regexp_extract_all(it.description, '\bSN-\d+\b')) AS serial,
+         regexp_replace(vendor, '^\s+|\s+$', '', 'g') AS vendor
+  FROM latest, unnest(line_items) AS u(it)
+),
+contracts AS (""" + _documents_of_type_sql(["supplier_contract"]) + r"""),
+windows AS (
+  SELECT trim(regexp_extract(text, '^[^\n]*\n([^\n]*)', 1)) AS supplier,
+         min(CAST(regexp_extract(text, '(?i)filed within\s+(\d+)\s+days', 1) AS INTEGER)) AS filing_days
+  FROM contracts WHERE regexp_matches(text, '(?i)filed within\s+\d+\s+days') GROUP BY 1
+),
+ingested AS (""" + INGEST_INBOX_SQL + r"""),
+c AS (
+  SELECT doc_id, upper(regexp_replace(unit_serial, '^\s+|\s+$', '', 'g')) AS serial, failure_date, claim_amount
+  FROM claims WHERE failure_date IS NOT NULL
+),
+linked AS (
+  SELECT DISTINCT c.doc_id, c.failure_date, c.claim_amount, f.vendor AS supplier
+  FROM c JOIN found f ON c.serial <> '' AND f.serial = c.serial WHERE f.vendor IS NOT NULL
+),
+j AS (
+  SELECT l.*, w.filing_days, CAST(l.failure_date + w.filing_days AS DATE) AS deadline,
+         CAST(i.modification_time AS DATE) AS filed_on
+  FROM linked l JOIN windows w USING (supplier) JOIN ingested i USING (doc_id)
+)
+SELECT doc_id, supplier, failure_date, filing_days, deadline, filed_on,
+       CAST(date_diff('day', deadline, filed_on) AS INTEGER) AS days_late, claim_amount
+FROM j WHERE filed_on > deadline
+"""
+
+
+LATE_FILED_CLAIMS_SQL = _late_filed_claims_sql()

@@ -10,6 +10,7 @@ import pytest
 
 from paperlane import jobs
 from paperlane.operators import cases, claims, cleaning, documents, inspections, invoices, labeling, privacy, retrieval, runlog
+from paperlane.plans import pipeline
 from paperlane.sources import inbox_sql
 
 STATEMENTS = {
@@ -64,6 +65,8 @@ STATEMENTS = {
     "reconcile_totals": invoices.RECONCILE_TOTALS_SQL,
     "hold_invoices_for_open_claims": invoices.HOLD_INVOICES_FOR_OPEN_CLAIMS_SQL,
     "price_variance": invoices.PRICE_VARIANCE_SQL,
+    "extraction_accuracy": claims.EXTRACTION_ACCURACY_SQL,
+    "late_filed_claims": pipeline.LATE_FILED_CLAIMS_SQL,
 }
 
 
