@@ -115,3 +115,14 @@ def _exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hpath)
+
+
+def _claim_records_sql() -> str:
+    from paperlane.operators.claims import EXTRACT_CLAIMS_SQL
+
+    return EXTRACT_CLAIMS_SQL
+
+
+# DuckDB statement of the claim records read back after a JSON round trip:
+# exactly the claims table.
+CLAIM_RECORDS_ROUND_TRIP_SQL = _claim_records_sql()
