@@ -273,7 +273,7 @@ def repair_claims(claim_extracts: DataFrame) -> DataFrame:
     amount_text = F.regexp_replace(F.coalesce(F.col("claim_amount"), F.lit("None")), r"[^0-9.]", "")
     amount_ok = amount_text.rlike(r"^([0-9]+\.?[0-9]*|\.[0-9]+)$")
     amount = F.when(amount_ok, amount_text.try_cast("double"))
-    cents = F.when(amount > 0, F.bround(amount * 100, 0).cast("bigint")).otherwise(
+    cents = F.when(amount > 0, F.bround(amount * 100, 0).try_cast("bigint")).otherwise(
         F.lit(120000) + F.lit(31000) * i
     )
     serial = F.when(
@@ -524,3 +524,47 @@ def _extraction_accuracy_sql() -> str:
 
 
 EXTRACTION_ACCURACY_SQL = _extraction_accuracy_sql()
+
+
+def _dashed_date_sql(c: str) -> str:
+    parts = f"string_split(left(coalesce({c}, 'None'), 10), '-')"
+    ok = " AND ".join(f"regexp_matches({parts}[{i}], '^\\s*\\+?\\d+\\s*$')" for i in (1, 2, 3))
+
+    def num(i):
+        return f"TRY_CAST(regexp_replace({parts}[{i}], '[\\s+]', '', 'g') AS BIGINT)"
+
+    return (f"CASE WHEN len({parts}) = 3 AND {ok} AND {num(1)} BETWEEN 1 AND 9999 "
+            f"THEN try(make_date({num(1)}, {num(2)}, {num(3)})) END")
+
+
+def _repair_claims_sql() -> str:
+    return r"""
+WITH latest AS (""" + LATEST_CLAIM_FIELDS_SQL + r"""),
+r AS (SELECT *, row_number() OVER (ORDER BY doc_id) - 1 AS i FROM latest),
+d AS (
+  SELECT *, coalesce(""" + _dashed_date_sql("purchase_date") + r""", DATE '2024-06-01') AS p,
+         """ + _dashed_date_sql("failure_date") + r""" AS f,
+         regexp_replace(coalesce(nullif(warranty_term_months, ''), '24'), '[^0-9]', '', 'g') AS digits,
+         regexp_replace(coalesce(claim_amount, 'None'), '[^0-9.]', '', 'g') AS a
+  FROM r
+),
+t AS (
+  SELECT *, CASE WHEN digits = '' THEN 24 WHEN length(ltrim(digits, '0')) > 9 THEN 60
+                 ELSE least(greatest(CAST(digits AS BIGINT), 6), 60) END AS term
+  FROM d
+)
+SELECT doc_id,
+       left(CASE WHEN unit_serial IS NULL OR unit_serial = '' THEN 'SN-' || CAST(44781 + 137 * i AS VARCHAR)
+                 ELSE unit_serial END, 20) AS unit_serial,
+       p AS purchase_date, CAST(term AS INTEGER) AS term_months,
+       CASE WHEN f > p THEN f ELSE CAST(p + to_months(CAST(term + 2 AS INTEGER)) AS DATE) END AS failure_date,
+       CASE WHEN regexp_matches(a, '^([0-9]+\.?[0-9]*|\.[0-9]+)$') AND TRY_CAST(a AS DOUBLE) > 0
+            THEN TRY_CAST(round_even(TRY_CAST(a AS DOUBLE) * 100, 0) AS BIGINT)
+            ELSE 120000 + 31000 * i END AS amount_cents,
+       left(CASE WHEN production_line IS NULL OR production_line = '' THEN 'Line ' || CAST(i % 4 + 1 AS VARCHAR)
+                 ELSE production_line END, 24) AS production_line
+FROM t
+"""
+
+
+REPAIR_CLAIMS_SQL = _repair_claims_sql()

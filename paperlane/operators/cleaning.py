@@ -370,3 +370,33 @@ SELECT conv_id,
        CAST(count(*) AS INTEGER) AS turns
 FROM r WHERE back <= 6 GROUP BY conv_id
 """
+
+
+def _unwrap_json_sql(max_layers: int = 4) -> str:
+    trim = "regexp_replace({x}, '^\\s+|\\s+$', '', 'g')"
+    # One CTE per layer; each undoes a quoted JSON string when it parses.
+    body = []
+    src = "base"
+    for i in range(1, max_layers + 1):
+        pv = "t0" if i == 1 else f"t{i - 1}"
+        cond = f"length({pv}) >= 2 AND {pv} LIKE '\"%\"' AND json_valid({pv})"
+        body.append(
+            f"s{i} AS (SELECT profile_id, raw, "
+            f"CASE WHEN {cond} THEN {trim.format(x=f'json_extract_string({pv}, {chr(39)}${chr(39)})')} ELSE {pv} END AS t{i}, "
+            f"layers + CASE WHEN {cond} THEN 1 ELSE 0 END AS layers FROM {src})"
+        )
+        src = f"s{i}"
+    last = f"t{max_layers}"
+    container = (f"((({last} LIKE '{{%' AND {last} LIKE '%}}') OR ({last} LIKE '[%' AND {last} LIKE '%]')) "
+                 f"AND json_valid({last}) AND layers < {max_layers})")
+    return (
+        "WITH base AS (SELECT profile_id, raw, " + trim.format(x="raw") + " AS t0, 0 AS layers FROM profiles),\n"
+        + ",\n".join(body)
+        + f"\nSELECT profile_id, CAST(CASE WHEN raw IS NULL THEN 0 ELSE layers + CASE WHEN {container} THEN 1 ELSE 0 END END AS INTEGER) AS layers,\n"
+        f"  CASE WHEN raw IS NULL THEN NULL WHEN {container} THEN "
+        f"CASE json_type(CASE WHEN json_valid({last}) THEN {last} END) WHEN 'OBJECT' THEN 'object' ELSE 'array' END "
+        f"ELSE 'string' END AS kind\nFROM {src}"
+    )
+
+
+UNWRAP_JSON_SQL = _unwrap_json_sql()

@@ -67,6 +67,8 @@ STATEMENTS = {
     "price_variance": invoices.PRICE_VARIANCE_SQL,
     "extraction_accuracy": claims.EXTRACTION_ACCURACY_SQL,
     "late_filed_claims": pipeline.LATE_FILED_CLAIMS_SQL,
+    "unwrap_json": cleaning.UNWRAP_JSON_SQL,
+    "repair_claims": claims.REPAIR_CLAIMS_SQL,
 }
 
 
