@@ -133,3 +133,9 @@ def test_odd_company_name_is_kept(spark):
     typed = invoices.extract_invoices(raw)
     assert typed.first().vendor == odd
     assert invoices.top_vendors(typed).first().vendor == odd
+
+
+def test_repair_claims_huge_amount_does_not_fail(spark):
+    rows = [("WC-9", 1, "SN-1", "2024-01-01", "2024-05-01", "12", "9" * 30, "Line 1", T0)]
+    r = claims.repair_claims(spark.createDataFrame(rows, RAW)).first()
+    assert r.amount_cents is None and r.term_months == 12
