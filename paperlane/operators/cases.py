@@ -176,7 +176,7 @@ def work_cases(cases: DataFrame, actions: DataFrame) -> DataFrame:
         "last_action_at",
         "n_actions",
         "trail",
-        "queue_pos",
+        F.col("queue_pos").cast("int").alias("queue_pos"),
     )
 
 

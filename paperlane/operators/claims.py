@@ -147,9 +147,8 @@ def overdue_claims(claims: DataFrame) -> DataFrame:
         "failure_date",
         F.datediff("failure_date", ends).alias("days_past_term"),
     )
-    return global_positions(
-        overdue, [F.col("claim_amount").desc(), F.col("doc_id").asc()], "rank"
-    )
+    ranked = global_positions(overdue, [F.col("claim_amount").desc(), F.col("doc_id").asc()], "rank")
+    return ranked.withColumn("rank", F.col("rank").cast("int"))
 
 
 def exposure_by_line_quarter(claims: DataFrame) -> DataFrame:

@@ -206,7 +206,8 @@ def top_vendors(invoices: DataFrame, k: int = 10) -> DataFrame:
         )
     )
     top = per_vendor.orderBy(F.col("billed").desc(), F.col("vendor").asc()).limit(k)
-    return global_positions(top, [F.col("billed").desc(), F.col("vendor").asc()], "rank")
+    ranked = global_positions(top, [F.col("billed").desc(), F.col("vendor").asc()], "rank")
+    return ranked.withColumn("rank", F.col("rank").cast("int"))
 
 
 def normalized_serial(c):

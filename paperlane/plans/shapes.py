@@ -32,7 +32,7 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column |
 
 
 def global_positions(df: DataFrame, order: Sequence[Column], name: str = "pos") -> DataFrame:
-    """Add ``name`` = 1..n following ``order``, which must be a total order.
+    """Add ``name`` = 1..n (BIGINT) following ``order``, which must be a total order.
 
     Rows are range-partitioned and sorted within each partition; a
     monotonically increasing id then carries (partition, offset in
@@ -62,7 +62,7 @@ def global_positions(df: DataFrame, order: Sequence[Column], name: str = "pos")
     )
     return (
         with_part.join(F.broadcast(starts), "_part")
-        .withColumn(name, (F.col("_start") + F.col("_local") + 1).cast("int"))
+        .withColumn(name, (F.col("_start") + F.col("_local") + 1).cast("bigint"))
         .drop("_mid", "_part", "_local", "_start")
     )
 
