@@ -68,11 +68,12 @@ def invoice_serials(latest: DataFrame) -> DataFrame:
 
 
 def _cents_of(dec):
-    return (dec * 100).cast("decimal(38,0)")
+    return (dec * 100).try_cast("decimal(38,0)")
 
 
 def _as_money(cents):
-    return (cents / 100).cast("decimal(18,2)")
+    """Cents to DECIMAL(18,2); an amount too large for the type becomes NULL."""
+    return (cents / 100).try_cast("decimal(18,2)")
 
 
 def price_line_items(latest: DataFrame) -> DataFrame:
@@ -86,7 +87,7 @@ def price_line_items(latest: DataFrame) -> DataFrame:
     total_cents = F.aggregate(
         items,
         F.lit(0).cast("decimal(38,0)"),
-        lambda acc, it: acc + (it["qty"].cast("decimal(38,0)") * _cents_of(it["unit_price"])),
+        lambda acc, it: acc + (it["qty"].cast("decimal(20,0)") * _cents_of(it["unit_price"])).try_cast("decimal(38,0)"),
     )
     subtotal_cents = F.when((F.size(items) > 0) & ~any_null, total_cents)
     tax_cents = F.floor((subtotal_cents * TAX_BASIS_POINTS + 5000) / 10000)
@@ -115,7 +116,7 @@ def reconcile_invoices(latest: DataFrame) -> DataFrame:
     total = clean_money(F.col("total"))
     inv_date = read_iso_date(F.col("invoice_date"))
     due = read_iso_date(F.col("due_date"))
-    expected_tax = (F.floor((_cents_of(subtotal) * TAX_BASIS_POINTS + 5000) / 10000) / 100).cast(
+    expected_tax = (F.floor((_cents_of(subtotal) * TAX_BASIS_POINTS + 5000) / 10000) / 100).try_cast(
         "decimal(18,2)"
     )
     checks = F.array(

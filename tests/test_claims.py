@@ -139,3 +139,18 @@ def test_repair_claims_huge_amount_does_not_fail(spark):
     rows = [("WC-9", 1, "SN-1", "2024-01-01", "2024-05-01", "12", "9" * 30, "Line 1", T0)]
     r = claims.repair_claims(spark.createDataFrame(rows, RAW)).first()
     assert r.amount_cents is None and r.term_months == 12
+
+
+def test_price_line_items_survive_absurd_quantities(spark):
+    from paperlane.operators import invoices
+
+    item = "array<struct<description:string,qty:int,unit_price:decimal(18,2),amount:decimal(18,2)>>"
+    raw = spark.createDataFrame(
+        [("INV-1", "2026-01-01", [("x", 2147483647, Decimal("9999999999999999.99"), None)]),
+         ("INV-2", "2026-01-01", [("y", 2, Decimal("10.00"), Decimal("20.00"))])],
+        f"doc_id string, invoice_date string, line_items {item}",
+    )
+    got = {r.doc_id: r for r in invoices.price_line_items(raw).collect()}
+    assert got["INV-1"].subtotal is None
+    assert (got["INV-2"].subtotal, got["INV-2"].tax, got["INV-2"].total) == (
+        Decimal("20.00"), Decimal("1.65"), Decimal("21.65"))
