@@ -197,7 +197,7 @@ def contract_terms(contracts: DataFrame) -> DataFrame:
     supplier = F.trim(F.regexp_extract("text", r"^[^\n]*\n([^\n]*)", 1))
     pct = F.regexp_extract("text", PENALTY_PCT, 1)
     return contracts.select(
-        "doc_id", supplier.alias("supplier"), F.when(pct != "", pct.cast("decimal(9,2)")).alias("penalty_pct")
+        "doc_id", supplier.alias("supplier"), F.when(pct != "", pct.try_cast("decimal(9,2)")).alias("penalty_pct")
     ).filter(F.col("penalty_pct").isNotNull())
 
 
@@ -224,7 +224,7 @@ def contract_filing_windows(contracts: DataFrame) -> DataFrame:
     supplier = F.trim(F.regexp_extract("text", r"^[^\n]*\n([^\n]*)", 1))
     days = F.regexp_extract("text", FILING_DAYS, 1)
     return (
-        contracts.select(supplier.alias("supplier"), F.when(days != "", days.cast("int")).alias("filing_days"))
+        contracts.select(supplier.alias("supplier"), F.when(days != "", days.try_cast("int")).alias("filing_days"))
         .filter(F.col("filing_days").isNotNull())
         .groupBy("supplier")
         .agg(F.min("filing_days").alias("filing_days"))
