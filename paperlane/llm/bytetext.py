@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Most text bytes handled at once; a longer single text is handled alone.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 
 _BASE = 0x9E3779B97F4A7C15
 _rng = np.random.default_rng(20250101)

@@ -32,8 +32,8 @@ MODEL_SHARE = 1 << 24
 WORD_SHARE = 1 << 20
 #: The end token's key among word hashes.
 END_WORD = 0
-#: Distinct keys that a task holds before it passes its counts on.
-HELD_KEYS = 4_000_000
+#: Keys that a task holds before it sums them up; if half of them are left then, it passes them on.
+HELD_KEYS = 3_000_000
 
 
 def _contexts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -158,10 +158,16 @@ def corpus_counts(docs: DataFrame) -> DataFrame:
                     held[is_word][0].append(distinct)
                     held[is_word][1].append(n)
                 if sum(len(x) for keys, _ in held.values() for x in keys) > HELD_KEYS:
-                    yield from passed_on()
+                    for keys, counts in held.values():
+                        key, n = _summed(keys, counts)
+                        keys[:], counts[:] = [key], [n]
+                    if sum(len(keys[0]) for keys, _ in held.values()) > HELD_KEYS // 2:
+                        yield from passed_on()
         yield from passed_on()
 
-    return docs.select("text").mapInArrow(count, "is_word boolean, key long, n long").groupBy("is_word", "key").agg(F.sum("n").alias("n"))
+    # Tasks have summed their keys already, so another sum before the shuffle would only cost memory.
+    counted = docs.select("text").mapInArrow(count, "is_word boolean, key long, n long").repartition("is_word", "key")
+    return counted.groupBy("is_word", "key").agg(F.sum("n").alias("n"))
 
 
 def _common(counts: DataFrame, is_word: bool, total: int, share: int) -> tuple[np.ndarray, np.ndarray]:
