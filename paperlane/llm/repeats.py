@@ -5,7 +5,7 @@ smaller doc_id.  To find such strings without sorting every suffix of the corpus
 
 1. Texts are put into blocks.  Each string of SPAN bytes names an anchor, the
    GRAM bytes within it that have the smallest hash, so equal strings name equal
-   anchors.  About one place in eighteen is an anchor.
+   anchors.  About one place in fourteen is an anchor.
 2. Anchors that stand in one document only can't be part of a match.  Around
    the others, the strings that name them are gathered by anchor.
 3. These suffixes are sorted as deep-shallow sorting does: by multikey quicksort
@@ -33,7 +33,7 @@ from paperlane.llm.bytetext import BYTE_VALUES, mix, powers, slices
 from paperlane.llm.storage import written
 
 SPAN = 50
-GRAM = 16
+GRAM = 24
 #: Depth in bytes up to which suffixes are sorted by multikey quicksort.
 SHALLOW = 16
 #: Bytes of passages that are sorted at once.
