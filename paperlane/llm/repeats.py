@@ -6,8 +6,10 @@ smaller doc_id.  To find such strings without sorting every suffix of the corpus
 1. Texts are put into blocks.  Each string of SPAN bytes names an anchor, the
    GRAM bytes within it that have the smallest hash, so equal strings name equal
    anchors.  About one place in fourteen is an anchor.
-2. Anchors that stand in one document only can't be part of a match.  Around
-   the others, the strings that name them are gathered by anchor.
+2. The strings that name one anchor form a passage.  A passage that an earlier
+   document holds as well is settled by its hash, and an anchor that stands in
+   no other passage can't be part of a match.  What is left, mostly the edges of
+   repeated text, is gathered by anchor.
 3. These suffixes are sorted as deep-shallow sorting does: by multikey quicksort
    up to a shallow depth, and what still agrees there by blind tries, which look
    only at the bytes where suffixes part.  Each class of equal strings keeps its
@@ -188,24 +190,24 @@ def remove_repeats(docs: DataFrame, with_text: bool = False) -> DataFrame:
     def anchors(batches):
         for number, block, _ in _blocks(batches):
             if len(block.gram):
-                distinct, _, number_of = block.earliest(block.gram, block.row)
-                low, high = np.full(len(distinct), np.iinfo(np.int64).max), np.full(len(distinct), np.iinfo(np.int64).min)
-                np.minimum.at(low, number_of, block.docs[block.row])
-                np.maximum.at(high, number_of, block.docs[block.row])
-                yield pa.RecordBatch.from_pydict({"gram": distinct.view(np.int64), "block": np.full(len(distinct), number), "several": pa.array(low < high)})
+                distinct, first, _ = block.earliest(block.passage, block.row)
+                yield pa.RecordBatch.from_pydict({
+                    "gram": (block.gram[first] >> np.uint64(24)).view(np.int64), "passage": distinct.view(np.int64),
+                    "doc_id": block.docs[block.row[first]], "block": np.full(len(distinct), number),
+                })
 
     def passages(batches):
         for number, block, row in _blocks(batches):
-            shared = np.flatnonzero(np.isin(block.gram, row["grams"][0].values.to_numpy().view(np.uint64)))
-            if len(shared):
-                _, first, _ = block.earliest(block.passage[shared], block.row[shared])
-                own = shared[first]
+            unsure = row["unsure"][0].values.to_numpy().view(np.uint64)
+            if len(unsure):
+                distinct, first, _ = block.earliest(block.passage, block.row)
+                own = first[np.searchsorted(distinct, unsure)]
                 sizes = block.high[own] + SPAN - block.low[own]
                 ends = np.cumsum(sizes)
                 text = block.data[np.arange(ends[-1]) + np.repeat(block.low[own] - ends + sizes, sizes)]
                 held = pa.Array.from_buffers(pa.binary(), len(own), [None, pa.py_buffer(np.concatenate([[0], ends]).astype(np.int32)), pa.py_buffer(text)])
                 yield pa.RecordBatch.from_pydict({
-                    "gram": block.gram[own].view(np.int64), "block": np.full(len(own), number), "passage": block.passage[own].view(np.int64),
+                    "gram": (block.gram[own] >> np.uint64(24)).view(np.int64), "block": np.full(len(own), number), "passage": unsure.view(np.int64),
                     "doc_id": block.docs[block.row[own]], "bytes": held,
                 })
 
@@ -215,6 +217,8 @@ def remove_repeats(docs: DataFrame, with_text: bool = False) -> DataFrame:
             if len(block.passage):
                 distinct, first, number_of = block.earliest(block.passage, block.row)
                 bits = np.zeros(len(distinct), np.uint64)
+                if row["earlier"][0].is_valid:
+                    bits[np.searchsorted(distinct, row["earlier"][0].values.to_numpy().view(np.uint64))] = np.uint64(2**64 - 1)
                 if row["found"][0].is_valid:
                     found = row["found"][0].values
                     bits[np.searchsorted(distinct, found.field("passage").to_numpy().view(np.uint64))] = found.field("bits").to_numpy().view(np.uint64)
@@ -242,15 +246,21 @@ def remove_repeats(docs: DataFrame, with_text: bool = False) -> DataFrame:
     held = docs.select(F.col("doc_id").cast("long"), "text")
     blocks = held.where("doc_id is not null").mapInArrow(gather, "docs array<long>, offsets array<long>, data binary")
     blocks = written(blocks.select(F.monotonically_increasing_id().alias("block"), "*"), "blocks")
-    known = blocks.mapInArrow(anchors, "gram long, block long, several boolean")
-    everywhere = Window.partitionBy("gram")
-    shared = known.withColumn("n", F.count("*").over(everywhere)).withColumn("any", F.max("several").over(everywhere)).where("n > 1 or any")
-    shared = shared.groupBy("block").agg(F.collect_list("gram").alias("grams"))
-    around = blocks.join(shared, "block").mapInArrow(passages, "gram long, block long, passage long, doc_id long, bytes binary")
+    known = blocks.mapInArrow(anchors, "gram long, passage long, doc_id long, block long").repartition("gram")
+    known = known.withColumn("first", F.min("doc_id").over(Window.partitionBy("gram", "passage")))
+    anchor = Window.partitionBy("gram")
+    known = known.withColumn("kinds", F.min("passage").over(anchor) != F.max("passage").over(anchor))
+    later = F.col("doc_id") > F.col("first")
+    # Passages of an earlier document as a whole go; others with a shared anchor are compared string by string.
+    settled = known.where(later | F.col("kinds")).groupBy("block").agg(
+        F.collect_list(F.when(later, F.col("passage"))).alias("earlier"), F.collect_list(F.when(~later, F.col("passage"))).alias("unsure")
+    )
+    settled = written(settled, "settled")
+    around = blocks.join(settled.select("block", "unsure"), "block").mapInArrow(passages, "gram long, block long, passage long, doc_id long, bytes binary")
     found = around.repartition("gram").sortWithinPartitions("gram").mapInArrow(_sorted_strings, "block long, passage long, bits long")
     found = found.groupBy("block").agg(F.collect_list(F.struct("passage", "bits")).alias("found"))
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept string"
-    out = blocks.join(found, "block", "left").mapInArrow(clean, schema)
+    out = blocks.join(settled.select("block", "earlier").join(found, "block", "left"), "block", "left").mapInArrow(clean, schema)
     text = F.coalesce("text", F.lit(""))
     loose = held.where("doc_id is null").select(
         "doc_id", F.octet_length(text).cast("long").alias("n_bytes"), F.lit(0).cast("long").alias("n_removed"), F.lit(0).cast("long").alias("n_spans"), F.sha2(text, 256).alias("kept_sha256"), text.alias("kept"),
