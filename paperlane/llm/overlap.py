@@ -99,8 +99,12 @@ def incidence(docs: DataFrame, words: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, "doc_id long, block int, grams array<long>")
 
 
-def _linked(pairs: DataFrame, matrix: DataFrame, percent: int) -> DataFrame:
+def _linked(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Those pairs (a, na, b, nb) whose counted overlap reaches the similarity."""
+    pairs = written(pairs, "pairs")
+    # Written first, so that Spark knows its size when it chooses how to join the texts.
+    asked = written(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "asked")
+    matrix = written(incidence(docs.join(asked, "doc_id", "left_semi"), words).dropDuplicates(["doc_id", "block"]), "incidence")
     one = matrix.select(F.col("doc_id").alias("a"), "block", F.col("grams").alias("ga"))
     two = matrix.select(F.col("doc_id").alias("b"), "block", F.col("grams").alias("gb"))
     return (
@@ -130,21 +134,20 @@ def ngram_join(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     shared = postings.groupBy("gram").count().where("count > 1").select("gram")
     live = written(postings.join(shared, "gram"), "postings")
 
-    matrix = written(incidence(docs.join(live.select(F.col("doc").alias("doc_id")).distinct(), "doc_id"), words).distinct(), "incidence")
     # An overlap of at least this share of both sizes is needed; what stands before the shared n-gram is not in it.
     possible = f"least(na - ata, nb - atb) * {100 + percent} >= {percent} * (na + nb)"
     end = lambda side: [F.col("doc").alias(side), F.col("n").alias(f"n{side}"), F.col("at").alias(f"at{side}")]
     leader = live.groupBy("gram").agg(F.min(F.struct("at", "n", "doc")).alias("first"))
     led = live.select("gram", *end("a")).join(leader.select("gram", *[F.col(f"first.{x}").alias(y) for x, y in (("doc", "b"), ("n", "nb"), ("at", "atb"))]), "gram")
     pairs = led.where("a <> b").where(possible).select("a", "na", "b", "nb").distinct()
-    links = written(_linked(pairs, matrix, percent), "links")
+    links = written(_linked(pairs, docs, words, percent), "links")
 
     groups = components(links).withColumnRenamed("node", "doc")
     placed = written(live.join(groups, "doc", "left").withColumn("component", F.coalesce("component", "doc")), "placed")
     first = placed.groupBy("gram").agg(F.min(F.struct("at", "n", "doc", "component")).alias("first")).select("gram", F.col("first.component").alias("main"))
     outside = placed.join(first, "gram").where("component <> main").select("gram", *end("a"), F.col("component").alias("ca"))
     rest = outside.join(placed.select("gram", *end("b"), F.col("component").alias("cb")), "gram").where("ca <> cb").where(possible)
-    more = _linked(rest.select("a", "na", "b", "nb").distinct(), matrix, percent)
+    more = _linked(rest.select("a", "na", "b", "nb").distinct(), docs, words, percent)
 
     groups = components(links.unionByName(more)).withColumnRenamed("node", "doc")
     classes = distinct.select("mark", "doc").join(groups, "doc", "left").select("mark", F.coalesce("component", "doc").alias("class"))
