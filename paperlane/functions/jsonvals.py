@@ -21,6 +21,18 @@ def strip_fence(c: Column) -> Column:
     return F.when(c.rlike(_FENCE), F.regexp_extract(c, _FENCE, 1)).otherwise(c)
 
 
+def strict_json(t: Column) -> Column:
+    """The text's one JSON value as VARIANT; NULL if anything else follows it.
+
+    The parser ignores what comes after a value.  Inside an array and inside an
+    object nothing can be ignored, so a text must parse as a member of both.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), t, F.lit("]")))
+    member = F.try_parse_json(F.concat(F.lit('{"v":'), t, F.lit("}")))
+    alone = member.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(listed, "$[0]", "variant"))
+
+
 def _is_json_string_text(t: Column) -> Column:
     return t.startswith('"') & t.endswith('"') & (F.length(t) >= 2)
 
@@ -43,7 +55,7 @@ def unwrap_string_layers(df: DataFrame, text_col: str, out_text: str, out_layers
 
     def step(acc, _):
         t = acc["t"]
-        parsed = F.try_parse_json(t)
+        parsed = strict_json(t)
         ok = F.coalesce(_is_json_string_text(t) & parsed.isNotNull(), F.lit(False))
         return F.when(
             ok,

@@ -163,13 +163,11 @@ def scan_guardrails(spark, root):
 PAGE_MARKS = ["Page "]
 
 
-def check_page_marks(spark, root, marks=None, min_pages: int = 1, max_pages: int = 200,
-                     only_marked: bool = True):
+def check_page_marks(spark, root, marks=None, min_pages: int = 1, max_pages: int = 200):
     """Documents with fewer page notices than pages, or a page count out of range.
 
-    Each notice in ``marks`` must appear at least once per page.  With
-    ``only_marked`` the notice check applies to documents that carry a
-    notice at all (forms without notices are not scans).
+    Each notice in ``marks`` must appear at least once per page.
+    A document without any notice misses it on every page.
     """
     marks = marks or PAGE_MARKS
     p = parsed(spark, root).filter(F.col("text").isNotNull())
@@ -177,7 +175,7 @@ def check_page_marks(spark, root, marks=None, min_pages: int = 1, max_pages: int
     withc = p.select("doc_id", "n_pages", *counts)
     fewest = F.least(*[F.col(f"m{i}") for i in range(len(marks))]) if len(marks) > 1 else F.col("m0")
     out_of_range = (F.col("n_pages") < min_pages) | (F.col("n_pages") > max_pages)
-    short = (fewest < F.col("n_pages")) & ((fewest > 0) if only_marked else F.lit(True))
+    short = (fewest < F.col("n_pages"))
     problem = F.when(out_of_range, "page count out of range").when(short, "missing page notice")
     return withc.select("doc_id", "n_pages", fewest.alias("marks"), problem.alias("problem")).filter(
         F.col("problem").isNotNull()

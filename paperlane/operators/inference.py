@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,25 +43,24 @@ BODY_CUES = {
     "supplier_contract": ["contract id:", "shall", "termination", "late delivery penalty"],
 }
 TITLE_WEIGHT = 10
-EXCERPT_CHARS = 3000
 
 
 def _count(text, phrase: str):
     return F.regexp_count(text, F.lit(re.escape(phrase)))
 
 
-def cue_scores(docs: DataFrame, types: Sequence[str] | None = None) -> DataFrame:
+def cue_scores(docs: DataFrame, types: Sequence[str] | None = None, cues: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
     """Per document an array of (score, -priority, type) structs, one per type."""
     types = list(types or policy.DOC_TYPES)
-    text = F.lower(F.substring(F.coalesce(F.col("text"), F.lit("")), 1, EXCERPT_CHARS))
+    text = F.lower(F.coalesce(F.col("text"), F.lit("")))
     title = F.lower(F.trim(F.regexp_extract(F.coalesce(F.col("text"), F.lit("")), r"^([^\n]*)", 1)))
     structs = []
     for prio, t in enumerate(types):
         title_hit = F.lit(0)
-        for p in TITLE_CUES.get(t, []):
+        for p in TITLE_CUES.get(t, (cues or {}).get(t, [])):
             title_hit = F.greatest(title_hit, F.when(title.contains(p), TITLE_WEIGHT).otherwise(0))
         body = F.lit(0)
-        for p in BODY_CUES.get(t, []):
+        for p in BODY_CUES.get(t, (cues or {}).get(t, [])):
             body = body + _count(text, p)
         structs.append(
             F.struct((title_hit + body).alias("score"), F.lit(-prio).alias("prio"), F.lit(t).alias("type"))
@@ -69,8 +68,13 @@ def cue_scores(docs: DataFrame, types: Sequence[str] | None = None) -> DataFrame
     return docs.select("doc_id", F.array(*structs).alias("scores"))
 
 
-def classify_documents(docs: DataFrame, labels: Sequence[str] | None = None) -> DataFrame:
-    """One label per document from the caller's list (display labels or keys).
+def classify_documents(docs: DataFrame, labels: Sequence[str] | None = None,
+                       cues: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
+    """One label per document from the caller's list, judged by its whole text.
+
+    Labels may be display labels or keys of the known types.  For any other
+    label, ``cues`` gives the phrases (lower case) that speak for it; a label
+    without any is refused.
 
     Returns doc_id, label (NULL when no cue matched), score and share (the
     winner's part of all cue hits, used as a confidence).
@@ -82,8 +86,13 @@ def classify_documents(docs: DataFrame, labels: Sequence[str] | None = None) ->
         for t in policy.DOC_TYPES:
             if key in (t, policy.DISPLAY_LABELS[t].lower()):
                 to_type.setdefault(t, lab)
-    types = [t for t in policy.DOC_TYPES if t in to_type]
-    scored = cue_scores(docs, types)
+    own = [lab for lab in labels if lab not in to_type.values() and lab.strip().lower() not in map(str.lower, to_type.values())]
+    own = [lab for lab in own if not any(lab.strip().lower() in (t, policy.DISPLAY_LABELS[t].lower()) for t in policy.DOC_TYPES)]
+    if unknown := [lab for lab in own if not (cues or {}).get(lab)]:
+        raise ValueError(f"no cues for the labels {unknown}")
+    types = [t for t in policy.DOC_TYPES if t in to_type] + own
+    to_type |= {lab: lab for lab in own}
+    scored = cue_scores(docs, types, cues)
     best = F.array_max("scores")
     total = F.aggregate("scores", F.lit(0), lambda a, s: a + s["score"])
     return scored.select(
@@ -217,25 +226,29 @@ ADVICE_KEYS = ["diagnosis", "next_step", "escalate_to", "urgency", "draft_note"]
 URGENCY = ["now", "this week", "routine"]
 
 
-# Characters of each document the type classifier reads: titles, issuer
-# lines and captions sit at the top of a form; body prose is shared by all
-# types and only adds noise.
-CLASSIFIER_HEAD_CHARS = 300
+# What tells types apart, wherever it stands in a text: captions, table headers
+# and headings.  Body prose is shared by all types and only adds noise.
+FORM_LINES = r"(?m)^[ \t]*([^\n:|]{2,40}:|[^\n|]{2,30}\|[^\n\d]*$|[^\n.:|\d]{3,40}$)"
+
+
+def form_terms(text):
+    """The title's words and each caption, table header and heading of the whole text as terms."""
+    t = F.lower(F.coalesce(text, F.lit("")))
+    title = F.transform(F.regexp_extract_all(F.regexp_extract(t, r"^([^\n]*)", 1), F.lit(r"[\p{L}]+"), 0), lambda w: F.concat(F.lit("title "), w))
+    return F.concat(title, F.array_distinct(F.regexp_extract_all(t, F.lit(FORM_LINES), 1)))
 
 
-def train_type_classifier(examples: DataFrame, holdout: DataFrame, num_features: int = 1 << 18,
-                          head_chars: int = CLASSIFIER_HEAD_CHARS):
+def train_type_classifier(examples: DataFrame, holdout: DataFrame, num_features: int = 1 << 18):
     """Train a multinomial naive Bayes type classifier on document text.
 
     ``examples`` and ``holdout`` have doc_id, text and doc_type (one of the
-    nine keys).  Text is tokenised into letter-digit terms of the first
-    3000 characters, hashed into term frequencies and reweighted by IDF;
+    nine keys).  The whole text's form terms are hashed into term frequencies and reweighted by IDF;
     training is a distributed aggregate, so it scales with the corpus.
     Returns the held-out rows with ``predicted``.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import NaiveBayes
-    from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer
+    from pyspark.ml.feature import IDF, HashingTF
 
     types = policy.DOC_TYPES
     index = {t: str(i) for i, t in enumerate(types)}
@@ -243,13 +256,12 @@ def train_type_classifier(examples: DataFrame, holdout: DataFrame, num_features:
     def prep(df):
         return df.select(
             "doc_id",
-            F.lower(F.substring(F.coalesce("text", F.lit("")), 1, head_chars)).alias("body"),
+            form_terms(F.col("text")).alias("tokens"),
             lookup(index, F.col("doc_type")).cast("double").alias("label"),
             "doc_type",
         )
 
     pipe = Pipeline(stages=[
-        RegexTokenizer(inputCol="body", outputCol="tokens", pattern=r"[\p{L}\p{Nd}]+", gaps=False),
         HashingTF(inputCol="tokens", outputCol="tf", numFeatures=num_features),
         IDF(inputCol="tf", outputCol="features"),
         NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial", smoothing=0.1),

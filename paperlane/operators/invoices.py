@@ -375,7 +375,7 @@ def price_variance(latest_invoices: DataFrame, orders: DataFrame, tolerance_pct:
     return (
         lines.join(reference, ["_v", "item"])
         .withColumn("variance_pct", F.round(variance, 2).cast("double"))
-        .filter((F.col("ordered_max") > 0) & (F.col("variance_pct") > tolerance_pct))
+        .filter((F.col("ordered_max") > 0) & (variance > tolerance_pct))
         .select("doc_id", "vendor", "item", "unit_price", "ordered_max", "order_lines", "variance_pct")
     )
 
@@ -625,7 +625,7 @@ il AS (
 SELECT il.doc_id, il.vendor, il.item, il.unit_price, ref.ordered_max, ref.order_lines,
        round(CAST((il.unit_price - ref.ordered_max) * 100 / ref.ordered_max AS DOUBLE), 2) AS variance_pct
 FROM il JOIN ref USING (v, item)
-WHERE ref.ordered_max > 0 AND round(CAST((il.unit_price - ref.ordered_max) * 100 / ref.ordered_max AS DOUBLE), 2) > 5
+WHERE ref.ordered_max > 0 AND (il.unit_price - ref.ordered_max) * 100 > 5 * ref.ordered_max
 """
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paperlane.functions import policy
-from paperlane.functions.jsonvals import is_number, is_true, strip_fence, unwrap_string_layers
+from paperlane.functions.jsonvals import is_number, is_true, strict_json, strip_fence, unwrap_string_layers
 from paperlane.functions.values import in_list, lookup, strip_ws
 from paperlane.plans.shapes import global_positions, latest_per_key, stack_counts
 
@@ -31,7 +31,7 @@ def decode_routing(df: DataFrame, col: str = "routing") -> DataFrame:
     df = df.withColumn("_fenced", strip_fence(F.col(col)))
     df = unwrap_string_layers(df, "_fenced", "_rtext", "_rlayers", 4)
     t = F.col("_rtext")
-    v = F.try_parse_json(t)
+    v = strict_json(t)
     is_obj = F.coalesce(t.startswith("{") & v.isNotNull(), F.lit(False))
     df = df.withColumn("_rec", F.when(is_obj, v)).withColumn("record_ok", is_obj)
     rec = F.col("_rec")
@@ -179,7 +179,7 @@ def confidence_profile(labeled: DataFrame) -> DataFrame:
     )
     positioned = global_positions(conf, [F.col("confidence").asc(), F.col("doc_id").asc()])
     middle = positioned.join(
-        stats.select(((F.floor(F.col("n") / 2)) + 1).cast("int").alias("pos")), "pos"
+        stats.select(((F.floor(F.col("n") / 2)) + 1).cast("bigint").alias("pos")), "pos"
     ).select(F.round("confidence", 2).alias("median"))
     # The statistics row and the (zero or one) median row are combined by a
     # union and one aggregate rather than a join without keys.

@@ -32,7 +32,7 @@ PERMITTED = {
 
 def _names(text):
     alt = "|".join(c.replace(":", "") for c in PERSON_CAPTIONS)
-    found = F.regexp_extract_all(text, F.lit(rf"(?m)^[ \t]*(?:{alt}):[ \t]*(.*?)[ \t]*$"), 1)
+    found = F.regexp_extract_all(text, F.lit(rf"(?m)^[ \t]*(?:{alt}):[ \t]*(.*?)[ \t]*(?:\[(?:EMAIL|PHONE|SSN|PERSON)\].*)?$"), 1)
     names = F.array_distinct(F.filter(found, lambda n: (n != "") & (n != TAGS["person"])))
     return F.array_sort(
         names, lambda a, b: F.when(F.length(a) > F.length(b), -1).when(F.length(a) < F.length(b), 1).otherwise(0)
@@ -42,13 +42,14 @@ def _names(text):
 def mask_text(text):
     """(masked text, spans replaced) for one text column."""
     t = F.coalesce(text, F.lit(""))
-    names = _names(t)
     n_pattern = (
         F.regexp_count(t, F.lit(EMAIL)) + F.regexp_count(t, F.lit(PHONE)) + F.regexp_count(t, F.lit(SSN))
     )
     s = F.regexp_replace(t, EMAIL, TAGS["email"])
     s = F.regexp_replace(s, PHONE, TAGS["phone"])
     s = F.regexp_replace(s, SSN, TAGS["ssn"])
+    # Read from the tagged text, so that a name ends where an e-mail, phone or SSN beside it began.
+    names = _names(s)
     masked = F.aggregate(names, s, lambda acc, n: F.replace(acc, n, F.lit(TAGS["person"])))
     counted = F.aggregate(
         names,

@@ -71,13 +71,13 @@ def process_inbox(spark: SparkSession, inbox: DataFrame, routings: DataFrame, cl
     routed = spark.read.parquet(paths["routed"])
     staged.append(sinks.stage_events(routed, run_id, "routed", F.concat(F.lit("lane: "), F.col("lane")), now))
 
-    # The claims and invoices tables are the typed extraction output, the
-    # same tables the claim and invoice jobs produce.
-    claims_df = claims.extract_claims(claim_extracts)
+    # The claims and invoices tables are the typed extraction output of the
+    # documents in this inbox.
+    claims_df = claims.extract_claims(claim_extracts.join(labeled.select("doc_id"), "doc_id", "left_semi"))
     sinks.write_snapshot(claims_df, paths["claims"])
     claims_df = spark.read.parquet(paths["claims"])
     staged.append(sinks.stage_events(claims_df, run_id, "extracted", F.col("claim_status"), now))
-    invoices_df = invoices.extract_invoices(invoice_extracts)
+    invoices_df = invoices.extract_invoices(invoice_extracts.join(labeled.select("doc_id"), "doc_id", "left_semi"))
     sinks.write_snapshot(invoices_df, paths["invoices"])
     invoices_df = spark.read.parquet(paths["invoices"])
     staged.append(sinks.stage_events(invoices_df, run_id, "extracted", F.lit("invoice"), now))
@@ -95,7 +95,7 @@ def process_inbox(spark: SparkSession, inbox: DataFrame, routings: DataFrame, cl
 
     index = retrieval.index_domains(routed, parsed)
     paths["domains"] = sinks.write_domains(index, out)
-    indexed = spark.read.parquet(paths["domains"]).select("doc_id").distinct()
+    indexed = spark.read.schema(index.schema).parquet(paths["domains"]).select("doc_id").distinct()
     staged.append(sinks.stage_events(indexed, run_id, "indexed", None, now))
     sinks.write_snapshot(
         sinks.domain_counts(retrieval.domain_documents(routed)), os.path.join(out, "domain_counts")
@@ -189,15 +189,18 @@ def retention_expiry(labeled: DataFrame, ingested: DataFrame, as_of: str = "2026
 
 # Contract terms read from supplier agreements and order terms from purchase orders.
 PENALTY_PCT = r"(?i)late delivery penalty of\s+(\d+(?:\.\d+)?)%"
-PENALTY_CAP_PCT = 15
+# A limit on the whole penalty, where the contract prints one.
+PENALTY_LIMIT = r"(?i)penalt[^.]{0,80}?(?:capped at|not exceed|up to a maximum of|maximum of)\s+(\d+(?:\.\d+)?)%"
 
 
 def contract_terms(contracts: DataFrame) -> DataFrame:
-    """(supplier, penalty_pct) per contract: the issuer line and the stated rate."""
+    """(supplier, penalty_pct, limit_pct) per contract: the issuer line, the stated rate and the stated limit, if any."""
     supplier = F.trim(F.regexp_extract("text", r"^[^\n]*\n([^\n]*)", 1))
     pct = F.regexp_extract("text", PENALTY_PCT, 1)
+    limit = F.regexp_extract("text", PENALTY_LIMIT, 1)
     return contracts.select(
-        "doc_id", supplier.alias("supplier"), F.when(pct != "", pct.try_cast("decimal(9,2)")).alias("penalty_pct")
+        "doc_id", supplier.alias("supplier"), F.when(pct != "", pct.try_cast("decimal(9,2)")).alias("penalty_pct"),
+        F.when(limit != "", limit.try_cast("decimal(9,2)")).alias("limit_pct"),
     ).filter(F.col("penalty_pct").isNotNull())
 
 
@@ -241,7 +244,7 @@ def late_filed_claims(claims_df: DataFrame, latest_invoices: DataFrame, contract
     its file's arrival (modification) date.  One row per (claim, supplier)
     whose window had closed when the claim arrived.
     """
-    from paperlane.operators.invoices import claim_serial_keys, per_serial_invoices
+    from paperlane.operators.invoices import claim_serial_keys, per_serial_invoices, vendor_key
 
     c = claim_serial_keys(claims_df).filter(F.col("_key").isNotNull() & F.col("failure_date").isNotNull())
     vendors = per_serial_invoices(latest_invoices).select(F.col("serial").alias("_s"), "vendors")
@@ -249,8 +252,9 @@ def late_filed_claims(claims_df: DataFrame, latest_invoices: DataFrame, contract
         "doc_id", "failure_date", "claim_amount", F.explode("vendors").alias("supplier")
     )
     filed = ingested.select("doc_id", utc_date("modification_time").alias("filed_on"))
-    windows = contract_filing_windows(contracts)
-    j = linked.join(windows, "supplier").join(filed, "doc_id")
+    # Vendors are written in any letter case and spacing.
+    windows = contract_filing_windows(contracts).select(vendor_key(F.col("supplier")).alias("_v"), "filing_days").groupBy("_v").agg(F.min("filing_days").alias("filing_days"))
+    j = linked.withColumn("_v", vendor_key(F.col("supplier"))).join(windows, "_v").join(filed, "doc_id")
     deadline = F.date_add("failure_date", F.col("filing_days"))
     return j.filter(F.col("filed_on") > deadline).select(
         "doc_id",
@@ -269,11 +273,11 @@ def late_delivery_penalty(contracts: DataFrame, orders: DataFrame, delivered: Da
     """Penalty per purchase order delivered (or still open at ``as_of``) after its need-by date.
 
     Orders link to their supplier's contract by name.  Each full week of
-    delay costs the contract's rate of the order value, capped at 15%.
+    delay costs the contract's rate of the order value, up to the limit that the contract states, if it does.
     ``delivered`` may give (po_doc_id, delivered_on); without it an order
     is treated as undelivered at ``as_of``.
     """
-    terms = contract_terms(contracts).groupBy("supplier").agg(F.max("penalty_pct").alias("penalty_pct"))
+    terms = contract_terms(contracts).groupBy("supplier").agg(F.max("penalty_pct").alias("penalty_pct"), F.max("limit_pct").alias("limit_pct"))
     o = order_terms(orders)
     if delivered is not None:
         o = o.join(delivered, "po_doc_id", "left")
@@ -282,7 +286,7 @@ def late_delivery_penalty(contracts: DataFrame, orders: DataFrame, delivered: Da
     arrived = F.coalesce(F.col("delivered_on"), F.lit(as_of).cast("date"))
     weeks = F.floor(F.datediff(arrived, F.col("need_by")) / 7)
     j = o.join(terms, o["vendor"] == terms["supplier"], "inner").filter(weeks > 0)
-    rate = F.least(F.col("penalty_pct") * weeks, F.lit(PENALTY_CAP_PCT))
+    rate = F.least(F.col("penalty_pct") * weeks, F.col("limit_pct"))
     return j.select(
         "po_doc_id",
         "vendor",
@@ -315,7 +319,7 @@ found AS (
 ),
 contracts AS (""" + _documents_of_type_sql(["supplier_contract"]) + r"""),
 windows AS (
-  SELECT trim(regexp_extract(text, '^[^\n]*\n([^\n]*)', 1)) AS supplier,
+  SELECT lower(trim(regexp_extract(text, '^[^\n]*\n([^\n]*)', 1))) AS supplier_key,
          min(CAST(regexp_extract(text, '(?i)filed within\s+(\d+)\s+days', 1) AS INTEGER)) AS filing_days
   FROM contracts WHERE regexp_matches(text, '(?i)filed within\s+\d+\s+days') GROUP BY 1
 ),
@@ -331,7 +335,7 @@ linked AS (
 j AS (
   SELECT l.*, w.filing_days, CAST(l.failure_date + w.filing_days AS DATE) AS deadline,
          CAST(i.modification_time AS DATE) AS filed_on
-  FROM linked l JOIN windows w USING (supplier) JOIN ingested i USING (doc_id)
+  FROM linked l JOIN windows w ON lower(l.supplier) = w.supplier_key JOIN ingested i USING (doc_id)
 )
 SELECT doc_id, supplier, failure_date, filing_days, deadline, filed_on,
        CAST(date_diff('day', deadline, filed_on) AS INTEGER) AS days_late, claim_amount

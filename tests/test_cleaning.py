@@ -20,15 +20,14 @@ def test_screen_statements(spark):
     df = spark.createDataFrame(rows, "question_id bigint, draft_sql string")
     got = {r.question_id: r.reason for r in cleaning.screen_statements(df).collect()}
     assert got[1] is None and got[4] is None
-    assert got[2] == "multiple statements"
-    assert got[3] == "comments not allowed in generated SQL"
-    assert got[5] == "unbalanced parentheses"
-    assert got[6] == "not a single SELECT"
-    assert got[7] == "backtick identifiers not allowed"
-    assert got[8] == "unterminated string literal"
-    assert got[9] == "empty or oversized statement"
-    assert got[10] == "table not in allowlist: secret_table"
-    assert got[11] == "disallowed function: reflect"
+    plain = "more than a plain query: comment, second statement or unusual character"
+    assert got[2] == got[3] == got[7] == plain
+    assert got[5] == "brackets don't match"
+    assert got[6] == "not a query"
+    assert got[8] == "quote without an end"
+    assert got[9] == "no statement"
+    assert got[10] == "table not open to questions: secret_table"
+    assert got[11] == "unknown function: reflect"
 
 
 def test_scrub_messages(spark):
@@ -38,10 +37,12 @@ def test_scrub_messages(spark):
         (2, "Statement 383c8e2e-0b69-a1ce-b891-51c20d4a0137 timed out after 300s. Config: host=node-6"),
         (3, "   ...  "),
         (4, "x" * 300),
+        (5, "Upload failed.\nConfig: host=a"),
     ]
     df = spark.createDataFrame(rows, "seq bigint, message string")
     got = {r.seq: r.clean for r in cleaning.scrub_messages(df).collect()}
     assert got[1] == "Upload failed: permission denied on."
+    assert got[5] == "Upload failed."
     assert got[2] == "Statement timed out after 300s."
     assert got[3] == "Unknown error."
     assert got[4] == "x" * 180 + "."
@@ -77,7 +78,14 @@ def test_sanitize_html(spark):
     clean = got[1].clean_html
     for bad in ("script", "iframe", "onclick", "javascript:", "```"):
         assert bad not in clean
-    assert 'href="#"' in clean and got[1].usable and not got[2].usable
+    assert clean.startswith("<div><a>link</a>text") and got[1].usable and not got[2].usable
+
+
+def test_sanitize_html_keeps_plain_markup(spark):
+    # Page markup made up for the test.
+    html = '<P class="x">a < b &amp; c <a href="/x?q=a:b" title=\'t\'>l</a><img src=data:1 alt="p"><blink>old</blink><!-- note --></p><style>p{}'
+    got = cleaning.sanitize_html(spark.createDataFrame([(1, html)], "page_id bigint, html string")).first().clean_html
+    assert got == '<p>a &lt; b &amp; c <a href="/x?q=a:b" title=\'t\'>l</a><img alt="p">old</p>'
 
 
 def test_conversation_context(spark):
