@@ -15,7 +15,7 @@ def test_json_with_anything_after_it_is_no_value(spark):
 
 
 def test_names_beside_other_personal_data_are_masked_once(spark):
-    text = "HR letter\nEmployee: Dana Reed dana@x.example\nInspector: Lee Park (217) 555-0101\nDana Reed met Lee Park."
+    text = "HR letter\nEmployee: Dana Reed dana@x.example\nInspector: Lee Park +1 (217) 555-0101\nDana Reed met Lee Park."
     docs = spark.createDataFrame([("HR-1", text)], "doc_id string, text string")
     first = privacy.secure_documents(docs).first()
     assert "Dana" not in first.masked and "Lee" not in first.masked
