@@ -8,6 +8,13 @@ from pyspark.sql import functions as F
 from paperlane.llm.storage import written
 
 
+def _hang_on_roots(edges: DataFrame) -> bool:
+    """Whether each node hangs on one other node, which itself hangs on none."""
+    nodes = edges.select(F.col("a").alias("node"), F.lit(1).alias("hangs")).unionByName(edges.select(F.col("b").alias("node"), F.lit(0).alias("hangs")))
+    seen = nodes.groupBy("node").agg(F.sum("hangs").alias("up"), F.min("hangs").alias("least"))
+    return seen.where("up > 1 or (up = 1 and least = 0)").isEmpty()
+
+
 def components(links: DataFrame) -> DataFrame:
     """(node, component) of every node that a link (a, b) touches.
 
@@ -19,14 +26,7 @@ def components(links: DataFrame) -> DataFrame:
     table gives an empty result.
     """
     edges = written(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
-    before = None
-    while True:
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before or not state[0]:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
-                edges.select(F.col("b").alias("node"), F.col("b").alias("component"))
-            ).distinct()
-        before = state
+    while not _hang_on_roots(edges):
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         low = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
         large = both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).where("a <> b").distinct()
@@ -34,3 +34,6 @@ def components(links: DataFrame) -> DataFrame:
         low = large.groupBy("a").agg(F.min("b").alias("low"))
         small = large.join(low, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
         edges = written(small.unionByName(low.select("a", F.col("low").alias("b"))).distinct(), "links")
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
+        edges.select(F.col("b").alias("node"), F.col("b").alias("component"))
+    ).distinct()

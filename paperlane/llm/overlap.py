@@ -149,7 +149,7 @@ def ngram_join(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     rest = outside.join(placed.select("gram", *end("b"), F.col("component").alias("cb")), "gram").where("ca <> cb").where(possible)
     more = _linked(rest.select("a", "na", "b", "nb").distinct(), docs, words, percent)
 
-    groups = components(links.unionByName(more)).withColumnRenamed("node", "doc")
+    groups = components(groups.select(F.col("doc").alias("a"), F.col("component").alias("b")).unionByName(more)).withColumnRenamed("node", "doc")
     classes = distinct.select("mark", "doc").join(groups, "doc", "left").select("mark", F.coalesce("component", "doc").alias("class"))
     return signed.select("doc_id", "n_shingles", "mark").join(classes, "mark", "left").select(
         "doc_id", "n_shingles",
