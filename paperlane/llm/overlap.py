@@ -104,7 +104,8 @@ def _linked(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Data
     pairs = written(pairs, "pairs")
     # Written first, so that Spark knows its size when it chooses how to join the texts.
     asked = written(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "asked")
-    matrix = written(incidence(docs.join(asked, "doc_id", "left_semi"), words).dropDuplicates(["doc_id", "block"]), "incidence")
+    # Repeated rows go while they are texts, which are smaller than their n-grams.
+    matrix = written(incidence(docs.join(asked, "doc_id", "left_semi").dropDuplicates(["doc_id"]), words), "incidence")
     one = matrix.select(F.col("doc_id").alias("a"), "block", F.col("grams").alias("ga"))
     two = matrix.select(F.col("doc_id").alias("b"), "block", F.col("grams").alias("gb"))
     return (
