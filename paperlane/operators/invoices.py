@@ -40,7 +40,11 @@ def type_invoices(raw: DataFrame) -> DataFrame:
 
 def extract_invoices(invoice_extracts: DataFrame) -> DataFrame:
     """The invoices table: latest extraction per document, typed."""
-    return type_invoices(latest_extraction(invoice_extracts))
+    # Chosen before the latest row is packed up, so the scan never reads the line items.
+    header = invoice_extracts.select(
+        "doc_id", "vendor", "invoice_no", "unit_serials", "invoice_date", "total", "extracted_at", "run_id"
+    )
+    return type_invoices(latest_extraction(header))
 
 
 def serials_of(items_col):

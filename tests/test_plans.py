@@ -58,3 +58,8 @@ def test_session_time_zone_changes_nothing(spark, root, name):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert results[0] == results[1]
+
+
+def test_typed_invoices_read_no_line_items(spark, root):
+    plan = jobs.extract_invoices(spark, root)._jdf.queryExecution().executedPlan().toString()
+    assert "unit_serials" in plan and "line_items" not in plan
