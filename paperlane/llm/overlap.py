@@ -10,8 +10,8 @@ the wanted similarity:
    common order; only this part of the matrix is multiplied to find candidates.
 3. A candidate is dropped when the places of the shared n-gram in both sets
    leave too few n-grams for the overlap that the sizes demand.
-4. The overlap of the others is counted block by block over ranges of n-gram
-   hashes, and summed.
+4. The overlap of the others is added up block by block over ranges of n-gram
+   hashes.  A pair goes as soon as what is left can't reach that overlap.
 
 Among documents that share an n-gram, each is first compared with one leader.
 What is still in different groups after that is compared in full, so no link
@@ -35,8 +35,8 @@ from paperlane.llm.counting import counted
 from paperlane.llm.storage import written
 
 COUNT_BITS = 22
-#: Ranges of n-gram hashes in which overlaps are counted one by one.
-BLOCKS = 16
+#: Ends of the blocks of n-gram hashes in which overlaps are counted one by one; the last is open.
+EDGES = np.arange(1, 4, dtype=np.uint64) << np.uint64(62)
 
 
 def _sets(batch: pa.RecordBatch, words: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
@@ -82,37 +82,44 @@ def signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sign, "doc_id long, n_shingles long, mark binary, firsts array<long>")
 
 
-def incidence(docs: DataFrame, words: int) -> DataFrame:
-    """(doc_id, block, grams): each document's n-grams, cut into ranges of hashes."""
+def reaches(one: np.ndarray, two: np.ndarray, need: int) -> bool:
+    """Whether two sorted sets share ``need`` n-grams; counts range by range of hashes until the rest can't reach it."""
+    ends = [np.append(np.searchsorted(x, EDGES), len(x)) for x in (one, two)]
+    both = i = j = 0
+    for to_i, to_j in zip(*ends):
+        if both + min(len(one) - i, len(two) - j) < need:
+            return False
+        both += len(np.intersect1d(one[i:to_i], two[j:to_j], assume_unique=True))
+        i, j = to_i, to_j
+    return both >= need
 
-    def cut(batches):
-        for batch in batches:
-            for rows, sets in _sets(batch, words):
-                edges = (np.arange(1, BLOCKS, dtype=np.uint64) << np.uint64(60))
-                parts = [x for own in sets for x in np.split(own.view(np.int64), np.searchsorted(own, edges))]
-                yield pa.RecordBatch.from_pydict({
-                    "doc_id": np.repeat(rows["doc_id"].to_numpy(), BLOCKS),
-                    "block": pa.array(np.tile(np.arange(BLOCKS, dtype=np.int32), len(sets))),
-                    "grams": pa.array(parts, pa.list_(pa.int64())),
-                })
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, "doc_id long, block int, grams array<long>")
+def _linked(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Those pairs (a, na, b, nb) whose counted overlap reaches the similarity.
 
+    Texts travel to the pairs, as their n-grams take several times the room;
+    a batch makes the n-grams of each of its documents once.
+    """
+
+    def rows_of(batch: pa.RecordBatch, side: str) -> tuple[list[np.ndarray], np.ndarray]:
+        _, first, which = np.unique(batch[side].to_numpy(), return_index=True, return_inverse=True)
+        texts = pa.RecordBatch.from_pydict({"text": batch[f"text_{side}"].take(pa.array(first))})
+        return [own for _, sets in _sets(texts, words) for own in sets], which
+
+    def count(batches):
+        for batch in batches:
+            (one, at_one), (two, at_two) = rows_of(batch, "a"), rows_of(batch, "b")
+            sizes = batch["na"].to_numpy() + batch["nb"].to_numpy()
+            needs = -(-percent * sizes // (100 + percent))
+            keep = [reaches(one[i], two[j], need) for i, j, need in zip(at_one, at_two, needs)]
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-def _linked(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Those pairs (a, na, b, nb) whose counted overlap reaches the similarity."""
     pairs = written(pairs, "pairs")
     # Written first, so that Spark knows its size when it chooses how to join the texts.
     asked = written(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "asked")
-    # Repeated rows go while they are texts, which are smaller than their n-grams.
-    matrix = written(incidence(docs.join(asked, "doc_id", "left_semi").dropDuplicates(["doc_id"]), words), "incidence")
-    one = matrix.select(F.col("doc_id").alias("a"), "block", F.col("grams").alias("ga"))
-    two = matrix.select(F.col("doc_id").alias("b"), "block", F.col("grams").alias("gb"))
-    return (
-        pairs.join(one, "a").join(two, ["b", "block"])
-        .groupBy("a", "na", "b", "nb").agg(F.sum(F.size(F.array_intersect("ga", "gb"))).alias("both"))
-        .where(f"100 * both >= {percent} * (na + nb - both)").select("a", "b")
-    )
+    texts = docs.select(F.col("doc_id").cast("long"), "text").join(asked, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    one, two = (texts.select(F.col("doc_id").alias(x), F.col("text").alias(f"text_{x}")) for x in ("a", "b"))
+    return pairs.join(one, "a").join(two, "b").select("a", "na", "b", "nb", "text_a", "text_b").mapInArrow(count, "a long, b long")
 
 
 def ngram_join(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
