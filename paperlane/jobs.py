@@ -63,6 +63,13 @@ def parsed(spark, root):
     return documents.parse_documents(accepted(spark, root))
 
 
+def parsed_of_type(spark, root, types):
+    """Parsed text of the documents of these resolved types; other files' contents go before they are compared."""
+    labels = labeled(spark, root)
+    files = documents.accepted_files(_t(spark, root, "inbox_files"), only=documents.labeled_as(labels, types))
+    return documents.documents_of_type(labels, documents.parse_documents(files), types)
+
+
 def labeled(spark, root):
     """Latest decoded routing record and resolved type per document."""
     return labeling.label_documents(_t(spark, root, "routings"))
@@ -119,7 +126,7 @@ def document_excerpt(spark, root, n: int = 3000):
 
 def documents_of_type(spark, root, types=("warranty_claim", "supplier_invoice")):
     """Parsed content of documents of the given resolved types."""
-    return documents.documents_of_type(labeled(spark, root), parsed(spark, root), list(types))
+    return parsed_of_type(spark, root, list(types))
 
 
 def label_documents(spark, root):
@@ -144,13 +151,13 @@ def advise_routing(spark, root):
 
 def extract_fields(spark, root):
     """Captioned claim fields read from the text of warranty-claim documents."""
-    docs = documents.documents_of_type(labeled(spark, root), parsed(spark, root), ["warranty_claim"])
+    docs = parsed_of_type(spark, root, ["warranty_claim"])
     return claims.extract_fields(docs)
 
 
 def secure_documents(spark, root):
     """Masked text of HR and safety documents."""
-    docs = documents.documents_of_type(labeled(spark, root), parsed(spark, root), policy.SECURE_TYPES)
+    docs = parsed_of_type(spark, root, policy.SECURE_TYPES)
     return privacy.secure_documents(docs)
 
 
@@ -436,7 +443,7 @@ def answer_questions(spark, root):
 
 def missing_clause_contracts(spark, root):
     """Supplier contracts lacking a required clause."""
-    docs = documents.documents_of_type(labeled(spark, root), parsed(spark, root), ["supplier_contract"])
+    docs = parsed_of_type(spark, root, ["supplier_contract"])
     return retrieval.missing_clause_contracts(docs)
 
 
@@ -566,7 +573,7 @@ def late_delivery_penalty(spark, root, as_of: str = "2026-07-01"):
     from paperlane.plans import pipeline
 
     docs = _reused(
-        documents.documents_of_type(labeled(spark, root), parsed(spark, root), ["supplier_contract", "purchase_order"])
+        parsed_of_type(spark, root, ["supplier_contract", "purchase_order"])
     )
     contracts = docs.filter(F.col("doc_type") == "supplier_contract")
     orders = docs.filter(F.col("doc_type") == "purchase_order")
@@ -577,7 +584,7 @@ def late_filed_claims(spark, root):
     """Claims filed after their supplier contract's claim filing window."""
     from paperlane.plans import pipeline
 
-    contracts = documents.documents_of_type(labeled(spark, root), parsed(spark, root), ["supplier_contract"])
+    contracts = parsed_of_type(spark, root, ["supplier_contract"])
     return pipeline.late_filed_claims(
         claims_table(spark, root), latest_invoices(spark, root), contracts, ingest_inbox(spark, root)
     )
@@ -585,5 +592,5 @@ def late_filed_claims(spark, root):
 
 def price_variance(spark, root, tolerance_pct: float = 5):
     """Invoice lines priced above what was ordered from that vendor for that item."""
-    orders = documents.documents_of_type(labeled(spark, root), parsed(spark, root), ["purchase_order"])
+    orders = parsed_of_type(spark, root, ["purchase_order"])
     return invoices.price_variance(latest_invoices(spark, root), orders, tolerance_pct)

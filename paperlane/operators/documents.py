@@ -26,7 +26,7 @@ def file_name(path_col):
     return F.regexp_extract(path_col, r"([^/]*)$", 1)
 
 
-def accepted_files(inbox: DataFrame, with_content: bool = True) -> DataFrame:
+def accepted_files(inbox: DataFrame, with_content: bool = True, only: DataFrame | None = None) -> DataFrame:
     """One row per document id with the winning file's content.
 
     A file is accepted when its path ends in .pdf (any case).  Exact repeated
@@ -34,7 +34,8 @@ def accepted_files(inbox: DataFrame, with_content: bool = True) -> DataFrame:
     modification time wins, then the greatest path.  ``max_by`` inside the
     aggregation is combined map-side, so a document listed many times costs
     one partial row per partition.  Without ``with_content`` only file
-    metadata is read from the scan.
+    metadata is read from the scan.  ``only`` (doc_id) names the documents
+    wanted; files of others are dropped before the aggregation.
     """
     fields = ["filename", "path", "modification_time", "length"] + (["content"] if with_content else [])
     files = (
@@ -42,6 +43,8 @@ def accepted_files(inbox: DataFrame, with_content: bool = True) -> DataFrame:
         .withColumn("filename", file_name(F.col("path")))
         .withColumn("doc_id", F.regexp_replace(F.col("filename"), PDF_NAME, ""))
     )
+    if only is not None:
+        files = files.join(only, "doc_id", "left_semi")
     winner = F.max_by(F.struct(*fields), F.struct("modification_time", "path"))
     return files.groupBy("doc_id").agg(
         winner.alias("w"), F.count_distinct("path").cast("int").alias("n_sources")
@@ -141,13 +144,17 @@ def document_excerpt(parsed: DataFrame, n: int = 3000) -> DataFrame:
     )
 
 
+def labeled_as(labeled: DataFrame, types: Sequence[str]) -> DataFrame:
+    """(doc_id, doc_type) of the documents whose resolved type is in ``types``."""
+    return labeled.filter(in_list(F.col("doc_type"), types)).select("doc_id", "doc_type")
+
+
 def documents_of_type(labeled: DataFrame, parsed: DataFrame, types: Sequence[str]) -> DataFrame:
     """Parsed content of documents whose resolved type is in ``types``.
 
     The type filter runs before the join so only those documents shuffle.
     """
-    wanted = labeled.filter(in_list(F.col("doc_type"), types)).select("doc_id", "doc_type")
-    return wanted.join(parsed.select("doc_id", "text", "n_pages"), "doc_id", "inner")
+    return labeled_as(labeled, types).join(parsed.select("doc_id", "text", "n_pages"), "doc_id", "inner")
 
 
 # ---------------------------------------------------------------- SQL statements

@@ -122,7 +122,8 @@ def stage_summary(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     """Row count of every written stage table, as one DataFrame."""
     out = None
     for name in STAGE_TABLES + ["events"]:
-        df = spark.read.parquet(paths[name]).agg(F.count(F.lit(1)).alias("rows"))
+        # A table partitioned by a column has no file to read a schema from when it is empty.
+        df = spark.read.schema("doc_id STRING").parquet(paths[name]).agg(F.count(F.lit(1)).alias("rows"))
         row = df.select(F.lit(name).alias("table_name"), "rows")
         out = row if out is None else out.unionByName(row)
     return out

@@ -31,6 +31,14 @@ def test_rerun_adds_no_events_and_keeps_decisions(spark, data_dir, tmp_path):
     assert indexed.join(secure, "doc_id").count() == 0
 
 
+def test_empty_inbox_writes_empty_tables(spark, data_dir, tmp_path):
+    root = os.path.join(data_dir, "sf0.001")
+    inbox, *rest = (read_table(spark, root, n) for n in ("inbox_files", "routings", "claim_extracts", "invoice_extracts"))
+    paths = pipeline.process_inbox(spark, inbox.limit(0), *rest, str(tmp_path / "run"), 7, now="2026-06-01 00:00:00")
+    rows = {r.table_name: r.rows for r in pipeline.stage_summary(spark, paths).collect()}
+    assert rows.pop("caught") == 1 and set(rows.values()) == {0}
+
+
 def test_model_advice_with_bad_reply(spark):
     store = spark.createDataFrame(
         [("wc-1-x", "WC-1", "Warranty window exceeded", "t", "HIGH", None, "d", "open", None)], cases.CASE_STORE_SCHEMA

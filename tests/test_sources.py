@@ -45,3 +45,18 @@ def test_command_line_lists_jobs():
     names = job_names()
     assert "status_digest" in names and "answer_questions" in names
     assert "parsed" not in names and "erase_documents" not in names
+
+
+def test_only_wanted_documents_are_accepted(spark):
+    import datetime as dt
+
+    from paperlane.operators.documents import accepted_files
+
+    day = [dt.datetime(2026, 1, d) for d in (1, 2)]
+    inbox = spark.createDataFrame(
+        [("/in/A.pdf", day[0], 1, b"a"), ("/up/A.PDF", day[1], 1, b"b"), ("/in/B.pdf", day[0], 1, b"c")],
+        "path string, modification_time timestamp, length long, content binary",
+    )
+    only = spark.createDataFrame([("A",), ("C",)], "doc_id string")
+    got = accepted_files(inbox, only=only).collect()
+    assert [(r.doc_id, r.path, r.n_sources, bytes(r.content)) for r in got] == [("A", "/up/A.PDF", 2, b"b")]
