@@ -577,7 +577,8 @@ def late_delivery_penalty(spark, root, as_of: str = "2026-07-01"):
     )
     contracts = docs.filter(F.col("doc_type") == "supplier_contract")
     orders = docs.filter(F.col("doc_type") == "purchase_order")
-    return pipeline.late_delivery_penalty(contracts, orders, None, as_of)
+    delivered = _t(spark, root, "deliveries").select(F.col("order_id").alias("po_doc_id"), "delivered_on")
+    return pipeline.late_delivery_penalty(contracts, orders, delivered, as_of)
 
 
 def late_filed_claims(spark, root):

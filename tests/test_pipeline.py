@@ -2,6 +2,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from paperlane import jobs
 from paperlane.operators import cases
 from paperlane.plans import pipeline
 from paperlane.sources import sinks
@@ -104,3 +105,10 @@ def test_price_variance(spark):
     )
     got = [(r.doc_id, r.item, r.ordered_max, r.variance_pct) for r in invoices.price_variance(inv, orders).collect()]
     assert got == [("INV-1", "seal kit", Decimal("110.00"), 9.09)]
+
+
+def test_penalties_run_up_to_the_delivery(spark, sf001):
+    dates = {r.order_id: r.delivered_on for r in read_table(spark, sf001, "deliveries").collect()}
+    got = jobs.late_delivery_penalty(spark, sf001).collect()
+    assert got and all(r.delivered_on == dates[r.po_doc_id] for r in got if dates.get(r.po_doc_id))
+    assert all(r.weeks_late == (r.delivered_on - r.need_by).days // 7 > 0 for r in got)
