@@ -4,8 +4,8 @@ A spaced seed is a mask over consecutive words; its hash ignores the masked-out
 places, so it still matches where those words were replaced.  The seeds of all
 benchmark items are joined with those of the documents.  Around each hit the item
 is laid beside the document word by word, and the places that agree within
-mostly equal stretches are counted.  A document that holds enough of an item
-is contaminated.
+mostly equal stretches are counted.  A document that holds enough of an item,
+or a long excerpt of it, is contaminated.
 
 Benchmark seeds go to every task in portions of bounded size; a larger
 benchmark takes more passes over the documents.
@@ -27,6 +27,8 @@ MASKS = ("1101100111", "1110010111", "1011110011")
 LEAST_WORDS = 5
 #: Part of an item's words that a document must hold.
 COVERED = 0.6
+#: Words of one excerpt that are a leak, however long the item is.
+EXCERPT = 20
 #: Words count as held within stretches of this many words of which so many agree.
 STRETCH, EQUAL = 8, 6
 #: Words added or lost at once that a stretch without a seed of its own can follow.
@@ -62,6 +64,17 @@ def held_places(own: np.ndarray, item: np.ndarray, shifts: np.ndarray) -> np.nda
     return held
 
 
+def longest_excerpt(own: np.ndarray, item: np.ndarray, shifts: np.ndarray) -> int:
+    """Most words of ``item`` that stand in one piece of ``own``, with few others in between."""
+    shifts = np.unique(shifts)
+    most = 0
+    for near in np.split(shifts, np.flatnonzero(np.diff(shifts) > 2 * SLACK) + 1):
+        places = np.flatnonzero(held_places(own, item, near))
+        pieces = np.split(places, np.flatnonzero(np.diff(places) > STRETCH - EQUAL + 1) + 1)
+        most = max(most, *map(len, pieces))
+    return most
+
+
 class Seeds:
     """The seeds of benchmark items, sorted by hash."""
 
@@ -96,7 +109,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, covered: float = COVERED
     Returns one row per document and item: doc_id, item_id, item_words,
     held_words and first_word, the place in the document where the item would
     start.  An item is held if ``covered`` of its words are, in order, with
-    words replaced, added or lost in between.  Letter case doesn't matter.
+    words replaced, added or lost in between, or if EXCERPT of its words stand
+    in one piece.  Letter case doesn't matter.
     Items of fewer than five words, null texts and null item ids take no part;
     of equal items only the smallest item_id is named.  A document that is
     listed twice is reported twice.
@@ -144,8 +158,9 @@ def _scan(seeds, covered: float):
                 out = []
                 for (row, item), shifts in pairs.items():
                     item_id, wanted = known.items[item]
-                    held = int(held_places(words[ends[row] - sizes[row] : ends[row]], wanted, np.array(shifts)).sum())
-                    if held >= covered * len(wanted):
+                    own = words[ends[row] - sizes[row] : ends[row]]
+                    held = int(held_places(own, wanted, np.array(shifts)).sum())
+                    if held >= covered * len(wanted) or held >= EXCERPT and longest_excerpt(own, wanted, np.array(shifts)) >= EXCERPT:
                         out.append((row, item_id, len(wanted), held, max(0, min(shifts))))
                 if out:
                     row, *columns = zip(*out)

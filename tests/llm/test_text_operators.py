@@ -129,6 +129,15 @@ def test_leaks_are_found_with_changed_words(spark):
     assert contaminated(docs, tests.limit(0)).count() == 0
 
 
+def test_long_excerpts_of_longer_items_are_leaks(spark):
+    item = [f"w{k}" for k in range(300)]
+    pieces = " and ".join(" ".join(item[k : k + 10]) for k in (200, 100, 0))
+    texts = [prose(5, 50) + " " + " ".join(item[100:250]) + " " + prose(6, 50), " ".join(item[270:]), " ".join(item[40:52]), pieces]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    tests = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    assert {(r.doc_id, r.held_words) for r in contaminated(docs, tests).collect()} == {(0, 150), (1, 30)}
+
+
 def test_licenses_are_told_apart(spark):
     texts = ["Released under the MIT License.", "x\nThis work is licensed under the GNU General Public License, version 2.\ny", "Take a driving license with you.", None]
     got = license_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
