@@ -13,16 +13,22 @@ benchmark takes more passes over the documents.
 
 from __future__ import annotations
 
+import string
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paperlane.llm.bytetext import _STEPS, mix, slices, word_hashes
+from paperlane.llm.bytetext import _STEPS, SPACE, hashes_at, mix, slices, word_starts
 from paperlane.llm.storage import written
 
 #: Places that count (1) and places that may differ (0).
 MASKS = ("1101100111", "1110010111", "1011110011")
+#: Items of fewer words than LONG have masks of their own.  They match wherever one word, or two of eight, were replaced.
+LONG = 15
+SHORT_MASKS = ("11111", "101111", "110111", "111011", "111101", "1100111", "11010011", "11100011")
+SHORTEST_MASKS = ("1111", "10111", "11011", "11101")
 #: Items of fewer words are no evidence of a leak.
 LEAST_WORDS = 5
 #: Part of an item's words that a document must hold.
@@ -35,6 +41,45 @@ STRETCH, EQUAL = 8, 6
 SLACK = 2
 #: Benchmark words in one pass over the documents at most.
 PORTION_WORDS = 2_000_000
+_ASCII_MARKS = np.isin(np.arange(256), list(string.punctuation.encode()))
+
+
+def _marks(data: np.ndarray) -> np.ndarray:
+    """Which bytes of UTF-8 text are punctuation: ASCII marks, and the dashes, quotes and dots from U+2010 to U+203F, « and »."""
+    marks = _ASCII_MARKS[data]
+    if len(data) > 2:
+        wide = np.flatnonzero((data[:-2] == 0xE2) & (data[1:-1] == 0x80) & (data[2:] >= 0x90))
+        marks[wide] = marks[wide + 1] = marks[wide + 2] = True
+    if len(data) > 1:
+        quotes = np.flatnonzero((data[:-1] == 0xC2) & ((data[1:] == 0xAB) | (data[1:] == 0xBB)))
+        marks[quotes] = marks[quotes + 1] = True
+    return marks
+
+
+def bare_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(hash of every word without punctuation at its edges, number of words of each text); words of punctuation only stay."""
+    begins, counts = word_starts(data, offsets)
+    if not len(begins):
+        return hashes_at(data, begins), counts
+    core = ~(SPACE[data] | _marks(data))
+    at = np.flatnonzero(core)
+    ends = np.append(begins[1:], len(data))
+    before = np.concatenate([[0], np.cumsum(core)])
+    first, last = before[begins], before[ends]
+    some = last > first
+    # Marks between the first and the last other byte of a word belong to it.
+    inside = np.zeros(len(data) + 1, np.int8)
+    inside[at[first[some]]] += 1
+    inside[at[last[some] - 1] + 1] -= 1
+    keep = np.cumsum(inside[:-1], dtype=np.int8) > 0
+    keep[begins[0] :] |= np.repeat(~some, ends - begins)
+    begins[some] = at[first[some]]
+    return hashes_at(np.where(keep, data, np.uint8(0x20)), begins), counts
+
+
+def masks_for(n_words: int) -> tuple[str, ...]:
+    """The masks that seed an item of so many words."""
+    return MASKS if n_words >= LONG else SHORT_MASKS if n_words > LEAST_WORDS else SHORTEST_MASKS
 
 
 def _seeds(words: np.ndarray, mask: str) -> np.ndarray:
@@ -80,10 +125,10 @@ class Seeds:
 
     def __init__(self, items: list[tuple[int, np.ndarray]]):
         self.items = items
-        self.masks = sorted({m for _, words in items for m in (MASKS if len(words) >= len(MASKS[0]) else ("1" * len(words),))})
+        self.masks = sorted({m for _, words in items for m in masks_for(len(words))})
         self.tables = []
         for mask in self.masks:
-            rows = [(k, s) for k, (_, words) in enumerate(items) if (len(words) == len(mask)) or mask in MASKS for s in [_seeds(words, mask)] if len(s)]
+            rows = [(k, s) for k, (_, words) in enumerate(items) if mask in masks_for(len(words)) for s in [_seeds(words, mask)] if len(s)]
             hashes = np.concatenate([s for _, s in rows])
             item = np.repeat([k for k, _ in rows], [len(s) for _, s in rows])
             place = np.concatenate([np.arange(len(s)) for _, s in rows])
@@ -110,7 +155,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, covered: float = COVERED
     held_words and first_word, the place in the document where the item would
     start.  An item is held if ``covered`` of its words are, in order, with
     words replaced, added or lost in between, or if EXCERPT of its words stand
-    in one piece.  Letter case doesn't matter.
+    in one piece.  Letter case
+    and punctuation at the edges of words don't matter.
     Items of fewer than five words, null texts and null item ids take no part;
     of equal items only the smallest item_id is named.  A document that is
     listed twice is reported twice.
@@ -120,7 +166,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, covered: float = COVERED
     def count(batches):
         for batch in batches:
             for rows, data, offsets in slices(batch, "text"):
-                hashes, sizes = word_hashes(data, offsets)
+                hashes, sizes = bare_words(data, offsets)
                 own = [x.view(np.int64) for x in np.split(hashes, np.cumsum(sizes)[:-1])]
                 yield pa.RecordBatch.from_pydict({"item_id": rows["item_id"], "words": pa.array(own, pa.list_(pa.int64()))})
 
@@ -144,7 +190,7 @@ def _scan(seeds, covered: float):
         known = seeds.value
         for batch in batches:
             for rows, data, offsets in slices(batch, "text"):
-                words, sizes = word_hashes(data, offsets)
+                words, sizes = bare_words(data, offsets)
                 ends = np.cumsum(sizes)
                 # Seeds run over the whole slice; a hit belongs to the text in which its item mostly lies, which the check decides.
                 hits = known.hits(words)

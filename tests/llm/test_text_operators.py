@@ -138,6 +138,15 @@ def test_long_excerpts_of_longer_items_are_leaks(spark):
     assert {(r.doc_id, r.held_words) for r in contaminated(docs, tests).collect()} == {(0, 150), (1, 30)}
 
 
+def test_short_leaks_are_found_with_any_word_changed(spark):
+    items = {n: [f"w{n}x{k}" for k in range(n)] for n in (5, 6, 9, 10, 14)}
+    texts = [(n, "so “" + " ".join("other" if k == gone else w for k, w in enumerate(item)) + "”, (they) said") for n, item in items.items() for gone in range(n)]
+    texts += [(n, " ".join("other" if k in (a, b) else w for k, w in enumerate(item))) for n, item in items.items() if n > 8 for b in range(n) for a in range(b)]
+    docs = spark.createDataFrame([(k, t) for k, (_, t) in enumerate(texts)], "doc_id long, text string")
+    tests = spark.createDataFrame([(n, " ".join(item) + "?") for n, item in items.items()], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in contaminated(docs, tests).collect()} == {(k, n) for k, (n, _) in enumerate(texts)}
+
+
 def test_licenses_are_told_apart(spark):
     texts = ["Released under the MIT License.", "x\nThis work is licensed under the GNU General Public License, version 2.\ny", "Take a driving license with you.", None]
     got = license_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
