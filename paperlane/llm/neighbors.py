@@ -10,7 +10,7 @@ the wanted success.  What the tables find is merged and ranked by the exact
 inner product.
 
 The typical distance comes from a few queries that are compared with all
-vectors.  Every vector is in the index.  Large buckets are split over tasks.
+vectors.  So are, at the end, those whose buckets held too few.  Every vector is in the index.  Large buckets are split over tasks.
 """
 
 from __future__ import annotations
@@ -161,4 +161,16 @@ def nearest_neighbors(vectors: DataFrame, is_query: str, k: int = 20) -> DataFra
         return pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())]).empty_table()
 
     found = split.groupBy("bucket", "share").cogroup(visits.groupBy("bucket", "share")).applyInArrow(rank, found_schema)
-    return _ranked(found, k).select("query_id", "rank", "vec_id", "score")
+    ranked = written(_ranked(found, k).select("query_id", "rank", "vec_id", "score"), "ranked")
+    wanted = min(k, rows.select("vec_id").distinct().limit(k + 1).count() - 1)
+    whole = ranked.groupBy("query_id").agg(F.count("*").alias("n")).where(F.col("n") >= wanted)
+    short = written(queries.join(whole, "query_id", "left_anti"), "short") if wanted else queries.limit(0)
+    n_short = short.count()
+    if not n_short:
+        return ranked
+    blocks, shares = (F.lit(math.ceil(n / GROUP)) for n in (n_short, sizes["n"]))
+    each = lambda n: F.explode(F.sequence(F.lit(0), n - 1))
+    asked = short.withColumn("block", F.pmod(F.xxhash64("query_id"), blocks).cast("int")).withColumn("share", each(shares))
+    own = rows.withColumn("share", F.pmod(F.xxhash64("vec_id"), shares).cast("int")).withColumn("block", each(blocks))
+    compared = own.groupBy("block", "share").cogroup(asked.groupBy("block", "share")).applyInArrow(rank, found_schema)
+    return ranked.join(short.select("query_id"), "query_id", "left_anti").unionByName(_ranked(compared, k).select(*ranked.columns))

@@ -26,6 +26,13 @@ def test_recall_ties_and_unusable_vectors(spark):
     assert [found[100][k] for k in range(1, 21)] == list(range(101, 121)) or found[100][1] not in range(100, 160)
 
 
+def test_queries_with_few_vectors_in_reach_are_complete(spark):
+    points = np.random.default_rng(7).normal(size=(21, 16))
+    got = nearest_neighbors(spark.createDataFrame([(k, p.tolist()) for k, p in enumerate(points)], "vec_id long, embedding array<double>"), "true", 20).collect()
+    assert {(r.query_id, r.vec_id) for r in got} == {(a, b) for a in range(21) for b in range(21) if a != b}
+    assert sorted((r.query_id, r.rank) for r in got) == [(q, k) for q in range(21) for k in range(1, 21)]
+
+
 def test_archives_round_trip(spark, tmp_path):
     same = "<p>ä" + "b" * 1200
     rows = [(1, "http://a.example/x y", same), (2, None, same), (9, "http://b.example", same), (3, "u", "short"), (4, "u", "short"), (5, "u", None), (None, "u", same)]
