@@ -13,7 +13,7 @@ from paperlane.llm.components import components
 from paperlane.llm.decontaminate import contaminated
 from paperlane.llm.langid import identify_languages
 from paperlane.llm.lengths import at_limits, context_limits, length_quantile
-from paperlane.llm.licenses import license_notices
+from paperlane.llm.licenses import license_notices, license_texts
 from paperlane.llm.overlap import ngram_join
 from paperlane.llm.packing import pack_documents
 from paperlane.llm.ppm import score_documents
@@ -153,6 +153,14 @@ def test_licenses_are_told_apart(spark):
     assert {(r.doc_id, r.license) for r in got} == {(0, "MIT"), (1, "GPL-2.0")}
 
 
+def test_license_texts_and_wrapped_notices(spark):
+    texts = license_texts()
+    rows = [(name, f"{prose(1, 30)}\n\nCopyright (c) 2020 Ada Example\n\n{text}\n{prose(2, 30)}") for name, text in texts.items()]
+    rows += [("MIT", " ".join(texts["MIT"].split())), ("Apache-2.0", "x\nLicensed under the Apache License,\nVersion 2.0\ny"), ("GPL-2.0", "Released\nunder the GPL version 2.")]
+    docs = spark.createDataFrame([(k, t) for k, (_, t) in enumerate(rows)], "doc_id long, text string")
+    assert {(r.doc_id, r.license) for r in license_notices(docs).collect()} == {(k, name) for k, (name, _) in enumerate(rows)}
+
+
 def test_languages_of_held_out_texts(spark):
     # Two made-up languages with their own letters and endings.
     rows = [(k, prose(k, 40) if k % 2 else prose(k, 40).replace("e", "ö").replace("th", "sz"), "ab"[k % 2], 0) for k in range(80)]
