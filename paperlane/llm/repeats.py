@@ -13,7 +13,8 @@ smaller doc_id.  To find such strings without sorting every suffix of the corpus
 3. These suffixes are sorted as deep-shallow sorting does: by multikey quicksort
    up to a shallow depth, and what still agrees there by blind tries, which look
    only at the bytes where suffixes part.  Each class of equal strings keeps its
-   smallest doc_id.
+   smallest doc_id.  The strings around an anchor of very many passages are
+   spread over tasks by their hash instead, so no task holds all of them.
 4. Each block learns which of its strings stand in an earlier document.
 
 A passage in very many documents is one row for each block that holds it, not
@@ -40,6 +41,8 @@ GRAM = 24
 SHALLOW = 16
 #: Bytes of passages that are sorted at once.
 SORTED_BYTES = 8_000_000
+#: Passages of one anchor that are sorted in one task at most.
+SORTED_PASSAGES = 20_000
 
 
 class Block:
@@ -211,6 +214,21 @@ def remove_repeats(docs: DataFrame, with_text: bool = False) -> DataFrame:
                     "doc_id": block.docs[block.row[own]], "bytes": held,
                 })
 
+    def strings(batches):
+        for number, block, row in _blocks(batches):
+            often = row["often"][0].values.to_numpy().view(np.uint64)
+            distinct, first, _ = block.earliest(block.passage, block.row)
+            for k in range(0, len(often), 10_000):
+                passage = often[k : k + 10_000]
+                own = first[np.searchsorted(distinct, passage)]
+                each = block.high[own] - block.low[own] + 1
+                place = np.arange(each.sum()) - np.repeat(np.cumsum(each) - each, each)
+                start = np.repeat(block.low[own], each) + place
+                yield pa.RecordBatch.from_pydict({
+                    "string": block._hash(start, start + SPAN).view(np.int64), "block": np.full(len(start), number), "passage": np.repeat(passage, each).view(np.int64),
+                    "place": place.astype(np.int32), "doc_id": np.repeat(block.docs[block.row[own]], each),
+                })
+
     def clean(batches):
         for _, block, row in _blocks(batches):
             gone = np.zeros(len(block.data) + 1, np.int32)
@@ -251,13 +269,21 @@ def remove_repeats(docs: DataFrame, with_text: bool = False) -> DataFrame:
     anchor = Window.partitionBy("gram")
     known = known.withColumn("kinds", F.min("passage").over(anchor) != F.max("passage").over(anchor))
     later = F.col("doc_id") > F.col("first")
+    known = known.withColumn("often", F.count(F.when(~later, 1)).over(anchor) > SORTED_PASSAGES)
     # Passages of an earlier document as a whole go; others with a shared anchor are compared string by string.
     settled = known.where(later | F.col("kinds")).groupBy("block").agg(
-        F.collect_list(F.when(later, F.col("passage"))).alias("earlier"), F.collect_list(F.when(~later, F.col("passage"))).alias("unsure")
+        F.collect_list(F.when(later, F.col("passage"))).alias("earlier"), F.collect_list(F.when(~later & ~F.col("often"), F.col("passage"))).alias("unsure"),
+        F.collect_list(F.when(~later & F.col("often"), F.col("passage"))).alias("often"),
     )
     settled = written(settled, "settled")
     around = blocks.join(settled.select("block", "unsure"), "block").mapInArrow(passages, "gram long, block long, passage long, doc_id long, bytes binary")
     found = around.repartition("gram").sortWithinPartitions("gram").mapInArrow(_sorted_strings, "block long, passage long, bits long")
+    often = settled.where(F.size("often") > 0).select("block", "often")
+    if not often.isEmpty():
+        single = written(blocks.join(often, "block").mapInArrow(strings, "string long, block long, passage long, place int, doc_id long"), "strings")
+        least = single.groupBy("string").agg(F.min("doc_id").alias("least"))
+        repeated = single.join(least, "string").where("doc_id > least")
+        found = found.unionByName(repeated.groupBy("block", "passage").agg(F.bit_or(F.expr("shiftleft(1L, place)")).alias("bits")))
     found = found.groupBy("block").agg(F.collect_list(F.struct("passage", "bits")).alias("found"))
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept string"
     out = blocks.join(settled.select("block", "earlier").join(found, "block", "left"), "block", "left").mapInArrow(clean, schema)

@@ -9,6 +9,7 @@ import zlib
 import pytest
 from tokenizers import Tokenizer
 
+from paperlane.llm import repeats
 from paperlane.llm.components import components
 from paperlane.llm.decontaminate import contaminated
 from paperlane.llm.langid import identify_languages
@@ -85,6 +86,20 @@ def test_repeats_equal_a_plain_search(docs, rows):
     assert all("�" not in r.kept for r in remove_repeats(docs, with_text=True).collect())
 
 
+def test_passages_of_frequent_anchors_are_spread_over_tasks(spark, docs, monkeypatch):
+    line = "A line that stands in every document, followed by another text. "
+    common = spark.createDataFrame([(k, prose(k, 8) + line + prose(k % 7, 3) + prose(k, 8)) for k in range(60)], "doc_id long, text string").repartition(9)
+    held = []
+    for some in (docs.select("doc_id", "text"), common):
+        want = sorted(map(tuple, remove_repeats(some).collect()), key=str)
+        with monkeypatch.context() as m:
+            m.setattr(repeats, "SORTED_PASSAGES", 2)
+            spread = remove_repeats(some)
+            assert sorted(map(tuple, spread.collect()), key=str) == want
+        held.append("least" in spread._jdf.queryExecution().analyzed().toString())
+    assert held[1]
+
+
 def test_packing_is_gapless_and_exact(docs, rows, tokenizer):
     pieces = pack_documents(docs, tokenizer).collect()
     plain = Tokenizer.from_file(tokenizer)
