@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paperlane.llm.decontaminate import contaminated
 from paperlane.llm.langid import identify_languages
@@ -20,6 +21,7 @@ from paperlane.llm.packing import pack_documents
 from paperlane.llm.ppm import score_documents
 from paperlane.llm.repeats import remove_repeats
 from paperlane.llm.warc import archive_pages
+from paperlane.llm.whitening import whitened
 from paperlane.sources.tables import read_table
 
 
@@ -75,3 +77,8 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     """Pages written as WARC archives and read back."""
     return archive_pages(read_table(spark, root, "pages"))
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The four components of largest variance of every vector, uncorrelated and of variance one."""
+    return whitened(read_table(spark, root, "embeddings")).withColumn("deviation", F.col("deviation").try_cast("long"))
