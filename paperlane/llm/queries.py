@@ -19,6 +19,7 @@ from paperlane.llm.neighbors import nearest_neighbors
 from paperlane.llm.overlap import ngram_join
 from paperlane.llm.packing import pack_documents
 from paperlane.llm.ppm import score_documents
+from paperlane.llm.quality import quality_scores
 from paperlane.llm.repeats import remove_repeats
 from paperlane.llm.warc import archive_pages
 from paperlane.llm.whitening import whitened
@@ -82,3 +83,9 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
 def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The four components of largest variance of every vector, uncorrelated and of variance one."""
     return whitened(read_table(spark, root, "embeddings")).withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """How likely every document is a good one, by rules learned from labels; a fifth is held out."""
+    scores = quality_scores(read_table(spark, root, "documents"), read_table(spark, root, "labels"), "crc32(cast(doc_id as string)) % 5 <> 0")
+    return scores.select("doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
