@@ -26,6 +26,11 @@ def file_name(path_col):
     return F.regexp_extract(path_col, r"([^/]*)$", 1)
 
 
+def document_id(path_col):
+    """A document's id: its file name without the extension."""
+    return F.regexp_replace(file_name(path_col), PDF_NAME, "")
+
+
 def accepted_files(inbox: DataFrame, with_content: bool = True, only: DataFrame | None = None) -> DataFrame:
     """One row per document id with the winning file's content.
 
@@ -41,7 +46,7 @@ def accepted_files(inbox: DataFrame, with_content: bool = True, only: DataFrame
     files = (
         inbox.filter(F.col("path").rlike(PDF_NAME))
         .withColumn("filename", file_name(F.col("path")))
-        .withColumn("doc_id", F.regexp_replace(F.col("filename"), PDF_NAME, ""))
+        .withColumn("doc_id", document_id(F.col("path")))
     )
     if only is not None:
         files = files.join(only, "doc_id", "left_semi")

@@ -35,6 +35,9 @@ STAGE_TABLES = [
     "cases",
 ]
 
+# Text that may name persons lies apart from all other tables.
+STAGE_FOLDERS = {"parsed": "restricted/parsed", "masked": "restricted/masked_documents"}
+
 
 def process_inbox(spark: SparkSession, inbox: DataFrame, routings: DataFrame, claim_extracts: DataFrame,
                   invoice_extracts: DataFrame, out: str, run_id: int, now: str | None = None,
@@ -42,12 +45,12 @@ def process_inbox(spark: SparkSession, inbox: DataFrame, routings: DataFrame, cl
     """Run every stage over ``inbox`` and write the stage tables under ``out``.
 
     Returns the path of each written table.  An empty inbox writes empty
-    tables.  Secure documents are masked and filed under a restricted
-    folder and never reach the index.  ``previous_cases`` names the case
+    tables.  Unmasked text and the masked secure documents are filed under a
+    restricted folder; secure documents never reach the index.  ``previous_cases`` names the case
     snapshot to merge into (its statuses are kept); the merged store is
     written as a new snapshot, never over the one being read.
     """
-    paths = {name: os.path.join(out, name) for name in STAGE_TABLES}
+    paths = {name: os.path.join(out, STAGE_FOLDERS.get(name, name)) for name in STAGE_TABLES}
     events = os.path.join(out, "events")
     staged = []  # each stage's events, flushed to the log once at the end
 
@@ -105,7 +108,7 @@ def process_inbox(spark: SparkSession, inbox: DataFrame, routings: DataFrame, cl
     if previous_cases and sinks._exists(spark, previous_cases):
         existing = spark.read.schema(cases.CASE_STORE_SCHEMA).parquet(previous_cases)
     seeded = cases.seed_cases(findings, claims_df, existing, now)
-    new_cases = os.path.join(out, f"cases_run_{run_id}")
+    new_cases = os.path.join(out, f"cases_run_{run_id}") if previous_cases else paths["cases"]
     if previous_cases and os.path.normpath(previous_cases) == os.path.normpath(new_cases):
         raise ValueError("the merged case store must not overwrite the store being read")
     sinks.write_snapshot(seeded, new_cases)

@@ -1,14 +1,8 @@
-"""Structured Streaming jobs.
-
-* ``process_inbox_stream`` reads newly arrived inbox listings, processes each
-  micro-batch once and writes its accepted listings and their parsed text,
-  one folder per epoch, overwritten on replay, so a restarted query never
-  duplicates or loses a file and each file is parsed once.  The document
-  tables apply the batch rules to the accumulated output, so they equal a
-  batch run on the same files.
-* ``stream_document_state`` and ``stream_case_status`` keep a latest-value
-  aggregate in Spark's state store (checkpointed) and write each epoch's
-  changed keys to an upsert log; the state table is the newest row per key.
+"""Structured Streaming jobs that keep the latest value of every key.
+
+``stream_document_state`` and ``stream_case_status`` hold an aggregate in
+Spark's state store (checkpointed) and write each epoch's changed keys; the
+state table is the newest row per key, merged from time to time.
 
 All queries take a checkpoint folder and run with ``availableNow`` so a job
 processes what has arrived and stops; rerunning resumes from the checkpoint.
@@ -16,110 +10,38 @@ processes what has arrived and stops; rerunning resumes from the checkpoint.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from paperlane.functions import policy
-from paperlane.operators import claims, documents, labeling
+from paperlane.functions.values import lookup
 from paperlane.plans.shapes import latest_per_key
-from paperlane.sources.tables import SCHEMAS, stream_table
-
-
-def _epoch_writer(path: str):
-    """foreachBatch sink writing each epoch to its own folder (idempotent on replay)."""
+from paperlane.sources.tables import stream_table
+from paperlane.streaming.epochs import PART, EpochTables
 
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.withColumn("epoch", F.lit(epoch_id).cast("bigint")).write.mode("overwrite").parquet(
-            os.path.join(path, f"epoch={epoch_id}")
-        )
 
-    return write
-
-
-def _run(query_builder, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    w = query_builder.option("checkpointLocation", checkpoint)
+def start_query(writer, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Start a stream that ends when it has read what is there, or looks for more every ten seconds."""
+    w = writer.option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
     return w.start()
 
 
-# ---------------------------------------------------------------- inbox
-
+def _keep_latest(spark: SparkSession, out: str, key: str, schema: str):
+    """foreachBatch sink: writes each epoch's changed keys once and merges the table now and then."""
+    tables = EpochTables(spark, out)
 
-def _inbox_batch_writer(out: str):
-    """foreachBatch sink of the inbox job: each epoch writes the listings it
-    accepted and the parsed text of those files, in folders of its own that
-    a replay overwrites, so every file is parsed once and never twice."""
-
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        tag = F.lit(epoch_id).cast("bigint")
-        files = documents.accepted_files(batch)
-        listed = batch.select("path", "modification_time", "length").withColumn("epoch", tag)
-        listed.write.mode("overwrite").parquet(os.path.join(out, "arrivals", f"epoch={epoch_id}"))
-        parsed = documents.parse_documents(files).join(
-            files.select("doc_id", "path", "modification_time"), "doc_id"
-        )
-        parsed.withColumn("epoch", tag).write.mode("overwrite").parquet(
-            os.path.join(out, "parsed", f"epoch={epoch_id}")
-        )
+    def write(batch: DataFrame, epoch: int) -> None:
+        tables.add(epoch, lambda folder: batch.write.parquet(f"{folder}/state"))
+        tables.merge(lambda folder: read_upserted_state(spark, out, key, schema).write.parquet(f"{folder}/state"))
 
     return write
 
 
-def process_inbox_stream(spark: SparkSession, source_dir: str, out: str, checkpoint: str,
-                         max_files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
-    """Start the incremental inbox job over Parquet listings arriving in ``source_dir``.
-
-    Each micro-batch keeps the accepted PDF listings, parses just those
-    files and writes both under ``out`` in its own epoch folder.  Late files
-    with old modification times are simply new rows; the winner per
-    document is decided when the tables are read.
-    """
-    listings = stream_table(spark, source_dir, "inbox_files", max_files_per_trigger)
-    accepted = listings.filter(F.col("path").rlike(documents.PDF_NAME))
-    q = accepted.writeStream.foreachBatch(_inbox_batch_writer(out))
-    return _run(q, checkpoint, available_now)
-
-
-ARRIVALS_SCHEMA = "path STRING, modification_time TIMESTAMP, length BIGINT, epoch BIGINT"
-PARSED_SCHEMA = (
-    "doc_id STRING, text STRING, n_pages INT, page_lengths ARRAY<INT>, parse_error STRING, "
-    "path STRING, modification_time TIMESTAMP, epoch BIGINT"
-)
-
-
-def inbox_arrivals(spark: SparkSession, out: str) -> DataFrame:
-    """All accepted listings the incremental job has seen so far."""
-    return spark.read.schema(ARRIVALS_SCHEMA).parquet(os.path.join(out, "arrivals"))
-
-
-def inbox_documents(spark: SparkSession, out: str) -> DataFrame:
-    """The document snapshot over every arrival (the batch ingest rules)."""
-    return documents.ingest_inbox(inbox_arrivals(spark, out).drop("epoch"))
-
-
-def inbox_parsed(spark: SparkSession, out: str) -> DataFrame:
-    """Parsed documents: per doc_id the parse of the winning file
-    (latest modification time, then greatest path) across all epochs."""
-    log = spark.read.schema(PARSED_SCHEMA).parquet(os.path.join(out, "parsed"))
-    return latest_per_key(log.drop("epoch"), ["doc_id"], ["modification_time", "path"]).drop(
-        "path", "modification_time"
-    )
-
-
-def inbox_status(spark: SparkSession, out: str, routings: DataFrame, claim_extracts: DataFrame) -> DataFrame:
-    """Final per-document status over the accumulated arrivals.
-
-    One row per accepted doc_id: resolved type, policy lane and the claim
-    status of its extraction (NULL for documents that are not claims).
-    """
-    docs = inbox_documents(spark, out).select("doc_id")
-    routed = labeling.route_documents(labeling.label_documents(routings)).select("doc_id", "doc_type", "lane")
-    status = claims.extract_claims(claim_extracts).select("doc_id", "claim_status")
-    joined = docs.join(routed, "doc_id", "left").join(status, "doc_id", "left")
-    return joined.select("doc_id", "doc_type", "lane", "claim_status")
+def read_upserted_state(spark: SparkSession, out: str, key: str, schema: str) -> DataFrame:
+    """The state table: the newest row of every key."""
+    return latest_per_key(EpochTables(spark, out).read("state", schema), [key], [PART]).drop(PART)
 
 
 # ---------------------------------------------------------------- document state
@@ -138,14 +60,8 @@ def stream_document_state(spark: SparkSession, events_dir: str, out: str, checkp
     latest = events.groupBy("doc_id").agg(
         F.max_by(F.struct("stage", "detail", "ts", "run_id"), F.struct("ts", "event_id")).alias("s")
     ).select("doc_id", "s.stage", "s.detail", F.col("s.ts").alias("last_ts"), "s.run_id")
-    q = latest.writeStream.outputMode("update").foreachBatch(_epoch_writer(os.path.join(out, "state_log")))
-    return _run(q, checkpoint, available_now)
-
-
-def read_upserted_state(spark: SparkSession, out: str, key: str, schema: str) -> DataFrame:
-    """The state table: the newest upsert of every key across epochs."""
-    log = spark.read.schema(schema + ", epoch BIGINT").parquet(os.path.join(out, "state_log"))
-    return latest_per_key(log, [key], ["epoch"]).drop("epoch")
+    q = latest.writeStream.outputMode("update").foreachBatch(_keep_latest(spark, out, "doc_id", DOCUMENT_STATE_SCHEMA))
+    return start_query(q, checkpoint, available_now)
 
 
 DOCUMENT_STATE_SCHEMA = "doc_id STRING, stage STRING, detail STRING, last_ts TIMESTAMP, run_id BIGINT"
@@ -172,16 +88,14 @@ def stream_case_status(spark: SparkSession, actions_dir: str, out: str, checkpoi
         F.max("taken_at").alias("last_action_at"),
         F.count(F.lit(1)).alias("n_actions"),
     )
-    from paperlane.functions.values import lookup
-
     status = agg.select(
         "case_id",
         lookup(policy.ACTION_STATUS, F.col("last_action")).alias("status"),
         "last_action_at",
         "n_actions",
     )
-    q = status.writeStream.outputMode("update").foreachBatch(_epoch_writer(os.path.join(out, "state_log")))
-    return _run(q, checkpoint, available_now)
+    q = status.writeStream.outputMode("update").foreachBatch(_keep_latest(spark, out, "case_id", CASE_STATUS_SCHEMA))
+    return start_query(q, checkpoint, available_now)
 
 
 CASE_STATUS_SCHEMA = "case_id STRING, status STRING, last_action_at TIMESTAMP, n_actions BIGINT"
