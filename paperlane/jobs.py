@@ -430,15 +430,21 @@ def batch_prompt(spark, root):
 # ---------------------------------------------------------------- retrieval
 
 
+def domain_documents(spark, root):
+    """(doc_id, domain) of the documents that questions may be answered from."""
+    return retrieval.domain_documents(routed(spark, root))
+
+
 def index_domains(spark, root):
     """Term index of every page of the claims and contracts question domains."""
-    return retrieval.index_domains(routed(spark, root), parsed(spark, root))
+    docs = _reused(domain_documents(spark, root))
+    files = documents.accepted_files(_t(spark, root, "inbox_files"), only=docs)
+    return retrieval.index_documents(docs, documents.parse_documents(files))
 
 
 def answer_questions(spark, root):
     """Routed questions with the best three cited pages of their domain."""
-    index = _reused(retrieval.index_domains(routed(spark, root), parsed(spark, root)))
-    return retrieval.answer_questions(_t(spark, root, "questions"), index)
+    return retrieval.answer_questions(_t(spark, root, "questions"), _reused(index_domains(spark, root)))
 
 
 def missing_clause_contracts(spark, root):

@@ -3,8 +3,7 @@
 Prose documents (lanes ka and ie_ka) go to a question domain; each page is
 tokenised into a posting table (domain, term, doc_id, page, tf,
 page_terms).  Questions are routed by keywords and answered with BM25 over
-the postings: an equi-join on (domain, term), a sum per page and a top-3 per
-question.  Secure documents never enter the index.
+the postings, bucket of pages by bucket.  Secure documents never enter the index.
 """
 
 from __future__ import annotations
@@ -66,7 +65,11 @@ def page_terms(pages: DataFrame) -> DataFrame:
 
 def index_domains(routed: DataFrame, parsed: DataFrame) -> DataFrame:
     """The term index of every domain page."""
-    docs = domain_documents(routed)
+    return index_documents(domain_documents(routed), parsed)
+
+
+def index_documents(docs: DataFrame, parsed: DataFrame) -> DataFrame:
+    """The term index of the pages of ``docs`` (doc_id, domain)."""
     return page_terms(document_pages(parsed.join(docs, "doc_id"), ["domain"]))
 
 
@@ -123,122 +126,101 @@ def domain_status(index: DataFrame) -> DataFrame:
 
 
 def question_terms(routed_questions: DataFrame) -> DataFrame:
-    """(question_id, domain, term, qtf) for document questions; repeats count via qtf."""
-    q = routed_questions.filter(F.col("route") == "documents")
-    return (
-        q.select(
-            "question_id",
-            "domain",
-            F.explode(F.regexp_extract_all(F.lower("text"), F.lit(TERM_PATTERN), 0)).alias("term"),
-        )
-        .groupBy("question_id", "domain", "term")
-        .agg(F.count(F.lit(1)).alias("qtf"))
+    """(question_id, domain, wording, terms) of document questions; questions with the same terms have the same wording."""
+    terms = F.array_sort(F.regexp_extract_all(F.lower("text"), F.lit(TERM_PATTERN), 0))
+    return routed_questions.filter(F.col("route") == "documents").select(
+        "question_id", "domain", terms.alias("terms"), F.array_join(terms, " ").alias("wording")
     )
 
 
+# Pages of one bucket, about.  Smaller buckets are skipped more often, larger ones are fewer to judge.
+BUCKET_PAGES = 128
+# Margin that keeps rounding from skipping a bucket.
+ROUNDING = 2e-9
+
+
 def term_weights(index: DataFrame, terms: DataFrame) -> DataFrame:
-    """BM25 weight w(term, page) of every posting of the asked terms.
+    """BM25 weight w(term, page) of every posting of the asked terms, with the bucket of its page.
 
-    Document frequency comes from a grouped count over those postings; page
-    count and mean page length per domain from one pass over the index
-    (every page's postings sum to its page_terms).
+    Each page's occurrences add up to its page_terms, so both the number of
+    pages and their mean length are sums over the index.  Pages of one bucket
+    are about equally long, which keeps their weights close to each other.
     """
-    domain_stats = index.groupBy("domain").agg(
-        F.count_distinct("doc_id", "page").alias("n_pages"), F.sum("tf").alias("_terms")
-    ).select("domain", "n_pages", (F.col("_terms") / F.col("n_pages")).alias("avgdl"))
-    wanted = terms.select("domain", "term").distinct()
-    postings = index.join(wanted, ["domain", "term"], "left_semi")
+    pages = F.round(F.sum(F.col("tf") / F.col("page_terms")))
+    domain_stats = index.groupBy("domain").agg(pages.alias("n_pages"), (F.sum("tf") / pages).alias("avgdl"))
+    postings = index.join(terms.select("domain", "term").distinct(), ["domain", "term"], "left_semi")
     df = postings.groupBy("domain", "term").agg(F.count(F.lit(1)).alias("df"))
     idf = df.join(domain_stats, "domain").select(
         "domain",
         "term",
-        "df",
         "avgdl",
         F.log(1 + (F.col("n_pages") - F.col("df") + 0.5) / (F.col("df") + 0.5)).alias("idf"),
+        F.ceil(F.col("n_pages") / BUCKET_PAGES).alias("_buckets"),
     )
     tf = F.col("tf")
     norm = tf + BM25_K1 * (1 - BM25_B + BM25_B * F.col("page_terms") / F.col("avgdl"))
+    length_band = F.floor(F.log2(F.col("page_terms").cast("double")))
+    bucket = F.concat_ws(".", length_band, F.pmod(F.xxhash64("doc_id", "page"), F.ceil(F.col("_buckets") / 4)))
     w = F.col("idf") * tf * (BM25_K1 + 1) / norm
-    return postings.join(idf, ["domain", "term"]).select("domain", "term", "doc_id", "page", "df", w.alias("w"))
+    return postings.join(idf, ["domain", "term"]).select("domain", "term", "doc_id", "page", bucket.alias("bucket"), w.alias("w"))
 
 
-# Postings per term taken as candidates in the first round, and the growth
-# factor when a question's top pages are not yet proven.
-FIRST_DEPTH = 512
-DEPTH_GROWTH = 8
-# Margin that keeps float noise from deciding a proof.
-PROOF_MARGIN = 1e-9
+def top_pages(asked: DataFrame, weights: DataFrame, k: int = 3) -> DataFrame:
+    """The k best pages of every wording, exactly, without scoring all pages.
 
+    ``asked`` has one row (wording, domain, term, qtf) per term of a wording.
+    The highest weight of each term in a bucket of pages bounds the score of
+    all its pages.  The k buckets with the highest bounds are scored first;
+    then only those whose bound reaches the k-th best score found there.
+    Scores are rounded to 9 places before ranking, ties break by doc_id and page.
+    """
+    highest = weights.groupBy("domain", "term", "bucket").agg(F.max("w").alias("w"))
+    by_bound = Window.partitionBy("domain", "wording").orderBy(F.desc("bound"), "bucket")
+    by_score = Window.partitionBy("domain", "wording").orderBy(F.desc("score"), "doc_id", "page")
+    bounds = (
+        asked.join(highest, ["domain", "term"])
+        .groupBy("domain", "wording", "bucket")
+        .agg(F.sum(F.col("qtf") * F.col("w")).alias("bound"))
+        .withColumn("nth", F.row_number().over(by_bound))
+        .checkpoint()
+    )
 
-def top_pages(q_terms: DataFrame, weights: DataFrame, k: int = 3, depth: int = FIRST_DEPTH) -> DataFrame:
-    """Exact top-k pages per question without pairing every question with
-    every page of a common term.
+    def scored(buckets: DataFrame) -> DataFrame:
+        pages = buckets.select("domain", "wording", "bucket").join(asked, ["domain", "wording"]).join(weights, ["domain", "term", "bucket"])
+        return pages.groupBy("domain", "wording", "doc_id", "page").agg(F.round(F.sum(F.col("w") * F.col("qtf")), 9).alias("score"))
 
-    Each round takes the ``depth`` best postings of every asked term as
-    candidates (a group-limited window, so at most ``depth`` rows per term
-    move), scores the candidates exactly, and bounds any other page by the
-    sum over the question's terms of qtf times the term's depth-th weight (0
-    when the term's list is complete).  A question whose k-th score beats
-    that bound, or whose lists are all complete, is final; the others go to
-    the next round with a deeper cut.  Scores are rounded to 9 places before
-    ranking, ties break by doc_id and page.
-    """
-    pending = q_terms
-    done = None
-    while True:
-        w = Window.partitionBy("domain", "term").orderBy(F.col("w").desc(), "doc_id", "page")
-        head = weights.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= depth).checkpoint(eager=True)
-        bound_per_term = head.groupBy("domain", "term").agg(
-            F.min("w").alias("_wk"), F.first("df").alias("df")
-        ).select("domain", "term", F.when(F.col("df") > depth, F.col("_wk")).otherwise(F.lit(0.0)).alias("bound"))
-        cands = (
-            pending.join(head.select("domain", "term", "doc_id", "page"), ["domain", "term"])
-            .select("question_id", "domain", "doc_id", "page")
-            .distinct()
-        )
-        scored = (
-            cands.join(pending, ["question_id", "domain"])
-            .join(weights.select("domain", "term", "doc_id", "page", "w"), ["domain", "term", "doc_id", "page"])
-            .groupBy("question_id", "domain", "doc_id", "page")
-            .agg(F.round(F.sum(F.col("w") * F.col("qtf")), 9).alias("score"))
-            .filter(F.col("score") > 0)
-        )
-        rank_w = Window.partitionBy("question_id").orderBy(F.col("score").desc(), "doc_id", "page")
-        best = scored.withColumn("rank", F.row_number().over(rank_w)).filter(F.col("rank") <= k).checkpoint(eager=True)
-        bound = pending.join(bound_per_term, ["domain", "term"]).groupBy("question_id").agg(
-            F.sum(F.col("qtf") * F.col("bound")).alias("bound")
-        )
-        kth = best.groupBy("question_id").agg(F.count(F.lit(1)).alias("_n"), F.min("score").alias("_kth"))
-        verdict = bound.join(kth, "question_id", "left").select(
-            "question_id",
-            ((F.col("bound") == 0) | ((F.col("_n") == k) & (F.col("_kth") > F.col("bound") + PROOF_MARGIN))).alias(
-                "final"
-            ),
-        )
-        # The term heads and best pages are materialised; the verdict is a
-        # small aggregate over them.
-        found = best.join(verdict.filter("final"), "question_id", "left_semi")
-        done = found if done is None else done.unionByName(found)
-        open_q = verdict.filter(~F.col("final")).select("question_id")
-        if open_q.isEmpty():
-            return done
-        pending = pending.join(open_q, "question_id", "left_semi").checkpoint(eager=True)
-        depth *= DEPTH_GROWTH
+    def best(pages: DataFrame) -> DataFrame:
+        return pages.filter("score > 0").withColumn("rank", F.row_number().over(by_score)).filter(F.col("rank") <= k)
+
+    first = best(scored(bounds.filter(F.col("nth") <= k))).checkpoint()
+    reached = first.filter(F.col("rank") == k).select("domain", "wording", F.col("score").alias("least"))
+    open_buckets = bounds.filter(F.col("nth") > k).join(reached, ["domain", "wording"], "left").filter(
+        F.col("least").isNull() | (F.col("bound") >= F.col("least") - ROUNDING)
+    )
+    return best(first.drop("rank").unionByName(scored(open_buckets)))
 
 
 def answer_questions(questions: DataFrame, index: DataFrame, k: int = 3) -> DataFrame:
     """Route each question and cite its best ``k`` pages.
 
     A table question, or one with no scoring page, gives one row of rank 0.
+    Questions of the same wording are answered once.
     """
     from paperlane.session import checkpoint_root
 
     routed = route_questions(questions)
     checkpoint_root(questions.sparkSession)
-    q_terms = question_terms(routed).checkpoint(eager=True)
-    weights = term_weights(index, q_terms).checkpoint(eager=True)
-    top = top_pages(q_terms, weights, k)
-    hits = routed.select("question_id", "route", "domain").join(top.drop("domain"), "question_id", "left")
+    worded = question_terms(routed).checkpoint()
+    asked = (
+        worded.select("domain", "wording", "terms").distinct()
+        .select("domain", "wording", F.explode("terms").alias("term"))
+        .groupBy("domain", "wording", "term")
+        .agg(F.count(F.lit(1)).alias("qtf"))
+        .checkpoint()
+    )
+    top = top_pages(asked, term_weights(index, asked).checkpoint(), k)
+    cited = worded.select("question_id", "domain", "wording").join(top, ["domain", "wording"]).drop("domain", "wording")
+    hits = routed.select("question_id", "route", "domain").join(cited, "question_id", "left")
     return hits.select(
         "question_id",
         "route",
@@ -250,30 +232,6 @@ def answer_questions(questions: DataFrame, index: DataFrame, k: int = 3) -> Data
     )
 
 
-def document_fingerprints(routed: DataFrame, parsed: DataFrame) -> DataFrame:
-    """(doc_id, domain, fingerprint) of every document the index should hold."""
-    docs = domain_documents(routed)
-    return parsed.filter(F.col("text").isNotNull()).join(docs, "doc_id").select(
-        "doc_id", "domain", F.sha2(F.col("text"), 256).alias("fingerprint")
-    )
-
-
-def sync_index(old_index: DataFrame, old_prints: DataFrame, routed: DataFrame, parsed: DataFrame):
-    """Bring an index up to date without re-indexing unchanged documents.
-
-    Returns (index, fingerprints).  Documents whose fingerprint and domain
-    are unchanged keep their postings (semi-join); changed and new ones are
-    re-indexed (anti-join finds them); removed ones drop out.
-    """
-    prints = document_fingerprints(routed, parsed)
-    same = prints.join(old_prints, ["doc_id", "domain", "fingerprint"], "left_semi")
-    kept = old_index.join(same.select("doc_id", "domain"), ["doc_id", "domain"], "left_semi")
-    todo = prints.join(same, "doc_id", "left_anti").select("doc_id", "domain")
-    fresh = page_terms(document_pages(parsed.join(todo, "doc_id"), ["domain"]))
-    cols = ["domain", "term", "doc_id", "page", "tf", "page_terms"]
-    return kept.select(*cols).unionByName(fresh.select(*cols)), prints
-
-
 # Required clauses of a supplier contract and the phrase that shows each.
 REQUIRED_CLAUSES = {
     "late delivery penalty": "penalty",

@@ -1,10 +1,16 @@
+import datetime as dt
+import glob
 import math
+import os
+import random
 import re
 from collections import Counter
 
 from pyspark.sql import functions as F
 
 from paperlane.operators import retrieval
+from paperlane.sources import term_index
+from paperlane.sources.tables import SCHEMAS
 
 ROUTED = "doc_id string, doc_type string, lane string, recommended_lane string, disagrees boolean, " \
          "extract boolean, audit boolean, secure boolean"
@@ -83,15 +89,46 @@ def test_bm25_matches_brute_force(spark):
     assert [(r.route, r.domain, r.rank, r.doc_id) for r in got[3]] == [("documents", "contracts", 0, None)]
 
 
-def test_sync_equals_rebuild(spark):
-    routed, parsed = _inputs(spark)
-    old_parsed = parsed.withColumn("text", F.when(F.col("doc_id") == "CT-2", F.lit("old text")).otherwise(F.col("text")))
-    old_idx = retrieval.index_domains(routed, old_parsed)
-    old_prints = retrieval.document_fingerprints(routed, old_parsed)
-    new_routed = routed.filter("doc_id != 'CT-3'")
-    synced, _ = retrieval.sync_index(old_idx, old_prints, new_routed, parsed)
-    rebuilt = retrieval.index_domains(new_routed, parsed)
-    assert synced.exceptAll(rebuilt).count() == 0 and rebuilt.exceptAll(synced).count() == 0
+def test_pages_of_common_terms_equal_brute_force(spark):
+    # 5600 made-up pages of different lengths that all hold "the" and mostly "penalty".
+    pick = random.Random(1)
+    words = ["the", "the", "penalty", "penalty", "delay", "claim", "late", "supplier", "pump", "invoice"]
+    docs = {f"CT-{d}": "\x0c".join("the " + " ".join(pick.choice(words) for _ in range(pick.choice([6, 30, 90]))) for _ in range(8)) for d in range(700)}
+    routed = spark.createDataFrame([(d, "supplier_contract", "ka", "ka", False, False, False, False) for d in docs], ROUTED)
+    index = retrieval.index_domains(routed, spark.createDataFrame(list(docs.items()), "doc_id string, text string")).checkpoint()
+    asked = ["what does the contract say about the penalty", "THE policy: late delay, late", "the contract", "a pump clause the the the invoice"]
+    questions = spark.createDataFrame([(k, q) for k, q in enumerate(asked + asked[:1])], "question_id bigint, text string")
+    got = {(r.question_id, r["rank"]): (r.score, r.doc_id, r.page) for r in retrieval.answer_questions(questions, index).collect()}
+    for k, question in enumerate(asked + asked[:1]):
+        for rank, (score, doc, page) in enumerate(_brute(question, docs), 1):
+            assert got[k, rank][1:] == (doc, page) and abs(got[k, rank][0] - score) < 1e-8
+    assert len(got) == 15
+
+
+def test_an_update_rewrites_the_buckets_that_changed(spark, tmp_path):
+    path = str(tmp_path / "index")
+    when = dt.datetime(2026, 1, 1)
+    inbox = lambda texts: spark.createDataFrame([(f"/in/{d}.pdf", when, len(t), bytearray(t.encode())) for d, t in texts.items()], SCHEMAS["inbox_files"])
+    routed, _ = _inputs(spark)
+    docs = retrieval.domain_documents(routed)
+
+    def synced(docs, texts):
+        changed = term_index.sync_index(spark, path, docs, inbox(texts))
+        rebuilt = retrieval.index_documents(docs, spark.createDataFrame(list(texts.items()), "doc_id string, text string"))
+        stored = term_index.read_index(spark, path)
+        assert stored.exceptAll(rebuilt).count() == 0 and rebuilt.exceptAll(stored).count() == 0
+        return changed
+
+    files = lambda: {f: os.path.getmtime(f) for f in glob.glob(f"{path}/postings/bucket=*/*.parquet")}
+    assert len(synced(docs, DOCS)) == 4
+    before = files()
+    assert synced(docs, DOCS) == [] and files() == before
+    assert len(synced(docs, DOCS | {"CT-2": "Another text"})) == 1
+    assert len(before.items() & files().items()) == 3
+    # A bucket whose only document goes is empty afterwards; a document may change its domain.
+    assert len(synced(docs.filter("doc_id <> 'CT-3'"), DOCS | {"CT-2": "Another text"})) == 1
+    moved = docs.withColumn("domain", F.when(F.col("doc_id") == "WC-1", "contracts").otherwise(F.col("domain")))
+    assert len(synced(moved.filter("doc_id <> 'CT-3'"), DOCS | {"CT-2": "Another text"})) == 1
 
 
 def test_pick_domains_falls_back(spark):
