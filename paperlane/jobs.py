@@ -161,6 +161,19 @@ def secure_documents(spark, root):
     return privacy.secure_documents(docs)
 
 
+def share_archive(spark, root):
+    """Texts of all documents outside the secure lane, without contact data and known people.
+
+    Unmasked texts and the table of names stay in a restricted folder.
+    """
+    restricted = f"{work_dir(spark, 'share_archive')}/restricted"
+    sinks.write_snapshot(parsed(spark, root).filter("text is not null").select("doc_id", "text"), f"{restricted}/parsed")
+    texts = spark.read.parquet(f"{restricted}/parsed")
+    sinks.write_snapshot(privacy.known_people(texts), f"{restricted}/people")
+    shared = routed(spark, root).filter("lane <> 'secure'").select("doc_id")
+    return privacy.mask_people(texts.join(shared, "doc_id", "left_semi"), spark.read.parquet(f"{restricted}/people"))
+
+
 def scan_guardrails(spark, root):
     """Personal data outside the permitted fictional ranges in document text."""
     return privacy.scan_guardrails(parsed(spark, root))

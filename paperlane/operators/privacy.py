@@ -2,9 +2,9 @@
 
 Masking replaces e-mail addresses, phone numbers, SSNs and the names printed
 after person captions (and every other occurrence of those names in the
-same document) with tags.  It is deterministic, idempotent and works on the
-full text.  Names printed without a caption are not detected: that needs a
-model, which a caller can plug in through ``batch_prompt``.
+same document) with tags.  ``mask_people`` goes further: a name that any
+document prints after a caption is masked in all of them.  Both work on the
+full text, and masking twice changes nothing.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ SSN = r"\b\d{3}-\d{2}-\d{4}\b"
 
 # Captions that print a person's name.
 PERSON_CAPTIONS = ["Employee:", "Inspector:"]
+ALL_CAPTIONS = [*PERSON_CAPTIONS, "Customer:", "Vendor contact:"]
 
 TAGS = {"email": "[EMAIL]", "phone": "[PHONE]", "ssn": "[SSN]", "person": "[PERSON]"}
 
@@ -30,42 +31,74 @@ PERMITTED = {
 }
 
 
-def _names(text):
-    alt = "|".join(c.replace(":", "") for c in PERSON_CAPTIONS)
-    found = F.regexp_extract_all(text, F.lit(rf"(?m)^[ \t]*(?:{alt}):[ \t]*(.*?)[ \t]*(?:\[(?:EMAIL|PHONE|SSN|PERSON)\].*)?$"), 1)
-    names = F.array_distinct(F.filter(found, lambda n: (n != "") & (n != TAGS["person"])))
-    return F.array_sort(
-        names, lambda a, b: F.when(F.length(a) > F.length(b), -1).when(F.length(a) < F.length(b), 1).otherwise(0)
-    )
+# A word of a name begins with a letter; single spaces part the words, and the last one ends with a letter.
+LETTER = r"[\p{L}\p{M}]"
+WORD = rf"\p{{L}}(?:{LETTER}|['’-])*"
+PERSON = rf"{WORD}(?: {WORD})*(?<={LETTER})"
+INITIALS = r"(?:\p{L}\. ?)*"
+# Two neighbouring words, by which names are looked up, and every place in a text where two stand.
+FIRST_WORDS = rf"{LETTER}+[ '’-]+{LETTER}+"
+ALL_WORDS = rf"(?<![\p{{L}}\p{{M}}\p{{Nd}}])(?=({FIRST_WORDS}))"
 
 
-def mask_text(text):
-    """(masked text, spans replaced) for one text column."""
-    t = F.coalesce(text, F.lit(""))
-    n_pattern = (
-        F.regexp_count(t, F.lit(EMAIL)) + F.regexp_count(t, F.lit(PHONE)) + F.regexp_count(t, F.lit(SSN))
-    )
-    s = F.regexp_replace(t, EMAIL, TAGS["email"])
-    s = F.regexp_replace(s, PHONE, TAGS["phone"])
-    s = F.regexp_replace(s, SSN, TAGS["ssn"])
-    # Read from the tagged text, so that a name ends where an e-mail, phone or SSN beside it began.
-    names = _names(s)
-    masked = F.aggregate(names, s, lambda acc, n: F.replace(acc, n, F.lit(TAGS["person"])))
-    counted = F.aggregate(
-        names,
-        F.struct(s.alias("t"), F.lit(0).alias("n")),
-        lambda acc, n: F.struct(
-            F.replace(acc["t"], n, F.lit(TAGS["person"])).alias("t"),
-            (acc["n"] + F.size(F.split(acc["t"], F.concat(F.lit(r"\Q"), n, F.lit(r"\E")), -1)) - 1).alias("n"),
-        ),
-    )
-    return masked, (n_pattern + counted["n"]).cast("int")
+def printed_names(text, captions, person=PERSON):
+    """Names printed after these captions at the start of a line."""
+    alt = "|".join(captions)
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(rf"(?m)^[ \t]*(?:{alt})[ \t]*({person})"), 1))
+
+
+def names_pattern(names):
+    """A pattern that finds these names where they touch no other letter or digit, longer ones first."""
+    longest = F.array_sort(names, lambda a, b: F.length(b) - F.length(a))
+    quoted = F.array_join(F.transform(longest, lambda n: F.concat(F.lit(r"\Q"), n, F.lit(r"\E"))), "|")
+    edge = r"[\p{L}\p{M}\p{Nd}]"
+    return F.when(F.size(names) > 0, F.concat(F.lit(f"(?<!{edge})(?:"), quoted, F.lit(f")(?!{edge})"))).otherwise("(?!)")
+
+
+def without_contacts(text):
+    """The text with e-mails, phones and SSNs replaced by tags."""
+    return F.regexp_replace(F.regexp_replace(F.regexp_replace(text, EMAIL, TAGS["email"]), PHONE, TAGS["phone"]), SSN, TAGS["ssn"])
 
 
 def secure_documents(docs: DataFrame) -> DataFrame:
     """Masked text of secure documents; a NULL text becomes empty text."""
-    masked, n = mask_text(F.col("text"))
-    return docs.select("doc_id", masked.alias("masked"), n.alias("n_masked"))
+    text = F.coalesce("text", F.lit(""))
+    contacts = sum(F.regexp_count(text, F.lit(p)) for p in (EMAIL, PHONE, SSN))
+    # Names are read from the tagged text, so that one ends where an e-mail, phone or SSN beside it began.
+    tagged = docs.select("doc_id", without_contacts(text).alias("text"), contacts.alias("contacts"))
+    named = tagged.withColumn("people", names_pattern(printed_names(F.col("text"), PERSON_CAPTIONS, INITIALS + PERSON)))
+    return named.select(
+        "doc_id",
+        F.regexp_replace("text", F.col("people"), F.lit(TAGS["person"])).alias("masked"),
+        (F.col("contacts") + F.regexp_count("text", "people")).cast("int").alias("n_masked"),
+    )
+
+
+def known_people(parsed: DataFrame) -> DataFrame:
+    """(name, words): every name of two or more words that any document prints after a caption."""
+    names = parsed.select(F.explode(printed_names(without_contacts(F.col("text")), ALL_CAPTIONS)).alias("name")).filter("name like '% %'").distinct()
+    return names.select("name", F.regexp_extract("name", FIRST_WORDS, 0).alias("words"))
+
+
+def mask_people(docs: DataFrame, people: DataFrame) -> DataFrame:
+    """Mask contact data and all known people, wherever they stand in the texts of ``docs`` (doc_id, text).
+
+    ``people`` (name, words) may be as large as the documents: a text asks for
+    the names that begin with two neighbouring words of its own, so only those
+    reach it.  Returns doc_id, masked, people (distinct names replaced) and
+    mentions (their places).
+    """
+    tagged = docs.select("doc_id", without_contacts(F.col("text")).alias("text"))
+    words = tagged.select("doc_id", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(ALL_WORDS), 1))).alias("words"))
+    present = words.join(people, "words").groupBy("doc_id").agg(F.collect_set("name").alias("names"))
+    named = tagged.join(present, "doc_id", "left").select("doc_id", "text", names_pattern(F.coalesce("names", F.array().cast("array<string>"))).alias("people"))
+    found = named.withColumn("found", F.regexp_extract_all("text", F.col("people"), F.lit(0)))
+    return found.select(
+        "doc_id",
+        F.regexp_replace("text", F.col("people"), F.lit(TAGS["person"])).alias("masked"),
+        F.size(F.array_distinct("found")).cast("long").alias("people"),
+        F.size("found").cast("long").alias("mentions"),
+    )
 
 
 def scan_guardrails(parsed: DataFrame) -> DataFrame:

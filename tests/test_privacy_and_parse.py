@@ -1,6 +1,8 @@
 import datetime as dt
 import re
 
+from pyspark.sql import functions as F
+
 from paperlane.operators import documents, privacy
 
 # Personal details below are made up for the test.
@@ -22,6 +24,33 @@ def test_masking_laws(spark):
     assert twice.masked == m
 
 
+def test_names_end_at_punctuation(spark):
+    # Made-up people, each followed by something else than a line's end.
+    after = [", ann@x.example", " (SSN 900-11-2222)", " - night shift", "; Line 2", ".", ". Moved", " 2nd shift", "", " [PHONE]"]
+    rows = [(k, f"Employee: Ann O'Lee-Ray{x}\nThen Ann O'Lee-Ray left, not Ann O'Lee-Rayson. Annual leave.") for k, x in enumerate(after)]
+    for r in privacy.secure_documents(spark.createDataFrame(rows, "doc_id int, text string")).collect():
+        assert r.masked.startswith("Employee: [PERSON]") and r.masked.endswith("Then [PERSON] left, not Ann O'Lee-Rayson. Annual leave."), r.masked
+
+
+def test_people_known_from_one_document_vanish_from_all(spark):
+    # People made up for the test.
+    texts = {
+        "HR-1": "Employee: Ann Lee\nInspector: Bo", "INV-1": "Vendor contact: Jo Ann Lee, jo.lee@x.example, +1 (212) 555-0101\nAnn Lee and Jo Ann Lee",
+        "MK-1": "Dear Ann Lee-Smith, Ann Leeson, ann lee and Ann\nLee: mail Ann Lee@x.example or ask Bo, 900-11-2222. (Ann Lee)", "CT-1": "No one",
+    }
+    docs = spark.createDataFrame(list(texts.items()), "doc_id string, text string")
+    people = privacy.known_people(docs)
+    assert {r.name for r in people.collect()} == {"Ann Lee", "Jo Ann Lee"}
+    masked = privacy.mask_people(docs, people)
+    got = {r.doc_id: r for r in masked.collect()}
+    assert got["INV-1"].masked == "Vendor contact: [PERSON], [EMAIL], [PHONE]\n[PERSON] and [PERSON]"
+    assert (got["INV-1"].people, got["INV-1"].mentions) == (2, 3)
+    assert got["MK-1"].masked == "Dear [PERSON]-Smith, Ann Leeson, ann lee and Ann\nLee: mail Ann [EMAIL] or ask Bo, [SSN]. ([PERSON])"
+    assert (got["CT-1"].masked, got["CT-1"].people, got["CT-1"].mentions) == ("No one", 0, 0)
+    again = privacy.mask_people(masked.select("doc_id", F.col("masked").alias("text")), people)
+    assert all(r.masked == got[r.doc_id].masked and r.mentions == 0 for r in again.collect())
+
+
 def test_guardrails(spark):
     df = spark.createDataFrame([("HR-1", HR)], "doc_id string, text string")
     got = sorted((r.kind, r.value, r.occurrences) for r in privacy.scan_guardrails(df).collect())
