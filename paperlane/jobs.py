@@ -10,8 +10,6 @@ whole tables and compose the operators; nothing is collected to the driver.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +19,7 @@ from paperlane.operators import (
     claims,
     cleaning,
     documents,
+    forms,
     inference,
     inspections,
     invoices,
@@ -50,6 +49,12 @@ def _reused(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _filed(df: DataFrame, path: str) -> DataFrame:
+    """Write a result table in place of an earlier one and read it back."""
+    sinks.write_snapshot(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 # ---------------------------------------------------------------- shared inputs
 
 
@@ -134,6 +139,14 @@ def label_documents(spark, root):
     return labeling.label_documents(_t(spark, root, "routings")).drop("run_id")
 
 
+def rescore_documents(spark, root, out: str | None = None):
+    """Type, confidence and lane of each document labeled again, before and after; ``out`` also gets the totals."""
+    out = out or work_dir(spark, "rescore_documents")
+    rescored = _filed(labeling.rescore_documents(_t(spark, root, "routings")), f"{out}/documents")
+    sinks.write_snapshot(labeling.rescore_summary(rescored), f"{out}/summary")
+    return rescored
+
+
 def route_documents(spark, root):
     """Policy lane, recommended lane and treatment flags per document."""
     return routed(spark, root)
@@ -179,27 +192,9 @@ def scan_guardrails(spark, root):
     return privacy.scan_guardrails(parsed(spark, root))
 
 
-# Notice every page of a scanned or generated document carries ('Page n of m').
-PAGE_MARKS = ["Page "]
-
-
-def check_page_marks(spark, root, marks=None, min_pages: int = 1, max_pages: int = 200):
-    """Documents with fewer page notices than pages, or a page count out of range.
-
-    Each notice in ``marks`` must appear at least once per page.
-    A document without any notice misses it on every page.
-    """
-    marks = marks or PAGE_MARKS
-    p = parsed(spark, root).filter(F.col("text").isNotNull())
-    counts = [F.regexp_count("text", F.lit(re.escape(m))).alias(f"m{i}") for i, m in enumerate(marks)]
-    withc = p.select("doc_id", "n_pages", *counts)
-    fewest = F.least(*[F.col(f"m{i}") for i in range(len(marks))]) if len(marks) > 1 else F.col("m0")
-    out_of_range = (F.col("n_pages") < min_pages) | (F.col("n_pages") > max_pages)
-    short = (fewest < F.col("n_pages"))
-    problem = F.when(out_of_range, "page count out of range").when(short, "missing page notice")
-    return withc.select("doc_id", "n_pages", fewest.alias("marks"), problem.alias("problem")).filter(
-        F.col("problem").isNotNull()
-    )
+def check_page_marks(spark, root):
+    """Issued files with a page that lacks a notice, too many pages or unreadable content."""
+    return documents.check_page_marks(_t(spark, root, "issued_documents"))
 
 
 def merge_inboxes(spark, root):
@@ -500,8 +495,16 @@ def run_cost(spark, root):
 
 
 def index_progress(spark, root):
-    """Indexed, failed and skipped documents per question domain, with a stuck flag."""
-    return runlog.index_progress(_t(spark, root, "stage_events"))
+    """Indexed, failed and skipped files per question domain, with a stuck flag."""
+    return runlog.index_progress(_t(spark, root, "index_reports"))
+
+
+def register_documents(spark, root, out: str | None = None):
+    """The document registry, written to ``out`` in place of the earlier one."""
+    inbox, labels = _t(spark, root, "inbox_files"), _reused(labeled(spark, root))
+    lanes = labels.select("doc_id", "doc_type", "confidence").join(labeling.route_documents(labels).select("doc_id", "lane"), "doc_id")
+    registry = runlog.register_documents(documents.ingest_inbox(inbox), documents.page_counts(inbox), lanes, _t(spark, root, "stage_events"))
+    return _filed(registry, out or work_dir(spark, "registry"))
 
 
 # ---------------------------------------------------------------- cleaning
@@ -610,6 +613,19 @@ def late_filed_claims(spark, root):
     )
 
 
+def audit_orders(spark, root):
+    """Purchase orders read from their text, with every sum or date that doesn't add up."""
+    return forms.audit_orders(parsed_of_type(spark, root, ["purchase_order"]))
+
+
+def read_invoices(spark, root, out: str | None = None):
+    """Invoices read from their text and compared with the hosted extraction; ``out`` also gets the score of each field."""
+    out = out or work_dir(spark, "read_invoices")
+    read = _filed(forms.read_invoices(parsed_of_type(spark, root, ["supplier_invoice"]), invoices_table(spark, root)), f"{out}/invoices")
+    sinks.write_snapshot(forms.reading_accuracy(read), f"{out}/accuracy")
+    return read
+
+
 def price_variance(spark, root, tolerance_pct: float = 5):
     """Invoice lines priced above what was ordered from that vendor for that item."""
     orders = parsed_of_type(spark, root, ["purchase_order"])

@@ -108,6 +108,34 @@ def parse_documents(files: DataFrame, decoder=None) -> DataFrame:
     )
 
 
+def page_counts(inbox: DataFrame) -> DataFrame:
+    """(doc_id, n_pages) as parse_documents counts them; contents are counted where they are read and never shuffled."""
+    files = inbox.filter(F.col("path").rlike(PDF_NAME)).withColumn("doc_id", F.struct(document_id(F.col("path")).alias("doc_id"), "modification_time", "path"))
+    counted = parse_documents(files).select("doc_id.*", "n_pages")
+    return counted.groupBy("doc_id").agg(F.max_by("n_pages", F.struct("modification_time", "path")).alias("n_pages"))
+
+
+#: Notices that every page of an issued file must carry, and the pages it may have.
+PAGE_NOTICES = ["SYNTHETIC DEMO DATA", "Synthetic demonstration document. Not a real record."]
+MOST_PAGES = 2
+
+
+def check_page_marks(issued: DataFrame, notices: Sequence[str] = PAGE_NOTICES, most_pages: int = MOST_PAGES) -> DataFrame:
+    """Issued files with a page that lacks a notice, with too many pages, or that can't be read.
+
+    A notice printed twice on one page doesn't stand for another page.
+    Returns issue_id, filename, n_pages, unmarked_pages and problems.
+    """
+    read = parse_documents(issued.withColumn("doc_id", F.struct("issue_id", "filename")))
+    marked = lambda page: F.forall(F.array(*map(F.lit, notices)), lambda notice: page.contains(notice))
+    unmarked = F.size(F.filter(F.split("text", PAGE_BREAK, -1), lambda page: ~marked(page)))
+    checked = read.withColumn("unmarked_pages", F.when(F.col("text").isNotNull(), unmarked))
+    problems = F.array_compact(F.array(
+        F.when(F.col("text").isNull(), F.lit("unreadable")), F.when(F.col("unmarked_pages") > 0, F.lit("missing page notice")), F.when(F.col("n_pages") > most_pages, F.lit("page count out of range"))
+    ))
+    return checked.select("doc_id.*", "n_pages", "unmarked_pages", problems.alias("problems")).filter(F.size("problems") > 0)
+
+
 def decode_with(files: DataFrame, decoder) -> DataFrame:
     """Replace each file's content by the UTF-8 text ``decoder`` returns
     (empty content when it returns None or raises)."""

@@ -10,13 +10,13 @@ queue, quantiles) are single-pass aggregates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paperlane.functions import policy
 from paperlane.functions.jsonvals import is_number, is_true, strict_json, strip_fence, unwrap_string_layers
 from paperlane.functions.values import in_list, lookup, strip_ws
-from paperlane.plans.shapes import global_positions, latest_per_key, stack_counts
+from paperlane.plans.shapes import latest_per_key, stack_counts
 
 
 def decode_routing(df: DataFrame, col: str = "routing") -> DataFrame:
@@ -106,8 +106,12 @@ def label_documents(routings: DataFrame, display: dict[str, str] | None = None)
         ["doc_id"],
         ["labeled_at", "run_id"],
     )
-    decoded = decode_routing(latest)
-    return decoded.select(
+    return typed_records(latest, display)
+
+
+def typed_records(records: DataFrame, display: dict[str, str] | None = None) -> DataFrame:
+    """Routing records decoded, each with its resolved type."""
+    return decode_routing(records).select(
         "doc_id",
         "doc_label",
         resolve_type(F.col("doc_label"), F.col("record_type"), display).alias("doc_type"),
@@ -121,6 +125,31 @@ def label_documents(routings: DataFrame, display: dict[str, str] | None = None)
     )
 
 
+def rescore_documents(routings: DataFrame) -> DataFrame:
+    """Each document's type, confidence and lane in its last two runs; documents with one run are left out."""
+    record = F.struct("doc_label", "routing", "labeled_at")
+    runs = routings.groupBy("doc_id", "run_id").agg(F.max_by(record, "labeled_at").alias("r")).select("doc_id", "run_id", "r.*")
+    newest_first = Window.partitionBy("doc_id").orderBy(F.desc("labeled_at"), F.desc("run_id"))
+    last_two = runs.withColumn("nth", F.row_number().over(newest_first)).filter(F.col("nth") <= 2)
+    # Both runs are labeled as one document each, and then brought together.
+    typed = typed_records(last_two.withColumn("doc_id", F.struct("doc_id", "nth")))
+    lanes = typed.select("doc_id.*", "run_id", "doc_type", "confidence", policy_lane()[0].alias("lane"))
+    values = F.struct("run_id", "doc_type", "confidence", "lane")
+    both = lanes.groupBy("doc_id").agg(F.max_by(values, "nth").alias("old"), F.min_by(values, "nth").alias("new"), F.count(F.lit(1)).alias("runs"))
+    return both.filter("runs = 2").select(
+        "doc_id",
+        *[F.col(f"{side}.{field}").alias(f"{side}_{name}") for field, name in (("run_id", "run"), ("doc_type", "type"), ("confidence", "confidence"), ("lane", "lane")) for side in ("old", "new")],
+        (F.col("old.lane") != F.col("new.lane")).alias("moved"),
+    )
+
+
+def rescore_summary(rescored: DataFrame) -> DataFrame:
+    """One row: documents labeled again, mean confidence before and after, and documents that changed lane."""
+    return rescored.agg(
+        F.count(F.lit(1)).alias("documents"), F.avg("old_confidence").alias("confidence_before"), F.avg("new_confidence").alias("confidence_after"), F.count_if("moved").alias("moved")
+    )
+
+
 def recommend_lane(needs_extraction, needs_qa, sensitivity):
     """Lane the routing record recommends (NULL flags count as false)."""
     e = F.coalesce(needs_extraction, F.lit(False))
@@ -135,11 +164,16 @@ def recommend_lane(needs_extraction, needs_qa, sensitivity):
     )
 
 
+def policy_lane():
+    """(lane, recommended lane) of a labeled document: its type's lane, else the recommended one."""
+    recommended = recommend_lane(F.col("needs_extraction"), F.col("needs_qa"), F.col("sensitivity"))
+    return F.coalesce(lookup(policy.POLICY_LANES, F.col("doc_type")), recommended), recommended
+
+
 def route_documents(labeled: DataFrame) -> DataFrame:
     """Policy lane, recommended lane, disagreement and treatment flags per document."""
     t = F.col("doc_type")
-    recommended = recommend_lane(F.col("needs_extraction"), F.col("needs_qa"), F.col("sensitivity"))
-    lane = F.coalesce(lookup(policy.POLICY_LANES, t), recommended)
+    lane, recommended = policy_lane()
     return labeled.select(
         "doc_id",
         "doc_type",
@@ -166,33 +200,22 @@ def confidence_profile(labeled: DataFrame) -> DataFrame:
     """Counts at >= 0.9, [0.8, 0.9) and < 0.8; minimum and upper median (2 places).
 
     The upper median is the value at 0-based position floor(n/2) of the
-    ascending values.  It is found with a distributed sort and global
-    positions, never by collecting the values into one task.
+    ascending values.  As it is rounded, documents are counted per rounded
+    value, and running sums over these few counts find it.
     """
-    conf = _numeric_confidence(labeled).select("doc_id", "confidence")
-    stats = conf.agg(
-        F.count_if(F.col("confidence") >= 0.9).alias("high"),
-        F.count_if((F.col("confidence") >= 0.8) & (F.col("confidence") < 0.9)).alias("mid"),
-        F.count_if(F.col("confidence") < 0.8).alias("low"),
-        F.round(F.min("confidence"), 2).alias("minimum"),
+    c = F.col("confidence")
+    values = _numeric_confidence(labeled).groupBy(F.round(c, 2).alias("value")).agg(
         F.count(F.lit(1)).alias("n"),
+        F.count_if(c >= 0.9).alias("high"),
+        F.count_if((c >= 0.8) & (c < 0.9)).alias("mid"),
+        F.count_if(c < 0.8).alias("low"),
     )
-    positioned = global_positions(conf, [F.col("confidence").asc(), F.col("doc_id").asc()])
-    middle = positioned.join(
-        stats.select(((F.floor(F.col("n") / 2)) + 1).cast("bigint").alias("pos")), "pos"
-    ).select(F.round("confidence", 2).alias("median"))
-    # The statistics row and the (zero or one) median row are combined by a
-    # union and one aggregate rather than a join without keys.
-    cols = ["high", "mid", "low", "minimum"]
-    parts = stats.select(*cols, F.lit(None).cast("double").alias("median")).unionByName(
-        middle.select(*[F.lit(None).cast("bigint" if c != "minimum" else "double").alias(c) for c in cols], "median")
-    )
-    return parts.agg(
-        F.max("high").cast("bigint").alias("high"),
-        F.max("mid").cast("bigint").alias("mid"),
-        F.max("low").cast("bigint").alias("low"),
-        F.max("minimum").cast("double").alias("minimum"),
-        F.max("median").cast("double").alias("median"),
+    everything = Window.partitionBy(F.lit(0))
+    counted = values.select("*", F.sum("n").over(everything.orderBy("value")).alias("up_to"), F.sum("n").over(everything).alias("total"))
+    return counted.agg(
+        *[F.coalesce(F.sum(band), F.lit(0)).cast("bigint").alias(band) for band in ("high", "mid", "low")],
+        F.min("value").alias("minimum"),
+        F.min(F.when(F.col("up_to") > F.floor(F.col("total") / 2), F.col("value"))).alias("median"),
     )
 
 

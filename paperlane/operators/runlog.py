@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paperlane.functions import policy
-from paperlane.operators.labeling import prefix_type
 from paperlane.plans.shapes import latest_per_key
 
 DETAIL_LIMIT = 250
@@ -158,33 +157,63 @@ def run_cost(events: DataFrame) -> DataFrame:
     return per_run.select("run_id", "documents", F.round(cost, 4).cast("decimal(12,4)").alias("cost_usd"))
 
 
-def index_progress(events: DataFrame) -> DataFrame:
-    """Indexed, failed and skipped source files per question domain.
+#: A source that is still updating this long after its last report is stuck.
+STUCK_MINUTES = 60
 
-    Each document's latest ``indexed`` event decides its outcome; the domain
-    follows the document's type prefix.  A domain is stuck when it shows a
-    failure and no success.
+
+def index_progress(reports: DataFrame, as_of: str | None = None) -> DataFrame:
+    """Files indexed, failed and skipped per question domain, from each source's latest report.
+
+    Reports after ``as_of`` don't count; without it the time of the last
+    report is taken.  Of reports at the same time the one written last counts.
+    A source is stuck if its update failed, or if it has been updating without
+    a report for an hour; a domain is stuck if one of its sources is.
     """
-    idx = latest_per_key(
-        events.filter(F.col("stage") == "indexed").select("doc_id", "detail", "ts", "event_id"),
-        ["doc_id"],
-        ["ts", "event_id"],
-    )
-    dtype = prefix_type(F.col("doc_id"))
-    domain = F.when(dtype.isin(*policy.CONTRACT_DOMAIN_TYPES), "contracts").otherwise("claims")
-    d = F.lower(F.col("detail"))
-    outcome = (
-        F.when(d.contains("fail") | d.contains("error"), "failed")
-        .when(d.contains("skip"), "skipped")
-        .otherwise("indexed")
+    if as_of:
+        reports = reports.filter(F.col("checked_at") <= F.lit(as_of).cast("timestamp"))
+    latest = latest_per_key(reports, ["source_id"], ["checked_at", "report_id"])
+    silent = F.lit(as_of).cast("timestamp") if as_of else F.max("checked_at").over(Window.partitionBy(F.lit(0)))
+    # One row per domain and report minute, so that the last report's time is found among few rows.
+    minutes = latest.withColumn("stuck", F.when(F.col("state") == "FAILED_UPDATE", True).when(F.col("state") != "UPDATING", False)).groupBy(
+        "domain", F.date_trunc("minute", "checked_at").alias("checked_at"), "stuck"
+    ).agg(F.count(F.lit(1)).alias("sources"), *[F.sum(F.coalesce(f"{c}_files", F.lit(0))).alias(c) for c in ("total", "success", "failed", "skipped")])
+    judged = minutes.withColumn("stuck", F.coalesce("stuck", F.col("checked_at") < silent - F.expr(f"interval {STUCK_MINUTES} minutes")))
+    return judged.groupBy("domain").agg(
+        F.sum("sources").alias("sources"), F.sum("total").alias("files"), F.sum("success").alias("indexed"), F.sum("failed").alias("failed"),
+        F.sum("skipped").alias("skipped"), F.sum(F.when(F.col("stuck"), F.col("sources")).otherwise(0)).alias("stuck_sources"),
+    ).withColumn("stuck", F.col("stuck_sources") > 0)
+
+
+#: Stages in the order in which a document passes them; each is one bit of a set.
+STAGES = ["parsed", "labeled", "routed", "extracted", "secured", "indexed"]
+DOCUMENT_RUN_USD = "0.0015"
+
+
+def register_documents(ingested: DataFrame, pages: DataFrame, labeled: DataFrame, events: DataFrame) -> DataFrame:
+    """The registry: what each ingested document is, where it stands, what it cost and what is missing.
+
+    ``labeled`` has doc_id, doc_type, confidence and lane, ``pages`` doc_id and
+    n_pages.  The stages a document has passed are one number per document and
+    run, combined before the log is shuffled.
+    """
+    bits = F.create_map(*[F.lit(x) for k, stage in enumerate(STAGES) for x in (stage, 1 << k)])
+    newest = F.struct("ts", "event_id", "stage", "run_id")
+    runs = events.groupBy("doc_id", "run_id").agg(F.bit_or(F.coalesce(F.try_element_at(bits, F.col("stage")), F.lit(0))).alias("passed"), F.max(newest).alias("last"))
+    log = runs.groupBy("doc_id").agg(F.bit_or("passed").alias("passed"), F.max("last").alias("last"), F.count(F.lit(1)).alias("runs"))
+    rows = ingested.select("doc_id", "filename").join(labeled, "doc_id", "left").join(pages, "doc_id", "left").join(log, "doc_id", "left")
+    needed = {
+        "extracted": F.col("doc_type").isin("supplier_invoice", "warranty_claim"),
+        "secured": F.col("doc_type").isin(policy.SECURE_TYPES),
+        "indexed": F.col("lane").isin("ka", "ie_ka"),
+    }
+    passed = lambda k: F.coalesce(F.col("passed"), F.lit(0)).bitwiseAND(F.lit(1 << k)) != 0
+    missing = [F.when(needed.get(stage, F.lit(True)) & ~passed(k), F.lit(stage)) for k, stage in enumerate(STAGES)]
+    return rows.select(
+        "doc_id", "filename", "doc_type", "confidence", "lane", F.col("n_pages").alias("pages"),
+        F.coalesce("last.stage", F.lit("inbox")).alias("stage"), "last.run_id", F.col("last.ts").alias("updated_at"),
+        (F.coalesce("runs", F.lit(0)) * F.lit(DOCUMENT_RUN_USD).cast("decimal(12,4)")).cast("decimal(12,4)").alias("cost_usd"),
+        F.array_compact(F.array(*missing)).alias("missing"),
     )
-    rows = idx.select(domain.alias("domain"), outcome.alias("outcome"))
-    return rows.groupBy("domain").agg(
-        F.count(F.lit(1)).alias("files"),
-        F.count_if(F.col("outcome") == "indexed").alias("indexed"),
-        F.count_if(F.col("outcome") == "failed").alias("failed"),
-        F.count_if(F.col("outcome") == "skipped").alias("skipped"),
-    ).withColumn("stuck", (F.col("failed") > 0) & (F.col("indexed") == 0))
 
 
 # ---------------------------------------------------------------- SQL statements

@@ -40,6 +40,12 @@ SCHEMAS = {
     ),
     "questions": "question_id BIGINT, asked_at TIMESTAMP, text STRING, draft_sql STRING",
     "profiles": "profile_id BIGINT, created_at TIMESTAMP, raw STRING",
+    "deliveries": "order_id STRING, contract_id STRING, delivered_on DATE",
+    "issued_documents": "issue_id BIGINT, filename STRING, issued_at TIMESTAMP, content BINARY",
+    "index_reports": (
+        "report_id BIGINT, source_id BIGINT, domain STRING, state STRING, total_files INT, success_files INT, "
+        "failed_files INT, skipped_files INT, error_info STRING, checked_at TIMESTAMP"
+    ),
     "pages": "page_id BIGINT, url STRING, html STRING",
     "conversations": "conv_id BIGINT, turn BIGINT, role STRING, text STRING",
 }
