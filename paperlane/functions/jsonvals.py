@@ -55,8 +55,8 @@ def unwrap_string_layers(df: DataFrame, text_col: str, out_text: str, out_layers
 
     def step(acc, _):
         t = acc["t"]
-        parsed = strict_json(t)
-        ok = F.coalesce(_is_json_string_text(t) & parsed.isNotNull(), F.lit(False))
+        parsed = F.when(_is_json_string_text(t), strict_json(t))
+        ok = parsed.isNotNull()
         return F.when(
             ok,
             F.struct(strip_ws(F.variant_get(parsed, "$", "string")).alias("t"), (acc["n"] + 1).alias("n")),
@@ -95,8 +95,8 @@ def unwrap_json_value(df: DataFrame, raw_col: str, max_layers: int = 4) -> DataF
     """
     df = unwrap_string_layers(df, raw_col, "_text", "_layers", max_layers)
     t = F.col("_text")
-    parsed = F.try_parse_json(t)
-    final_parse = _is_json_container_text(t) & parsed.isNotNull() & (F.col("_layers") < max_layers)
+    parsed = F.when(_is_json_container_text(t), strict_json(t))
+    final_parse = parsed.isNotNull() & (F.col("_layers") < max_layers)
     return (
         df.withColumn("value", F.when(final_parse, parsed))
         .withColumn("text", F.when(~final_parse, t))

@@ -25,6 +25,7 @@ from paperlane.operators import (
     invoices,
     labeling,
     privacy,
+    profiles,
     retrieval,
     runlog,
 )
@@ -521,8 +522,8 @@ def unwrap_json(spark, root):
 
 
 def coerce_profiles(spark, root):
-    """Company profiles coerced to a fixed shape with defaults and caps."""
-    return cleaning.coerce_profiles(_t(spark, root, "profiles"))
+    """Company profiles brought to a fixed shape, with the fields that had to be replaced."""
+    return profiles.coerce_profiles(_t(spark, root, "profiles"))
 
 
 def sanitize_html(spark, root):
@@ -599,8 +600,7 @@ def late_delivery_penalty(spark, root, as_of: str = "2026-07-01"):
     )
     contracts = docs.filter(F.col("doc_type") == "supplier_contract")
     orders = docs.filter(F.col("doc_type") == "purchase_order")
-    delivered = _t(spark, root, "deliveries").select(F.col("order_id").alias("po_doc_id"), "delivered_on")
-    return pipeline.late_delivery_penalty(contracts, orders, delivered, as_of)
+    return pipeline.late_delivery_penalty(contracts, orders, _t(spark, root, "deliveries"), as_of)
 
 
 def late_filed_claims(spark, root):

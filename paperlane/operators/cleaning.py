@@ -53,113 +53,6 @@ def unwrap_json(df: DataFrame, raw_col: str = "raw", key: str = "profile_id") ->
     return unwrap_json_value(df.select(key, raw_col), raw_col).select(key, "layers", "kind")
 
 
-# Defaults a profile falls back to when a field is missing or malformed.
-PROFILE_DEFAULTS = {
-    "site": "Main plant",
-    "vendors": ["Vendor one", "Vendor two", "Vendor three"],
-    "line_items": ["Part one", "Part two", "Part three", "Part four"],
-    "carriers": ["Carrier one", "Carrier two"],
-    "destinations": ["Destination one", "Destination two"],
-    "contract": {
-        "penalty_pct": "5",
-        "cap_pct": "15",
-        "warranty_months": "24",
-        "filing_days": "30",
-    },
-}
-
-# Minimum list lengths (short lists are padded from the defaults).
-PROFILE_LIST_MIN = {"vendors": 3, "line_items": 4, "carriers": 2, "destinations": 2}
-
-# Text caps per field.
-SITE_CAP = 80
-ITEM_CAP = 80
-LABEL_CAP = 48
-SUPPLIER_CAP = 60
-NARRATIVE_CAP = 1400
-
-
-def _as_text_list(v: Column) -> Column:
-    """A list field: array elements as trimmed text; a non-blank string becomes
-    a one-item list; anything else is empty.  Blanks are dropped."""
-    kind = F.schema_of_variant(v)
-    arr = F.try_variant_get(v, "$", "array<string>")
-    one = F.array(F.try_variant_get(v, "$", "string"))
-    raw = F.when(kind.startswith("ARRAY"), arr).when(kind == "STRING", one).otherwise(F.array())
-    trimmed = F.transform(F.coalesce(raw, F.array().cast("array<string>")), lambda x: F.trim(x))
-    return F.filter(trimmed, lambda x: x.isNotNull() & (x != ""))
-
-
-def _padded(items: Column, default: list[str], n: int, cap: int) -> Column:
-    capped = F.transform(items, lambda x: F.substring(x, 1, cap))
-    dflt = F.array(*[F.lit(d) for d in default])
-    padded = F.slice(F.concat(capped, dflt), 1, F.greatest(F.lit(n), F.size(capped)))
-    return F.when(F.size(capped) > 0, padded).otherwise(dflt)
-
-
-def _text_or(v: Column, default: str | Column, cap: int) -> Column:
-    s = F.when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string")).otherwise(
-        F.when(v.isNotNull() & (F.schema_of_variant(v) != "VOID"), F.to_json(v))
-    )
-    d = default if isinstance(default, Column) else F.lit(default)
-    return F.substring(F.when(s.isNotNull() & (F.trim(s) != ""), s).otherwise(d), 1, cap)
-
-
-def coerce_profiles(profiles: DataFrame, defaults: dict | None = None) -> DataFrame:
-    """Company profiles coerced to a fixed shape.
-
-    Wrong shapes take defaults; a string becomes a one-item list; blanks go;
-    short lists are padded from the defaults; text is capped per field
-    (48 for labels, 60 for the supplier, 80 for names, 1400 for narratives).
-    """
-    from paperlane.functions import policy
-
-    d = defaults or PROFILE_DEFAULTS
-    u = unwrap_json_value(profiles.select("profile_id", "raw"), "raw")
-    obj = F.when(F.col("kind") == "object", F.col("value"))
-
-    def field(name):
-        return F.variant_get(obj, f"$.{name}", "variant")
-
-    lists = {
-        name: _padded(_as_text_list(field(name)), d[name], PROFILE_LIST_MIN[name], ITEM_CAP)
-        for name in PROFILE_LIST_MIN
-    }
-    labels_obj = F.when(F.schema_of_variant(field("type_labels")).startswith("OBJECT"), field("type_labels"))
-    labels = F.create_map(
-        *[
-            x
-            for t in policy.DOC_TYPES
-            for x in (
-                F.lit(t),
-                _text_or(F.variant_get(labels_obj, f"$.{t}", "variant"), policy.DISPLAY_LABELS[t], LABEL_CAP),
-            )
-        ]
-    )
-    contract_obj = F.when(F.schema_of_variant(field("contract")).startswith("OBJECT"), field("contract"))
-    contract = F.struct(
-        _text_or(F.variant_get(contract_obj, "$.supplier", "variant"), lists["vendors"][0], SUPPLIER_CAP).alias("supplier"),
-        *[
-            _text_or(F.variant_get(contract_obj, f"$.{k}", "variant"), v, SITE_CAP).alias(k)
-            for k, v in d["contract"].items()
-        ],
-    )
-    narr_obj = F.when(F.schema_of_variant(field("narratives")).startswith("OBJECT"), field("narratives"))
-    narratives = F.transform_values(
-        F.coalesce(F.try_variant_get(narr_obj, "$", "map<string,string>"), F.create_map().cast("map<string,string>")),
-        lambda k, v: F.substring(F.trim(v), 1, NARRATIVE_CAP),
-    )
-    return u.select(
-        "profile_id",
-        "kind",
-        _text_or(field("site"), d["site"], SITE_CAP).alias("site"),
-        *[lists[n].alias(n) for n in PROFILE_LIST_MIN],
-        labels.alias("type_labels"),
-        contract.alias("contract"),
-        F.map_filter(narratives, lambda k, v: v != "").alias("narratives"),
-    )
-
-
 # ---------------------------------------------------------------- HTML
 
 PAGE_CAP = 200_000
@@ -250,14 +143,33 @@ def screen_statement(c: Column, allowed_tables: list[str] | None = None) -> Colu
         .when(F.char_length(c) > STATEMENT_LIMIT, F.lit("too long"))
         .when(bare.contains("'"), F.lit("quote without an end"))
         .when(bare.rlike(r"--|/\*|[^\w\s.,()*+/%<>=!|-]"), F.lit("more than a plain query: comment, second statement or unusual character"))
-        .when(~bare.rlike(r"^\s*select\b"), F.lit("not a query"))
+        .when(~bare.rlike(r"^\s*select\b") | bare.rlike(r"\binto\b"), F.lit("not a query"))
         .when(depth != 0, F.lit("brackets don't match"))
         .when(call.isNotNull(), F.concat(F.lit("unknown function: "), call))
         .when(source.isNotNull(), F.concat(F.lit("table not open to questions: "), source))
-        .when(bare.rlike(r"\bfrom\s+[\w.]+(?:\s+(?:as\s+)?\w+)?\s*,"), F.lit("several tables without a join"))
+        .when(_lists_tables(bare), F.lit("several tables without a join"))
     )
 
 
+# Brackets within brackets that a statement may have.
+MOST_NESTED = 12
+# A comma after FROM and before the clause that follows the tables.
+TABLE_LIST = r"\bfrom\b(?:(?!\b(?:where|group|having|order|limit|window|union|intersect|except)\b)[^,()])*,"
+
+
+def _lists_tables(bare: Column) -> Column:
+    """Whether a FROM lists tables with commas, in the statement or in any bracket; also true if brackets nest too deeply."""
+
+    def innermost(acc, _):
+        inside = F.regexp_extract_all(acc["left"], F.lit(r"\(([^()]*)\)"), 1)
+        return F.struct(
+            F.regexp_replace(acc["left"], r"\([^()]*\)", " x ").alias("left"), (acc["found"] | F.exists(inside, lambda part: part.rlike(TABLE_LIST))).alias("found")
+        )
+
+    opened = F.aggregate(F.array_repeat(F.lit(0), MOST_NESTED), F.struct(bare.alias("left"), F.lit(False).alias("found")), innermost)
+    return opened["found"] | opened["left"].rlike(TABLE_LIST) | opened["left"].contains("(")
+
+
 def screen_statements(questions: DataFrame, allowed_tables: list[str] | None = None) -> DataFrame:
     """Label each drafted statement with the first rule it fails, or accepted."""
     reason = screen_statement(F.col("draft_sql"), allowed_tables)

@@ -272,28 +272,24 @@ def late_filed_claims(claims_df: DataFrame, latest_invoices: DataFrame, contract
     )
 
 
-def late_delivery_penalty(contracts: DataFrame, orders: DataFrame, delivered: DataFrame | None = None,
-                          as_of: str = "2026-07-01") -> DataFrame:
+def late_delivery_penalty(contracts: DataFrame, orders: DataFrame, deliveries: DataFrame, as_of: str = "2026-07-01") -> DataFrame:
     """Penalty per purchase order delivered (or still open at ``as_of``) after its need-by date.
 
-    Orders link to their supplier's contract by name.  Each full week of
-    delay costs the contract's rate of the order value, up to the limit that the contract states, if it does.
-    ``delivered`` may give (po_doc_id, delivered_on); without it an order
-    is treated as undelivered at ``as_of``.
+    ``deliveries`` (order_id, contract_id, delivered_on) names the contract that
+    each order was placed under.  Each full week of delay costs that contract's
+    rate of the order value, up to the limit that the contract states, if it
+    does.  Orders without a contract, or under one without such terms, cost nothing.
     """
-    terms = contract_terms(contracts).groupBy("supplier").agg(F.max("penalty_pct").alias("penalty_pct"), F.max("limit_pct").alias("limit_pct"))
-    o = order_terms(orders)
-    if delivered is not None:
-        o = o.join(delivered, "po_doc_id", "left")
-    else:
-        o = o.withColumn("delivered_on", F.lit(None).cast("date"))
+    placed = deliveries.select(F.col("order_id").alias("po_doc_id"), "contract_id", "delivered_on")
+    terms = contract_terms(contracts).select(F.col("doc_id").alias("contract_id"), "penalty_pct", "limit_pct")
     arrived = F.coalesce(F.col("delivered_on"), F.lit(as_of).cast("date"))
     weeks = F.floor(F.datediff(arrived, F.col("need_by")) / 7)
-    j = o.join(terms, o["vendor"] == terms["supplier"], "inner").filter(weeks > 0)
+    late = order_terms(orders).join(placed, "po_doc_id").filter(weeks > 0).join(terms, "contract_id")
     rate = F.least(F.col("penalty_pct") * weeks, F.col("limit_pct"))
-    return j.select(
+    return late.select(
         "po_doc_id",
         "vendor",
+        "contract_id",
         "need_by",
         arrived.alias("delivered_on"),
         weeks.cast("int").alias("weeks_late"),

@@ -1,6 +1,6 @@
 import json
 
-from paperlane.operators import cleaning
+from paperlane.operators import cleaning, profiles
 
 
 def test_screen_statements(spark):
@@ -16,6 +16,12 @@ def test_screen_statements(spark):
         (9, None),
         (10, "SELECT unit_serial FROM secret_table"),
         (11, "SELECT reflect('a','b') FROM claims"),
+        (12, "select * from (select 1 as a) t, payroll"),
+        (13, "select c.a from claims c join findings f on c.a = f.a, payroll"),
+        (14, "select * into copied from claims"),
+        (15, "select a from claims where b in (select b from findings, payroll where a = 1)"),
+        (16, "select a, max(b) from claims join (select a, b from findings where a in (1, 2)) f on claims.a = f.a where c in (1, 2) group by a, c"),
+        (17, "select " + "(" * 20 + "1" + ")" * 20 + " from claims"),
     ]
     df = spark.createDataFrame(rows, "question_id bigint, draft_sql string")
     got = {r.question_id: r.reason for r in cleaning.screen_statements(df).collect()}
@@ -28,6 +34,8 @@ def test_screen_statements(spark):
     assert got[9] == "no statement"
     assert got[10] == "table not open to questions: secret_table"
     assert got[11] == "unknown function: reflect"
+    assert got[12] == got[13] == got[15] == got[17] == "several tables without a join"
+    assert got[14] == "not a query" and got[16] is None
 
 
 def test_scrub_messages(spark):
@@ -52,21 +60,28 @@ def test_unwrap_json_layers(spark):
     obj = {"site": "Plant A", "vendors": ["V"]}
     once = json.dumps(obj)
     rows = [(1, once), (2, json.dumps(once)), (3, json.dumps(json.dumps(once))), (4, "Here it is: " + once),
-            (5, None), (6, "[1, 2]"), (7, json.dumps(json.dumps(json.dumps(json.dumps(once)))))]
+            (5, None), (6, "[1, 2]"), (8, '{"a":1} {"b":2}'), (7, json.dumps(json.dumps(json.dumps(json.dumps(once)))))]
     df = spark.createDataFrame(rows, "profile_id bigint, raw string")
     got = {r.profile_id: (r.layers, r.kind) for r in cleaning.unwrap_json(df).collect()}
     assert got == {1: (1, "object"), 2: (2, "object"), 3: (3, "object"), 4: (0, "string"), 5: (0, None),
-                   6: (1, "array"), 7: (4, "string")}
+                   6: (1, "array"), 7: (4, "string"), 8: (0, "string")}
 
 
-def test_coerce_profiles_defaults(spark):
-    rows = [(1, json.dumps({"vendors": "Solo Vendor", "contract": "prose instead of an object",
-                            "carriers": ["", "  C1  "], "site": ["A", "B"]}))]
-    r = cleaning.coerce_profiles(spark.createDataFrame(rows, "profile_id bigint, raw string")).first()
-    assert r.vendors[0] == "Solo Vendor" and len(r.vendors) == 3
-    assert r.carriers[0] == "C1" and len(r.carriers) == 2
-    assert r.contract.penalty_pct == "5"
-    assert r.type_labels["warranty_claim"] == "Warranty claim"
+def test_profiles_take_one_shape(spark):
+    # Profiles made up for the test.
+    given = {
+        "site": ["Plant A", "Plant B"], "vendors": " Solo ", "line_items": ["pump", "", None, " seal ", "motor"], "carriers": {"a": 1}, "destinations": ["x" * 300],
+        "contract": {"late_delivery_penalty": "5.5% a week", "claim_filing_deadline_days": 4000}, "type_labels": {"marketing": " Ads ", "other": " "}, "narratives": "prose",
+    }
+    rows = [(1, json.dumps(json.dumps(given))), (2, "no JSON"), (3, None), (4, json.dumps({"site": 7, "contract": "prose"})), (5, "[1]"), (6, '{"site":"A"} {"site":"B"}')]
+    got = {r.profile_id: r for r in profiles.coerce_profiles(spark.createDataFrame(rows, "profile_id bigint, raw string")).collect()}
+    r = got[1]
+    assert (r.site, r.vendors, r.line_items, r.carriers, r.destinations) == ("Plant A", ["Solo", "Vendor 2"], ["pump", "seal", "motor"], ["Carrier 1"], ["x" * 100])
+    assert (float(r.penalty_pct), int(r.filing_days), r.type_labels, r.narratives) == (5.5, 90, {"marketing": "Ads"}, {})
+    assert r.replaced == ["vendors", "carriers", "filing_days", "narratives"]
+    assert got[4].site == "7" and "site" not in got[4].replaced
+    for k in (2, 3, 5, 6):
+        assert got[k].replaced == list(profiles.PROFILE) and got[k].site == "Unnamed site"
 
 
 def test_sanitize_html(spark):

@@ -1,11 +1,14 @@
 """Cases in which a lenient reading of text or numbers would give another result.  All rows are made up for the tests."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from paperlane.functions.jsonvals import strict_json
 from paperlane.operators import inference, privacy
 from paperlane.plans import pipeline
+from paperlane.sources.tables import SCHEMAS
 
 
 def test_json_with_anything_after_it_is_no_value(spark):
@@ -31,9 +34,12 @@ def test_labels_of_the_caller_and_late_cues(spark):
         inference.classify_documents(docs, ["Bill of lading"])
 
 
-def test_penalty_is_limited_only_where_the_contract_says_so(spark):
-    texts = [("c1", "Contract\nAda Ltd\nA late delivery penalty of 5% per week applies."), ("c2", "Contract\nBo Ltd\nA late delivery penalty of 5% per week applies, capped at 10%.")]
-    orders = [(f"o{k}", f"Order\nx\nVendor: {v} Ltd\nNeed by: 2026-01-01\nOrder total: $100.00") for k, v in enumerate(("Ada", "Bo"))]
+def test_penalties_follow_the_contract_of_each_order(spark):
+    terms = "Contract\nAda Ltd\nA late delivery penalty of {} per week applies"
+    texts = [("c1", terms.format("5%") + "."), ("c2", terms.format("5%") + ", capped at 10%."), ("c3", terms.format("90%") + "."), ("c4", "Contract\nAda Ltd\nNo terms.")]
+    orders = [(f"o{k}", "Order\nx\nVendor: Ada Ltd\nNeed by: 2026-01-01\nOrder total: $100.00") for k in range(7)]
+    placed = [("o0", "c1", None), ("o1", "c2", None), ("o2", "c4", None), ("o3", None, None), ("o4", "c1", dt.date(2026, 1, 16)), ("o5", "c1", dt.date(2026, 1, 7))]
     frame = lambda rows: spark.createDataFrame(rows, "doc_id string, text string")
-    got = pipeline.late_delivery_penalty(frame(texts), frame(orders), as_of="2026-02-05").collect()
-    assert {r.vendor: float(r.applied_pct) for r in got} == {"Ada Ltd": 25.0, "Bo Ltd": 10.0}
+    deliveries = spark.createDataFrame(placed, SCHEMAS["deliveries"])
+    got = pipeline.late_delivery_penalty(frame(texts), frame(orders), deliveries, as_of="2026-02-05").collect()
+    assert {r.po_doc_id: (r.weeks_late, float(r.applied_pct), float(r.penalty)) for r in got} == {"o0": (5, 25.0, 25.0), "o1": (5, 10.0, 10.0), "o4": (2, 10.0, 10.0)}
