@@ -102,10 +102,8 @@ def train_languages(labelled: DataFrame) -> Regression | None:
     None if nothing is labelled.
     """
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    keyed = labelled.select("lang", F.xxhash64("doc_id").alias("key"))
-    nearest = keyed.withColumn("nth", F.row_number().over(Window.partitionBy("lang").orderBy("key"))).where(F.col("nth") <= TEXTS_PER_LANGUAGE)
-    last = {r["lang"]: r["key"] for r in nearest.groupBy("lang").agg(F.max("key").alias("key")).collect()}
-    if not last:
+    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    if not sizes:
         return None
 
     def add(table: np.ndarray, batch: pa.RecordBatch) -> None:
@@ -115,7 +113,7 @@ def train_languages(labelled: DataFrame) -> Regression | None:
             table[-1] += len(texts)
 
     frequency = counted(labelled.select("text"), (1 << FEATURE_BITS) + 64, add)
-    model = Regression(sorted(last), np.log((frequency[-1] + 1.0) / (frequency[: 1 << FEATURE_BITS] + 1.0)) + 1.0)
+    model = Regression(sorted(sizes), np.log((frequency[-1] + 1.0) / (frequency[: 1 << FEATURE_BITS] + 1.0)) + 1.0)
 
     def pick(batches):
         for batch in batches:
@@ -126,10 +124,16 @@ def train_languages(labelled: DataFrame) -> Regression | None:
                     "own": pa.array([x[0].astype(np.int32) for x in own], pa.list_(pa.int32())), "counts": pa.array([x[1].astype(np.int32) for x in own], pa.list_(pa.int32())),
                 })
 
-    bound = F.element_at(F.create_map(*[F.lit(x) for item in last.items() for x in item]), F.col("lang"))
-    sample = labelled.select("lang", F.xxhash64("doc_id").alias("key"), "text").where(F.col("key") <= bound)
-    rows = sorted(sample.mapInArrow(pick, "lang string, key long, own array<int>, counts array<int>").toArrow().to_pylist(), key=lambda r: (r["key"], r["lang"]))
-    texts = [(own := np.array(r["own"]), model.weigh(own, np.array(r["counts"])), model.languages.index(r["lang"])) for r in rows]
+    # Keys are spread evenly, so those below this bound hold several times the texts that are wanted, and few rows meet in one task.
+    bounds = {language: min(2**63 - 1, -(2**63) + 2**64 * 4 * TEXTS_PER_LANGUAGE // size) for language, size in sizes.items()}
+    bound = F.element_at(F.create_map(*[F.lit(x) for item in bounds.items() for x in item]), F.col("lang"))
+    near = labelled.select("lang", F.xxhash64("doc_id").alias("key"), "text").where(F.col("key") <= bound)
+    sample = near.withColumn("nth", F.row_number().over(Window.partitionBy("lang").orderBy("key"))).where(F.col("nth") <= TEXTS_PER_LANGUAGE)
+    found = sample.mapInArrow(pick, "lang string, key long, own array<int>, counts array<int>").toArrow().combine_chunks().sort_by([("key", "ascending"), ("lang", "ascending")])
+    # The features stay one array each; texts are views of them.
+    own, counts = (found[name].combine_chunks() for name in ("own", "counts"))
+    places, own, counts = own.offsets.to_numpy(), own.values.to_numpy(), counts.values.to_numpy()
+    texts = [(own[a:b], model.weigh(own[a:b], counts[a:b]), model.languages.index(language)) for a, b, language in zip(places, places[1:], found["lang"].to_pylist())]
     model.train([t for k, t in enumerate(texts) if k % 5])
     model.calibrate(texts[::5])
     return model

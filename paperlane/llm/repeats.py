@@ -24,7 +24,7 @@ for each document.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -171,13 +171,13 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Block, pa.
             yield row["block"][0].as_py(), Block(row["docs"][0].values.to_numpy(), row["offsets"][0].values.to_numpy(), data), row
 
 
-def remove_repeats(docs: DataFrame, with_text: bool = False) -> DataFrame:
+def remove_repeats(docs: DataFrame, with_text: bool = False, carried: Sequence[str] = ()) -> DataFrame:
     """Remove from each text of ``docs`` (doc_id, text) what stands in a document with a smaller doc_id.
 
     Texts are judged as UTF-8 bytes and as given, not as left after removal.
     Returns per row doc_id, n_bytes, n_removed, n_spans (runs of removed bytes)
     and kept_sha256; with ``with_text`` also kept, the text that is left, where a
-    character stays unless all its bytes go.  A null text is empty.  Rows that
+    character stays unless all its bytes go, and the columns ``carried``.  A null text is empty.  Rows that
     share a doc_id take nothing from each other.  A row without doc_id loses
     nothing and takes nothing from others.
     """
@@ -188,6 +188,7 @@ def remove_repeats(docs: DataFrame, with_text: bool = False) -> DataFrame:
                 yield pa.RecordBatch.from_pydict({
                     "docs": pa.array([rows["doc_id"].to_numpy()], pa.list_(pa.int64())), "offsets": pa.array([offsets], pa.list_(pa.int64())),
                     "data": pa.array([zstandard.compress(data.tobytes(), 1)], pa.binary()),
+                    "rest": pa.ListArray.from_arrays(pa.array([0, rows.num_rows], pa.int32()), pa.StructArray.from_arrays(rows["rest"].flatten(), fields=list(rows["rest"].type))),
                 })
 
     def anchors(batches):
@@ -259,11 +260,13 @@ def remove_repeats(docs: DataFrame, with_text: bool = False) -> DataFrame:
                     text = own[~whole].tobytes().decode("utf-8", "replace")
                 out.append((b - a, int(cut.sum()), spans, hashlib.sha256(own[~cut].tobytes()).hexdigest(), text))
             columns = [pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string()))]
-            yield pa.RecordBatch.from_arrays([pa.array(block.docs), *columns], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
+            yield pa.RecordBatch.from_arrays([pa.array(block.docs), *columns, *row["rest"][0].values.flatten()[1:]], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept", *carried])
 
-    held = docs.select(F.col("doc_id").cast("long"), "text")
-    blocks = held.where("doc_id is not null").mapInArrow(gather, "docs array<long>, offsets array<long>, data binary")
-    blocks = written(blocks.select(F.monotonically_increasing_id().alias("block"), "*"), "blocks")
+    held = docs.select(F.col("doc_id").cast("long"), "text", F.struct("doc_id", *carried).alias("rest"))
+    kind = held.schema["rest"].dataType.simpleString()
+    whole = held.where("doc_id is not null").mapInArrow(gather, f"docs array<long>, offsets array<long>, data binary, rest array<{kind}>")
+    whole = written(whole.select(F.monotonically_increasing_id().alias("block"), "*"), "blocks")
+    blocks = whole.drop("rest")
     known = blocks.mapInArrow(anchors, "gram long, passage long, doc_id long, block long").repartition("gram")
     known = known.withColumn("first", F.min("doc_id").over(Window.partitionBy("gram", "passage")))
     anchor = Window.partitionBy("gram")
@@ -285,11 +288,12 @@ def remove_repeats(docs: DataFrame, with_text: bool = False) -> DataFrame:
         repeated = single.join(least, "string").where("doc_id > least")
         found = found.unionByName(repeated.groupBy("block", "passage").agg(F.bit_or(F.expr("shiftleft(1L, place)")).alias("bits")))
     found = found.groupBy("block").agg(F.collect_list(F.struct("passage", "bits")).alias("found"))
-    schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept string"
-    out = blocks.join(settled.select("block", "earlier").join(found, "block", "left"), "block", "left").mapInArrow(clean, schema)
+    schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept string" + "".join(f", `{c}` {docs.schema[c].dataType.simpleString()}" for c in carried)
+    out = whole.join(settled.select("block", "earlier").join(found, "block", "left"), "block", "left").mapInArrow(clean, schema)
     text = F.coalesce("text", F.lit(""))
     loose = held.where("doc_id is null").select(
         "doc_id", F.octet_length(text).cast("long").alias("n_bytes"), F.lit(0).cast("long").alias("n_removed"), F.lit(0).cast("long").alias("n_spans"), F.sha2(text, 256).alias("kept_sha256"), text.alias("kept"),
+        *[F.col(f"rest.{c}") for c in carried],
     )
     out = out.unionByName(loose)
     return out if with_text else out.drop("kept")
