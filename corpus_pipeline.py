@@ -37,28 +37,38 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*COLUMNS)
 
 
-def keep_one_of_similar(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near copies.
+def with_own_ids(docs: DataFrame) -> DataFrame:
+    """Add ``row``, which tells rows apart: the doc_id, or a hash of the row where the doc_id is missing or shared.
 
-    Of rows that share a doc_id one stays.  Rows without doc_id all stay.
+    Only exact copies have the same ``row``.
     """
-    kept = ngram_join(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id is null")).select(*COLUMNS)
+    shared = written(docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id", F.lit(True).alias("shared")), "shared-ids")
+    # Between 2**61 and 2**62, so that such rows come after those with ids of their own.
+    hashed = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 3).bitwiseOR(F.lit(1 << 61))
+    return docs.select(*COLUMNS).join(shared, "doc_id", "left").withColumn("row", F.when(F.col("doc_id").isNull() | F.col("shared"), hashed).otherwise(F.col("doc_id"))).drop("shared")
+
+
+def keep_one_of_similar(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Keep the document with the smallest doc_id of each group of near copies; those without an id of their own come last."""
+    docs = with_own_ids(docs)
+    kept = ngram_join(docs.select(F.col("row").alias("doc_id"), "text")).where("doc_id = component_id").select(F.col("doc_id").alias("row"))
+    return docs.join(kept, "row", "left_semi").dropDuplicates(["row"]).select(*COLUMNS)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Take passages that stand in earlier documents out of the texts; what is empty after that goes."""
-    known = docs.where("doc_id is not null")
-    left = remove_repeats(known, with_text=True).where("n_removed = 0 or kept <> ''").select("doc_id", F.col("kept").alias("text"))
-    rest = known.select("doc_id", "lang", "source").dropDuplicates(["doc_id"])
-    out = left.join(rest, "doc_id").withColumn("n_chars", F.length("text").cast("long"))
-    return out.select(*COLUMNS).unionByName(docs.where("doc_id is null").select(*COLUMNS))
+    rows = with_own_ids(docs).select(F.col("row").alias("doc_id"), "text", F.col("doc_id").alias("own_id"), "lang", "source")
+    left = remove_repeats(rows, with_text=True, carried=("own_id", "lang", "source")).where("n_removed = 0 or kept <> ''")
+    return left.select(F.col("own_id").alias("doc_id"), F.col("kept").alias("text"), "lang", "source", F.length("kept").cast("long").alias("n_chars"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that hold benchmark items; rows without doc_id can't be named and stay."""
-    leaks = contaminated(docs, read_table(spark, root, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*COLUMNS)
+    """Drop documents that hold benchmark items."""
+    docs = with_own_ids(docs)
+    found = contaminated(docs.select(F.col("row").alias("doc_id"), "text"), read_table(spark, root, "benchmark"))
+    # Written first, so that Spark knows how few they are and leaves the texts where they lie.
+    leaks = written(found.select(F.col("doc_id").alias("row")).distinct(), "leaks")
+    return docs.join(leaks, "row", "left_anti").select(*COLUMNS)
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
