@@ -40,7 +40,7 @@ GRAM = 24
 #: Depth in bytes up to which suffixes are sorted by multikey quicksort.
 SHALLOW = 16
 #: Bytes of passages that are sorted at once.
-SORTED_BYTES = 8_000_000
+SORTED_BYTES = 3_000_000
 #: Passages of one anchor that are sorted in one task at most.
 SORTED_PASSAGES = 20_000
 
