@@ -8,9 +8,15 @@ shorter context, in which the bytes already ruled out are excluded.  Below the
 empty context all remaining bytes are equally likely.  Each text ends with an
 end symbol, so the scores of all texts add up to one.
 
-The trie is counted over the whole training part and then used unchanged.  A
-branch is kept if it makes up at least 1 / MODEL_SHARE of all bytes, so the
-model that goes to every task is bounded whatever the size of the corpus.
+The trie is counted over the whole training part, keeps every branch and is
+then used unchanged.  It grows with the corpus, so it never travels whole:
+
+1. Every different string of seven symbols is counted once, over all texts.
+2. Strings whose contexts end in the same three symbols need the same part of
+   the trie.  They meet in one task, which works out each one's probability.
+3. Texts are scored in place with the strings that make up at least
+   1 / MODEL_SHARE of all; those are never more than MODEL_SHARE.  Texts look up
+   their other strings by a join, which no frequent string takes part in.
 """
 
 from __future__ import annotations
@@ -19,6 +25,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from paperlane.llm.bytetext import slices, word_hashes
 from paperlane.llm.lookup import Lookup
@@ -27,13 +34,24 @@ from paperlane.llm.storage import written
 ORDER = 6
 END = 256
 SYMBOLS = 257
-#: Rarest branch and word, as a part of all bytes and words, that is sent to every task.
+#: Rarest string and word, as a part of all strings and words, that is sent to every task.
 MODEL_SHARE = 1 << 24
 WORD_SHARE = 1 << 20
 #: The end token's key among word hashes.
 END_WORD = 0
 #: Keys that a task holds before it sums them up; if half of them are left then, it passes them on.
 HELD_KEYS = 3_000_000
+#: Contexts shorter than this are known to every task: at most 257 ** 3 branches.
+SHORT = 3
+#: Strings whose probabilities a task works out at once, if one part of the trie has no more.
+WORKED_KEYS = 1_000_000
+#: Most strings that one row asks for; a long text takes several rows.
+ASKED = 100_000
+
+
+def _tail(symbols: int) -> np.uint64:
+    """Mask of a key's last symbols."""
+    return np.uint64((1 << 9 * symbols) - 1)
 
 
 def _contexts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -52,90 +70,82 @@ def _contexts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     return keys[own], starts[:-1] - ORDER * np.arange(len(sizes))
 
 
+
 def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Counts by distinct key."""
-    key, count = np.concatenate(keys), np.concatenate(counts)
+    """Counts, along the last axis, by distinct key."""
+    key, count = np.concatenate(keys), np.concatenate(counts, axis=-1)
+    if not len(key):
+        return key, count
     order = np.argsort(key, kind="stable")
-    key, count = key[order], count[order]
+    key, count = key[order], count[..., order]
     first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
-    return key[first], np.add.reduceat(count, first)
-
-
-class Trie:
-    """The context trie, as one sorted table of branches for each context length."""
-
-    def __init__(self, keys: np.ndarray, counts: np.ndarray):
-        self.__setstate__((keys, counts))
-
-    def __getstate__(self):
-        return self.given
-
-    def __setstate__(self, given):
-        self.given = given
-        self.levels = []
-        for order in range(ORDER + 1):
-            mask = np.uint64((1 << 9 * (order + 1)) - 1)
-            branch, count = _summed([given[0] & mask], [given[1]]) if len(given[0]) else given
-            first = np.flatnonzero(np.concatenate([[True], (branch[1:] ^ branch[:-1]) >> np.uint64(9) != 0])) if len(branch) else np.zeros(0, np.int64)
-            level = {"context": branch[first] >> np.uint64(9), "count": count}
-            level["n"] = np.add.reduceat(count, first) if len(first) else count
-            level["kinds"] = np.diff(np.concatenate([first, [len(branch)]]))
-            if self.levels and len(first):
-                # How often the shorter context was followed by the symbols known here.
-                above = self.levels[-1]
-                level["known"] = np.add.reduceat(above["count"][np.searchsorted(above["branch"].keys, branch & (mask >> np.uint64(9)))], first)
-            level["branch"] = Lookup(branch, count)
-            self.levels.append(level)
-        top = self.levels[-1]
-        where = np.repeat(np.arange(len(top["n"])), top["kinds"])
-        self.seen = np.log10((top["count"] - 0.5) / top["n"][where]) if len(top["n"]) else np.zeros(0)
-
-    def score(self, keys: np.ndarray) -> np.ndarray:
-        """log10 probability of each key's last symbol after the symbols before it."""
-        at = self.levels[-1]["branch"].find(keys)
-        out = np.zeros(len(keys))
-        hit = at >= 0
-        out[hit] = self.seen[at[hit]]
-        rest = np.flatnonzero(~hit)
-        if len(rest):
-            distinct, back = np.unique(keys[rest], return_inverse=True)
-            out[rest] = self._escaped(distinct)[back]
-        return out
-
-    def _escaped(self, keys: np.ndarray) -> np.ndarray:
-        out = np.zeros(len(keys))
-        open_ = np.arange(len(keys))
-        longer = np.full(len(keys), -1)  # the context, one symbol longer, that was escaped from
-        for order in range(ORDER, -1, -1):
-            level = self.levels[order]
-            if not len(open_) or not len(level["n"]):
-                continue
-            key = keys[open_] & np.uint64((1 << 9 * (order + 1)) - 1)
-            context = key >> np.uint64(9)
-            u = np.minimum(np.searchsorted(level["context"], context), len(level["context"]) - 1)
-            there = level["context"][u] == context
-            n, kinds = level["n"][u].astype(float), level["kinds"][u].astype(float)
-            if order < ORDER:
-                out_of = longer[open_] >= 0
-                child = self.levels[order + 1]
-                v = longer[open_][out_of]
-                n[out_of] -= child["known"][v]
-                kinds[out_of] -= child["kinds"][v]
-            at = level["branch"].find(key)
-            found = at >= 0
-            out[open_[found]] += np.log10((level["count"][at[found]] - 0.5) / n[found])
-            escape = there & ~found & (kinds > 0)
-            out[open_[escape]] += np.log10(0.5 * kinds[escape] / n[escape])
-            longer[open_] = np.where(there, u, -1)
-            open_ = open_[~found]
-        root = self.levels[0]
-        left = SYMBOLS - (int(root["kinds"][0]) if len(root["n"]) else 0)
-        out[open_] -= np.log10(left)
-        return out
+    return key[first], np.add.reduceat(count, first, axis=-1)
+
+
+class Level:
+    """All contexts of one length, with their branches in the order of their keys."""
+
+    def __init__(self, order: int, strings: np.ndarray, counts: np.ndarray, shorter: Level | None):
+        self.branch, self.count = _summed([strings & _tail(order + 1)], [counts])
+        context = self.branch >> np.uint64(9)
+        first = np.flatnonzero(np.concatenate([[True], context[1:] != context[:-1]])) if len(context) else np.zeros(0, np.int64)
+        self.context = context[first]
+        self.kinds = np.diff(np.append(first, len(context)))
+        self.n = np.add.reduceat(self.count, first) if len(first) else self.count
+        if shorter and len(first):
+            # How often the shorter context was followed by the symbols known here.
+            self.known = np.add.reduceat(shorter.count[np.searchsorted(shorter.branch, self.branch & _tail(order))], first)
+
+    @staticmethod
+    def find(sorted_keys: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """Place of each key, or -1."""
+        if not len(sorted_keys):
+            return np.full(len(keys), -1)
+        at = np.minimum(np.searchsorted(sorted_keys, keys), len(sorted_keys) - 1)
+        return np.where(sorted_keys[at] == keys, at, -1)
+
+
+def levels(strings: np.ndarray, counts: np.ndarray, orders: range, shorter: list[Level]) -> list[Level]:
+    """``shorter`` and the levels of ``orders``, counted from the strings of a trie or of a part of it."""
+    out = list(shorter)
+    for order in orders:
+        out.append(Level(order, strings, counts, out[-1] if out else None))
+    return out
+
+
+def log_probabilities(trie: list[Level], keys: np.ndarray) -> np.ndarray:
+    """log10 probability of each key's last symbol after the symbols before it."""
+    out = np.zeros(len(keys))
+    left = np.arange(len(keys))
+    longer = np.full(len(keys), -1)  # the context, one symbol longer, that was escaped from
+    for order in range(ORDER, -1, -1):
+        level = trie[order]
+        if not len(left) or not len(level.n):
+            continue
+        key = keys[left] & _tail(order + 1)
+        u = level.find(level.context, key >> np.uint64(9))
+        n, kinds = level.n[u].astype(float), level.kinds[u].astype(float)
+        escaped = longer[left] >= 0
+        if escaped.any():
+            n[escaped] -= trie[order + 1].known[longer[left][escaped]]
+            kinds[escaped] -= trie[order + 1].kinds[longer[left][escaped]]
+        at = level.find(level.branch, key)
+        found = at >= 0
+        out[left[found]] += np.log10((level.count[at[found]] - 0.5) / n[found])
+        escape = (u >= 0) & ~found & (kinds > 0)
+        out[left[escape]] += np.log10(0.5 * kinds[escape] / n[escape])
+        longer[left] = u
+        left = left[~found]
+    out[left] -= np.log10(SYMBOLS - len(trie[0].branch))
+    return out
 
 
 def corpus_counts(docs: DataFrame) -> DataFrame:
-    """(is_word, key, n) of the words and byte contexts of all given texts."""
+    """(is_word, key, n, uses) of ``docs`` (text, learned).
+
+    Words are those of learned texts.  Strings of seven symbols are those of
+    all texts: n counts them in learned ones, uses in all.
+    """
 
     def count(batches):
         held = {True: ([], []), False: ([], [])}
@@ -143,20 +153,23 @@ def corpus_counts(docs: DataFrame) -> DataFrame:
         def passed_on():
             for is_word, (keys, counts) in held.items():
                 if keys:
-                    key, n = _summed(keys, counts)
+                    key, (n, uses) = _summed(keys, counts)
                     for k in range(0, len(key), 100_000):
                         part = key[k : k + 100_000].view(np.int64)
-                        yield pa.RecordBatch.from_pydict({"is_word": pa.array(np.full(len(part), is_word)), "key": part, "n": n[k : k + 100_000]})
+                        yield pa.RecordBatch.from_pydict({"is_word": pa.array(np.full(len(part), is_word)), "key": part, "n": n[k : k + 100_000], "uses": uses[k : k + 100_000]})
                 keys.clear()
                 counts.clear()
 
         for batch in batches:
             for rows, data, offsets in slices(batch, "text"):
-                words, _ = word_hashes(data, offsets)
-                for is_word, keys in ((True, np.concatenate([words, np.full(rows.num_rows, END_WORD, np.uint64)])), (False, _contexts(data, offsets)[0])):
-                    distinct, n = np.unique(keys, return_counts=True)
+                learned = rows["learned"].to_numpy(zero_copy_only=False)
+                words, sizes = word_hashes(data, offsets)
+                words = np.concatenate([words[np.repeat(learned, sizes)], np.full(learned.sum(), END_WORD, np.uint64)])
+                strings, own = _contexts(data, offsets)[0], np.repeat(learned, np.diff(offsets) + 1)
+                for is_word, keys, times in ((True, words, 1), (False, strings[own], 1), (False, strings[~own], 0)):
+                    distinct, uses = np.unique(keys, return_counts=True)
                     held[is_word][0].append(distinct)
-                    held[is_word][1].append(n)
+                    held[is_word][1].append(np.stack([uses * times, uses]))
                 if sum(len(x) for keys, _ in held.values() for x in keys) > HELD_KEYS:
                     for keys, counts in held.values():
                         key, n = _summed(keys, counts)
@@ -166,19 +179,71 @@ def corpus_counts(docs: DataFrame) -> DataFrame:
         yield from passed_on()
 
     # Tasks have summed their keys already, so another sum before the shuffle would only cost memory.
-    counted = docs.select("text").mapInArrow(count, "is_word boolean, key long, n long").repartition("is_word", "key")
-    return counted.groupBy("is_word", "key").agg(F.sum("n").alias("n"))
+    counted = docs.select("text", "learned").mapInArrow(count, "is_word boolean, key long, n long, uses long").repartition("is_word", "key")
+    return counted.groupBy("is_word", "key").agg(F.sum("n").alias("n"), F.sum("uses").alias("uses"))
+
+
+def string_values(counts: DataFrame) -> DataFrame:
+    """(key, value, uses): log10 probability of the last symbol of every string in ``counts``."""
+    strings = counts.where("not is_word")
+    short = strings.where("n > 0").groupBy(F.col("key").bitwiseAND(int(_tail(SHORT))).alias("key")).agg(F.sum("n").alias("n")).toArrow()
+    known = counts.sparkSession.sparkContext.broadcast((short["key"].to_numpy().view(np.uint64), short["n"].to_numpy()))
 
+    def part(keys: np.ndarray) -> np.ndarray:
+        return (keys >> np.uint64(9)) & _tail(SHORT)
 
-def _common(counts: DataFrame, is_word: bool, total: int, share: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys, in order, and counts of those with at least 1 / share of the total: never more than ``share``."""
-    got = counts.where((F.col("is_word") == is_word) & (F.col("n") >= total / share)).select("key", "n").toArrow()
+    def work_out(batches):
+        shorter = levels(*known.value, range(SHORT), [])
+
+        def valued(keys, n, uses):
+            trie = levels(keys[n > 0], n[n > 0], range(SHORT, ORDER + 1), shorter)
+            value = log_probabilities(trie, keys)
+            for k in range(0, len(keys), 100_000):
+                yield pa.RecordBatch.from_pydict({"key": keys[k : k + 100_000].view(np.int64), "value": value[k : k + 100_000], "uses": uses[k : k + 100_000]})
+
+        held, size, most = [], 0, WORKED_KEYS
+        for batch in batches:
+            held.append([batch["key"].to_numpy().view(np.uint64), batch["n"].to_numpy(), batch["uses"].to_numpy()])
+            size += batch.num_rows
+            if size > most:
+                # The last part of the trie may go on in the next batch.
+                keys, n, uses = (np.concatenate(x) for x in zip(*held))
+                parts = part(keys)
+                cut = len(keys) - int(np.argmax(parts[::-1] != parts[-1])) if parts[0] != parts[-1] else 0
+                if cut:
+                    yield from valued(keys[:cut], n[:cut], uses[:cut])
+                held, size = [[keys[cut:], n[cut:], uses[cut:]]], len(keys) - cut
+                most = max(WORKED_KEYS, 2 * size)
+        if size:
+            yield from valued(*(np.concatenate(x) for x in zip(*held)))
+
+    parts = strings.select("key", "n", "uses", F.shiftrightunsigned("key", 9).bitwiseAND(int(_tail(SHORT))).alias("part"))
+    return parts.repartition("part").sortWithinPartitions("part").select("key", "n", "uses").mapInArrow(work_out, "key long, value double, uses long")
+
+
+def _common(values: DataFrame, total: int, share: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys, in order, and values of those with at least 1 / share of all uses: never more than ``share``."""
+    got = values.where(F.col("uses") >= total / share).select("key", "value").toArrow()
     keys = got["key"].to_numpy().view(np.uint64)
     order = np.argsort(keys)
-    return keys[order], got["n"].to_numpy()[order]
+    return keys[order], got["value"].to_numpy()[order]
 
 
-def score_documents(docs: DataFrame, training: str) -> DataFrame:
+def _sums(table: Lookup, values: np.ndarray, keys: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(number, summed value) of each text's keys in the table; the other keys and each text's number of them."""
+    at = table.find(keys)
+    found, edges = at >= 0, np.concatenate([[0], np.cumsum(sizes)])
+    value = np.zeros(len(keys))
+    value[found] = values[at[found]]
+    number = np.diff(np.concatenate([[0], np.cumsum(found)])[edges])
+    # Summed text by text, so that a text's sum does not depend on its neighbours.
+    summed = np.zeros(len(sizes))
+    full = sizes > 0
+    summed[full] = np.add.reduceat(value, edges[:-1][full]) if full.any() else 0
+    return number, summed, keys[~found], sizes - number
+
+
+def score_documents(docs: DataFrame, training: str, model_share: int = MODEL_SHARE, word_share: int = WORD_SHARE) -> DataFrame:
     """Score every text of ``docs`` (doc_id, text) with a model of those for which ``training`` holds.
 
     ``training`` is a SQL condition; where it is null, a document is not
@@ -187,49 +252,58 @@ def score_documents(docs: DataFrame, training: str) -> DataFrame:
     base_score (word frequencies with one added to each count) and score, the
     PPM model's log10 probability.  A null text is empty and holds just the
     end token.  Without any training text every symbol is equally likely.
-    Repeated rows are each scored; other columns are ignored.
+    Repeated rows are each scored; other columns are ignored.  The shares set
+    how much is sent to every task and change no result.
     """
     docs = docs.select(F.col("doc_id"), "text", F.coalesce(F.expr(training), F.lit(False)).alias("learned"))
-    counts = written(corpus_counts(docs.where("learned")), "counts")
-    totals = {r["is_word"]: r for r in counts.groupBy("is_word").agg(F.sum("n").alias("n"), F.count("*").alias("kinds")).collect()}
-    tokens, kinds, symbols = (totals[True]["n"], totals[True]["kinds"], totals[False]["n"]) if totals else (0, 0, 0)
-    spark = docs.sparkSession
-    trie = spark.sparkContext.broadcast(Trie(*_common(counts, False, symbols, MODEL_SHARE)))
-    often = spark.sparkContext.broadcast(_common(counts, True, tokens, WORD_SHARE))
+    counts = written(corpus_counts(docs), "counts")
+    totals = {r["is_word"]: r for r in counts.groupBy("is_word").agg(F.sum("uses").alias("uses"), F.count("*").alias("kinds")).collect()}
+    tokens, kinds = (totals[True]["uses"], totals[True]["kinds"]) if True in totals else (0, 0)
+    symbols = totals[False]["uses"] if False in totals else 0
+    strings = written(string_values(counts), "strings")
+    words = counts.where("is_word").select("key", F.log10(F.col("n") + 1).alias("value"), "uses")
+    send = docs.sparkSession.sparkContext.broadcast
+    often, usual = send(_common(strings, symbols, model_share)), send(_common(words, tokens, word_share))
 
     def score(batches):
-        model, (keys, n) = trie.value, often.value
-        common, logs = Lookup(keys, n), np.log10(n + 1.0)
+        (keys, chances), (tokens, logs) = often.value, usual.value
+        # Spark joins on what is not found here.
+        common, known = Lookup(keys, chances), Lookup(tokens, logs)
         for batch in batches:
             for rows, data, offsets in slices(batch, "text"):
-                contexts, firsts = _contexts(data, offsets)
-                words, sizes = word_hashes(data, offsets)
-                at = common.find(words)
-                edges = np.concatenate([[0], np.cumsum(sizes)])
-                both = np.stack([np.where(at >= 0, logs[at], 0.0), at >= 0]) if len(n) else np.zeros((2, len(words)))
-                sums = np.concatenate([np.zeros((2, 1)), np.cumsum(both, axis=1)], axis=1)
-                own = sums[:, edges[1:]] - sums[:, edges[:-1]]
-                rare = np.concatenate([[0], np.cumsum(at < 0)])[edges].astype(np.int32)
+                hashes, sizes = word_hashes(data, offsets)
+                n_known, base, new, n_new = _sums(known, logs, hashes, sizes)
+                _, total, rare, n_rare = _sums(common, chances, _contexts(data, offsets)[0], np.diff(offsets) + 1)
                 yield pa.RecordBatch.from_pydict({
-                    "doc_id": rows["doc_id"], "learned": rows["learned"], "n_tokens": pa.array(sizes + 1, pa.int64()),
-                    "n_common": own[1].astype(np.int64), "common_sum": own[0],
-                    "rare": pa.ListArray.from_arrays(pa.array(rare), pa.array(words[at < 0].view(np.int64))),
-                    "score": np.add.reduceat(model.score(contexts), firsts),
+                    "row": rows["row"], "doc_id": rows["doc_id"], "learned": rows["learned"], "n_tokens": pa.array(sizes + 1, pa.int64()),
+                    "n_known": n_known, "base": base, "score": total, "is_word": pa.nulls(rows.num_rows, pa.bool_()), "keys": pa.nulls(rows.num_rows, pa.list_(pa.int64())),
                 })
+                for is_word, asked, each in ((True, new, n_new), (False, rare, n_rare)):
+                    # Pieces of a text's keys, none longer than ASKED.
+                    pieces = -(-each // ASKED)
+                    row = np.repeat(np.arange(len(each)), pieces)
+                    nth = np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+                    ends = np.append((np.cumsum(each) - each)[row] + nth * ASKED, len(asked)).astype(np.int32)
+                    yield pa.RecordBatch.from_pydict({
+                        "row": rows["row"].take(pa.array(row)), **{x: pa.nulls(len(row), t) for x, t in empty.items()},
+                        "is_word": np.full(len(row), is_word), "keys": pa.ListArray.from_arrays(pa.array(ends), pa.array(asked.view(np.int64))),
+                    })
 
-    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, learned boolean, n_tokens long, n_common long, common_sum double, rare array<long>, score double"
-    scored = written(docs.mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()), "scored")
-    known = counts.where("is_word").select(F.col("key").alias("word"), "n")
-    rare = (
-        scored.select("row", F.explode("rare").alias("word")).join(known, "word")
-        .groupBy("row").agg(F.sum(F.log10(F.col("n") + 1)).alias("rare_sum"), F.count("*").alias("n_rare"))
+    id_type = docs.schema["doc_id"].dataType
+    empty = {"doc_id": to_arrow_type(id_type), "learned": pa.bool_(), "n_tokens": pa.int64(), "n_known": pa.int64(), "base": pa.float64(), "score": pa.float64()}
+    schema = f"row long, doc_id {id_type.simpleString()}, learned boolean, n_tokens long, n_known long, base double, score double, is_word boolean, keys array<long>"
+    scored = written(docs.withColumn("row", F.monotonically_increasing_id()).mapInArrow(score, schema), "scored")
+    values = strings.select(F.lit(False).alias("is_word"), "key", "value").unionByName(words.select(F.lit(True).alias("is_word"), "key", "value"))
+    asked = scored.where("is_word is not null").select("row", "is_word", F.explode("keys").alias("key"))
+    found = asked.join(values, ["is_word", "key"]).groupBy("row").agg(
+        F.count_if("is_word").alias("more_known"), F.sum(F.when(F.col("is_word"), F.col("value"))).alias("more_base"), F.sum(F.when(~F.col("is_word"), F.col("value"))).alias("more_score")
     )
     ends = counts.where(f"is_word and key = {END_WORD}").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     end_known, end_log = int(ends > 0), float(np.log10(ends + 1))
-    return scored.join(rare, "row", "left").select(
-        "doc_id", (~F.col("learned")).alias("held_out"), "n_tokens",
-        (F.col("n_common") + F.coalesce("n_rare", F.lit(0)) + end_known).alias("n_known"),
+    plus = lambda one, more: F.col(one) + F.coalesce(more, F.lit(0))
+    return scored.where("is_word is null").join(found, "row", "left").select(
+        "doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", (plus("n_known", "more_known") + end_known).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("common_sum") + F.coalesce("rare_sum", F.lit(0.0)) + end_log - F.col("n_tokens") * float(np.log10(tokens + kinds + 1))).alias("base_score"),
-        "score",
+        (plus("base", "more_base") + end_log - F.col("n_tokens") * float(np.log10(tokens + kinds + 1))).alias("base_score"),
+        plus("score", "more_score").alias("score"),
     )

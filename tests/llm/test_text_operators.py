@@ -1,10 +1,12 @@
 """Text operators against plain versions, on small rows made up for the tests."""
 
 import hashlib
+import math
 import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import pytest
 from tokenizers import Tokenizer
@@ -134,6 +136,46 @@ def test_scores_favour_what_was_learned(spark, docs, rows):
     assert none.train_tokens == 0 and none.score == pytest.approx(-2.40993, abs=1e-4)  # one of 257 symbols
 
 
+def plain_ppm(texts, text):
+    """log10 probability of a text by a dictionary of contexts."""
+    follow = {}
+    symbols = lambda x: [256] * 6 + list((x or "").encode()) + [256]
+    for x in map(symbols, texts):
+        for at in range(6, len(x)):
+            for k in range(7):
+                own = follow.setdefault(tuple(x[at - k : at]), {})
+                own[x[at]] = own.get(x[at], 0) + 1
+    out, x = 0.0, symbols(text)
+    for at in range(6, len(x)):
+        gone = set()
+        for k in range(6, -1, -1):
+            seen = {s: n for s, n in follow.get(tuple(x[at - k : at]), {}).items() if s not in gone}
+            if x[at] in seen:
+                out += math.log10((seen[x[at]] - 0.5) / sum(seen.values()))
+                break
+            if seen:
+                out += math.log10(0.5 * len(seen) / sum(seen.values()))
+                gone |= set(seen)
+        else:
+            out -= math.log10(257 - len(gone))
+    return out
+
+
+@pytest.mark.parametrize("share", [1, 2000, 1 << 24])
+def test_scores_equal_a_plain_model_whatever_is_sent_to_tasks(docs, rows, share, monkeypatch):
+    monkeypatch.setattr("paperlane.llm.ppm.ASKED", 1000)
+    learned = [t for i, t, *_ in rows if i is not None and i % 3 != 1]
+    words = Counter(w for t in learned for w in [*re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")), None])
+    got = score_documents(docs, "doc_id % 3 <> 1", share, share).collect()
+    assert len(got) == len(rows)
+    texts = {i: t for i, t, *_ in rows}
+    for r in got:
+        own = [*re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), texts[r.doc_id] or "")), None]
+        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(w in words for w in own), words.total())
+        assert r.base_score == pytest.approx(sum(math.log10((words[w] + 1) / (words.total() + len(words) + 1)) for w in own))
+        assert r.score == pytest.approx(plain_ppm(learned, texts[r.doc_id]))
+
+
 def test_leaks_are_found_with_changed_words(spark):
     item = prose(9, 40)
     changed = item.split()
