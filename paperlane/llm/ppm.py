@@ -37,10 +37,10 @@ SYMBOLS = 257
 #: Rarest string and word, as a part of all strings and words, that is sent to every task.
 MODEL_SHARE = 1 << 24
 WORD_SHARE = 1 << 20
-#: The end token's key among word hashes.
-END_WORD = 0
+#: Words share one key space with strings, which never set the highest bit; this alone is the end token.
+WORD = np.uint64(1 << 63)
 #: Keys that a task holds before it sums them up; if half of them are left then, it passes them on.
-HELD_KEYS = 3_000_000
+HELD_KEYS = 5_000_000
 #: Contexts shorter than this are known to every task: at most 257 ** 3 branches.
 SHORT = 3
 #: Strings whose probabilities a task works out at once, if one part of the trie has no more.
@@ -141,51 +141,47 @@ def log_probabilities(trie: list[Level], keys: np.ndarray) -> np.ndarray:
 
 
 def corpus_counts(docs: DataFrame) -> DataFrame:
-    """(is_word, key, n, uses) of ``docs`` (text, learned).
+    """(key, n, others) of ``docs`` (text, learned): how often learned and other texts hold a string or word.
 
-    Words are those of learned texts.  Strings of seven symbols are those of
-    all texts: n counts them in learned ones, uses in all.
+    Words, whose keys are negative, are counted in learned texts only.
     """
 
     def count(batches):
-        held = {True: ([], []), False: ([], [])}
+        held = ([], [])
 
         def passed_on():
-            for is_word, (keys, counts) in held.items():
-                if keys:
-                    key, (n, uses) = _summed(keys, counts)
-                    for k in range(0, len(key), 100_000):
-                        part = key[k : k + 100_000].view(np.int64)
-                        yield pa.RecordBatch.from_pydict({"is_word": pa.array(np.full(len(part), is_word)), "key": part, "n": n[k : k + 100_000], "uses": uses[k : k + 100_000]})
-                keys.clear()
-                counts.clear()
+            if held[0]:
+                key, (n, others) = _summed(*held)
+                for k in range(0, len(key), 100_000):
+                    yield pa.RecordBatch.from_pydict({"key": key[k : k + 100_000].view(np.int64), "n": n[k : k + 100_000], "others": others[k : k + 100_000]})
+            for x in held:
+                x.clear()
 
         for batch in batches:
             for rows, data, offsets in slices(batch, "text"):
                 learned = rows["learned"].to_numpy(zero_copy_only=False)
                 words, sizes = word_hashes(data, offsets)
-                words = np.concatenate([words[np.repeat(learned, sizes)], np.full(learned.sum(), END_WORD, np.uint64)])
                 strings, own = _contexts(data, offsets)[0], np.repeat(learned, np.diff(offsets) + 1)
-                for is_word, keys, times in ((True, words, 1), (False, strings[own], 1), (False, strings[~own], 0)):
-                    distinct, uses = np.unique(keys, return_counts=True)
-                    held[is_word][0].append(distinct)
-                    held[is_word][1].append(np.stack([uses * times, uses]))
-                if sum(len(x) for keys, _ in held.values() for x in keys) > HELD_KEYS:
-                    for keys, counts in held.values():
-                        key, n = _summed(keys, counts)
-                        keys[:], counts[:] = [key], [n]
-                    if sum(len(keys[0]) for keys, _ in held.values()) > HELD_KEYS // 2:
+                ends = np.full(learned.sum(), WORD)
+                for keys, kind in ((np.concatenate([strings[own], words[np.repeat(learned, sizes)] | WORD, ends]), 0), (strings[~own], 1)):
+                    distinct, n = np.unique(keys, return_counts=True)
+                    held[0].append(distinct)
+                    held[1].append(np.stack([n * (kind == 0), n * (kind == 1)]))
+                if sum(map(len, held[0])) > HELD_KEYS:
+                    key, n = _summed(*held)
+                    held[0][:], held[1][:] = [key], [n]
+                    if len(key) > HELD_KEYS // 2:
                         yield from passed_on()
         yield from passed_on()
 
     # Tasks have summed their keys already, so another sum before the shuffle would only cost memory.
-    counted = docs.select("text", "learned").mapInArrow(count, "is_word boolean, key long, n long, uses long").repartition("is_word", "key")
-    return counted.groupBy("is_word", "key").agg(F.sum("n").alias("n"), F.sum("uses").alias("uses"))
+    counted = docs.select("text", "learned").mapInArrow(count, "key long, n long, others long").repartition("key")
+    return counted.groupBy("key").agg(F.sum("n").alias("n"), F.sum("others").alias("others"))
 
 
 def string_values(counts: DataFrame) -> DataFrame:
     """(key, value, uses): log10 probability of the last symbol of every string in ``counts``."""
-    strings = counts.where("not is_word")
+    strings = counts.where("key >= 0").select("key", "n", (F.col("n") + F.col("others")).alias("uses"))
     short = strings.where("n > 0").groupBy(F.col("key").bitwiseAND(int(_tail(SHORT))).alias("key")).agg(F.sum("n").alias("n")).toArrow()
     known = counts.sparkSession.sparkContext.broadcast((short["key"].to_numpy().view(np.uint64), short["n"].to_numpy()))
 
@@ -257,11 +253,11 @@ def score_documents(docs: DataFrame, training: str, model_share: int = MODEL_SHA
     """
     docs = docs.select(F.col("doc_id"), "text", F.coalesce(F.expr(training), F.lit(False)).alias("learned"))
     counts = written(corpus_counts(docs), "counts")
-    totals = {r["is_word"]: r for r in counts.groupBy("is_word").agg(F.sum("uses").alias("uses"), F.count("*").alias("kinds")).collect()}
+    totals = {r["is_word"]: r for r in counts.groupBy((F.col("key") < 0).alias("is_word")).agg(F.sum(F.col("n") + F.col("others")).alias("uses"), F.count("*").alias("kinds")).collect()}
     tokens, kinds = (totals[True]["uses"], totals[True]["kinds"]) if True in totals else (0, 0)
     symbols = totals[False]["uses"] if False in totals else 0
     strings = written(string_values(counts), "strings")
-    words = counts.where("is_word").select("key", F.log10(F.col("n") + 1).alias("value"), "uses")
+    words = counts.where("key < 0").select("key", F.log10(F.col("n") + 1).alias("value"), F.col("n").alias("uses"))
     send = docs.sparkSession.sparkContext.broadcast
     often, usual = send(_common(strings, symbols, model_share)), send(_common(words, tokens, word_share))
 
@@ -272,13 +268,13 @@ def score_documents(docs: DataFrame, training: str, model_share: int = MODEL_SHA
         for batch in batches:
             for rows, data, offsets in slices(batch, "text"):
                 hashes, sizes = word_hashes(data, offsets)
-                n_known, base, new, n_new = _sums(known, logs, hashes, sizes)
+                n_known, base, new, n_new = _sums(known, logs, hashes | WORD, sizes)
                 _, total, rare, n_rare = _sums(common, chances, _contexts(data, offsets)[0], np.diff(offsets) + 1)
                 yield pa.RecordBatch.from_pydict({
                     "row": rows["row"], "doc_id": rows["doc_id"], "learned": rows["learned"], "n_tokens": pa.array(sizes + 1, pa.int64()),
-                    "n_known": n_known, "base": base, "score": total, "is_word": pa.nulls(rows.num_rows, pa.bool_()), "keys": pa.nulls(rows.num_rows, pa.list_(pa.int64())),
+                    "n_known": n_known, "base": base, "score": total, "keys": pa.nulls(rows.num_rows, pa.list_(pa.int64())),
                 })
-                for is_word, asked, each in ((True, new, n_new), (False, rare, n_rare)):
+                for asked, each in ((new, n_new), (rare, n_rare)):
                     # Pieces of a text's keys, none longer than ASKED.
                     pieces = -(-each // ASKED)
                     row = np.repeat(np.arange(len(each)), pieces)
@@ -286,22 +282,22 @@ def score_documents(docs: DataFrame, training: str, model_share: int = MODEL_SHA
                     ends = np.append((np.cumsum(each) - each)[row] + nth * ASKED, len(asked)).astype(np.int32)
                     yield pa.RecordBatch.from_pydict({
                         "row": rows["row"].take(pa.array(row)), **{x: pa.nulls(len(row), t) for x, t in empty.items()},
-                        "is_word": np.full(len(row), is_word), "keys": pa.ListArray.from_arrays(pa.array(ends), pa.array(asked.view(np.int64))),
+                        "keys": pa.ListArray.from_arrays(pa.array(ends), pa.array(asked.view(np.int64))),
                     })
 
     id_type = docs.schema["doc_id"].dataType
     empty = {"doc_id": to_arrow_type(id_type), "learned": pa.bool_(), "n_tokens": pa.int64(), "n_known": pa.int64(), "base": pa.float64(), "score": pa.float64()}
-    schema = f"row long, doc_id {id_type.simpleString()}, learned boolean, n_tokens long, n_known long, base double, score double, is_word boolean, keys array<long>"
+    schema = f"row long, doc_id {id_type.simpleString()}, learned boolean, n_tokens long, n_known long, base double, score double, keys array<long>"
     scored = written(docs.withColumn("row", F.monotonically_increasing_id()).mapInArrow(score, schema), "scored")
-    values = strings.select(F.lit(False).alias("is_word"), "key", "value").unionByName(words.select(F.lit(True).alias("is_word"), "key", "value"))
-    asked = scored.where("is_word is not null").select("row", "is_word", F.explode("keys").alias("key"))
-    found = asked.join(values, ["is_word", "key"]).groupBy("row").agg(
-        F.count_if("is_word").alias("more_known"), F.sum(F.when(F.col("is_word"), F.col("value"))).alias("more_base"), F.sum(F.when(~F.col("is_word"), F.col("value"))).alias("more_score")
+    asked = scored.where("keys is not null").select("row", F.explode("keys").alias("key"))
+    is_word = F.col("key") < 0
+    found = asked.join(strings.select("key", "value").unionByName(words.select("key", "value")), "key").groupBy("row").agg(
+        F.count_if(is_word).alias("more_known"), F.sum(F.when(is_word, F.col("value"))).alias("more_base"), F.sum(F.when(~is_word, F.col("value"))).alias("more_score")
     )
-    ends = counts.where(f"is_word and key = {END_WORD}").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    ends = counts.where(F.col("key") == int(WORD.view(np.int64))).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     end_known, end_log = int(ends > 0), float(np.log10(ends + 1))
     plus = lambda one, more: F.col(one) + F.coalesce(more, F.lit(0))
-    return scored.where("is_word is null").join(found, "row", "left").select(
+    return scored.where("keys is null").join(found, "row", "left").select(
         "doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", (plus("n_known", "more_known") + end_known).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
         (plus("base", "more_base") + end_log - F.col("n_tokens") * float(np.log10(tokens + kinds + 1))).alias("base_score"),
