@@ -28,6 +28,7 @@ from paperlane.operators import (
     profiles,
     retrieval,
     runlog,
+    suppliers,
 )
 from paperlane.sources import inbox as inbox_src
 from paperlane.sources import sinks
@@ -603,6 +604,59 @@ def late_delivery_penalty(spark, root, as_of: str = "2026-07-01"):
     return pipeline.late_delivery_penalty(contracts, orders, _t(spark, root, "deliveries"), as_of)
 
 
+def build_review_queue(spark, root):
+    """Claims, contracts, defect rates and repeated invoices that wait for a person, in one queue."""
+    typed, no_amount = claims_table(spark, root), F.lit(None).cast("decimal(18,2)").alias("amount")
+
+    def matters(rows, doc_id, finding, amount=no_amount):
+        return rows.select(F.col(doc_id).alias("doc_id"), F.lit(finding).alias("finding"), F.lit("MEDIUM").alias("severity"), amount)
+
+    audited = claims.audit_claims(typed).join(typed.select("doc_id", F.col("claim_amount").alias("amount")), "doc_id")
+    clauses = missing_clause_contracts(spark, root).select("doc_id").distinct()
+    defects = inspection_rollup(spark, root).where("production_line is not null and rate_pct > 4").select("report_id").distinct()
+    repeated = suppliers.repeated_invoices(duplicate_invoices(spark, root)).join(invoices_table(spark, root).select("doc_id", "total"), "doc_id")
+    queue = (
+        audited.select("doc_id", "finding", "severity", "amount")
+        .unionByName(matters(clauses, "doc_id", "Missing clause"))
+        .unionByName(matters(defects, "report_id", "Defect rate outside control limits"))
+        .unionByName(matters(repeated, "doc_id", "Duplicate invoice", F.col("total").alias("amount")))
+    )
+    return cases.review_queue(queue, _t(spark, root, "case_actions"))
+
+
+def score_suppliers(spark, root):
+    """Billing, repeated and wrong invoices, late deliveries and warranty exposure per supplier."""
+    from paperlane.plans import pipeline
+
+    docs = _reused(parsed_of_type(spark, root, ["supplier_contract", "purchase_order"]))
+    orders, deliveries = docs.where("doc_type = 'purchase_order'"), _t(spark, root, "deliveries")
+    penalties = pipeline.late_delivery_penalty(docs.where("doc_type = 'supplier_contract'"), orders, deliveries)
+    latest = latest_invoices(spark, root)
+    return suppliers.score_suppliers(
+        invoices_table(spark, root), invoices.reconcile_invoices(latest), duplicate_invoices(spark, root),
+        pipeline.order_terms(orders), deliveries, penalties, claims_table(spark, root), latest,
+    )
+
+
+def pay_invoices(spark, root, out: str | None = None):
+    """The payment list; ``out`` gets it in place of the last one, with the penalties that found no later invoice."""
+    out = out or work_dir(spark, "pay_invoices")
+    checks, held = invoices.reconcile_invoices(latest_invoices(spark, root)), hold_invoices_for_open_claims(spark, root)
+    decided = _reused(suppliers.decide_payments(invoices_table(spark, root), checks, duplicate_invoices(spark, root), held))
+    placed = _reused(suppliers.place_penalties(decided, late_delivery_penalty(spark, root)))
+    sinks.write_snapshot(placed.where("doc_id is null").drop("doc_id"), f"{out}/open_penalties")
+    return _filed(suppliers.payment_list(decided, placed), f"{out}/payments")
+
+
+def recover_warranty_costs(spark, root, out: str | None = None):
+    """Paid warranty claims that a component's supplier has to bear; ``out`` also gets the amounts per supplier."""
+    out = out or work_dir(spark, "recover_warranty_costs")
+    contracts = parsed_of_type(spark, root, ["supplier_contract"])
+    recovered = _filed(suppliers.recover_warranty_costs(claims_table(spark, root), latest_invoices(spark, root), contracts), f"{out}/claims")
+    sinks.write_snapshot(suppliers.recoverable_by_supplier(recovered), f"{out}/by_supplier")
+    return recovered
+
+
 def late_filed_claims(spark, root):
     """Claims filed after their supplier contract's claim filing window."""
     from paperlane.plans import pipeline

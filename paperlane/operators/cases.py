@@ -140,6 +140,21 @@ def case_decisions(actions: DataFrame) -> DataFrame:
     ).withColumn("status", lookup(policy.ACTION_STATUS, F.col("last_action")))
 
 
+def review_queue(matters: DataFrame, actions: DataFrame) -> DataFrame:
+    """Every matter (doc_id, finding, severity, amount) that still waits for a person, the gravest first.
+
+    A matter is a case like any other: the decision log may have settled it.
+    Without a decision it is open.
+    """
+    opened = matters.select(
+        "doc_id", "finding", slug(F.concat_ws("-", "doc_id", "finding"), 80).alias("case_id"), "severity",
+        F.coalesce("amount", F.lit(0)).cast("decimal(18,2)").alias("amount"), F.lit("open").alias("status"),
+    )
+    waiting = apply_actions(opened, actions).where(F.col("status").isin("open", "escalated"))
+    order = [(F.col("severity") == "HIGH").desc(), F.col("amount").desc(), F.col("doc_id").asc(), F.col("finding").asc()]
+    return global_positions(waiting.select("doc_id", "finding", "case_id", "severity", "amount", "status"), order, "queue_pos")
+
+
 def apply_actions(cases: DataFrame, actions: DataFrame) -> DataFrame:
     """Cases with status, last action time, count and trail from the decision log.
 
