@@ -41,10 +41,12 @@ NOTICES = {
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
     "CC0-1.0": ["This work has been dedicated to the public domain under CC0 1.0."],
 }
+#: The one-line tag that source files carry, before the identifier.
+TAG = "SPDX-License-Identifier: "
 #: A passage with none of these can't be a notice.
 CUE = r"(?i)licen[sc]e|released\s+under|subject\s+to\s+the\s+terms|public\s+domain|redistribution\s+and\s+use"
 #: Words of a notice that say nothing about which license it is.
-COMMON_WORDS = frozenset("a an the this that is are has been to of under and or in by for with work software project program code source form released licensed license dedicated subject terms version v new international public".split())
+COMMON_WORDS = frozenset("a an the this that is are has been to of under and or in by for with work software project program code source form released licensed license dedicated subject terms version v new international public spdx identifier".split())
 WORDS = re.compile(r"\w+(?:\.\d+)*")
 PASSAGES = re.compile(r"[\r\n\f]+|(?<=[.!?])\s+(?=[A-Z])")
 #: Neighbouring lines that a wrapped notice may take, as places around the line with the cue.
@@ -62,17 +64,30 @@ class Templates:
         self.plain = zstandard.ZstdCompressor(level=3, write_content_size=False)
         self.all = []
         for name, texts in notices.items():
-            for text in texts:
+            for text in (*texts, TAG + name):
                 known = zstandard.ZstdCompressionDict(text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
                 words = WORDS.findall(text.lower())
                 self.all.append((name, zstandard.ZstdCompressor(level=3, dict_data=known, write_content_size=False, write_dict_id=False), words))
 
-    def match(self, passage: str) -> tuple[str, float, list[str], list[str]] | None:
-        """(license, part of the size saved, template words that are missing, other words within the notice)."""
+    def match(self, passage: str) -> list[tuple[str, float, list[str], list[str]]]:
+        """(license, part of the size saved, template words that are missing, other words within the notice) of each license named.
+
+        Once a license is found, its name is cut out and the rest is compared again.
+        """
+        found = []
+        while best := self._likeliest(passage):
+            *notice, (start, end) = best
+            found.append(tuple(notice))
+            passage = passage[:start] + passage[end:]
+        return found
+
+    def _likeliest(self, passage: str) -> tuple[str, float, list[str], list[str], tuple[int, int]] | None:
+        """The license that fits best, with the place of its name in the passage."""
         raw = passage.encode()
         alone = len(self.plain.compress(raw))
         ranked = sorted(((1 - len(c.compress(raw)) / alone, name, words) for name, c, words in self.all), key=lambda x: (-x[0], x[1]))
-        own = WORDS.findall(passage.lower())
+        places = list(WORDS.finditer(passage))
+        own = [m[0].lower() for m in places]
         for saved, name, words in ranked:
             same = [b for b in SequenceMatcher(None, own, words, autojunk=False).get_matching_blocks() if b.size]
             if not same:
@@ -82,7 +97,8 @@ class Templates:
             missing = [w for k, w in enumerate(words) if k not in kept]
             extra = [own[k] for k in range(min(held), max(held)) if k not in held]
             if all(w in COMMON_WORDS for w in missing + extra) and len(missing) + len(extra) <= max(1, len(words) // 3):
-                return name, saved, missing, extra
+                told = min(k for k in held if own[k] not in COMMON_WORDS)
+                return name, saved, missing, extra, (places[told].start(), places[max(held)].end())
         return None
 
 
@@ -154,7 +170,7 @@ def license_texts() -> dict[str, str]:
 
 
 def license_notices(docs: DataFrame, notices: Mapping[str, list[str]] = NOTICES, cue: str = CUE) -> DataFrame:
-    """The license notices and license texts in the whole texts of ``docs`` (doc_id, text).
+    """The license notices, identifier tags and license texts in the whole texts of ``docs`` (doc_id, text).
 
     Returns one row per document and notice: doc_id, license, passage (the line
     or sentence, or the joined lines of a wrapped notice or a license text), saved (the part of its compressed size that the template
@@ -182,7 +198,7 @@ def license_notices(docs: DataFrame, notices: Mapping[str, list[str]] = NOTICES,
                     used.update(range(first, last + 1))
                     out.append((row, *found))
                 alone = {k: found for k in cued if k not in used and (found := match(parts[k]))}
-                out.extend((row, parts[k], *found) for k, found in alone.items())
+                out.extend((row, parts[k], *notice) for k, found in alone.items() for notice in found)
                 used.update(alone)
                 # Only line breaks are joined; sentences of one line stand for themselves.
                 wraps = [False, *(text[a:b].strip(" \t") in ("\n", "\r\n", "\r") for a, b in breaks)]
@@ -192,7 +208,7 @@ def license_notices(docs: DataFrame, notices: Mapping[str, list[str]] = NOTICES,
                         if lines[0] >= 0 and lines[-1] < len(parts) and all(wraps[n] for n in lines[1:]) and not used.intersection(lines):
                             passage = " ".join(parts[n] for n in lines)
                             if found := match(passage):
-                                out.append((row, passage, *found))
+                                out.extend((row, passage, *notice) for notice in found)
                                 used.update(lines)
             if out:
                 row, passage, name, saved, missing, extra = zip(*out)

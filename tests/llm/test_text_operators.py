@@ -16,7 +16,7 @@ from paperlane.llm.components import components
 from paperlane.llm.decontaminate import contaminated
 from paperlane.llm.langid import identify_languages
 from paperlane.llm.lengths import at_limits, context_limits, length_quantile
-from paperlane.llm.licenses import license_notices, license_texts
+from paperlane.llm.licenses import NOTICES, license_notices, license_texts
 from paperlane.llm.overlap import ngram_join
 from paperlane.llm.packing import pack_documents
 from paperlane.llm.ppm import score_documents
@@ -210,6 +210,16 @@ def test_licenses_are_told_apart(spark):
     assert {(r.doc_id, r.license) for r in got} == {(0, "MIT"), (1, "GPL-2.0")}
 
 
+def test_tags_and_several_licenses_in_one_sentence(spark):
+    names = [*NOTICES]
+    texts = [(f"/* SPDX-License-Identifier: {name} */\nint x;", {name}) for name in names] + [
+        ("# SPDX-License-Identifier: MIT OR Apache-2.0", {"MIT", "Apache-2.0"}), ("// SPDX-License-Identifier: GPL-2.0-or-later", {"GPL-2.0"}),
+        ("Dual licensed under the MIT License and the Apache License, Version 2.0.", {"MIT", "Apache-2.0"}), ("SPDX-License-Identifier: Unknown-1.0", set()),
+    ]
+    got = license_notices(spark.createDataFrame([(k, t) for k, (t, _) in enumerate(texts)], "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.license) for r in got) == sorted((k, name) for k, (_, found) in enumerate(texts) for name in found)
+
+
 def test_license_texts_and_wrapped_notices(spark):
     texts = license_texts()
     rows = [(name, f"{prose(1, 30)}\n\nCopyright (c) 2020 Ada Example\n\n{text}\n{prose(2, 30)}") for name, text in texts.items()]
