@@ -48,18 +48,24 @@ def domain_documents(routed: DataFrame) -> DataFrame:
 
 
 def page_terms(pages: DataFrame) -> DataFrame:
-    """Posting rows (domain, term, doc_id, page, tf, page_terms) from page texts."""
-    tokens = pages.select(
-        "domain",
-        "doc_id",
-        "page",
-        F.regexp_extract_all(F.lower("page_text"), F.lit(TERM_PATTERN), 0).alias("terms"),
-    ).withColumn("page_terms", F.size("terms").cast("int"))
+    """Posting rows (domain, term, doc_id, page, tf, page_terms) from page texts, each page given once.
+
+    A page's terms are counted where the page is read, so postings are neither
+    held in memory nor shuffled: its terms are sorted, and a term occurs as
+    often as it is places to the next one.
+    """
+    sorted_terms = F.sort_array(F.regexp_extract_all(F.lower("page_text"), F.lit(TERM_PATTERN), 0))
+    tokens = pages.select("domain", "doc_id", "page", sorted_terms.alias("terms"))
+    placed = F.transform("terms", lambda term, at: F.struct(term.alias("term"), at.alias("at")))
+    first = F.filter(placed, lambda t: (t["at"] == 0) | (t["term"] != F.get("terms", t["at"] - 1)))
+    firsts = tokens.select("domain", "doc_id", "page", F.size("terms").alias("page_terms"), first.alias("firsts"))
+    end = lambda k: F.coalesce(F.get("firsts", k + 1)["at"], F.col("page_terms"))
+    counts = F.transform("firsts", lambda t, k: F.struct(t["term"].alias("term"), (end(k) - t["at"]).alias("tf")))
+    # The outer form keeps Spark from reading the terms a second time to find empty pages.
     return (
-        tokens.select("domain", "doc_id", "page", "page_terms", F.explode("terms").alias("term"))
-        .groupBy("domain", "term", "doc_id", "page", "page_terms")
-        .agg(F.count(F.lit(1)).cast("int").alias("tf"))
-        .select("domain", "term", "doc_id", "page", "tf", "page_terms")
+        firsts.select("domain", "doc_id", "page", "page_terms", F.explode_outer(counts).alias("t"))
+        .filter("t is not null")
+        .select("domain", "t.term", "doc_id", "page", "t.tf", "page_terms")
     )
 
 

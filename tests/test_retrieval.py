@@ -46,6 +46,16 @@ def test_index_laws(spark):
     assert idx.filter("doc_id = 'CT-1'").select("page").distinct().count() == 2
 
 
+def test_postings_are_counted_page_by_page(spark):
+    pages = [("claims", "A", 1, "b a B ab a A"), ("claims", "A", 2, ""), ("claims", "A", 3, "--"), ("claims", "B", 1, "Ä1 ä1")]
+    index = retrieval.page_terms(spark.createDataFrame(pages, "domain string, doc_id string, page int, page_text string"))
+    got = {(r.term, r.doc_id, r.page, r.tf, r.page_terms) for r in index.collect()}
+    assert got == {("a", "A", 1, 3, 6), ("b", "A", 1, 2, 6), ("ab", "A", 1, 1, 6), ("ä1", "B", 1, 2, 2)}
+    # Neither a shuffle nor a table of all postings in memory.
+    plan = index._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Aggregate" not in plan
+
+
 def _brute(question, domain_docs, k=3):
     pages = []
     for d, txt in domain_docs.items():
