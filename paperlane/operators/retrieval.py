@@ -139,18 +139,20 @@ def question_terms(routed_questions: DataFrame) -> DataFrame:
     )
 
 
-# Pages of one bucket, about.  Smaller buckets are skipped more often, larger ones are fewer to judge.
-BUCKET_PAGES = 128
-# Margin that keeps rounding from skipping a bucket.
+# Pages of one bucket and wordings of one group, about: what a task scores at once.
+BUCKET_PAGES = 8192
+GROUP_WORDINGS = 1024
+# Pages of one matrix.
+SLICE_PAGES = 512
+# Margin that keeps rounding from skipping a wording.
 ROUNDING = 2e-9
 
 
 def term_weights(index: DataFrame, terms: DataFrame) -> DataFrame:
-    """BM25 weight w(term, page) of every posting of the asked terms, with the bucket of its page.
+    """BM25 weight w(term, page) of every posting of the asked terms, with the bucket of its page and the number of buckets.
 
     Each page's occurrences add up to its page_terms, so both the number of
-    pages and their mean length are sums over the index.  Pages of one bucket
-    are about equally long, which keeps their weights close to each other.
+    pages and their mean length are sums over the index.
     """
     pages = F.round(F.sum(F.col("tf") / F.col("page_terms")))
     domain_stats = index.groupBy("domain").agg(pages.alias("n_pages"), (F.sum("tf") / pages).alias("avgdl"))
@@ -161,49 +163,79 @@ def term_weights(index: DataFrame, terms: DataFrame) -> DataFrame:
         "term",
         "avgdl",
         F.log(1 + (F.col("n_pages") - F.col("df") + 0.5) / (F.col("df") + 0.5)).alias("idf"),
-        F.ceil(F.col("n_pages") / BUCKET_PAGES).alias("_buckets"),
+        F.ceil(F.col("n_pages") / BUCKET_PAGES).alias("buckets"),
     )
     tf = F.col("tf")
     norm = tf + BM25_K1 * (1 - BM25_B + BM25_B * F.col("page_terms") / F.col("avgdl"))
-    length_band = F.floor(F.log2(F.col("page_terms").cast("double")))
-    bucket = F.concat_ws(".", length_band, F.pmod(F.xxhash64("doc_id", "page"), F.ceil(F.col("_buckets") / 4)))
+    bucket = F.pmod(F.xxhash64("doc_id", "page"), F.col("buckets"))
     w = F.col("idf") * tf * (BM25_K1 + 1) / norm
-    return postings.join(idf, ["domain", "term"]).select("domain", "term", "doc_id", "page", bucket.alias("bucket"), w.alias("w"))
+    return postings.join(idf, ["domain", "term"]).select("domain", "term", "doc_id", "page", "buckets", bucket.alias("bucket"), w.alias("w"))
+
+
+def _best_of_bucket(k: int):
+    """Function of (postings, asked) of one bucket and one group of wordings: each wording's k best pages there."""
+    import numpy as np
+    import pandas as pd
+
+    def best(postings: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
+        term_no, terms = pd.factorize(asked["term"])
+        wording_no, wordings = pd.factorize(asked["wording"])
+        postings = postings.assign(t=pd.Index(terms).get_indexer(postings["term"]))
+        postings = postings[postings["t"] >= 0].sort_values(["doc_id", "page"], ignore_index=True)
+        top, at = np.zeros((k, len(wordings))), np.zeros((k, len(wordings)), int)
+        if len(postings) and len(wordings):
+            new_page = (postings[["doc_id", "page"]] != postings[["doc_id", "page"]].shift()).any(axis=1).to_numpy()
+            page_no, first = np.cumsum(new_page) - 1, np.flatnonzero(new_page)
+            t, w = postings["t"].to_numpy(), postings["w"].to_numpy()
+            for start in range(0, len(first), SLICE_PAGES):
+                rows = slice(first[start], first[start + SLICE_PAGES] if start + SLICE_PAGES < len(first) else len(t))
+                present, column = np.unique(t[rows], return_inverse=True)
+                weights = np.zeros((page_no[rows][-1] - start + 1, len(present)))
+                weights[page_no[rows] - start, column] = w[rows]
+                place = np.full(len(terms), -1)
+                place[present] = np.arange(len(present))
+                held = place[term_no] >= 0
+                times = np.zeros((len(present), len(wordings)))
+                times[place[term_no[held]], wording_no[held]] = asked["qtf"].to_numpy()[held]
+                # The highest weight of each term bounds what any of these pages can score.
+                able = np.flatnonzero(weights.max(axis=0) @ times > np.maximum(top[-1] - ROUNDING, 0))
+                scores = np.round(weights @ times[:, able], 9)
+                for _ in range(min(k, len(scores))):
+                    found = scores.argmax(axis=0)
+                    each = np.arange(len(able))
+                    tops = np.vstack([top[:, able], scores[found, each]])
+                    places = np.vstack([at[:, able], first[start + found]])
+                    # Pages come in order, so of equal scores the earlier one stays ahead.
+                    order = np.argsort(-tops, axis=0, kind="stable")[:k]
+                    top[:, able], at[:, able] = np.take_along_axis(tops, order, 0), np.take_along_axis(places, order, 0)
+                    scores[found, each] = -1
+        _, wording = np.nonzero(top > 0)
+        rows = postings.iloc[at[top > 0]]
+        domain = asked["domain"].iloc[0] if len(asked) else None
+        return pd.DataFrame({"domain": domain, "wording": np.asarray(wordings, object)[wording], "doc_id": rows["doc_id"].to_numpy(), "page": rows["page"].to_numpy(), "score": top[top > 0]})
+
+    return best
 
 
 def top_pages(asked: DataFrame, weights: DataFrame, k: int = 3) -> DataFrame:
-    """The k best pages of every wording, exactly, without scoring all pages.
+    """The k best pages of every wording, exactly.
 
     ``asked`` has one row (wording, domain, term, qtf) per term of a wording.
-    The highest weight of each term in a bucket of pages bounds the score of
-    all its pages.  The k buckets with the highest bounds are scored first;
-    then only those whose bound reaches the k-th best score found there.
+    Every bucket of pages meets every group of wordings of its domain in one
+    task, which scores them as a product of matrices and keeps the k best pages
+    of each wording; so no pair of a page and a wording is ever a row.
     Scores are rounded to 9 places before ranking, ties break by doc_id and page.
     """
-    highest = weights.groupBy("domain", "term", "bucket").agg(F.max("w").alias("w"))
-    by_bound = Window.partitionBy("domain", "wording").orderBy(F.desc("bound"), "bucket")
-    by_score = Window.partitionBy("domain", "wording").orderBy(F.desc("score"), "doc_id", "page")
-    bounds = (
-        asked.join(highest, ["domain", "term"])
-        .groupBy("domain", "wording", "bucket")
-        .agg(F.sum(F.col("qtf") * F.col("w")).alias("bound"))
-        .withColumn("nth", F.row_number().over(by_bound))
-        .checkpoint()
+    groups = asked.groupBy("domain").agg(F.ceil(F.count_distinct("wording") / GROUP_WORDINGS).alias("groups"))
+    buckets = weights.groupBy("domain").agg(F.max("buckets").alias("buckets"))
+    grouped = asked.join(groups, "domain").join(buckets, "domain").select(
+        "domain", "wording", "term", "qtf", F.pmod(F.xxhash64("wording"), F.col("groups")).alias("group"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("buckets") - 1)).alias("bucket")
     )
-
-    def scored(buckets: DataFrame) -> DataFrame:
-        pages = buckets.select("domain", "wording", "bucket").join(asked, ["domain", "wording"]).join(weights, ["domain", "term", "bucket"])
-        return pages.groupBy("domain", "wording", "doc_id", "page").agg(F.round(F.sum(F.col("w") * F.col("qtf")), 9).alias("score"))
-
-    def best(pages: DataFrame) -> DataFrame:
-        return pages.filter("score > 0").withColumn("rank", F.row_number().over(by_score)).filter(F.col("rank") <= k)
-
-    first = best(scored(bounds.filter(F.col("nth") <= k))).checkpoint()
-    reached = first.filter(F.col("rank") == k).select("domain", "wording", F.col("score").alias("least"))
-    open_buckets = bounds.filter(F.col("nth") > k).join(reached, ["domain", "wording"], "left").filter(
-        F.col("least").isNull() | (F.col("bound") >= F.col("least") - ROUNDING)
-    )
-    return best(first.drop("rank").unionByName(scored(open_buckets)))
+    pages = weights.join(groups, "domain").select("domain", "term", "doc_id", "page", "w", "bucket", F.explode(F.sequence(F.lit(0).cast("long"), F.col("groups") - 1)).alias("group"))
+    keys = ["domain", "bucket", "group"]
+    found = pages.groupBy(*keys).cogroup(grouped.groupBy(*keys)).applyInPandas(_best_of_bucket(k), "domain string, wording string, doc_id string, page int, score double")
+    by_score = Window.partitionBy("domain", "wording").orderBy(F.desc("score"), "doc_id", "page")
+    return found.withColumn("rank", F.row_number().over(by_score)).filter(F.col("rank") <= k)
 
 
 def answer_questions(questions: DataFrame, index: DataFrame, k: int = 3) -> DataFrame:

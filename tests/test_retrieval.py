@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from paperlane.operators import retrieval
@@ -141,6 +142,20 @@ def test_an_update_rewrites_the_buckets_that_changed(spark, tmp_path):
     assert len(synced(moved.filter("doc_id <> 'CT-3'"), DOCS | {"CT-2": "Another text"})) == 1
 
 
+def test_the_best_pages_of_a_bucket_equal_brute_force():
+    # 1300 made-up pages and 40 wordings; few different weights, so that many pages score the same.
+    pick = random.Random(2)
+    pages = {(f"D{n:04d}", p): {t: pick.choice([0.5, 1.0, 2.0]) for t in pick.sample("abcdefgh", 3)} for n in range(650) for p in (1, 2)}
+    asked = {f"q{n}": Counter(pick.choices("abcdefghz", k=4)) for n in range(40)} | {"none": Counter("z")}
+    postings = pd.DataFrame([(t, d, p, w) for (d, p), terms in pages.items() for t, w in terms.items()], columns=["term", "doc_id", "page", "w"]).sample(frac=1, random_state=1)
+    terms = pd.DataFrame([("claims", q, t, n) for q, held in asked.items() for t, n in held.items()], columns=["domain", "wording", "term", "qtf"])
+    got = retrieval._best_of_bucket(3)(postings, terms)
+    for q, held in asked.items():
+        scores = {page: sum(n * w.get(t, 0) for t, n in held.items()) for page, w in pages.items()}
+        want = sorted((-s, *page) for page, s in scores.items() if s > 0)[:3]
+        assert sorted((-r.score, r.doc_id, r.page) for r in got[got["wording"] == q].itertuples()) == want
+
+
 def test_pick_domains_falls_back(spark):
     qs = spark.createDataFrame([(1, "what does the contract say"), (2, "what does the manual say"), (3, "totals")],
                                "question_id bigint, text string")
