@@ -26,6 +26,11 @@ def _stored(spark: SparkSession, path: str, table: str, schema: str) -> DataFram
     return spark.read.schema(schema).parquet(f"{path}/{table}").filter("doc_id is not null")
 
 
+def _by_bucket(rows: DataFrame) -> DataFrame:
+    """Rows of a bucket together, but those of a bucket that is large for one task in several."""
+    return rows.hint("rebalance", "bucket")
+
+
 def read_index(spark: SparkSession, path: str) -> DataFrame:
     """The postings stored at ``path``."""
     return _stored(spark, path, "postings", POSTINGS).drop("bucket")
@@ -59,9 +64,9 @@ def sync_index(spark: SparkSession, path: str, docs: DataFrame, inbox: DataFrame
     staged = work_dir(spark, "index_update")
     for name, rows in tables.items():
         marks = spark.createDataFrame([(b,) for b in sorted(changed)], "bucket int")
-        rows.unionByName(marks, allowMissingColumns=True).repartition("bucket").write.parquet(f"{staged}/{name}")
+        _by_bucket(rows.unionByName(marks, allowMissingColumns=True)).write.parquet(f"{staged}/{name}")
     # Fingerprints go last, so an update that was interrupted is found and repeated.
     for name, rows in tables.items():
-        write = spark.read.schema(rows.schema).parquet(f"{staged}/{name}").repartition("bucket").write
+        write = _by_bucket(spark.read.schema(rows.schema).parquet(f"{staged}/{name}")).write
         write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(f"{path}/{name}")
     return sorted(changed)

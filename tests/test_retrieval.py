@@ -142,6 +142,18 @@ def test_an_update_rewrites_the_buckets_that_changed(spark, tmp_path):
     assert len(synced(moved.filter("doc_id <> 'CT-3'"), DOCS | {"CT-2": "Another text"})) == 1
 
 
+def test_a_large_bucket_is_written_by_several_tasks(spark, tmp_path):
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "64k")
+    try:
+        rows = spark.range(0, 200000, 1, 8).select(F.sha2(F.col("id").cast("string"), 256).alias("term"), F.lit(3).alias("bucket"))
+        term_index._by_bucket(rows).write.partitionBy("bucket").parquet(str(tmp_path / "t"))
+    finally:
+        spark.conf.set(size, before)
+    assert len(glob.glob(f"{tmp_path}/t/bucket=3/*.parquet")) > 1
+
+
 def test_the_best_pages_of_a_bucket_equal_brute_force():
     # 1300 made-up pages and 40 wordings; few different weights, so that many pages score the same.
     pick = random.Random(2)
