@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+# Finds the same, but tries each run of characters once: from its start, or from the end of the e-mail before.
+WHOLE_EMAIL = r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 PHONE = r"\+1 \(\d{3}\) \d{3}-\d{4}"
 SSN = r"\b\d{3}-\d{2}-\d{4}\b"
 
@@ -50,14 +52,19 @@ def printed_names(text, captions, person=PERSON):
 def names_pattern(names):
     """A pattern that finds these names where they touch no other letter or digit, longer ones first."""
     longest = F.array_sort(names, lambda a, b: F.length(b) - F.length(a))
-    quoted = F.array_join(F.transform(longest, lambda n: F.concat(F.lit(r"\Q"), n, F.lit(r"\E"))), "|")
+    quote = lambda n: F.concat(F.lit(r"\Q"), n, F.lit(r"\E"))
+    quoted = F.array_join(F.transform(longest, quote), "|")
     edge = r"[\p{L}\p{M}\p{Nd}]"
-    return F.when(F.size(names) > 0, F.concat(F.lit(f"(?<!{edge})(?:"), quoted, F.lit(f")(?!{edge})"))).otherwise("(?!)")
+    # Most places of a text are passed over by the first character alone.
+    begins = F.array_join(F.array_distinct(F.transform(names, lambda n: quote(F.substring(n, 1, 1)))), "")
+    return F.when(F.size(names) > 0, F.concat(F.lit("(?=["), begins, F.lit(f"])(?<!{edge})(?:"), quoted, F.lit(f")(?!{edge})"))).otherwise("(?!)")
 
 
 def without_contacts(text):
     """The text with e-mails, phones and SSNs replaced by tags."""
-    return F.regexp_replace(F.regexp_replace(F.regexp_replace(text, EMAIL, TAGS["email"]), PHONE, TAGS["phone"]), SSN, TAGS["ssn"])
+    # Looking for e-mails takes longest by far, and many texts have none.
+    mailed = F.when(F.contains(text, F.lit("@")), F.regexp_replace(text, WHOLE_EMAIL, TAGS["email"])).otherwise(text)
+    return F.regexp_replace(F.regexp_replace(mailed, PHONE, TAGS["phone"]), rf"(?=\d){SSN}", TAGS["ssn"])
 
 
 def secure_documents(docs: DataFrame) -> DataFrame:
@@ -91,11 +98,13 @@ def mask_people(docs: DataFrame, people: DataFrame) -> DataFrame:
     tagged = docs.select("doc_id", without_contacts(F.col("text")).alias("text"))
     words = tagged.select("doc_id", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(ALL_WORDS), 1))).alias("words"))
     present = words.join(people, "words").groupBy("doc_id").agg(F.collect_set("name").alias("names"))
-    named = tagged.join(present, "doc_id", "left").select("doc_id", "text", names_pattern(F.coalesce("names", F.array().cast("array<string>"))).alias("people"))
-    found = named.withColumn("found", F.regexp_extract_all("text", F.col("people"), F.lit(0)))
+    named = tagged.join(present, "doc_id", "left").select("doc_id", "text", "names", names_pattern(F.col("names")).alias("people"))
+    # Only texts with a name to look for are searched, and only those with one found are rewritten.
+    nobody = F.when(F.expr("names is null and text is not null"), F.array().cast("array<string>"))
+    found = named.withColumn("found", F.coalesce(nobody, F.regexp_extract_all("text", F.col("people"), F.lit(0))))
     return found.select(
         "doc_id",
-        F.regexp_replace("text", F.col("people"), F.lit(TAGS["person"])).alias("masked"),
+        F.when(F.size("found") > 0, F.regexp_replace("text", F.col("people"), F.lit(TAGS["person"]))).otherwise(F.col("text")).alias("masked"),
         F.size(F.array_distinct("found")).cast("long").alias("people"),
         F.size("found").cast("long").alias("mentions"),
     )

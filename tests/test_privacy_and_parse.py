@@ -1,5 +1,6 @@
 import datetime as dt
 import re
+import time
 
 from pyspark.sql import functions as F
 
@@ -51,6 +52,15 @@ def test_people_known_from_one_document_vanish_from_all(spark):
     assert all(r.masked == got[r.doc_id].masked and r.mentions == 0 for r in again.collect())
 
 
+def test_contacts_in_a_text_with_a_very_long_word(spark):
+    # Text made up for the test.
+    long = "x" * 200_000
+    docs = spark.createDataFrame([("MK-1", f"{long} a@b.example_c@d.example, {long}")], "doc_id string, text string")
+    began = time.monotonic()
+    assert docs.select(privacy.without_contacts(F.col("text"))).first()[0] == f"{long} [EMAIL][EMAIL], {long}"
+    assert time.monotonic() - began < 30
+
+
 def test_guardrails(spark):
     df = spark.createDataFrame([("HR-1", HR)], "doc_id string, text string")
     got = sorted((r.kind, r.value, r.occurrences) for r in privacy.scan_guardrails(df).collect())
